@@ -1,0 +1,37 @@
+"""An approximate semi join through a Bloom filter that is itself a distributed table.
+
+Each value sets a few bits in one 64-bit word (Putze, Sanders and Singler, "Cache-, Hash- and
+Space-Efficient Bloom Filters", 2007). The words are rows, so the filter grows with the data and
+never has to fit on one machine; Spark broadcasts it only while it is small.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from toolcast.operators.joins import lookup
+
+# Three values of six bits per word let about 0.2% of the absent values through.
+VALUES_PER_WORD = 3
+BITS_PER_VALUE = 6
+
+
+def probably_among(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `members`, and a few whose key does not. Nulls never pass."""
+    members = members.select(key).dropna()
+    word_count = members.agg(F.approx_count_distinct(key)).first()[0] // VALUES_PER_WORD + 1
+    word = F.pmod(F.xxhash64(key), F.lit(word_count))
+    words = members.groupBy(word.alias("_word")).agg(F.bit_or(_bits(key)).alias("_set"))
+    probes = rows.dropna(subset=[key]).withColumns({"_word": word, "_bits": _bits(key)})
+    passed = lookup(probes, words, ["_word"], "inner").where(F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits"))
+    return passed.select(*rows.columns)
+
+
+def _bits(key: str) -> Column:
+    second_hash = F.xxhash64(F.xxhash64(key))
+    places = (F.shiftright(second_hash, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_VALUE))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)
