@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcast.models.features import ALL_FEATURES, Features, all_inputs, term_columns
-from toolcast.models.fitting import fit, logistic
+from toolcast.models.fitting import fit, logistic, term_weights, with_terms_and_score
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.devices.releases import read_status_log
 from toolcast.plans.features.labels import is_closed
@@ -26,23 +25,16 @@ def explain_scores(snapshots: DataFrame, model: PipelineModel, features: Feature
     are the linear model's exact Shapley values: with `base_log_odds` they add up to the
     log-odds of `score`.
     """
-    columns = term_columns(features)
-    names = [name for group in columns.values() for name in group]
-    classifier = model.stages[-1]
-    weights = dict(zip(names, classifier.coefficients.toArray().tolist(), strict=True))
-    scored = model.transform(snapshots)
-    means = scored.agg(*(F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in names)).first()
+    weights = term_weights(model)
+    scored = with_terms_and_score(snapshots, model)
+    means = scored.agg(*(F.coalesce(F.avg(term), F.lit(0.0)).alias(term) for term in weights)).first()
 
     effects = []
-    for feature, group in columns.items():
-        effect = sum((F.col(name) - means[name]) * weights[name] for name in group)
+    for feature, terms in term_columns(features).items():
+        effect = sum((F.col(term) - means[term]) * weights[term] for term in terms)
         effects.append(F.struct((-F.abs(effect)).alias("order"), F.lit(feature).alias("feature"), effect.alias("size")))
-    base = classifier.intercept + sum(means[name] * weights[name] for name in names)
-    ranked = scored.select(
-        *SNAPSHOT_KEY,
-        vector_to_array("probability")[1].alias("score"),
-        F.posexplode(F.sort_array(F.array(*effects))).alias("place", "effect"),
-    )
+    base = model.stages[-1].intercept + sum(means[term] * weight for term, weight in weights.items())
+    ranked = scored.select(*SNAPSHOT_KEY, "score", F.posexplode(F.sort_array(F.array(*effects))).alias("place", "effect"))
     size = F.col("effect.size")
     return ranked.select(
         *SNAPSHOT_KEY,

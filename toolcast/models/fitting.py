@@ -8,8 +8,8 @@ from uuid import uuid4
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from toolcast.models.features import Features, feature_stages
 from toolcast.sources.files import list_names, publish_json, read_json
@@ -26,9 +26,26 @@ def fit(examples: DataFrame, features: Features, estimator: Estimator) -> Pipeli
     return Pipeline(stages=[*feature_stages(features), estimator]).fit(examples)
 
 
+def term_weights(model: PipelineModel) -> dict[str, float]:
+    """The weight that a fitted logistic pipeline gives to each term column."""
+    _, assembler, classifier = model.stages
+    return dict(zip(assembler.getInputCols(), classifier.coefficients.toArray().tolist(), strict=True))
+
+
+def with_terms_and_score(rows: DataFrame, model: PipelineModel, name: str = "score") -> DataFrame:
+    """Add a logistic pipeline's term columns and its probability of label 1.
+
+    The probability is a plain expression. That is faster than `transform`, which in Spark 4.1
+    also fails in any session that has used an `Observation`.
+    """
+    terms, _, classifier = model.stages
+    log_odds = sum(F.col(term) * weight for term, weight in term_weights(model).items()) + classifier.intercept
+    return terms.transform(rows).withColumn(name, 1 / (1 + F.exp(-log_odds)))
+
+
 def with_score(rows: DataFrame, model: PipelineModel, name: str = "score") -> DataFrame:
-    """Add the classifier's probability of label 1."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    """Add a logistic pipeline's probability of label 1."""
+    return with_terms_and_score(rows, model, name).select(*rows.columns, name)
 
 
 class ModelShelf:

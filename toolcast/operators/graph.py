@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcast.operators.joins import lookup
@@ -43,7 +43,8 @@ def walk_to_roots(nodes: DataFrame, totals: Sequence[str]) -> DataFrame:
     is_open = F.col("parent").isNotNull()
     finished: list[DataFrame] = []
     while True:
-        walks, open_walks, ended_walks = _materialise_counting(walks, is_open)
+        walks = materialise(walks, "walks")
+        open_walks, ended_walks = walks.agg(F.count_if(is_open), F.count_if(~is_open)).first()
         finished.append(walks.where(~is_open))
         walks = walks.where(is_open)
         # While any open walk leads to a root, the shortest of them ends in the next pass.
@@ -65,12 +66,6 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _materialise_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int, int]:
-    counts = Observation()
-    observed = rows.observe(counts, F.count_if(condition).alias("yes"), F.count_if(~condition).alias("no"))
-    return materialise(observed, "walks"), counts.get["yes"], counts.get["no"]
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its root to that root's own least neighbour."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")

@@ -45,7 +45,7 @@ RELEASE_ADOPTION = f"""
 WITH {RECORDS},
 adoptions AS (
     SELECT release_code, serial, date_trunc('month', min(update_date))::DATE AS adoption_month FROM records
-    WHERE release_code ~ '[0-9][0-9][.][24]' AND serial IS NOT NULL
+    WHERE regexp_full_match(release_code, '[0-9][0-9][.][24]') AND serial IS NOT NULL
         AND year(update_date) - 2000 - try_cast(left(release_code, 2) AS INT) IN (0, 1)
     GROUP BY ALL)
 SELECT release_code, adoption_month, count(*) AS new_devices,
@@ -55,7 +55,7 @@ FROM adoptions GROUP BY release_code, adoption_month"""
 
 RELEASES_BEHIND = f"""
 WITH {RECORDS}, {CORRECTED},
-regular AS (SELECT * FROM records WHERE release_code ~ '[0-9][0-9][.][24]'),
+regular AS (SELECT * FROM records WHERE regexp_full_match(release_code, '[0-9][0-9][.][24]')),
 owned AS (
     SELECT partyid, base_model, serial AS serialnumber FROM corrected
     WHERE linetype = 'SALE' AND base_model IS NOT NULL AND partyid IS NOT NULL
@@ -109,7 +109,7 @@ typed AS (SELECT DISTINCT upper(replace(serialnumber, ' ', '')) AS typed_serial
 nearest AS (
     SELECT typed_serial, serial, levenshtein(typed_serial, serial) AS edits
     FROM typed LEFT JOIN (SELECT DISTINCT serial FROM records) ON levenshtein(typed_serial, serial) <= 1
-    WHERE typed_serial ~ '[A-Z0-9]{{11,13}}'
+    WHERE regexp_full_match(typed_serial, '[A-Z0-9]{{11,13}}')
     QUALIFY rank() OVER (PARTITION BY typed_serial ORDER BY edits) = 1)
 SELECT typed_serial, min(edits)::INT AS distance, count(serial) AS candidates,
     if(count(serial) = 1, min(serial), NULL) AS serialnumber_guess

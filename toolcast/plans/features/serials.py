@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcast.functions.common import flag
@@ -83,12 +83,11 @@ def refresh_serial_features(
     """
     training, side_table = warehouse.table(training_name), warehouse.table(serial_table_name(training_name))
     features = with_serial_features(training.read().select("idx", *SNAPSHOT_KEY), ledger, updates)
-    counts = Observation()
-    is_silent = (F.col("has_serial") == 1) & F.col("update_count").isNull()
-    side_table.replace(features.select("idx", *SERIAL_FEATURES).observe(counts, F.count_if(is_silent).alias("silent")))
-    merge_features(training, side_table.read())
-    logger.info("%d snapshots have a serial but no software update", counts.get["silent"])
-    return counts.get["silent"]
+    stored = side_table.replace(features.select("idx", *SERIAL_FEATURES))
+    merge_features(training, stored)
+    silent = stored.where((F.col("has_serial") == 1) & F.col("update_count").isNull()).count()
+    logger.info("%d snapshots have a serial but no software update", silent)
+    return silent
 
 
 def serial_features_refresh(

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcast.operators.joins import update_from
@@ -40,19 +40,17 @@ def write_training(
 ) -> TrainingReport:
     """Store examples with their loyalty flag and empty serial features, and report on them.
 
-    They replace all stored rows, or those that fail `keep`. The counts are taken while writing.
+    They replace all stored rows, or those that fail `keep`.
     """
-    counts = Observation()
-    flagged = with_loyalty(examples, loyalty).observe(
-        counts,
+    empty = (F.lit(None).cast(kind).alias(name) for name, kind in SERIAL_FEATURES.items())
+    written = table.replace(with_loyalty(examples, loyalty).select(*examples.columns, "loyalty", *empty), keep)
+    counts = with_loyalty(written.select("shoppartyid", label), loyalty).agg(
         F.count("*").alias("rows"),
         F.count_if(F.col(label) == 1).alias("positives"),
         F.count_if(F.col(label) == 0).alias("negatives"),
         F.count_if(~F.col("ranked")).alias("without_loyalty"),
     )
-    empty = (F.lit(None).cast(kind).alias(name) for name, kind in SERIAL_FEATURES.items())
-    table.replace(flagged.select(*examples.columns, "loyalty", *empty), keep)
-    report = TrainingReport(**counts.get)
+    report = TrainingReport(**counts.first().asDict())
     logger.info("Wrote %s, balance by %s: %s", table.path, label, report)
     return report
 

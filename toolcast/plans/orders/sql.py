@@ -25,7 +25,7 @@ clean_serials AS (
 _PROFILES = """
 orders_of_buyers AS (
     SELECT DISTINCT h.clientguid AS order_guid, completedate, a.*, replace(left(birthdate, 10), '-', '') AS born,
-        (strftime(completedate, '%Y%m%d')::BIGINT - if(born ~ '[0-9]+', try_cast(born AS BIGINT), NULL)) // 10000 AS years
+        (strftime(completedate, '%Y%m%d')::BIGINT - if(regexp_full_match(born, '[0-9]+'), try_cast(born AS BIGINT), NULL)) // 10000 AS years
     FROM order_headers h JOIN accounts a ON a.client_key = h.client_key AND a.clientguid = custidclientguid
     WHERE completedate IS NOT NULL),
 profiles AS (

@@ -55,15 +55,19 @@ class Table:
         )
         return reduce(lambda left, right: left.union(right), scans)
 
-    def replace(self, rows: DataFrame, keep: str | None = None, notes: Notes | None = None) -> None:
+    def replace(self, rows: DataFrame, keep: str | None = None, notes: Notes | None = None) -> DataFrame:
         """Put `rows` in place of all stored rows, or of those that fail the SQL condition `keep`.
 
         Kept and new rows are aligned by column name; columns that one side lacks read as null.
+        Returns the new rows as they were stored.
         """
         current = self._current()
         schema = _widen(StructType.fromJson(current["schema"]), rows.schema) if keep else rows.schema
         kept = _restrict(current["parts"], keep) if keep else []
-        self._publish(current, schema, [*kept, self._write(rows)], notes)
+        part = {"folder": uuid4().hex, "keep": []}
+        rows.write.parquet(self._location(part))
+        self._publish(current, schema, [*kept, part], notes)
+        return self.spark.read.schema(rows.schema).parquet(self._location(part))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add `rows` and keep all stored ones."""
@@ -98,11 +102,6 @@ class Table:
             return {"version": 0, "schema": StructType().jsonValue(), "parts": [], "notes": {}}
         return read_json(self.spark, f"{self.path}/versions/{versions[-1]}")
 
-    def _write(self, rows: DataFrame) -> dict[str, Any]:
-        folder = uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        return {"folder": folder, "keep": []}
-
     def _publish(self, base: dict, schema: StructType, parts: list[dict], notes: Notes | None = None) -> None:
         version = base["version"] + 1
         content = {
