@@ -49,6 +49,11 @@ UPDATE_FEATURES: Features = {
 
 PURCHASE_FEATURES: Features = {**DEVICE_FEATURES, **SPEND_FEATURES}
 ALL_FEATURES: Features = {**PURCHASE_FEATURES, **SHOP_FEATURES, **UPDATE_FEATURES}
+TIER_FEATURES: Features = {
+    "device_tier": DEVICE_FEATURES["device_tier"],
+    "usual_tier": ["usual_tier"],
+    "spend_total": SPEND_FEATURES["spend_total"],
+}
 
 # Trees find their own bends and scales.
 TREE_FEATURES: Features = {

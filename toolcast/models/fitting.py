@@ -6,24 +6,33 @@ from collections.abc import Mapping
 from typing import Any
 from uuid import uuid4
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel, Predictor
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcast.models.features import Features, feature_stages
 from toolcast.sources.files import list_names, publish_json, read_json
+from toolcast.sources.scratch import cached
 from toolcast.sources.tables import Warehouse
 
 
-def logistic(label: str) -> LogisticRegression:
-    """The classifier used throughout: well calibrated, a few passes to fit, and easy to explain."""
-    return LogisticRegression(labelCol=label, regParam=1e-4, maxIter=60, tol=1e-4)
+class NoExamplesError(ValueError):
+    """The ledger has no history in the training period."""
 
 
-def fit(examples: DataFrame, features: Features, estimator: Estimator) -> PipelineModel:
+def logistic(label: str) -> GeneralizedLinearRegression:
+    """The classifier used throughout: well calibrated, easy to explain, and fitted in a few Newton steps."""
+    return GeneralizedLinearRegression(labelCol=label, family="binomial", regParam=1e-3, tol=1e-2)
+
+
+def fit(examples: DataFrame, features: Features, estimator: Predictor) -> PipelineModel:
     """Fit the estimator on the features; the returned pipeline computes them itself."""
-    return Pipeline(stages=[*feature_stages(features), estimator]).fit(examples)
+    stages = feature_stages(features)
+    with cached(PipelineModel(stages).transform(examples).select(estimator.getLabelCol(), "features")) as vectors:
+        if not vectors.count():
+            raise NoExamplesError(f"There are no examples to learn {estimator.getLabelCol()} from")
+        return PipelineModel([*stages, estimator.fit(vectors)])
 
 
 def term_weights(model: PipelineModel) -> dict[str, float]:
@@ -33,11 +42,7 @@ def term_weights(model: PipelineModel) -> dict[str, float]:
 
 
 def with_terms_and_score(rows: DataFrame, model: PipelineModel, name: str = "score") -> DataFrame:
-    """Add a logistic pipeline's term columns and its probability of label 1.
-
-    The probability is a plain expression. That is faster than `transform`, which in Spark 4.1
-    also fails in any session that has used an `Observation`.
-    """
+    """Add a logistic pipeline's term columns and its probability of label 1, without building vectors."""
     terms, _, classifier = model.stages
     log_odds = sum(F.col(term) * weight for term, weight in term_weights(model).items()) + classifier.intercept
     return terms.transform(rows).withColumn(name, 1 / (1 + F.exp(-log_odds)))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from toolcast.models.features import PURCHASE_FEATURES, purchase_inputs
-from toolcast.models.fitting import fit, logistic
+from toolcast.models.features import PURCHASE_FEATURES, TIER_FEATURES, purchase_inputs
+from toolcast.models.fitting import fit
 from toolcast.models.splits import hold_out
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.features.snapshots import SNAPSHOT_KEY
@@ -54,8 +55,8 @@ def next_device_tier_model(spark: SparkSession, data_dir: str, run_year: int = D
     is_test = F.year("day") >= run_year - TIER_TEST_YEARS
     training = examples.where(~is_test)
     classes = StringIndexer(inputCol="next_tier", outputCol="tier_class").fit(training)
-    features = {**PURCHASE_FEATURES, "usual_tier": ["usual_tier"]}
-    model = fit(classes.transform(training), features, logistic("tier_class").setFamily("multinomial").setRegParam(0.02))
+    classifier = LogisticRegression(labelCol="tier_class", family="multinomial", regParam=0.02, tol=1e-3)
+    model = fit(classes.transform(training), TIER_FEATURES, classifier)
     predicted = F.lit([int(tier) for tier in classes.labels])[F.col("prediction").cast("int")]
     return model.transform(examples.where(is_test)).select(
         "idx", "partyid", F.col("next_tier").alias("tier"), predicted.alias("predicted_tier")

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from toolcast.functions.common import MONEY_TOTAL
 
-_ZERO = f"CAST(0 AS {MONEY_TOTAL})"
+# Amounts of up to 18 digits are stored as plain integers, which is several times faster and smaller.
+COMPACT_MONEY = "decimal(18,2)"
+
+# Code generated for a whole wide row is too long for the JVM to compile and would be interpreted.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def column_name(label: str) -> str:
@@ -31,32 +35,36 @@ def labels_of(wide: DataFrame, keys: Sequence[str]) -> list[str]:
     return sorted(unquote(name) for name in wide.columns if name not in keys)
 
 
-def find_labels(labels: DataFrame) -> list[str]:
-    """The sorted distinct values of a one-column table, if Spark's limit for a pivot allows them."""
-    most = int(labels.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = labels.distinct().limit(most + 1).collect()
+def find_columns(rows: DataFrame) -> tuple[list[str], str]:
+    """The sorted labels in `cells`, and the smaller money type that holds every amount.
+
+    Spark's limit for the width of a pivot bounds what is collected.
+    """
+    most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    is_compact = F.bool_and(F.col("value").try_cast(COMPACT_MONEY).isNotNull())
+    found = dict(rows.select(F.explode("cells")).groupBy("key").agg(is_compact).limit(most + 1).collect())
     if len(found) > most:
         raise ValueError(f"More than {most} columns are needed; check the labels or raise spark.sql.pivotMaxValues")
-    return sorted(row[0] for row in found)
+    return sorted(found), COMPACT_MONEY if all(found.values()) else MONEY_TOTAL
 
 
-def to_wide(rows: DataFrame, keys: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """The keys, then one column per label with its amount from `cells`, or 0."""
-    cells = F.col("cells")
-    zero = F.expr(_ZERO)
-    return rows.select(*keys, *(F.coalesce(cells[label], zero).alias(column_name(label)) for label in labels))
+def to_wide(rows: DataFrame, keys: Sequence[str], labels: Sequence[str], money: str) -> DataFrame:
+    """The keys, then one column of type `money` per label, with its amount from `cells` or 0."""
+    cells, zero = F.col("cells"), F.lit(0).cast(money)
+    typed = rows.withColumn("cells", cells.cast(f"map<string, {money}>"))
+    return typed.select(*keys, *(F.coalesce(cells[label], zero).alias(column_name(label)) for label in labels))
 
 
 def fill_wide(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort the label columns and put 0 into rows that were stored without one of them."""
     names = [column_name(label) for label in labels_of(wide, keys)]
-    return wide.selectExpr(*keys, *(f"coalesce(`{name}`, {_ZERO}) AS `{name}`" for name in names))
+    return wide.selectExpr(*keys, *(f"coalesce(`{name}`, 0) AS `{name}`" for name in names))
 
 
 def to_long(wide: DataFrame, keys: Sequence[str], label: str, amount: str) -> DataFrame:
     """One row per non-zero cell: the keys, `label` and `amount`."""
     labels = labels_of(wide, keys)
-    amounts = F.expr(f"array({', '.join(f'`{column_name(name)}`' for name in labels)})")
-    cells = wide.select(*keys, F.posexplode(amounts.cast(f"array<{MONEY_TOTAL}>")).alias("_position", amount))
+    amounts = ", ".join(f"`{column_name(name)}`" for name in labels) or "0"
+    cells = wide.selectExpr(*keys, f"posexplode(array({amounts})) AS (_position, _amount)").where("_amount != 0")
     names = F.lit(labels).cast("array<string>")
-    return cells.where(F.col(amount) != 0).select(*keys, names[F.col("_position")].alias(label), amount)
+    return cells.select(*keys, names[F.col("_position")].alias(label), F.col("_amount").cast(MONEY_TOTAL).alias(amount))

@@ -13,10 +13,11 @@ from toolcast.functions.common import MONEY_TOTAL, money_total
 from toolcast.functions.orders import SPEND_FAMILIES
 from toolcast.operators.calendars import partition_for_spreading, spread_over
 from toolcast.operators.trailing import in_reach, trailing_quarter, trailing_sums
-from toolcast.operators.wide import fill_wide, find_labels, labels_of, to_long, to_wide
+from toolcast.operators.wide import WIDE_ROW_SETTINGS, fill_wide, find_columns, labels_of, to_long, to_wide
 from toolcast.periods import DEFAULT_RUN_DATE, TRAILING_DAYS, Calendar
 from toolcast.plans.features.snapshots import SNAPSHOT_KEY, device_months, snapshots_of, with_index
 from toolcast.plans.ledger import is_device, order_day, party_rows, read_ledger, shop_rows
+from toolcast.session import session_defaults
 from toolcast.sources.scratch import cached
 from toolcast.sources.tables import Table, Warehouse
 
@@ -51,9 +52,10 @@ class SpendTable:
     def write(self, sparse: DataFrame, keep: str | None = None) -> None:
         """Store `with_spend_cells` rows in place of all stored rows, or of those that fail `keep`."""
         with cached(sparse.select(*self.keys, "cells")) as rows:
-            found = find_labels(rows.select(F.explode(F.map_keys("cells"))))
+            found, money = find_columns(rows)
             lines = sorted({*found, *self.product_lines()}) if keep else found
-            self.table.replace(to_wide(rows, self.keys, lines), keep)
+            with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+                self.table.replace(to_wide(rows, self.keys, lines, money), keep)
 
 
 def tool_rows(ledger: DataFrame) -> DataFrame:

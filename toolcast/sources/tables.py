@@ -17,7 +17,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from toolcast.sources.files import list_names, locate, publish_json, read_json
 from toolcast.sources.scratch import new_folder
@@ -130,9 +130,12 @@ def _restrict(parts: list[dict], keep: str) -> list[dict]:
 
 
 def _widen(stored: StructType, incoming: StructType) -> StructType:
-    known = {field.name: field.dataType.simpleString() for field in stored}
+    """The stored columns, then the new ones. A column's type may differ only in a decimal's precision."""
+    kinds = {field.name: field.dataType for field in stored}
     for field in incoming:
-        kind = field.dataType.simpleString()
-        if known.get(field.name, kind) != kind:
-            raise TypeError(f"Column {field.name} is stored as {known[field.name]}, not {kind}")
-    return StructType([*stored, *(field for field in incoming if field.name not in known)])
+        old, new = kinds.setdefault(field.name, field.dataType), field.dataType
+        if isinstance(old, DecimalType) and isinstance(new, DecimalType) and old.scale == new.scale:
+            kinds[field.name] = DecimalType(max(old.precision, new.precision), old.scale)
+        elif old.simpleString() != new.simpleString():
+            raise TypeError(f"Column {field.name} is stored as {old.simpleString()}, not {new.simpleString()}")
+    return StructType([StructField(name, kind) for name, kind in kinds.items()])

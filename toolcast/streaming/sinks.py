@@ -7,12 +7,12 @@ one key are folded together on reading, and every few batches for good.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from toolcast.session import session_defaults
 from toolcast.sources.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -67,20 +67,7 @@ def _drain(
 
     spark = table.spark
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/progress")
-    with _state_defaults(spark):
+    with session_defaults(spark, STATE_DEFAULTS):
         query = writer.foreachBatch(write).trigger(availableNow=True).start()
     query.awaitTermination()
     return table.read() if table.exists() else prepare(spark.createDataFrame([], stream.schema), 0)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the `STATE_DEFAULTS` that the session leaves open; a query copies them as it starts."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
