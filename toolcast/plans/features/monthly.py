@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcast.operators.joins import require_unique
-from toolcast.periods import DEFAULT_RUN_DATE, Calendar
+from toolcast.periods import DEFAULT_RUN_DATE, Calendar, month_start
 from toolcast.plans.features.loyalty import shop_loyalty_refresh
 from toolcast.plans.features.snapshots import (
     DEVICE_STATE,
@@ -50,10 +50,17 @@ class MonthlyTables:
         """Replace the snapshots from the calendar's first date on; earlier ones stay as they are.
 
         All that this needs is read from the stored tables, so the cure for a stopped run is to
-        run it again.
+        run it again. Months that an earlier run left unfinished, or that no run covered, are
+        filled in as well.
         """
+        calendar = Calendar(min(calendar.first, self.first_missing_month() or calendar.first), calendar.last)
         return self._write_all(ledger, loyalty, calendar, self.highest_idx_before(calendar.first))
 
+    def first_missing_month(self) -> date | None:
+        """The month from which the three tables are not complete; None before the first run."""
+        month = self.training.notes().get("first_missing_month")
+        return date.fromisoformat(month) if month else None
+
     def highest_idx_before(self, day: date) -> int:
         """The highest `idx` among the stored snapshots before `day`; 0 if there are none."""
         if not self.training.exists():
@@ -110,12 +117,14 @@ class MonthlyTables:
         return current.select(*SNAPSHOT_KEY, "idx", "shoppartyid")
 
     def _write_all(self, ledger: DataFrame, loyalty: DataFrame, calendar: Calendar, kept: int | None) -> TrainingReport:
+        self.training.note({"first_missing_month": str(calendar.first)})
         report = self.write_training(ledger, loyalty, calendar, kept)
         concurrently(
             ledger.sparkSession,
             lambda: self.write_spend(ledger, calendar, kept),
             lambda: self.write_technicians(ledger, calendar, kept),
         )
+        self.training.note({"first_missing_month": str(month_start(calendar.last, 1))})
         return report
 
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcast.periods import DEFAULT_RUN_DATE, FIRST_SNAPSHOT, Calendar, month_start, reload_cutoff
+from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.devices.opportunities import OPPORTUNITY_LIST, opportunity_refresh
 from toolcast.plans.devices.releases import DEVICE_HISTORY, device_release_refresh, update_events
 from toolcast.plans.features.loyalty import SHOP_LOYALTY, shop_loyalty
@@ -83,11 +83,10 @@ class MonthlyRun:
         self.warehouse.table(SHOP_LOYALTY).replace(loyalty)
 
     def append_features(self) -> None:
-        """Append the two reloaded months, and any earlier ones that are not stored yet."""
+        """Append the two reloaded months; the very first run has the whole history to append."""
         tables = MonthlyTables(self.warehouse)
-        last = tables.training.read().agg(F.max("date_predict")).first()[0] if tables.training.exists() else None
-        first = min(month_start(last, 1), reload_cutoff(self.run_date)) if last else FIRST_SNAPSHOT
-        tables.append(self._read(LEDGER), self._read(SHOP_LOYALTY), Calendar(first, month_start(self.run_date)))
+        calendar = Calendar.reload(self.run_date) if tables.first_missing_month() else Calendar.history(self.run_date)
+        tables.append(self._read(LEDGER), self._read(SHOP_LOYALTY), calendar)
 
     def refresh_serial_features(self) -> None:
         """Fill the training table's serial features."""

@@ -33,13 +33,18 @@ class Table:
         self.path = path
 
     def exists(self) -> bool:
-        """Whether anything has been published."""
-        return bool(list_names(self.spark, f"{self.path}/versions"))
+        """Whether the table has been written, if only with no rows."""
+        return bool(self._current()["parts"])
 
     def notes(self) -> dict[str, Any]:
         """The latest value of every note."""
         return self._current()["notes"]
 
+    def note(self, notes: Notes) -> None:
+        """Publish notes on their own."""
+        current = self._current()
+        self._publish(current, StructType.fromJson(current["schema"]), current["parts"], notes)
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         current = self._current()
