@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import assert_matches_sql
 from toolcast.plans.devices import opportunities, ownership, releases, typos
 from toolcast.plans.devices import sql as devices_sql
-from toolcast.plans.features import candidates, loyalty, model_input, monthly, serials, spend, technicians, yearly
+from toolcast.plans.features import candidates, loyalty, model_input, monthly, serials, yearly
 from toolcast.plans.features import sql as features_sql
 from toolcast.plans.identity import parties
 from toolcast.plans.identity import shops as head_shops
@@ -40,8 +40,8 @@ STATEMENTS = {
     loyalty.shop_loyalty_refresh: features_sql.SHOP_LOYALTY,
     loyalty.snapshot_loyalty_attach: features_sql.SNAPSHOT_LOYALTY,
     monthly.monthly_features_create: features_sql.MONTHLY_SNAPSHOTS,
-    spend.product_line_matrix: features_sql.MONTHLY_SPEND_CELLS,
-    technicians.shop_technician_matrix: features_sql.MONTHLY_TECHNICIAN_COUNTS,
+    monthly.product_line_matrix: features_sql.MONTHLY_SPEND_CELLS,
+    monthly.shop_technician_matrix: features_sql.MONTHLY_TECHNICIAN_COUNTS,
     serials.serial_features_refresh: features_sql.SERIAL_FEATURES,
     model_input.model_input_table: features_sql.MODEL_INPUTS,
     candidates.device_purchase_sequence: features_sql.PURCHASE_SEQUENCE,

@@ -36,6 +36,11 @@ def matches_whole(text: Column | str, pattern: str) -> Column:
     return column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+def sum_where(count: Column | str, condition: Column) -> Column:
+    """Aggregate: the sum over the rows for which the condition holds, 0 if it holds for none."""
+    return F.sum(F.when(condition, column(count)).otherwise(0))
+
+
 def money_total(amount: Column | str) -> Column:
     """Aggregate: the exact sum of amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toolcast.functions.common import ratio
+from toolcast.functions.common import ratio, sum_where
 
 
 def classification_report(
@@ -25,18 +25,14 @@ def classification_report(
     up_to_here = Window.partitionBy(*keys).orderBy("score")
     outranked = F.sum("negatives").over(up_to_here) - F.col("negatives") / 2
     is_flagged = F.col("score") >= threshold
-
-    def total(name: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(name)).otherwise(0))
-
     counts = (
         levels.withColumn("right_pairs", F.col("positives") * outranked)
         .groupBy(*keys)
         .agg(
-            total("positives", is_flagged).alias("tp"),
-            total("negatives", is_flagged).alias("fp"),
-            total("positives", ~is_flagged).alias("fn"),
-            total("negatives", ~is_flagged).alias("tn"),
+            sum_where("positives", is_flagged).alias("tp"),
+            sum_where("negatives", is_flagged).alias("fp"),
+            sum_where("positives", ~is_flagged).alias("fn"),
+            sum_where("negatives", ~is_flagged).alias("tn"),
             F.sum("right_pairs").alias("right_pairs"),
         )
     )

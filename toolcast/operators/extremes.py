@@ -29,4 +29,4 @@ def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], colum
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """All rows that hold their key's greatest `by`. Rows with a null key or `by` drop out."""
     greatest = rows.groupBy(*keys).agg(F.max(by).alias(by))
-    return lookup(rows, greatest, [*keys, by], "left_semi")
+    return lookup(rows, greatest, [*keys, by], "inner")

@@ -26,6 +26,11 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(restated, list(keys), how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark generated rows for a shuffle join. Spark's size estimate misses how many there are."""
+    return rows.hint("merge")
+
+
 def mark_known(rows: DataFrame, known: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the boolean column `name`: whether the row's key occurs in `known`, however often."""
     marks = known.select(*keys).distinct().withColumn(name, F.lit(True))

@@ -57,9 +57,9 @@ def device_history(records: DataFrame) -> DataFrame:
     """Each device's last update per release. Simultaneous records of one licence become one row."""
     merged = {name: F.max(name) for name in HISTORY_COLUMNS if name not in _HISTORY_KEY}
     merged["subscribedstatus"] = F.min("subscribedstatus")
-    newest = latest_with_ties(records, RELEASE_KEY, "bundleupdatedate")
-    history = newest.groupBy(*_HISTORY_KEY).agg(*(value.alias(name) for name, value in merged.items()))
-    return history.select(*HISTORY_COLUMNS, device_serial("deviceid").alias("serialnumber"))
+    updates = records.groupBy(*_HISTORY_KEY).agg(*(value.alias(name) for name, value in merged.items()))
+    newest = latest_with_ties(updates, RELEASE_KEY, "bundleupdatedate")
+    return newest.select(*HISTORY_COLUMNS, device_serial("deviceid").alias("serialnumber"))
 
 
 def update_events(records: DataFrame, releases: Sequence[str] = KNOWN_RELEASES) -> DataFrame:

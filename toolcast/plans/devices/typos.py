@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from toolcast.functions.common import matches_whole
 from toolcast.functions.serials import SERIAL_CHARACTER, SERIAL_LENGTH, typed_text
-from toolcast.operators.joins import mark_known
+from toolcast.operators.joins import mark_known, never_broadcast
 from toolcast.plans.devices.releases import read_status_log
 from toolcast.sources.inputs import read_input
 
@@ -32,8 +32,7 @@ def nearest_serials(typed: DataFrame, known: DataFrame) -> DataFrame:
         .when(length == SERIAL_LENGTH + 1, _edits("typed_serial", SERIAL_LENGTH + 1, "", 1))
     )
     typed = mark_known(typed.distinct(), known.toDF("typed_serial"), ["typed_serial"], "is_known")
-    # Spark's size estimate ignores the thirteen patterns per serial and could choose a broadcast.
-    index = known.withColumn("pattern", F.explode(known_patterns)).hint("merge")
+    index = never_broadcast(known.withColumn("pattern", F.explode(known_patterns)))
     matches = typed.withColumn("pattern", F.explode_outer(typed_patterns)).join(index, "pattern", "left")
 
     found = matches.groupBy("typed_serial", "is_known").agg(

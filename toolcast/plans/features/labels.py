@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcast.functions.common import flag, holds
-from toolcast.operators.joins import update_from
+from toolcast.operators.joins import never_broadcast, update_from
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.features.monthly import MONTHLY_TRAINING
 from toolcast.plans.features.snapshots import HORIZON_MONTHS, SNAPSHOT_KEY, horizon_end, monthly_snapshots
@@ -34,7 +34,7 @@ def label_corrections(stored: DataFrame, ledger: DataFrame, run_date: date) -> D
         F.when(is_closed(label, run_date), F.col("final")[label]).otherwise(F.col(label)).alias(label)
         for label in HORIZON_MONTHS
     ]
-    compared = stored.join(final.hint("merge"), list(SNAPSHOT_KEY))
+    compared = stored.join(never_broadcast(final), list(SNAPSHOT_KEY))
     return compared.where(F.struct(*matured) != F.struct(*HORIZON_MONTHS)).select(*SNAPSHOT_KEY, *matured)
 
 

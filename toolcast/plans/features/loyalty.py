@@ -40,8 +40,9 @@ def shop_device_counts(ledger: DataFrame, opportunities: DataFrame, run_year: in
     active = ledger.where(bought_last_year & F.col("callday").between(*ROUTE_DAYS)).select("partyid").distinct()
 
     holdings = shop_rows(ledger).where((F.col("family") == DEVICE_FAMILY) & F.col("major").isin(*DEVICE_MAJORS))
-    holdings = lookup(holdings, in_use, ["serialnumber_fuzzy"], "left_semi")
-    holdings = lookup(holdings, active, ["partyid"], "left_semi")
+    holdings = holdings.select("shoppartyid", "partyid", "serialnumber_fuzzy").distinct()
+    holdings = lookup(holdings, in_use, ["serialnumber_fuzzy"], "inner")
+    holdings = lookup(holdings, active, ["partyid"], "inner")
     return holdings.groupBy("shoppartyid").agg(
         F.count_distinct("serialnumber_fuzzy").alias("di_cnt"), F.count_distinct("partyid").alias("tech_cnt")
     )

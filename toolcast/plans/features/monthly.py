@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +92,15 @@ class MonthlyTables:
         """Store the technician rows of the stored snapshots in the calendar."""
         self.technicians.replace(monthly_technician_rows(self._snapshots(calendar), ledger, calendar), _up_to(kept))
 
+    @contextmanager
+    def indexed_snapshots(self, ledger: DataFrame, calendar: Calendar) -> Iterator[DataFrame]:
+        """The snapshots for rebuilding one table alone: the stored ones if any, so that `idx` agrees."""
+        if self.training.exists():
+            yield self._snapshots(calendar)
+        else:
+            with cached(device_months(ledger, ["shoppartyid"])) as months:
+                yield with_index(snapshots_of(months, calendar))
+
     def validate(self) -> None:
         """Raise unless `idx` runs from 1 without gaps or repeats and every row has its training row."""
         keys = ["idx", *SNAPSHOT_KEY]
@@ -152,5 +163,29 @@ def monthly_features_append(
     )
 
 
+def product_line_matrix(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Rebuild the wide table of each snapshot's tool spend per product line and trailing quarter.
+
+    Returns its non-zero cells, with the table's number of product-line columns as `width`.
+    """
+    ledger, calendar = shop_rows(read_ledger(spark, data_dir, warehouse_dir)), Calendar.history(run_date)
+    tables = MonthlyTables(Warehouse(spark, warehouse_dir))
+    with tables.indexed_snapshots(ledger, calendar) as snapshots:
+        tables.spend.write(with_spend_cells(snapshots, ledger, calendar))
+    return tables.spend.read_cells().withColumn("width", F.lit(len(tables.spend.product_lines())))
+
+
+def shop_technician_matrix(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Rebuild the table of how many technicians bought at each snapshot's shop in four trailing quarters."""
+    ledger, calendar = read_ledger(spark, data_dir, warehouse_dir), Calendar.history(run_date)
+    tables = MonthlyTables(Warehouse(spark, warehouse_dir))
+    with tables.indexed_snapshots(ledger, calendar) as snapshots:
+        return tables.technicians.replace(monthly_technician_rows(snapshots, ledger, calendar))
+
+
 def _up_to(kept: int | None) -> str | None:
     return None if kept is None else f"idx <= {kept}"

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcast.functions.common import MONEY_TOTAL, money_total
 from toolcast.functions.orders import SPEND_FAMILIES
 from toolcast.operators.calendars import partition_for_spreading, spread_over
+from toolcast.operators.joins import lookup, never_broadcast
 from toolcast.operators.trailing import in_reach, trailing_quarter, trailing_sums
 from toolcast.operators.wide import WIDE_ROW_SETTINGS, fill_wide, find_columns, labels_of, to_long, to_wide
-from toolcast.periods import DEFAULT_RUN_DATE, TRAILING_DAYS, Calendar
-from toolcast.plans.features.snapshots import SNAPSHOT_KEY, device_months, snapshots_of, with_index
-from toolcast.plans.ledger import is_device, order_day, party_rows, read_ledger, shop_rows
+from toolcast.periods import TRAILING_DAYS, Calendar
+from toolcast.plans.features.snapshots import SNAPSHOT_KEY
+from toolcast.plans.ledger import is_device, order_day, party_rows
 from toolcast.session import session_defaults
 from toolcast.sources.scratch import cached
-from toolcast.sources.tables import Table, Warehouse
+from toolcast.sources.tables import Table
 
 MONTHLY_SPEND = "monthly_product_lines"
 MONTHLY_SPEND_KEYS = (*SNAPSHOT_KEY, "idx")
@@ -81,14 +81,14 @@ def with_spend_cells(snapshots: DataFrame, ledger: DataFrame, calendar: Calendar
         F.sum("item_price").alias("spend")
     )
     owners = snapshots.groupBy("partyid").agg(F.date_sub(F.min("date_predict"), 1).alias("eve"))
-    daily = partition_for_spreading(daily, ["partyid"]).join(owners.hint("shuffle_hash"), "partyid")
+    daily = partition_for_spreading(daily, ["partyid"]).join(owners, "partyid")
     seen = spread_over(daily, calendar, F.greatest("day", "eve"), F.date_add("day", TRAILING_DAYS))
     totals = seen.groupBy(*SNAPSHOT_KEY, "line", trailing_quarter(F.col("day")).alias("quarter")).agg(
         money_total("spend").alias("spend")
     )
     cell = F.struct(F.concat_ws("_", "line", "quarter"), "spend")
     cells = totals.groupBy(*SNAPSHOT_KEY).agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
-    return snapshots.join(cells.hint("merge"), list(SNAPSHOT_KEY))
+    return lookup(snapshots, never_broadcast(cells), SNAPSHOT_KEY, "inner")
 
 
 def with_family_spend(points: DataFrame, ledger: DataFrame, at: str = "date_predict") -> DataFrame:
@@ -96,17 +96,3 @@ def with_family_spend(points: DataFrame, ledger: DataFrame, at: str = "date_pred
     amounts = {name: F.when(F.col("family") == family, F.col("item_price")) for name, family in FAMILY_SPEND.items()}
     summed = trailing_sums(points, at, spend_rows(ledger), ["partyid"], amounts)
     return summed.withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in FAMILY_SPEND})
-
-
-def product_line_matrix(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
-    """Rebuild the wide table of each snapshot's tool spend per product line and trailing quarter.
-
-    Returns its non-zero cells, with the table's number of product-line columns as `width`.
-    """
-    ledger, calendar = shop_rows(read_ledger(spark, data_dir, warehouse_dir)), Calendar.history(run_date)
-    spend = SpendTable(Warehouse(spark, warehouse_dir).table(MONTHLY_SPEND), MONTHLY_SPEND_KEYS)
-    with cached(device_months(ledger)) as months:
-        spend.write(with_spend_cells(with_index(snapshots_of(months, calendar)), ledger, calendar))
-    return spend.read_cells().withColumn("width", F.lit(len(spend.product_lines())))

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from toolcast.operators.joins import lookup
+from toolcast.operators.joins import lookup, never_broadcast
 from toolcast.operators.trailing import members_per_quarter
-from toolcast.periods import DEFAULT_RUN_DATE, TRAILING_QUARTERS, Calendar
-from toolcast.plans.features.snapshots import SNAPSHOT_KEY, device_months, snapshots_of, with_index
-from toolcast.plans.ledger import order_day, read_ledger, shop_rows
-from toolcast.sources.scratch import cached
-from toolcast.sources.tables import Warehouse
+from toolcast.periods import TRAILING_QUARTERS, Calendar
+from toolcast.plans.features.snapshots import SNAPSHOT_KEY
+from toolcast.plans.ledger import order_day, shop_rows
 
 MONTHLY_TECHNICIANS = "monthly_technicians"
 TECHNICIAN_COUNTS = tuple(f"tech_{quarter}" for quarter in range(TRAILING_QUARTERS))
@@ -33,8 +30,8 @@ def with_technicians(
     """
     visits = ledger.dropna(subset=list(shop_key)).select(*shop_key, "partyid", order_day())
     counts = members_per_quarter(visits, shop_key, "partyid", calendar, prefix="tech_")
-    # Spark's size estimate ignores that every shop has a row per date and could choose a broadcast.
-    counted = lookup(snapshots, counts.hint("merge"), [*shop_key, "date_predict"], "left" if keep_idle else "inner")
+    how = "left" if keep_idle else "inner"
+    counted = lookup(snapshots, never_broadcast(counts), [*shop_key, "date_predict"], how)
     return counted.fillna(0, list(TECHNICIAN_COUNTS))
 
 
@@ -42,14 +39,3 @@ def monthly_technician_rows(snapshots: DataFrame, ledger: DataFrame, calendar: C
     """The rows of the monthly technician table for indexed snapshots."""
     counted = with_technicians(snapshots, shop_rows(ledger), calendar)
     return counted.select(*SNAPSHOT_KEY, "shoppartyid", "idx", *TECHNICIAN_COUNTS)
-
-
-def shop_technician_matrix(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
-    """Rebuild the table of how many technicians bought at each snapshot's shop in four trailing quarters."""
-    ledger, calendar = read_ledger(spark, data_dir, warehouse_dir), Calendar.history(run_date)
-    table = Warehouse(spark, warehouse_dir).table(MONTHLY_TECHNICIANS)
-    with cached(device_months(ledger, ["shoppartyid"])) as months:
-        table.replace(monthly_technician_rows(with_index(snapshots_of(months, calendar)), ledger, calendar))
-    return table.read()

@@ -1,7 +1,7 @@
 """Order lines joined to everything that describes them.
 
-The order system delivers exact copies of many records. Every table that is looked up is made
-distinct first, because copies on both sides of a join would multiply each other.
+The order system delivers exact copies of many records. Every table is made distinct before it is
+joined, because copies would crowd into one task and multiply each other.
 """
 
 from __future__ import annotations
@@ -103,7 +103,7 @@ def with_clean_serial(lines: DataFrame, prefix: str = "serialnumber") -> DataFra
 def flat_lines(sources: OrderSources, since: date | None = None, strict_names: bool = False) -> DataFrame:
     """The sale and trade-in lines of real customers' completed orders, from `since` on.
 
-    Copies of a line are still in; callers pick their columns and then take the distinct rows.
+    A line entered twice is still in twice; callers pick their columns and take the distinct rows.
     `strict_names` chooses the strict rule for pseudo-customers.
     """
     headers = sources.order_headers
@@ -112,14 +112,17 @@ def flat_lines(sources: OrderSources, since: date | None = None, strict_names: b
     customers = buying_accounts(sources.accounts).where(is_real_customer(strict_names))
     profiles = buyer_profiles(customers, sources.accounts.where(is_live()), require_shop=True)
     countries = sources.franchises.select("client_key", decode("company", COMPANY_COUNTRIES).alias("country"))
+    orders = with_buyer(completed_orders(headers), lookup(profiles, countries.distinct(), ["client_key"]))
 
-    lines = billable_lines(sources.order_lines)
-    lines = lookup(lines, with_buyer(completed_orders(headers), profiles), ORDER_KEY, "inner")
-    lines = lookup(lines, sale_line_types(sources.order_line_types), LINE_KEY, "inner")
-    lines = lookup(lines, item_listings(sources.item_catalog.where(is_valid_listing())), ["item_sku"], "inner")
-    return lookup(lines, countries.distinct(), ["client_key"]).withColumnsRenamed(
-        {"client_key": "bpn", "listprice": "sale_list_price", "miscallowance": "discount_amount"}
+    lines = billable_lines(sources.order_lines).select(
+        *(*LINE_KEY, "order_guid", "item_sku", "serialnumber"),
+        F.col("listprice").alias("sale_list_price"),
+        F.col("miscallowance").alias("discount_amount"),
     )
+    lines = lookup(lines.distinct(), orders, ORDER_KEY, "inner")
+    lines = lookup(lines, item_listings(sources.item_catalog.where(is_valid_listing())), ["item_sku"], "inner")
+    lines = lookup(lines, sale_line_types(sources.order_line_types), LINE_KEY, "inner")
+    return lines.withColumnRenamed("client_key", "bpn")
 
 
 def order_lines_denormalise(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcast.functions.common import ratio
+from toolcast.functions.common import ratio, sum_where
 from toolcast.operators.calendars import calendar_dates
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.features.candidates import candidate_years
@@ -41,7 +41,7 @@ def yearly_label_balance(spark: SparkSession, data_dir: str, run_year: int = DEF
         .groupBy("year_predict", "label")
         .agg(
             F.sum("candidates").alias("candidates"),
-            F.sum(F.when(F.col("has_history"), F.col("candidates")).otherwise(0)).alias("with_history"),
+            sum_where("candidates", F.col("has_history")).alias("with_history"),
             F.count_if(F.col("has_history") & (F.col("winner") == F.col("label"))).alias("kept"),
         )
     )

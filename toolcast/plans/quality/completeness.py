@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcast.functions.common import ratio
+from toolcast.functions.common import ratio, sum_where
 from toolcast.functions.orders import user_id
 from toolcast.operators.joins import mark_known
 from toolcast.plans.devices.opportunities import read_opportunities
@@ -38,16 +38,21 @@ def ledger_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serial_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per model and year the device rows with a serial, and those the log and the leads know."""
-    devices = read_corrected_ledger(spark, data_dir).where(is_device())
-    devices = devices.withColumnRenamed("serialnumber_fuzzy", "serialnumber")
-    devices = mark_known(devices, read_status_log(spark, data_dir), ["serialnumber"], "is_logged")
-    devices = mark_known(devices, read_opportunities(spark, data_dir), ["serialnumber"], "is_listed")
-    return devices.groupBy("base_model", F.year("completedate").alias("order_year")).agg(
-        F.count("*").alias("device_rows"),
-        F.count("serialnumber").alias("with_serial"),
-        F.count_if(~F.col("serialnumber").eqNullSafe(F.col("serialnumber_adj"))).alias("corrected"),
-        F.count_if("is_logged").alias("in_log"),
-        F.count_if("is_listed").alias("in_opportunities"),
+    serial = F.col("serialnumber_fuzzy")
+    serials = (
+        read_corrected_ledger(spark, data_dir)
+        .where(is_device())
+        .groupBy("base_model", F.year("completedate").alias("order_year"), serial.alias("serialnumber"))
+        .agg(F.count("*").alias("rows"), F.count_if(~serial.eqNullSafe(F.col("serialnumber_adj"))).alias("corrected"))
+    )
+    serials = mark_known(serials, read_status_log(spark, data_dir), ["serialnumber"], "is_logged")
+    serials = mark_known(serials, read_opportunities(spark, data_dir), ["serialnumber"], "is_listed")
+    return serials.groupBy("base_model", "order_year").agg(
+        F.sum("rows").alias("device_rows"),
+        sum_where("rows", F.col("serialnumber").isNotNull()).alias("with_serial"),
+        F.sum("corrected").alias("corrected"),
+        sum_where("rows", F.col("is_logged")).alias("in_log"),
+        sum_where("rows", F.col("is_listed")).alias("in_opportunities"),
     )
 
 

@@ -13,14 +13,7 @@ from toolcast.functions.dates import days_between, month_number, month_of
 from toolcast.functions.orders import is_completed_order, is_live, is_valid_listing
 from toolcast.operators.joins import lookup, mark_known
 from toolcast.plans.orders.buyers import BUYER_KEY
-from toolcast.plans.orders.lines import (
-    LINE_KEY,
-    ORDER_KEY,
-    buying_accounts,
-    completed_orders,
-    sale_line_types,
-    with_line_keys,
-)
+from toolcast.plans.orders.lines import LINE_KEY, ORDER_KEY, buying_accounts, sale_line_types, with_line_keys
 from toolcast.sources.inputs import read_checked_input, read_input
 from toolcast.sources.scratch import materialise
 from toolcast.sources.tables import Warehouse
@@ -41,19 +34,20 @@ def line_verdicts(
         "client_key", F.col("clientguid").alias("buyer_guid"), "shopref", is_real_customer().alias("is_real")
     )
     buyers = mark_known(buyers.distinct(), live_shops, ["client_key", "shopref"], "has_shop")
-    orders = lookup(completed_orders(headers), buyers, BUYER_KEY)
+    is_complete = is_completed_order() & F.col("completedate").isNotNull()
+    orders = headers.select("client_key", "clientguid", "custidclientguid", is_complete)
+    orders = lookup(orders.toDF(*ORDER_KEY, "buyer_guid", "is_complete").distinct(), buyers, BUYER_KEY)
     items = catalog.where(is_valid_listing()).select(F.col("item").alias("item_sku"))
 
     distinct_lines = with_line_keys(lines.groupBy(*lines.columns).agg(F.count("*").alias("copies")))
-    facts = mark_known(distinct_lines, headers.withColumnRenamed("clientguid", "order_guid"), ORDER_KEY, "has_header")
-    facts = lookup(facts, orders, ORDER_KEY)
+    facts = lookup(distinct_lines, orders.withColumn("has_header", F.lit(True)), ORDER_KEY)
     facts = mark_known(facts, sale_line_types(line_types), LINE_KEY, "has_type")
     facts = mark_known(facts, items, ["item_sku"], "has_item")
     requirements = {
         "deleted_line": is_live(),
         "bad_quantity": F.col("quantity") > 0,
         "no_header": F.col("has_header"),
-        "not_completed": F.col("completedate").isNotNull(),
+        "not_completed": F.col("is_complete"),
         "no_line_type": F.col("has_type"),
         "unknown_item": F.col("has_item"),
         "no_buyer": F.col("is_real").isNotNull(),

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -33,9 +34,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a shuffle that adaptive execution does not resize.
+
+    That is the session's setting. Where none was made, Spark's fixed default is too many for one
+    machine and too few for a large cluster, so the cores decide.
+    """
+    chosen, context = spark.conf.get(SHUFFLE_PARTITIONS, None), spark.sparkContext
+    if chosen:
+        return int(chosen)
+    return max(context.defaultParallelism, 1 if is_local(spark) else int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 @contextmanager

@@ -9,8 +9,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from toolcast.session import is_local, session_defaults
 from toolcast.sources.files import locate
 
+# Let adaptive execution merge small partitions and split skewed ones in a cached plan too.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that the cluster names in `spark.checkpoint.dir`.
@@ -20,7 +24,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="toolcast-"))
         root = context.getCheckpointDir()
@@ -51,7 +55,8 @@ def materialise(rows: DataFrame, label: str, into: SparkSession | None = None) -
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache inside the block; lost blocks are recomputed."""
-    rows.persist()
+    with session_defaults(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcast.session import session_defaults
+from toolcast.session import SHUFFLE_PARTITIONS, session_defaults, shuffle_partitions
 from toolcast.sources.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -67,7 +67,7 @@ def _drain(
 
     spark = table.spark
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/progress")
-    with session_defaults(spark, STATE_DEFAULTS):
+    with session_defaults(spark, {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
         query = writer.foreachBatch(write).trigger(availableNow=True).start()
     query.awaitTermination()
     return table.read() if table.exists() else prepare(spark.createDataFrame([], stream.schema), 0)
