@@ -6,7 +6,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.building import write_tables
-from toolcast.operators import ordered
+from toolcast.operators import slices
 from toolcast.session import build_session
 from toolcast.sources.tables import Warehouse
 
@@ -50,7 +50,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Make the ordered operators treat even small groups as too large for one task."""
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 3)
+    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 3)
 
 
 @pytest.fixture(params=["sample", "awkward"])

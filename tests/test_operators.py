@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame
-from toolcast.operators import ordered
+from toolcast.operators import ordered, slices
 from toolcast.operators.asof import latest_event_before
 from toolcast.operators.bloom import probably_among
 from toolcast.operators.calendars import spread_over
@@ -35,8 +35,8 @@ def one_hot_third(spark, rows):
 
 @pytest.mark.parametrize("slice_rows", [1, 7, 10_000])
 def test_scan_gives_the_same_answer_however_groups_are_cut(spark, monkeypatch, slice_rows):
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", slice_rows)
-    monkeypatch.setattr(ordered, "SLICES_PER_TASK", 100)
+    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", slice_rows)
+    monkeypatch.setattr(slices, "SLICES_PER_TASK", 100)
     chance = random.Random(3)
     times = [datetime(2020, 3, 8, 2, 30) + timedelta(microseconds=step) for step in (0, 0, 0, 1, 999, 10**12)]
     keys, values = ["hot"] * 6 + [None, None, "a", "b"], [None] * 9 + [-3, 5, 8]
@@ -73,6 +73,13 @@ def test_scan_spreads_a_hot_key_whose_rows_share_one_instant(spark, tiny_slices)
     assert hot["task"].value_counts().max() < len(hot) / 2
 
 
+def test_scan_copes_with_as_many_cuts_as_a_large_cluster_needs(spark, monkeypatch, tiny_slices):
+    monkeypatch.setattr(slices, "SLICES_PER_TASK", slices.MAX_CUTS)
+    rows = spark.range(400_000).withColumn("key", F.col("id") % 2)
+    scanned = ordered.scan(rows, ["key"], ["id"], before=ordered.rows_before(), last=ordered.last_before(F.col("id")))
+    assert scanned.where("before = id DIV 2 AND coalesce(last + 2, key) = id").count() == 400_000
+
+
 def test_cuts_are_parsed_once_and_not_for_every_row(spark, tiny_slices):
     plan = executed_plan(ordered.scan(one_hot_third(spark, 900), ["key"], ["id"], before=ordered.rows_before()))
     assert "_slice" in plan
@@ -81,7 +88,9 @@ def test_cuts_are_parsed_once_and_not_for_every_row(spark, tiny_slices):
 
 def test_dense_index_counts_on_without_a_global_window(spark, tiny_slices):
     rows = [(period, key) for period in (2020, 2023, 2014) for key in (5, -(2**62), 2**62, *range(10, 40))]
-    indexed = ordered.dense_index(frame(spark, "year int, key bigint", rows), F.col("year"), ["key"], after=2**40)
+    banded = slices.with_band(frame(spark, "year int, key bigint", rows), ["key"])
+    assert banded.groupBy("band").count().agg(F.max("count")).first()[0] < len(rows) / 10
+    indexed = ordered.dense_index(banded, ["year", "band"], ["key"], after=2**40).drop("band")
     assert sorted(indexed.collect()) == [(*row, 2**40 + place) for place, row in enumerate(sorted(rows), start=1)]
     assert "SinglePartition" not in executed_plan(indexed)
 

@@ -33,7 +33,7 @@ def hex_text(encoded: Column | str) -> Column:
 
 def standard_serial(text: Column | str) -> Column:
     """The text if it is exactly twelve characters of A-Z and 0-9, else null."""
-    return F.when(matches_whole(text, f"{SERIAL_CHARACTER}{{{SERIAL_LENGTH}}}"), column(text))
+    return F.regexp_substr(text, F.lit(rf"\A{SERIAL_CHARACTER}{{{SERIAL_LENGTH}}}\z"))
 
 
 def device_serial(encoded: Column | str) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from toolcast.session import shuffle_partitions
 
 def calendar_dates(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """One row per date of the calendar, as `date_predict`."""
-    numbers = spark.range(_period(calendar, calendar.first), _period(calendar, calendar.last) + 1)
+    numbers = spark.range(calendar.periods().start, calendar.periods().stop, numPartitions=1)
     return numbers.select(numbered_month(F.col("id").cast("int") * calendar.months).alias("date_predict"))
 
 
@@ -30,8 +29,8 @@ def spread_over(rows: DataFrame, calendar: Calendar, after: Column, through: Col
 
     spans = rows.withColumns(
         {
-            "_first": F.greatest(period(after) + 1, F.lit(_period(calendar, calendar.first))),
-            "_last": F.least(period(through), F.lit(_period(calendar, calendar.last))),
+            "_first": F.greatest(period(after) + 1, F.lit(calendar.periods()[0])),
+            "_last": F.least(period(through), F.lit(calendar.periods()[-1])),
         }
     )
     periods = F.when(F.col("_first") <= F.col("_last"), F.sequence("_first", "_last"))
@@ -45,7 +44,3 @@ def partition_for_spreading(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution merges partitions by their size before that step and would leave too few.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-
-
-def _period(calendar: Calendar, day: date) -> int:
-    return (day.year * 12 + day.month - 1) // calendar.months

@@ -1,29 +1,21 @@
 """Ordered calculations within groups of any size.
 
-A plain window sends a whole group to one task. `scan` first samples the rows to find groups
-that are too large for that and cuts them into consecutive slices. Windows run per slice, and a
-one-row summary of each slice carries counts and neighbours across the cuts. The sample decides
-only how work is spread, never the result, and a row's slice follows from its own values, so a
-retried task produces the same rows.
+A plain window sends a whole group to one task. Here, large groups are cut into slices first.
+Windows run per slice, and a one-row summary of each slice carries counts and neighbours across
+the cuts. Without a large group, the plan is a plain window.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from toolcast.session import shuffle_partitions
-
-MIN_SLICE_ROWS = 20_000
-MAX_CUTS = 20_000
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 32
+from toolcast.operators.slices import Cuts
 
 
 class Measure(NamedTuple):
@@ -78,88 +70,54 @@ def next_row(*columns: str) -> Measure:
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add one column per measure, taken within `keys` along `order`, which must have no ties.
 
-    This runs up to two small jobs at once to look for large groups, so `rows` should be cheap
-    to evaluate, cached or materialised.
+    This looks for large groups at once, so `rows` should be cheap to evaluate or materialised.
     """
-    total = rows.count()
-    return _scan(rows, keys, order, measures, _find_cuts(rows, keys, order, total, largest_group=total))
-
-
-def dense_index(rows: DataFrame, period: Column, order: Sequence[str], after: int = 0) -> DataFrame:
-    """Add `idx`, which counts all rows on from `after` by `period`, then `order`, without gaps.
 
-    `period` is a year or month number, so the calendar bounds the counts that are collected.
-    """
-    rows = rows.withColumn("_period", period)
-    sizes = dict(rows.groupBy("_period").count().collect()) or {0: 0}
-    first = min(sizes)
-    offsets = accumulate((sizes.get(number, 0) for number in range(first, max(sizes))), initial=after)
-    offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col("_period") - first]
-    cuts = _find_cuts(rows, ["_period"], order, sum(sizes.values()), max(sizes.values()))
-    numbered = _scan(rows, ["_period"], order, {"idx": rows_before()}, cuts)
-    return numbered.withColumn("idx", offset + F.col("idx") + 1).drop("_period")
+    def within(*partition: str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        return {name: measure.over(measure.value, window) for name, measure in measures.items()}
 
+    cuts = Cuts.find(rows, keys, order)
+    if not cuts.positions:
+        return rows.withColumns(within(*keys))
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.xxhash64(*keys).alias("_group"), *order)
-
-
-def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int, largest_group: int
-) -> list[str]:
-    """The positions, as JSON, at which large groups are cut: about `MAX_CUTS` at the most."""
-    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS)
-    slice_rows = max(MIN_SLICE_ROWS, total // slices)
-    if largest_group <= slice_rows:
-        return []
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(_position(keys, order).alias("position")).sample(step / slice_rows, seed=0)
-    number = F.row_number().over(Window.partitionBy("position._group").orderBy("position"))
-    cuts = sample.withColumn("number", number).where(F.col("number") % step == 0)
-    return [row[0] for row in cuts.select(F.to_json("position")).collect()]
-
-
-def _slice_number(rows: DataFrame, position: Column, cuts: list[str]) -> Column:
-    """How many cuts lie at or before the position, by binary search in a constant array."""
-    kind = ArrayType(rows.select(position).schema[0].dataType)
-    bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), kind))
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: passed + F.when(F.get(bounds, passed + stride - 1) <= position, stride).otherwise(0),
+    sliced = cuts.with_slice(rows, "_slice")
+    summaries = (measure.summarise(measure.value, F.struct(*order)).alias(name) for name, measure in measures.items())
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    carried = (measure.over(F.col(name), across).alias(name) for name, measure in measures.items())
+    slice_key = F.struct(*keys, "_slice")
+    carries = (
+        sliced.where(cuts.is_cut())
+        .groupBy(*keys, "_slice")
+        .agg(*summaries)
+        .select(slice_key.alias("_carried_to"), F.struct(*carried).alias("_carried"))
     )
 
+    partial = sliced.withColumns(within(*keys, "_slice"))
+    # Each cut adds at most two slices, so the number of cuts bounds this broadcast.
+    joined = partial.join(F.broadcast(carries), slice_key == F.col("_carried_to"), "left")
+    complete = {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
+    return joined.withColumns(complete).drop("_slice", "_carried_to", "_carried")
+
 
-def _scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure], cuts: list[str]
-) -> DataFrame:
-    if not cuts:
-        group = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: m.over(m.value, group) for name, m in measures.items()})
+def dense_index(rows: DataFrame, blocks: Sequence[str], order: Sequence[str], after: int = 0) -> DataFrame:
+    """Add `idx`, which counts all rows on from `after` by `blocks`, then `order`, without gaps.
 
-    position = _position(keys, order)
-    is_cut = F.xxhash64(*keys).isin(sorted({json.loads(cut)["_group"] for cut in cuts}))
-    sliced = rows.withColumn("_slice", F.when(is_cut, _slice_number(rows, position, cuts)).otherwise(0))
+    Each block is numbered by its own task, from an offset that the blocks' sizes give. The block
+    columns must be non-null and have few values, as a calendar period and a `with_band` band do:
+    that bounds the offsets, which are collected and broadcast.
+    """
+    sizes = rows.groupBy(*blocks).agg(F.count("*").alias("_offset"))
+    offsets = []
+    for *block, size in sorted(sizes.collect()):
+        offsets.append(dict(zip(sizes.columns, (*block, after), strict=True)))
+        after += size
+    listed = F.from_json(F.lit(json.dumps(offsets, default=str)), ArrayType(sizes.schema))
+    starts = rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    numbered = rows.withColumn("idx", F.row_number().over(Window.partitionBy(*blocks).orderBy(*order)))
+    indexed = numbered.join(F.broadcast(starts), list(blocks), "left")
+    return indexed.select(*rows.columns, (F.col("_offset") + F.col("idx")).alias("idx"))
 
-    summaries = (
-        sliced.where(is_cut)
-        .groupBy(*keys, "_slice")
-        .agg(*(m.summarise(m.value, position).alias(name) for name, m in measures.items()))
-    )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    carries = summaries.select(
-        F.struct(*keys, "_slice").alias("_carried_to"),
-        F.struct(*(m.over(F.col(name), across).alias(name) for name, m in measures.items())).alias("_carried"),
-    )
 
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    partial = sliced.withColumns({name: m.over(m.value, inside) for name, m in measures.items()})
-    # Each cut adds at most two slices, so the number of cuts bounds this broadcast.
-    joined = partial.join(F.broadcast(carries), F.struct(*keys, "_slice") == F.col("_carried_to"), "left")
-    complete = {name: m.combine(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
-    return joined.withColumns(complete).drop("_slice", "_carried_to", "_carried")
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -37,6 +37,15 @@ class Calendar:
     last: date
     months: int = 1
 
+    def __post_init__(self) -> None:
+        if self.first > self.last:
+            raise ValueError(f"A calendar cannot run from {self.first} back to {self.last}")
+
+    def periods(self) -> range:
+        """The calendar's dates as consecutive numbers: months, or years, since the year 0."""
+        first, last = ((day.year * 12 + day.month - 1) // self.months for day in (self.first, self.last))
+        return range(first, last + 1)
+
     @classmethod
     def history(cls, run_date: date) -> Calendar:
         """Every monthly snapshot up to the run's own month."""

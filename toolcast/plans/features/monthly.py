@@ -18,8 +18,7 @@ from toolcast.plans.features.snapshots import (
     SNAPSHOT_COLUMNS,
     SNAPSHOT_KEY,
     device_months,
-    snapshots_of,
-    with_index,
+    indexed_snapshots_of,
 )
 from toolcast.plans.features.spend import MONTHLY_SPEND, MONTHLY_SPEND_KEYS, SpendTable, with_spend_cells
 from toolcast.plans.features.technicians import MONTHLY_TECHNICIANS, monthly_technician_rows
@@ -81,7 +80,7 @@ class MonthlyTables:
             table.trim(f"idx <= {kept or 0}")
         keep = None if kept is None else f"date_predict < DATE '{calendar.first}'"
         with cached(device_months(ledger, DEVICE_STATE)) as months:
-            snapshots = with_index(snapshots_of(months, calendar), after=kept or 0)
+            snapshots = indexed_snapshots_of(months, calendar, after=kept or 0)
             return write_training(self.training, snapshots.select(*SNAPSHOT_COLUMNS), loyalty, "label3", keep)
 
     def write_spend(self, ledger: DataFrame, calendar: Calendar, kept: int | None) -> None:
@@ -99,7 +98,7 @@ class MonthlyTables:
             yield self._snapshots(calendar)
         else:
             with cached(device_months(ledger, ["shoppartyid"])) as months:
-                yield with_index(snapshots_of(months, calendar))
+                yield indexed_snapshots_of(months, calendar)
 
     def validate(self) -> None:
         """Raise unless `idx` runs from 1 without gaps or repeats and every row has its training row."""

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolcast.functions.common import flag
-from toolcast.functions.dates import day_of, days_between, month_number, month_of
+from toolcast.functions.dates import day_of, days_between, month_of
 from toolcast.operators.calendars import partition_for_spreading, spread_over
 from toolcast.operators.extremes import latest
 from toolcast.operators.ordered import dense_index
+from toolcast.operators.slices import with_band
 from toolcast.periods import Calendar
 from toolcast.plans.ledger import LEDGER_ORDER, device_rows, shop_rows
 
@@ -102,6 +103,7 @@ def horizon_labels(next_purchase: Column) -> dict[str, Column]:
     return {label: flag(next_purchase <= horizon_end(label)) for label in HORIZON_MONTHS}
 
 
-def with_index(snapshots: DataFrame, after: int = 0) -> DataFrame:
-    """Add `idx`, counting on from `after` by date, then customer: the key of the feature tables."""
-    return dense_index(snapshots, month_number("date_predict"), ["partyid"], after)
+def indexed_snapshots_of(months: DataFrame, calendar: Calendar, after: int = 0) -> DataFrame:
+    """`snapshots_of` with `idx`, the key of the feature tables: it counts on from `after` by date, then customer."""
+    banded = with_band(months, ["partyid"], repeats=len(calendar.periods()))
+    return dense_index(snapshots_of(banded, calendar), ["date_predict", "band"], ["partyid"], after).drop("band")

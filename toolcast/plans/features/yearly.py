@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from toolcast.operators.joins import lookup
 from toolcast.operators.ordered import dense_index
+from toolcast.operators.slices import with_band
 from toolcast.periods import DEFAULT_RUN_DATE, TRAINING_YEARS
 from toolcast.plans.features.candidates import all_candidates, yearly_examples
 from toolcast.plans.features.loyalty import shop_loyalty_refresh
@@ -35,7 +36,8 @@ def write_yearly_training(warehouse: Warehouse, examples: DataFrame, ledger: Dat
     """Store the examples with an index and their franchise's country, and log the balance per year."""
     # A franchise can show several countries; taking one keeps the join from repeating examples.
     countries = ledger.groupBy("bpn").agg(F.min("country").alias("country"))
-    indexed = dense_index(examples, F.col("year_predict"), ["partyid"])
+    order = ("year_predict", "partyid")
+    indexed = dense_index(with_band(examples, order), ["year_predict", "band"], order).drop("band")
     table = warehouse.table(YEARLY_TRAINING)
     write_training(table, lookup(indexed, countries, ["bpn"]).select(*indexed.columns, "country"), loyalty, "label")
     for year, label, rows in sorted(table.read().groupBy("year_predict", "label").count().collect()):

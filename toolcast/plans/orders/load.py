@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcast.functions.dates import month_number
 from toolcast.functions.orders import user_id
 from toolcast.operators.extremes import earliest
 from toolcast.operators.joins import lookup
@@ -16,6 +15,7 @@ from toolcast.periods import DEFAULT_RUN_DATE, reload_cutoff
 from toolcast.plans.ledger import LEDGER, ledger_table, with_best_serial
 from toolcast.plans.orders.buyers import with_first_purchase
 from toolcast.plans.orders.lines import OrderSources, flat_lines, with_clean_serial
+from toolcast.session import shuffle_partitions
 from toolcast.sources.inputs import read_checked_input, read_input
 from toolcast.sources.scratch import materialise
 from toolcast.sources.tables import Table, Warehouse
@@ -50,20 +50,17 @@ def store_ledger_rows(ledger: Table, fresh: DataFrame, run_date: date, since: da
     Serial guesses point at `idx`. So a row that comes back unchanged keeps its id, and new rows
     get ids above any that the table has ever held.
     """
-    content = fresh.columns
     highest = ledger.notes().get("highest_idx", 0)
     matched = fresh.withColumns({name: F.lit(None).cast(kind) for name, kind in _BOOKKEEPING.items()})
     if ledger.exists():
         stored = ledger.read()
         highest = stored.agg(F.greatest(F.max("idx"), F.lit(highest))).first()[0]
-        if set(content) <= set(stored.columns):
+        if set(fresh.columns) <= set(stored.columns):
             matched = _with_bookkeeping(fresh, stored.where(F.col("completedate") >= since) if since else stored)
     matched = materialise(matched, "ledger-rows")
 
-    unseen = matched.where(F.col("idx").isNull()).drop("idx")
-    unseen = unseen.withColumns({"loaddate": F.lit(run_date), "digest": F.xxhash64(*content)})
-    numbered = dense_index(unseen, month_number("completedate"), ["completedate", "digest"], after=highest)
-    rows = matched.where(F.col("idx").isNotNull()).unionByName(numbered.drop("digest"))
+    unseen = matched.where(F.col("idx").isNull()).drop("idx").withColumn("loaddate", F.lit(run_date))
+    rows = matched.where(F.col("idx").isNotNull()).unionByName(_with_new_ids(unseen, highest))
     keep = f"completedate < DATE '{since}'" if since else None
     ledger.replace(rows.select(*LEDGER_COLUMNS, "loaddate"), keep, notes={"highest_idx": highest})
 
@@ -105,6 +102,13 @@ def serial_guess_update(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return ledger.read().select("idx", "serialnumber_adj", "serialnumber_fuzzy")
 
 
+def _with_new_ids(rows: DataFrame, after: int) -> DataFrame:
+    """Number distinct rows on from `after`. Any order will do, so a hash deals them out evenly."""
+    block = F.pmod("digest", F.lit(shuffle_partitions(rows.sparkSession)))
+    dealt = rows.withColumn("digest", F.xxhash64(*rows.columns)).withColumn("block", block)
+    return dense_index(dealt, ["block"], ["completedate", "digest"], after).drop("block", "digest")
+
+
 def _with_bookkeeping(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """Give each fresh row the bookkeeping of the stored row with the same content, if there is one."""
     content = F.struct(*fresh.columns).alias("content")
