@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import assert_matches_sql
 from toolcast.plans.devices import opportunities, ownership, releases, typos
 from toolcast.plans.devices import sql as devices_sql
-from toolcast.plans.features import candidates, loyalty, model_input, monthly, serials, yearly
+from toolcast.plans.features import candidates, loyalty, model_input, monthly, serials, stages, yearly
 from toolcast.plans.features import sql as features_sql
 from toolcast.plans.identity import parties
 from toolcast.plans.identity import shops as head_shops
@@ -16,7 +16,7 @@ from toolcast.plans.insights import forecast, sales, shops, upgrades
 from toolcast.plans.insights import sql as insights_sql
 from toolcast.plans.orders import buyers, lines, load
 from toolcast.plans.orders import sql as orders_sql
-from toolcast.plans.quality import balance, completeness
+from toolcast.plans.quality import balance, completeness, keys
 from toolcast.plans.quality import orders as order_checks
 from toolcast.plans.quality import sql as quality_sql
 
@@ -69,6 +69,15 @@ STATEMENTS = {
     forecast.installed_base_forecast: insights_sql.INSTALLED_BASE,
     parties.party_identity_clusters: identity_sql.PARTY_CLUSTERS,
     head_shops.account_shop_roots: identity_sql.SHOP_ROOTS,
+    stages.monthly_snapshot: features_sql.SNAPSHOTS_WITH_NEXT_PURCHASE,
+    stages.spend_by_line_quarter: features_sql.SPEND_OF_ALL_CUSTOMERS,
+    stages.active_techs_per_shop: features_sql.TECHNICIANS_OF_ALL_SHOPS,
+    stages.yearly_training_set: features_sql.DATED_YEARLY_EXAMPLES,
+    serials.yearly_serial_features_refresh: features_sql.YEARLY_SERIAL_FEATURES,
+    buyers.first_purchase_year: orders_sql.FIRST_PURCHASE_YEARS,
+    typos.serial_guess_proposals: devices_sql.PROPOSED_GUESSES,
+    balance.upgrade_label_audit: quality_sql.POSITIVES_BY_CAUSE,
+    keys.ledger_hot_keys: quality_sql.COMMONEST_KEYS,
 }
 every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 

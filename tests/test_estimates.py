@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def test_a_shop_larger_than_its_sketch_is_estimated_alike_with_and_without_repea
 def test_quantiles_are_gaps_near_the_right_rank(spark, data_dir):
     gaps_of = dict(exact_rows(data_dir, sql.SORTED_UPGRADE_GAPS))
     quantiles = sorted(counts.approx_upgrade_gap_quantiles(spark, data_dir).collect())
-    assert [row[:2] for row in quantiles] == [(model, pct) for model in sorted(gaps_of) for pct in (10, 25, 50, 75, 90, 99)]
+    assert [row[:2] for row in quantiles] == list(product(sorted(gaps_of), (10, 25, 50, 75, 90, 99)))
     for model, percent, count, days in quantiles:
         gaps = gaps_of[model]
         assert count == len(gaps)

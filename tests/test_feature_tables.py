@@ -167,8 +167,9 @@ def test_serial_features_are_merged_and_a_lost_serial_is_cleared(spark, warehous
     assert refresh(F.lit(None).cast("string")) == (0, [(None, None, None, 0)] * 3)
 
     before = contents(tables)
+    twice = frame(spark, "partyid bigint, date_predict date, has_serial int", [(1, date(2022, 10, 1), 1)] * 2)
     with pytest.raises(DuplicateKeyError):
-        merge_features(tables.training, frame(spark, "idx bigint, has_serial int", [(1, 0), (1, 1)]))
+        merge_features(tables.training, twice)
     assert_same_contents(tables, before)
 
 

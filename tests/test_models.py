@@ -47,7 +47,8 @@ def test_propensity_ranks_well_is_calibrated_and_is_saved(spark, sample_dir, war
     day = date(2022, 6, 1)
     inputs = all_inputs(read_ledger(spark, sample_dir), read_status_log(spark, sample_dir), Calendar(day, day))
     rescored = shelf.load().transform(inputs).select("partyid", F.col("prediction").alias("score"))
-    assert_same_rows(rescored.toArrow(), result.where(F.col("date_predict") == day).select("partyid", "score").toArrow())
+    first_scored = result.where(F.col("date_predict") == day).select("partyid", "score")
+    assert_same_rows(rescored.toArrow(), first_scored.toArrow())
 
 
 def test_features_do_not_see_the_snapshot_day_or_later(spark, data_dir):
@@ -98,7 +99,8 @@ def test_grid_search_keeps_customers_in_one_fold_and_marks_the_best(spark, sampl
 
 def test_days_to_upgrade_beat_the_training_mean(spark, sample_dir, outcomes):
     result = next_purchase.days_to_upgrade_regression(spark, sample_dir)
-    assert_matches_sql(result.drop("predicted_days"), sample_dir, f"SELECT partyid, date_predict, days_to_next {HELD_OUT}")
+    waits = f"SELECT partyid, date_predict, days_to_next {HELD_OUT}"
+    assert_matches_sql(result.drop("predicted_days"), sample_dir, waits)
     scored = as_pandas(result)
     usual = outcomes[outcomes.date_predict <= date(2020, 6, 1)].days_to_next.mean()
     assert scored.predicted_days.between(1, 365).all()

@@ -149,10 +149,8 @@ def test_trailing_sums_cover_days_1_to_359(spark):
 
 def test_members_count_once_per_quarter(spark):
     chance = random.Random(8)
-    visits = [
-        (chance.choice([1, 1, 2]), chance.choice([None, *range(25)]), date(2019, 1, 1) + timedelta(chance.randrange(800)))
-        for _ in range(400)
-    ]
+    days = [date(2019, 1, 1) + timedelta(offset) for offset in range(800)]
+    visits = [(chance.choice([1, 1, 2]), chance.choice([None, *range(25)]), chance.choice(days)) for _ in range(400)]
     calendar = Calendar(date(2019, 6, 1), date(2021, 5, 1))
     members = defaultdict(lambda: [set(), set(), set(), set()])
     for snapshot in (month_start(calendar.first, ahead) for ahead in range(24)):
@@ -166,7 +164,8 @@ def test_members_count_once_per_quarter(spark):
 
 def test_wide_table_keeps_any_label_and_any_amount(spark):
     amounts = {"HT_WR_0": Decimal("1.50"), "HT_wr_0": Decimal(10**20), "a.`b' é": Decimal(-1), "%41": Decimal(2)}
-    rows = spark.createDataFrame([(1, amounts), (2, {"HT_WR_0": Decimal(0)})], "id int, cells map<string,decimal(28,2)>")
+    zero = {"HT_WR_0": Decimal(0)}
+    rows = spark.createDataFrame([(1, amounts), (2, zero)], "id int, cells map<string,decimal(28,2)>")
     wide = to_wide(rows, ["id"], *find_columns(rows))
     assert sorted(to_long(wide, ["id"], "label", "amount").collect()) == sorted((1, *cell) for cell in amounts.items())
     with session_defaults(spark, {"spark.sql.pivotMaxValues": "3"}), pytest.raises(ValueError, match="More than 3"):

@@ -62,8 +62,8 @@ def test_a_january_reload_replaces_december(spark, tmp_path, warehouse):
 
 def test_rows_keep_their_ids_and_no_id_is_given_twice(spark, tmp_path, warehouse):
     def reload(delivery, *days):
-        history = numbered(tool(1, "2020-01-01"))
-        order_ledger_reload(spark, write_tables(tmp_path / delivery, order_ledger=history, **orders_on(*days)), warehouse.root)
+        data_dir = write_tables(tmp_path / delivery, order_ledger=numbered(tool(1, "2020-01-01")), **orders_on(*days))
+        order_ledger_reload(spark, data_dir, warehouse.root)
         return stored_days(warehouse)
 
     assert reload("first", "2023-05-20") == {1: "2020-01-01", 2: "2023-05-20"}

@@ -14,7 +14,7 @@ from tests.building import arrow_table, frame
 from toolcast.sources.files import publish_json, read_json
 from toolcast.sources.inputs import SchemaMismatchError, read_checked_input
 from toolcast.sources.schemas import SCHEMAS
-from toolcast.sources.scratch import materialise, new_folder
+from toolcast.sources.scratch import materialise, scratch_folder
 
 
 @pytest.fixture
@@ -115,4 +115,4 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")

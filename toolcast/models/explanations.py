@@ -34,7 +34,8 @@ def explain_scores(snapshots: DataFrame, model: PipelineModel, features: Feature
         effect = sum((F.col(term) - means[term]) * weights[term] for term in terms)
         effects.append(F.struct((-F.abs(effect)).alias("order"), F.lit(feature).alias("feature"), effect.alias("size")))
     base = model.stages[-1].intercept + sum(means[term] * weight for term, weight in weights.items())
-    ranked = scored.select(*SNAPSHOT_KEY, "score", F.posexplode(F.sort_array(F.array(*effects))).alias("place", "effect"))
+    largest_first = F.sort_array(F.array(*effects))
+    ranked = scored.select(*SNAPSHOT_KEY, "score", F.posexplode(largest_first).alias("place", "effect"))
     size = F.col("effect.size")
     return ranked.select(
         *SNAPSHOT_KEY,

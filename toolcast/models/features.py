@@ -17,7 +17,7 @@ from toolcast.operators.joins import lookup
 from toolcast.periods import Calendar
 from toolcast.plans.devices.releases import first_installations
 from toolcast.plans.features.serials import update_features, update_timelines
-from toolcast.plans.features.snapshots import monthly_snapshots
+from toolcast.plans.features.snapshots import HORIZON_MONTHS, SNAPSHOT_KEY, monthly_snapshots
 from toolcast.plans.features.spend import FAMILY_SPEND, with_family_spend
 from toolcast.plans.features.technicians import TECHNICIAN_COUNTS, with_technicians
 from toolcast.plans.ledger import shop_rows
@@ -26,6 +26,7 @@ Features = Mapping[str, Sequence[str]]
 
 # The chance of an upgrade first rises with a device's age and later falls, so age bends at these days.
 AGE_BENDS = (180, 365, 730, 1095, 1460, 2190)
+DEVICE_INPUTS = ("gap_day", "tier", "earlier_devices")
 TOTAL_SPEND = " + ".join(FAMILY_SPEND)
 
 
@@ -57,7 +58,7 @@ TIER_FEATURES: Features = {
 
 # Trees find their own bends and scales.
 TREE_FEATURES: Features = {
-    **{name: [name] for name in ("gap_day", "tier", "earlier_devices", *FAMILY_SPEND)},
+    **{name: [name] for name in (*DEVICE_INPUTS, *FAMILY_SPEND)},
     "spend_total": [TOTAL_SPEND],
 }
 
@@ -80,7 +81,9 @@ def feature_stages(features: Features) -> list[Transformer]:
 
 def purchase_inputs(ledger: DataFrame, calendar: Calendar, state: Sequence[str] = ()) -> DataFrame:
     """Labelled snapshots with what the `PURCHASE_FEATURES` read."""
-    return with_family_spend(monthly_snapshots(ledger, calendar, ["tier", *state]), shop_rows(ledger))
+    snapshots = monthly_snapshots(ledger, calendar, ["tier", *state])
+    described = snapshots.select(*SNAPSHOT_KEY, *DEVICE_INPUTS, *state, "next_purchase", *HORIZON_MONTHS)
+    return with_family_spend(described, shop_rows(ledger))
 
 
 def all_inputs(ledger: DataFrame, status_records: DataFrame, calendar: Calendar) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcast.models.features import ALL_FEATURES, PURCHASE_FEATURES, all_inputs, purchase_inputs
+from toolcast.models.features import ALL_FEATURES, DEVICE_INPUTS, PURCHASE_FEATURES, all_inputs, purchase_inputs
 from toolcast.models.fitting import ModelShelf, fit, logistic, with_score
 from toolcast.models.splits import hold_out
 from toolcast.operators.evaluation import classification_report
@@ -90,7 +90,9 @@ def yearly_upgrade_model(spark: SparkSession, data_dir: str, run_year: int = DEF
     """Train an upgrade classifier on the yearly examples, and score the last two complete years with it."""
     ledger = read_ledger(spark, data_dir)
     examples = yearly_examples(ledger, run_year).where(F.col("year_predict") < run_year)
-    inputs = materialise(with_family_spend(examples.withColumnRenamed("di_purchased", "earlier_devices"), ledger), "inputs")
+    examples = examples.withColumnRenamed("di_purchased", "earlier_devices")
+    inputs = with_family_spend(examples.select(*SNAPSHOT_KEY, "year_predict", "label", *DEVICE_INPUTS), ledger)
+    inputs = materialise(inputs, "inputs")
     is_test = F.col("year_predict") >= run_year - YEARLY_TEST_YEARS
     model = fit(inputs.where(~is_test), PURCHASE_FEATURES, logistic("label"))
     return with_score(inputs.where(is_test), model).select("partyid", "year_predict", "label", "score")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
+from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from toolcast.models.features import TREE_FEATURES, feature_stages, purchase_inputs
 from toolcast.operators.evaluation import classification_report
+from toolcast.operators.joins import stack
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.ledger import read_ledger
 from toolcast.session import concurrently
@@ -35,8 +37,9 @@ def held_out_margins(examples: DataFrame, fold: int, depth: int, tree_counts: Se
         for number, (tree, weight) in enumerate(zip(model.trees, model.treeWeights, strict=True)):
             scored = tree.transform(scored).withColumnRenamed("prediction", f"tree_{number}")
             votes.append(F.col(f"tree_{number}") * weight)
-    margins = (F.struct(F.lit(count).alias("trees"), sum(votes[:count], F.lit(0.0)).alias("margin")) for count in tree_counts)
-    return scored.select(F.lit(depth).alias("max_depth"), "fold", "label3", F.inline(F.array(*margins)))
+    margins = F.array(*(sum(votes[:count], F.lit(0.0)) for count in tree_counts))
+    by_size = F.explode(F.map_from_arrays(F.lit(list(tree_counts)), margins)).alias("trees", "margin")
+    return scored.select(F.lit(depth).alias("max_depth"), "fold", "label3", by_size)
 
 
 def upgrade_model_grid_search(
@@ -56,8 +59,8 @@ def upgrade_model_grid_search(
     vectors = PipelineModel(feature_stages(TREE_FEATURES)).transform(inputs)
     examples = materialise(vectors.select(fold, "label3", "features"), "folds")
 
-    trials = [partial(held_out_margins, examples, number, depth, tree_counts) for depth in depths for number in range(folds)]
-    margins = reduce(lambda left, right: left.union(right), concurrently(spark, *trials))
+    trials = [partial(held_out_margins, examples, *trial, tree_counts) for trial in product(range(folds), depths)]
+    margins = stack(concurrently(spark, *trials))
     report = classification_report(margins, [*_SETTING, "fold"], F.round("margin", MARGIN_DECIMALS), "label3", 0)
     positives = F.col("tp") + F.col("fn")
     rows = positives + F.col("fp") + F.col("tn")

@@ -6,12 +6,11 @@ Each pass is written to shared storage, so plans stay short and a lost executor
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcast.operators.joins import lookup
+from toolcast.operators.joins import lookup, stack
 from toolcast.sources.scratch import materialise
 
 
@@ -50,7 +49,7 @@ def walk_to_roots(nodes: DataFrame, totals: Sequence[str]) -> DataFrame:
         # While any open walk leads to a root, the shortest of them ends in the next pass.
         if not open_walks or not ended_walks:
             break
-        onward = _union([walks, *finished]).select(
+        onward = stack([walks, *finished]).select(
             F.col("node").alias("parent"), F.struct("root", "parent", *totals).alias("onward")
         )
         walks = lookup(walks, onward, ["parent"], "inner").select(
@@ -59,11 +58,7 @@ def walk_to_roots(nodes: DataFrame, totals: Sequence[str]) -> DataFrame:
             "onward.parent",
             *((F.col(name) + F.col("onward")[name]).cast(kinds[name]).alias(name) for name in totals),
         )
-    return _union([*finished, walks.select("node")]).drop("parent")
-
-
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return stack([*finished, walks.select("node")]).drop("parent")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

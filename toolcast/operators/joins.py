@@ -1,8 +1,9 @@
-"""Joins that tolerate hot keys, and updates expressed as joins."""
+"""Combining tables: joins that tolerate hot keys, unions, and updates expressed as joins."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ def mark_known(rows: DataFrame, known: DataFrame, keys: Sequence[str], name: str
     return lookup(rows, marks, keys).withColumn(name, holds(F.col(name)))
 
 
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, aligned by column name; columns that a part lacks are null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise `DuplicateKeyError`, naming one offender, if any key occurs twice."""
     repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).first()

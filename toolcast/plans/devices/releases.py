@@ -82,7 +82,8 @@ def first_installations(records: DataFrame) -> DataFrame:
     """The first believable `update_date` on which each serial ran each regular release."""
     believable = records.where(is_regular_release("release_code") & is_plausible_update("release_code", "update_date"))
     installations = believable.dropna(subset=["serialnumber"]).groupBy("serialnumber", "release_code")
-    return installations.agg(F.min("update_date").alias("update_date"), release_name("release_code").alias("release_name"))
+    first = installations.agg(F.min("update_date").alias("update_date"))
+    return first.withColumn("release_name", release_name("release_code"))
 
 
 def device_release_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -4,9 +4,12 @@ from toolcast.plans.sql import CORRECTED, LEADS, RECORDS, SALES, UPDATES, hex_te
 
 CLASSIFIED_OPPORTUNITIES = f"""
 WITH {LEADS},
-models AS (SELECT ['ZEUS', 'VERUS', 'VERDICT', 'TRITON', 'MODIS', 'APOLLO', 'SOLUS', 'ETHOS', 'MICROSCAN', 'VANTAGE', 'P1000'] AS names)
+models AS (
+    SELECT ['ZEUS', 'VERUS', 'VERDICT', 'TRITON', 'MODIS', 'APOLLO', 'SOLUS', 'ETHOS', 'MICROSCAN', 'VANTAGE',
+        'P1000'] AS names)
 SELECT opportunityid, upgradedate,
-    coalesce([name FOR name IN names IF contains(upper(platform), name)][1], if(upper(platform) = 'EEMS348', 'ZEUS', 'SOLUS'))
+    coalesce([name FOR name IN names IF contains(upper(platform), name)][1],
+        if(upper(platform) = 'EEMS348', 'ZEUS', 'SOLUS'))
         AS base_model,
     [1, 1, 1, 2, 2, 3, 3, 4, 4, 4, 4][list_position(names, base_model)] AS tier,
     upper({hex_text("cartridgeelectronicserialnumber")}) AS serialnumber_tmp,
@@ -60,9 +63,11 @@ owned AS (
     SELECT partyid, base_model, serial AS serialnumber FROM corrected
     WHERE linetype = 'SALE' AND base_model IS NOT NULL AND partyid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY partyid ORDER BY completedate DESC, idx DESC) = 1),
-installed AS (SELECT *, (SELECT max(release_code) FROM regular WHERE serial = o.serialnumber) AS latest_release FROM owned o)
+installed AS (
+    SELECT *, (SELECT max(release_code) FROM regular WHERE serial = o.serialnumber) AS latest_release FROM owned o)
 SELECT *, CASE WHEN latest_release IS NOT NULL
-    THEN (SELECT count(DISTINCT release_code) FROM regular WHERE release_code > latest_release)::INT END AS releases_behind
+    THEN (SELECT count(DISTINCT release_code) FROM regular
+        WHERE release_code > latest_release)::INT END AS releases_behind
 FROM installed"""
 
 OWNERSHIP_PERIODS = f"""
@@ -100,7 +105,8 @@ links AS (
 chains AS (
     SELECT idx, previous_idx, idx AS root_idx, 0 AS depth, price AS chain_value FROM links WHERE previous_idx IS NULL
     UNION ALL
-    SELECT l.idx, l.previous_idx, root_idx, depth + 1, chain_value + price FROM links l JOIN chains c ON c.idx = l.previous_idx)
+    SELECT l.idx, l.previous_idx, root_idx, depth + 1, chain_value + price FROM links l JOIN chains c
+        ON c.idx = l.previous_idx)
 SELECT * FROM chains"""
 
 NEAREST_SERIALS = f"""
@@ -114,3 +120,12 @@ nearest AS (
 SELECT typed_serial, min(edits)::INT AS distance, count(serial) AS candidates,
     if(count(serial) = 1, min(serial), NULL) AS serialnumber_guess
 FROM nearest GROUP BY typed_serial"""
+
+PROPOSED_GUESSES = f"""
+WITH {RECORDS},
+recorded AS (SELECT DISTINCT serialnumber_adj FROM order_ledger WHERE regexp_full_match(serialnumber_adj, '[A-Z0-9]+')),
+corrections AS (
+    SELECT serialnumber_adj, min(serial) AS serialnumber_guess
+    FROM recorded JOIN (SELECT DISTINCT serial FROM records) ON levenshtein(serialnumber_adj, serial) <= 1
+    GROUP BY serialnumber_adj HAVING count(*) = 1 AND serialnumber_guess <> serialnumber_adj)
+SELECT idx, serialnumber_guess FROM order_ledger JOIN corrections USING (serialnumber_adj)"""

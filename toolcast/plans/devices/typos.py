@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from toolcast.functions.common import matches_whole
 from toolcast.functions.serials import SERIAL_CHARACTER, SERIAL_LENGTH, typed_text
-from toolcast.operators.joins import mark_known, never_broadcast
+from toolcast.operators.joins import lookup, mark_known, never_broadcast
 from toolcast.plans.devices.releases import read_status_log
+from toolcast.plans.ledger import read_ledger
 from toolcast.sources.inputs import read_input
 
 _ANY = "?"
+_SERIAL_LIKE = f"{SERIAL_CHARACTER}{{{SERIAL_LENGTH - 1},{SERIAL_LENGTH + 1}}}"
 
 
 def nearest_serials(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """Match each distinct `typed_serial` to the standard serials (`serialnumber`) within one edit.
+    """Match each `typed_serial` of 11 to 13 serial characters to the known `serialnumber`s within one edit.
 
     Both sides are turned into patterns with one character left open, and equal patterns are
     joined. Only 36 known serials can share a pattern, so the join cannot blow up, and every
@@ -31,7 +33,8 @@ def nearest_serials(typed: DataFrame, known: DataFrame) -> DataFrame:
         .when(length == SERIAL_LENGTH, _edits("typed_serial", SERIAL_LENGTH, _ANY, 1))
         .when(length == SERIAL_LENGTH + 1, _edits("typed_serial", SERIAL_LENGTH + 1, "", 1))
     )
-    typed = mark_known(typed.distinct(), known.toDF("typed_serial"), ["typed_serial"], "is_known")
+    typed = typed.where(matches_whole("typed_serial", _SERIAL_LIKE)).distinct()
+    typed = mark_known(typed, known.toDF("typed_serial"), ["typed_serial"], "is_known")
     index = never_broadcast(known.withColumn("pattern", F.explode(known_patterns)))
     matches = typed.withColumn("pattern", F.explode_outer(typed_patterns)).join(index, "pattern", "left")
 
@@ -49,8 +52,18 @@ def nearest_serials(typed: DataFrame, known: DataFrame) -> DataFrame:
 def serial_typo_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose for each typed serial the one logged device that is at most a typing slip away."""
     typed = read_input(spark, data_dir, "order_lines").select(typed_text("serialnumber").alias("typed_serial"))
-    is_serial_like = matches_whole("typed_serial", f"{SERIAL_CHARACTER}{{{SERIAL_LENGTH - 1},{SERIAL_LENGTH + 1}}}")
-    return nearest_serials(typed.where(is_serial_like), read_status_log(spark, data_dir))
+    return nearest_serials(typed, read_status_log(spark, data_dir))
+
+
+def serial_guess_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose serial guesses for ledger rows whose serial is unknown but one slip from a single logged device.
+
+    The result has the columns of `serial_guesses`, so it can be delivered as such after review.
+    """
+    recorded = read_ledger(spark, data_dir).select("idx", F.col("serialnumber_adj").alias("typed_serial"))
+    nearest = nearest_serials(recorded.select("typed_serial"), read_status_log(spark, data_dir))
+    corrections = nearest.where((F.col("distance") == 1) & (F.col("candidates") == 1))
+    return lookup(recorded, corrections, ["typed_serial"], "inner").select("idx", "serialnumber_guess")
 
 
 def _edits(text: str, positions: int, inserted: str, removed: int) -> Column:

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcast.functions.common import flag, holds
-from toolcast.operators.joins import never_broadcast, update_from
+from toolcast.operators.joins import never_broadcast
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.features.monthly import MONTHLY_TRAINING
 from toolcast.plans.features.snapshots import HORIZON_MONTHS, SNAPSHOT_KEY, horizon_end, monthly_snapshots
+from toolcast.plans.features.training import merge_features
 from toolcast.plans.ledger import read_ledger
 from toolcast.sources.scratch import materialise
 from toolcast.sources.tables import Table, Warehouse
@@ -39,13 +40,9 @@ def label_corrections(stored: DataFrame, ledger: DataFrame, run_date: date) -> D
 
 
 def mature_labels(training: Table, ledger: DataFrame, run_date: date) -> DataFrame:
-    """Correct the stored labels and return the corrections. Months before the first one are not rewritten."""
-    stored = training.read()
-    corrections = materialise(label_corrections(stored, ledger, run_date), "labels")
-    since = corrections.agg(F.min("date_predict")).first()[0]
-    if since:
-        rewritten = update_from(stored.where(F.col("date_predict") >= since), corrections, SNAPSHOT_KEY)
-        training.replace(rewritten, keep=f"date_predict < DATE '{since}'")
+    """Correct the stored labels and return the corrections."""
+    corrections = materialise(label_corrections(training.read(), ledger, run_date), "labels")
+    merge_features(training, corrections)
     return corrections
 
 

@@ -26,7 +26,7 @@ from toolcast.plans.features.training import TrainingReport, write_training
 from toolcast.plans.ledger import read_ledger, shop_rows
 from toolcast.session import concurrently
 from toolcast.sources.scratch import cached
-from toolcast.sources.tables import Warehouse
+from toolcast.sources.tables import Warehouse, before
 
 MONTHLY_TRAINING = "monthly_training"
 
@@ -78,7 +78,7 @@ class MonthlyTables:
         """
         for table in (self.spend.table, self.technicians):
             table.trim(f"idx <= {kept or 0}")
-        keep = None if kept is None else f"date_predict < DATE '{calendar.first}'"
+        keep = None if kept is None else before("date_predict", calendar.first)
         with cached(device_months(ledger, DEVICE_STATE)) as months:
             snapshots = indexed_snapshots_of(months, calendar, after=kept or 0)
             return write_training(self.training, snapshots.select(*SNAPSHOT_COLUMNS), loyalty, "label3", keep)
@@ -115,8 +115,8 @@ class MonthlyTables:
 
     def summary(self) -> DataFrame:
         """Per snapshot date, the rows in each table and the range of `idx`."""
-        months = self.training.read().groupBy("date_predict")
-        summary = months.agg(F.count("*").alias("train_rows"), F.min("idx").alias("min_idx"), F.max("idx").alias("max_idx"))
+        sizes = (F.count("*").alias("train_rows"), F.min("idx").alias("min_idx"), F.max("idx").alias("max_idx"))
+        summary = self.training.read().groupBy("date_predict").agg(*sizes)
         for name, table in {"spend_rows": self.spend.table, "tech_rows": self.technicians}.items():
             counts = table.read().groupBy("date_predict").agg(F.count("*").alias(name))
             summary = summary.join(counts, "date_predict", "left").fillna({name: 0})

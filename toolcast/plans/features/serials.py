@@ -13,11 +13,14 @@ from toolcast.operators.extremes import earliest
 from toolcast.operators.joins import lookup
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.devices.releases import read_status_log, update_events
+from toolcast.plans.features.candidates import yearly_examples
 from toolcast.plans.features.loyalty import stored_loyalty
 from toolcast.plans.features.monthly import MONTHLY_TRAINING, MonthlyTables
 from toolcast.plans.features.snapshots import SNAPSHOT_KEY
-from toolcast.plans.features.training import SERIAL_FEATURES, merge_features
+from toolcast.plans.features.training import SERIAL_FEATURES
+from toolcast.plans.features.yearly import YEARLY_TRAINING, write_yearly_training
 from toolcast.plans.ledger import LEDGER_ORDER, party_rows, read_corrected_ledger, read_ledger
+from toolcast.sources.scratch import materialise
 from toolcast.sources.tables import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -77,35 +80,45 @@ def with_serial_features(snapshots: DataFrame, ledger: DataFrame, updates: DataF
 def refresh_serial_features(
     warehouse: Warehouse, ledger: DataFrame, updates: DataFrame, training_name: str = MONTHLY_TRAINING
 ) -> int:
-    """Store the serial features of a training table beside it, by `idx`, and write them into it.
+    """Recompute a training table's serial features, and store them beside it as well, by `idx`.
 
-    Returns the number of snapshots that have a serial but no update.
+    They depend only on customer and date, so the table is rewritten in one join with a row per
+    customer. Returns the number of snapshots that have a serial but no update.
     """
-    training, side_table = warehouse.table(training_name), warehouse.table(serial_table_name(training_name))
-    features = with_serial_features(training.read().select("idx", *SNAPSHOT_KEY), ledger, updates)
-    stored = side_table.replace(features.select("idx", *SERIAL_FEATURES))
-    merge_features(training, stored)
+    training = warehouse.table(training_name)
+    stale = training.read()
+    fresh = with_serial_features(stale.drop(*SERIAL_FEATURES), ledger, updates)
+    stored = training.replace(fresh.select(*stale.columns).sortWithinPartitions("idx"))
+    warehouse.table(serial_table_name(training_name)).replace(stored.select("idx", *SERIAL_FEATURES))
     silent = stored.where((F.col("has_serial") == 1) & F.col("update_count").isNull()).count()
     logger.info("%d snapshots have a serial but no software update", silent)
     return silent
 
 
 def serial_features_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
-    training_name: str = MONTHLY_TRAINING,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Fill a stored training table's serial and software-update features.
+    """Fill the serial and software-update features of the monthly training table, built first if need be."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.table(MONTHLY_TRAINING).exists():
+        ledger = read_ledger(spark, data_dir, warehouse.root)
+        MonthlyTables(warehouse).write_training(ledger, stored_loyalty(warehouse), Calendar.history(run_date), None)
+    return _refresh_from_deliveries(warehouse, data_dir, MONTHLY_TRAINING)
 
-    If that is the monthly table and it does not exist yet, its snapshots are stored first.
-    """
+
+def yearly_serial_features_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_year: int = DEFAULT_RUN_DATE.year
+) -> DataFrame:
+    """Fill the serial and software-update features of the yearly training table, built first if need be."""
     warehouse = Warehouse(spark, warehouse_dir)
-    training = warehouse.table(training_name)
-    if training_name == MONTHLY_TRAINING and not training.exists():
-        history = read_ledger(spark, data_dir, warehouse.root)
-        MonthlyTables(warehouse).write_training(history, stored_loyalty(warehouse), Calendar.history(run_date), None)
-    ledger = read_corrected_ledger(spark, data_dir, warehouse.root)
-    refresh_serial_features(warehouse, ledger, update_events(read_status_log(spark, data_dir)), training_name)
-    return training.read().select(*SNAPSHOT_KEY, *SERIAL_FEATURES)
+    if not warehouse.table(YEARLY_TRAINING).exists():
+        ledger = read_ledger(spark, data_dir, warehouse.root)
+        examples = materialise(yearly_examples(ledger, run_year), "examples")
+        write_yearly_training(warehouse, examples, ledger, stored_loyalty(warehouse))
+    return _refresh_from_deliveries(warehouse, data_dir, YEARLY_TRAINING)
+
+
+def _refresh_from_deliveries(warehouse: Warehouse, data_dir: str, training_name: str) -> DataFrame:
+    ledger = read_corrected_ledger(warehouse.spark, data_dir, warehouse.root)
+    refresh_serial_features(warehouse, ledger, update_events(read_status_log(warehouse.spark, data_dir)), training_name)
+    return warehouse.table(training_name).read().select(*SNAPSHOT_KEY, *SERIAL_FEATURES)

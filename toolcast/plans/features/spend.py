@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toolcast.functions.common import MONEY_TOTAL, money_total
@@ -69,26 +69,38 @@ def spend_rows(ledger: DataFrame) -> DataFrame:
     return coded.select("partyid", order_day(), "family", "major", "item_price")
 
 
-def with_spend_cells(snapshots: DataFrame, ledger: DataFrame, calendar: Calendar) -> DataFrame:
-    """The snapshots that have spend, with `cells`: a map from FAMILY_MAJOR_QUARTER to the amount.
+def daily_spend(ledger: DataFrame, calendar: Calendar) -> DataFrame:
+    """The `spend` per customer, `day` and FAMILY_MAJOR `line` that the calendar looks back on.
 
-    Purchases are summed per day before they are shuffled by customer, which bounds the busiest
-    customer by days times product lines. Each is then repeated for the twelve or fewer dates
-    that look back on it, and both aggregations after that need no further shuffle.
+    The result is partitioned by customer. Summing per day before that bounds the busiest one
+    by days times product lines.
     """
     purchases = spend_rows(ledger).where(in_reach(F.col("day"), calendar))
-    daily = purchases.groupBy("partyid", "day", F.concat_ws("_", "family", "major").alias("line")).agg(
-        F.sum("item_price").alias("spend")
-    )
+    days = purchases.groupBy("partyid", "day", F.concat_ws("_", "family", "major").alias("line"))
+    return partition_for_spreading(days.agg(F.sum("item_price").alias("spend")), ["partyid"])
+
+
+def spend_per_quarter(daily: DataFrame, calendar: Calendar, after: Column) -> DataFrame:
+    """The `spend` per customer, calendar date later than `after`, and FAMILY_MAJOR_QUARTER `product_line`.
+
+    Each row of `daily_spend` is repeated for the twelve or fewer dates that look back on it. That
+    happens after the shuffle, and the sums need no further one.
+    """
+    seen = spread_over(daily, calendar, after, F.date_add("day", TRAILING_DAYS))
+    quarters = seen.groupBy(*SNAPSHOT_KEY, "line", trailing_quarter(F.col("day")).alias("quarter"))
+    totals = quarters.agg(money_total("spend").alias("spend"))
+    return totals.select(*SNAPSHOT_KEY, F.concat_ws("_", "line", "quarter").alias("product_line"), "spend")
+
+
+def with_spend_cells(snapshots: DataFrame, ledger: DataFrame, calendar: Calendar) -> DataFrame:
+    """The snapshots that have spend, with `cells`: a map from product line to amount.
+
+    Nothing is worked out for customers without snapshots, or for dates before their first.
+    """
     owners = snapshots.groupBy("partyid").agg(F.date_sub(F.min("date_predict"), 1).alias("eve"))
-    daily = partition_for_spreading(daily, ["partyid"]).join(owners, "partyid")
-    seen = spread_over(daily, calendar, F.greatest("day", "eve"), F.date_add("day", TRAILING_DAYS))
-    totals = seen.groupBy(*SNAPSHOT_KEY, "line", trailing_quarter(F.col("day")).alias("quarter")).agg(
-        money_total("spend").alias("spend")
-    )
-    cell = F.struct(F.concat_ws("_", "line", "quarter"), "spend")
-    cells = totals.groupBy(*SNAPSHOT_KEY).agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
-    return lookup(snapshots, never_broadcast(cells), SNAPSHOT_KEY, "inner")
+    totals = spend_per_quarter(daily_spend(ledger, calendar).join(owners, "partyid"), calendar, F.greatest("day", "eve"))
+    cells = F.map_from_entries(F.collect_list(F.struct("product_line", "spend"))).alias("cells")
+    return lookup(snapshots, never_broadcast(totals.groupBy(*SNAPSHOT_KEY).agg(cells)), SNAPSHOT_KEY, "inner")
 
 
 def with_family_spend(points: DataFrame, ledger: DataFrame, at: str = "date_predict") -> DataFrame:

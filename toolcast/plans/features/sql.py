@@ -34,19 +34,22 @@ FROM spend s WHERE s.spend <> 0"""
 
 MONTHLY_TECHNICIAN_COUNTS = f"WITH {MONTHLY_TABLES} SELECT * FROM technicians"
 
-SERIAL_FEATURES = f"""
-WITH {MONTHLY_TABLES}, {CORRECTED}, {UPDATES},
+_SERIAL_FEATURES_OF_POINTS = f"""{CORRECTED}, {UPDATES},
 with_serials AS (
-    SELECT s.partyid, date_predict, serial
-    FROM snapshots s LEFT JOIN (FROM corrected WHERE serial IS NOT NULL) c
-        ON c.partyid = s.partyid AND c.completedate < date_predict
-    QUALIFY row_number() OVER (PARTITION BY s.idx ORDER BY c.completedate, c.idx) = 1)
+    SELECT p.partyid, date_predict, serial
+    FROM points p LEFT JOIN (FROM corrected WHERE serial IS NOT NULL) c
+        ON c.partyid = p.partyid AND c.completedate < date_predict
+    QUALIFY row_number() OVER (PARTITION BY p.partyid, date_predict ORDER BY c.completedate, c.idx) = 1)
 SELECT partyid, date_predict, s.serial AS serialnumber_fuzzy, nullif(count(DISTINCT release_name), 0) AS update_count,
-    min(date_predict - update_date)::INT AS last_update_distance, max(date_predict - update_date)::INT AS update_frequency,
-    (s.serial IS NOT NULL)::INT AS has_serial
+    min(date_predict - update_date)::INT AS last_update_distance,
+    max(date_predict - update_date)::INT AS update_frequency, (s.serial IS NOT NULL)::INT AS has_serial
 FROM with_serials s LEFT JOIN updates u ON u.serial = s.serial AND update_date < date_predict
 GROUP BY partyid, date_predict, s.serial"""
 
+SERIAL_FEATURES = f"WITH {MONTHLY_TABLES}, points AS (FROM snapshots), {_SERIAL_FEATURES_OF_POINTS}"
+
+YEARLY_SERIAL_FEATURES = f"WITH {YEARLY_TABLES}, points AS (FROM examples), {_SERIAL_FEATURES_OF_POINTS}"
+
 MODEL_INPUTS = f"""
 WITH {MONTHLY_TABLES},
 families AS (
@@ -61,7 +64,8 @@ FROM snapshots LEFT JOIN families USING (idx) LEFT JOIN shop_counts USING (shopp
 PURCHASE_SEQUENCE = f"""
 WITH {YEARLY_TABLES}
 SELECT p.idx, p.partyid, p.completedate, p.base_model, p.rn, opening.completedate AS first_di_purchase,
-    before.base_model AS previous_model, date_diff('day', before.completedate, p.completedate)::INT AS days_since_previous,
+    before.base_model AS previous_model,
+    date_diff('day', before.completedate, p.completedate)::INT AS days_since_previous,
     p.rn > 1 AND p.year >= 2014 AS is_upgrade
 FROM purchases p
 JOIN purchases opening ON opening.partyid = p.partyid AND opening.rn = 1
@@ -95,3 +99,18 @@ SELECT partyid, year_predict, rn, label, bpn, shopguid,
     count(*) FILTER (quarter_no = 0) AS tech_0, count(*) FILTER (quarter_no = 1) AS tech_1,
     count(*) FILTER (quarter_no = 2) AS tech_2, count(*) FILTER (quarter_no = 3) AS tech_3
 FROM visitors GROUP BY ALL"""
+
+SNAPSHOTS_WITH_NEXT_PURCHASE = f"""
+WITH {MONTHLY_TABLES}
+SELECT s.* EXCLUDE (idx), next_purchase FROM ({MONTHLY_SNAPSHOTS}) s JOIN outcomes USING (partyid, date_predict)"""
+
+SPEND_OF_ALL_CUSTOMERS = f"""
+WITH {MONTHLY_TABLES}
+SELECT partyid, date_predict, family || '_' || major || '_' || ((date_predict - day) // 90) AS product_line,
+    coalesce(sum(item_price), 0)::DECIMAL(28, 2) AS spend
+FROM shop_rows JOIN months ON date_predict > day AND date_predict <= day + 359
+WHERE base_model IS NULL AND family IN ('TS', 'PT', 'HT', 'ES', 'DI') AND major IS NOT NULL GROUP BY ALL"""
+
+TECHNICIANS_OF_ALL_SHOPS = f"WITH {MONTHLY_TABLES} SELECT * FROM shop_counts"
+
+DATED_YEARLY_EXAMPLES = f"WITH {YEARLY_TABLES} SELECT * FROM examples"

@@ -13,14 +13,21 @@ from toolcast.plans.features.snapshots import SNAPSHOT_KEY
 from toolcast.plans.ledger import order_day, shop_rows
 
 MONTHLY_TECHNICIANS = "monthly_technicians"
+SHOP_PARTY = ("shoppartyid",)
 TECHNICIAN_COUNTS = tuple(f"tech_{quarter}" for quarter in range(TRAILING_QUARTERS))
 
 
+def technician_counts(ledger: DataFrame, calendar: Calendar, shop_key: Sequence[str] = SHOP_PARTY) -> DataFrame:
+    """The `TECHNICIAN_COUNTS` of every shop at the calendar's dates that look back on any purchase there."""
+    visits = ledger.dropna(subset=list(shop_key)).select(*shop_key, "partyid", order_day())
+    return members_per_quarter(visits, shop_key, "partyid", calendar, prefix="tech_")
+
+
 def with_technicians(
     snapshots: DataFrame,
     ledger: DataFrame,
     calendar: Calendar,
-    shop_key: Sequence[str] = ("shoppartyid",),
+    shop_key: Sequence[str] = SHOP_PARTY,
     keep_idle: bool = False,
 ) -> DataFrame:
     """Add the `TECHNICIAN_COUNTS` of each snapshot's shop; idle shops drop out unless `keep_idle`.
@@ -28,8 +35,7 @@ def with_technicians(
     Technicians are counted once per shop and date. Joining purchases to snapshots first would
     pair every technician of a large shop with every other.
     """
-    visits = ledger.dropna(subset=list(shop_key)).select(*shop_key, "partyid", order_day())
-    counts = members_per_quarter(visits, shop_key, "partyid", calendar, prefix="tech_")
+    counts = technician_counts(ledger, calendar, shop_key)
     how = "left" if keep_idle else "inner"
     counted = lookup(snapshots, never_broadcast(counts), [*shop_key, "date_predict"], how)
     return counted.fillna(0, list(TECHNICIAN_COUNTS))

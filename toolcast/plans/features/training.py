@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 
 from toolcast.operators.joins import update_from
 from toolcast.plans.features.loyalty import with_loyalty
-from toolcast.sources.tables import Table
+from toolcast.plans.features.snapshots import SNAPSHOT_KEY
+from toolcast.sources.tables import Table, before
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +55,12 @@ def write_training(
     return report
 
 
-def merge_features(training: Table, features: DataFrame, keys: Sequence[str] = ("idx",)) -> None:
-    """Write feature columns into the stored training rows that they match, nulls included."""
-    training.replace(update_from(training.read(), features, keys))
+def merge_features(training: Table, features: DataFrame) -> None:
+    """Write the other columns of `features` into the stored snapshots that they match, nulls included.
+
+    The months before the first of them are not rewritten. A snapshot given twice is refused.
+    """
+    since = features.agg(F.min("date_predict")).first()[0]
+    if since:
+        rewritten = update_from(training.read().where(F.col("date_predict") >= since), features, SNAPSHOT_KEY)
+        training.replace(rewritten.sortWithinPartitions("date_predict"), keep=before("date_predict", since))

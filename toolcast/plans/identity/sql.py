@@ -2,14 +2,16 @@
 
 PARTY_CLUSTERS = """
 WITH RECURSIVE links AS (SELECT DISTINCT * FROM party_links WHERE partyid IS NOT NULL),
-shared AS (SELECT DISTINCT a.partyid AS one, b.partyid AS other FROM links a JOIN links b USING (clientkey, clientguid)),
+shared AS (
+    SELECT DISTINCT a.partyid AS one, b.partyid AS other FROM links a JOIN links b USING (clientkey, clientguid)),
 reach AS (
     SELECT one, other FROM shared
     UNION
     SELECT r.one, s.other FROM reach r JOIN shared s ON s.one = r.other),
 members AS (SELECT one AS partyid, min(other) AS cluster_id FROM reach GROUP BY one),
 sizes AS (
-    SELECT cluster_id, count(DISTINCT partyid) AS cluster_parties, count(DISTINCT (clientkey, clientguid)) AS cluster_accounts
+    SELECT cluster_id, count(DISTINCT partyid) AS cluster_parties,
+        count(DISTINCT (clientkey, clientguid)) AS cluster_accounts
     FROM members JOIN links USING (partyid) GROUP BY cluster_id)
 SELECT * FROM members JOIN sizes USING (cluster_id)"""
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from toolcast.functions.common import flag, ratio
 from toolcast.functions.dates import day_of
 from toolcast.operators.extremes import latest_per
-from toolcast.operators.joins import lookup
+from toolcast.operators.joins import lookup, stack
 from toolcast.periods import DEFAULT_RUN_DATE, FIRST_SNAPSHOT, month_start
 from toolcast.plans.ledger import LEDGER_ORDER, device_sales, read_ledger
 from toolcast.sources.scratch import materialise
@@ -23,9 +22,9 @@ def yearly_holdings(ledger: DataFrame, census: date) -> DataFrame:
     A row is a device first counted in the year `since` and, in the year `until`, replaced by
     `next_model`. Both are null for the device still held at `census`.
     """
-    sales = device_sales(ledger).where(F.col("completedate") < census)
     first_counted = F.year(F.add_months(day_of("completedate"), 13 - census.month))
-    held = latest_per(sales.withColumn("since", first_counted), ["partyid", "since"], LEDGER_ORDER, ["base_model", "bpn"])
+    sales = device_sales(ledger).where(F.col("completedate") < census).withColumn("since", first_counted)
+    held = latest_per(sales, ["partyid", "since"], LEDGER_ORDER, ["base_model", "bpn"])
     later = Window.partitionBy("partyid").orderBy("since")
     return held.select(
         *("bpn", "base_model", "since"),
@@ -67,8 +66,7 @@ def installed_base_forecast(
     projections = [current.agg(F.count("*").cast("double").alias("expected_owners"))]
     for _ in range(years):
         projections.append(one_year_on(projections[-1], rates))
-    dated = (
+    return stack(
         owners.select("bpn", F.lit(ahead).alias("years_ahead"), "base_model", "expected_owners")
         for ahead, owners in enumerate(projections)
     )
-    return reduce(lambda earlier, later: earlier.union(later), dated)

@@ -20,7 +20,8 @@ quarters AS (
         (SELECT count(*) FROM waits o WHERE o.base_model = w.base_model AND o.quarter_no >= w.quarter_no) AS at_risk,
         count(*) FILTER (upgraded) AS upgrades, count(*) FILTER (NOT upgraded) AS censored
     FROM waits w GROUP BY base_model, quarter_no)
-SELECT *, product(1 - upgrades / at_risk) OVER (PARTITION BY base_model ORDER BY quarter_no) AS survival FROM quarters"""
+SELECT *, product(1 - upgrades / at_risk) OVER (PARTITION BY base_model ORDER BY quarter_no) AS survival
+FROM quarters"""
 
 RATES_BY_DEVICE_AGE = f"""
 WITH {MONTHLY_TABLES}

@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toolcast.operators.joins import stack
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.devices.opportunities import OPPORTUNITY_LIST, opportunity_refresh
 from toolcast.plans.devices.releases import DEVICE_HISTORY, device_release_refresh, update_events
@@ -106,7 +106,7 @@ def monthly_run_all_jobs(
     warehouse = Warehouse(spark, warehouse_dir)
     run = MonthlyRun(warehouse, data_dir, run_date)
     done_now = run.run()
-    report = (
+    return stack(
         warehouse.table(name)
         .read()
         .select(
@@ -119,4 +119,3 @@ def monthly_run_all_jobs(
         for number, (step, tables) in enumerate(run.steps(), start=1)
         for name in tables
     )
-    return reduce(lambda earlier, later: earlier.union(later), report)

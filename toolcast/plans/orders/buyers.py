@@ -91,3 +91,8 @@ def order_first_purchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = orders.withColumn("user_id", user_id("client_key", F.coalesce("guid", "buyer_guid")))
     dated = with_first_purchase(orders, read_input(spark, data_dir, "purchase_export"))
     return dated.select("client_key", "order_guid", "user_id", "first_purchase_year", "time_gap")
+
+
+def first_purchase_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up the year of every user's first purchase in the all-time export."""
+    return purchase_spans(read_input(spark, data_dir, "purchase_export")).select("user_id", "first_purchase_year")

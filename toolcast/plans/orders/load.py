@@ -18,7 +18,7 @@ from toolcast.plans.orders.lines import OrderSources, flat_lines, with_clean_ser
 from toolcast.session import shuffle_partitions
 from toolcast.sources.inputs import read_checked_input, read_input
 from toolcast.sources.scratch import materialise
-from toolcast.sources.tables import Table, Warehouse
+from toolcast.sources.tables import Table, Warehouse, before
 
 LINE_COLUMNS = (
     *("bpn", "guid", "item_sku", "serialnumber_raw", "serialnumber_cut", "serialnumber_adj"),
@@ -61,7 +61,7 @@ def store_ledger_rows(ledger: Table, fresh: DataFrame, run_date: date, since: da
 
     unseen = matched.where(F.col("idx").isNull()).drop("idx").withColumn("loaddate", F.lit(run_date))
     rows = matched.where(F.col("idx").isNotNull()).unionByName(_with_new_ids(unseen, highest))
-    keep = f"completedate < DATE '{since}'" if since else None
+    keep = before("completedate", since) if since else None
     ledger.replace(rows.select(*LEDGER_COLUMNS, "loaddate"), keep, notes={"highest_idx": highest})
 
 

@@ -7,7 +7,8 @@ entered AS (
     SELECT DISTINCT client_key, clientguid, upper(replace(replace(serialnumber, ' ', ''), 'USED', '')) AS serial_raw
     FROM order_lines WHERE serialnumber IS NOT NULL),
 pieces AS (
-    SELECT *, string_split(serial_raw, '-') AS piece, left(regexp_replace(serial_raw, '[-_+=.`/;*~]', '', 'g'), 12) AS stripped
+    SELECT *, string_split(serial_raw, '-') AS piece,
+        left(regexp_replace(serial_raw, '[-_+=.`/;*~]', '', 'g'), 12) AS stripped
     FROM entered),
 cuts AS (
     SELECT client_key, clientguid, serial_raw, CASE
@@ -25,7 +26,8 @@ clean_serials AS (
 _PROFILES = """
 orders_of_buyers AS (
     SELECT DISTINCT h.clientguid AS order_guid, completedate, a.*, replace(left(birthdate, 10), '-', '') AS born,
-        (strftime(completedate, '%Y%m%d')::BIGINT - if(regexp_full_match(born, '[0-9]+'), try_cast(born AS BIGINT), NULL)) // 10000 AS years
+        (strftime(completedate, '%Y%m%d')::BIGINT - if(regexp_full_match(born, '[0-9]+'), try_cast(born AS BIGINT),
+            NULL)) // 10000 AS years
     FROM order_headers h JOIN accounts a ON a.client_key = h.client_key AND a.clientguid = custidclientguid
     WHERE completedate IS NOT NULL),
 profiles AS (
@@ -34,7 +36,8 @@ profiles AS (
         coalesce(if(custtypeid = 4 AND positiontypeid = 157, shopref, NULL), clientguid) AS guid,
         if(custtypeid = 3, clientguid, if(custtypeid = 4, shopref, NULL)) AS shopguid,
         if(positiontypeid = 157 OR custtypeid = 3, 1, 0) AS shopowner, callday,
-        coalesce((SELECT max(shoptype) FROM accounts s WHERE s.client_key = b.client_key AND s.clientguid = b.shopref), 'none')
+        coalesce((SELECT max(shoptype) FROM accounts s WHERE s.client_key = b.client_key AND s.clientguid = b.shopref),
+            'none')
             AS shop_type,
         if(custtypeid = 4, if(years BETWEEN 18 AND 100, years, 0), -1)::INT AS age
     FROM orders_of_buyers b)"""
@@ -42,18 +45,21 @@ profiles AS (
 _SOURCE_LINES = """
 source_lines AS (
     SELECT DISTINCT l.client_key AS bpn, custidclientguid AS buyer_guid, completedate, item AS item_sku,
-        if(linetypeid = 1, 'SALE', 'TRADEIN') AS linetype, listprice AS sale_list_price, miscallowance AS discount_amount,
+        if(linetypeid = 1, 'SALE', 'TRADEIN') AS linetype, listprice AS sale_list_price,
+        miscallowance AS discount_amount,
         line[1:2] AS family, line[3:4] AS major, line[5:6] AS minor, curr_item_price AS item_price, base_model, tier,
         MAP {'100': 'Canada', '130': 'U.S.', '387': 'U.K.'}[company] AS country,
         h.clientguid AS order_guid, l.clientguid AS line_guid
     FROM (SELECT DISTINCT * FROM order_lines) l
     JOIN (SELECT DISTINCT * FROM order_headers) h ON h.client_key = l.client_key AND h.clientguid = orderidclientguid
     JOIN (SELECT DISTINCT * FROM order_line_types) t ON t.client_key = l.client_key AND orderdetailid = l.clientguid
-    JOIN (SELECT DISTINCT * FROM accounts) buyer ON buyer.client_key = l.client_key AND buyer.clientguid = custidclientguid
+    JOIN (SELECT DISTINCT * FROM accounts) buyer ON buyer.client_key = l.client_key
+        AND buyer.clientguid = custidclientguid
     JOIN (SELECT DISTINCT * FROM accounts) shop ON shop.client_key = l.client_key AND shop.clientguid = buyer.shopref
     JOIN item_catalog ON item = partnumber
     LEFT JOIN franchises f ON f.client_key = l.client_key
-    WHERE [l.isdeleted, h.isdeleted, t.isdeleted, buyer.isdeleted, shop.isdeleted, buyer.addr_isdeleted] = [0, 0, 0, 0, 0, 0]
+    WHERE [l.isdeleted, h.isdeleted, t.isdeleted, buyer.isdeleted, shop.isdeleted, buyer.addr_isdeleted] = [0, 0, 0, 0,
+        0, 0]
         AND completedate IS NOT NULL AND orderstatus = 10 AND ordertypeid = 4 AND quantity > 0 AND linetypeid IN (1, 6)
         AND NOT (item = 'EEMS343H' AND coalesce(curr_item_price, 1642) = 1642)
         AND (upper(buyer.name1) NOT LIKE 'WALK%CASH%' OR upper(buyer.name2) NOT LIKE 'WALK%CASH%'))"""
@@ -100,3 +106,5 @@ FROM ledger_rows WHERE completedate >= DATE '2023-05-01'
 """
 
 BEST_KNOWN_SERIALS = f"WITH {CORRECTED} SELECT idx, serialnumber_adj, serial AS serialnumber_fuzzy FROM corrected"
+
+FIRST_PURCHASE_YEARS = f"WITH {EXPORT_SPANS} SELECT user_id, first_purchase_year FROM export_spans"

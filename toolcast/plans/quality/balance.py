@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from toolcast.functions.common import ratio, sum_where
+from toolcast.functions.common import flag, ratio, sum_where
 from toolcast.operators.calendars import calendar_dates
-from toolcast.periods import DEFAULT_RUN_DATE, Calendar
+from toolcast.periods import DEFAULT_RUN_DATE, FIRST_TRAINING_YEAR, Calendar
 from toolcast.plans.features.candidates import candidate_years
 from toolcast.plans.features.labels import is_closed
 from toolcast.plans.features.snapshots import HORIZON_MONTHS, monthly_snapshots
-from toolcast.plans.ledger import read_ledger
+from toolcast.plans.ledger import LEDGER_ORDER, device_rows, is_sale, order_day, read_ledger
 
 
 def monthly_label_balance(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -45,3 +45,31 @@ def yearly_label_balance(spark: SparkSession, data_dir: str, run_year: int = DEF
             F.count_if(F.col("has_history") & (F.col("winner") == F.col("label"))).alias("kept"),
         )
     )
+
+
+def upgrade_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each year's positive candidates into real repeat purchases, trade-ins and same-day extras.
+
+    Any device row after a customer's first is a positive, although only the first sale of a
+    later day is a new purchase. The other counts show how far the labels overstate demand.
+    """
+    days = device_rows(read_ledger(spark, data_dir)).groupBy("partyid", order_day())
+    days = days.agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_sale()).alias("sales"),
+        F.min_by(flag(is_sale()), F.struct(*LEDGER_ORDER)).alias("opens_with_sale"),
+    )
+    first_day = flag(F.col("day") == F.min("day").over(Window.partitionBy("partyid")))
+    positives = days.select(
+        F.year("day").alias("year_predict"),
+        (F.col("rows") - first_day).alias("rows"),
+        (F.col("sales") - first_day * F.col("opens_with_sale")).alias("sales"),
+        flag((first_day == 0) & (F.col("sales") > 0)).alias("purchases"),
+    )
+    years = positives.where((F.col("year_predict") >= FIRST_TRAINING_YEAR) & (F.col("rows") > 0))
+    return years.groupBy("year_predict").agg(
+        F.sum("rows").alias("positives"),
+        F.sum("purchases").alias("repeat_purchases"),
+        F.sum(F.col("rows") - F.col("sales")).alias("trade_ins"),
+        F.sum(F.col("sales") - F.col("purchases")).alias("same_day_extras"),
+    )

@@ -2,10 +2,12 @@
 
 from toolcast.plans.sql import CORRECTED, EXPORT_SPANS, LEADS, MONTHLY_TABLES, RECORDS, YEARLY_TABLES
 
-_COMPLETED = "completed AS (SELECT DISTINCT * FROM order_headers WHERE isdeleted = 0 AND orderstatus = 10 AND ordertypeid = 4)"
+_COMPLETED = """
+completed AS (SELECT DISTINCT * FROM order_headers WHERE isdeleted = 0 AND orderstatus = 10 AND ordertypeid = 4)"""
 
 _ORDER_COUNT = """
-    (SELECT count(*) FROM completed c WHERE c.client_key = a.client_key AND custidclientguid = a.clientguid) AS order_count"""
+    (SELECT count(*) FROM completed c WHERE c.client_key = a.client_key
+        AND custidclientguid = a.clientguid) AS order_count"""
 
 LINE_VERDICTS = f"""
 WITH {_COMPLETED}
@@ -65,7 +67,8 @@ WITH cells AS (
     SELECT bpn, year(completedate)::INT AS order_year, base_model,
         unnest(['partyid', 'shoppartyid', 'shopguid', 'callday', 'country', 'family', 'major', 'item_price', 'tier',
             'serialnumber_adj']) AS column_name,
-        unnest([partyid IS NULL, shoppartyid IS NULL, shopguid IS NULL, callday IS NULL, country IS NULL, family IS NULL,
+        unnest([partyid IS NULL, shoppartyid IS NULL, shopguid IS NULL, callday IS NULL, country IS NULL,
+            family IS NULL,
             major IS NULL, item_price IS NULL, tier IS NULL, serialnumber_adj IS NULL]) AS missing
     FROM order_ledger),
 marked AS (SELECT *, base_model IS NOT NULL OR column_name NOT IN ('tier', 'serialnumber_adj') AS checked FROM cells)
@@ -83,7 +86,8 @@ FROM corrected WHERE base_model IS NOT NULL GROUP BY ALL"""
 
 FIRST_YEARS_COMPARED = f"""
 WITH {EXPORT_SPANS},
-recorded AS (SELECT bpn || '-' || guid AS user_id, min(year(completedate))::INT AS first_year FROM order_ledger GROUP BY ALL)
+recorded AS (
+    SELECT bpn || '-' || guid AS user_id, min(year(completedate))::INT AS first_year FROM order_ledger GROUP BY ALL)
 SELECT user_id, first_purchase_year AS export_first_year, first_year AS ledger_first_year,
     coalesce(['export_earlier', 'same_year', 'ledger_earlier'][2 + sign(first_purchase_year - first_year)],
         if(first_year IS NULL, 'export_only', 'ledger_only')) AS status
@@ -101,3 +105,22 @@ WITH {YEARLY_TABLES}
 SELECT year_predict, label, count(*) AS candidates, count(*) FILTER (c.di_purchased > 0) AS with_history,
     count(w.di_purchased) AS kept
 FROM candidates c LEFT JOIN winners w USING (partyid, year_predict, rn, label) GROUP BY ALL"""
+
+POSITIVES_BY_CAUSE = f"""
+WITH {YEARLY_TABLES},
+causes AS (
+    SELECT year, linetype = 'SALE' AS is_sale, EXISTS (
+        FROM purchases e WHERE e.partyid = p.partyid AND e.completedate::DATE = p.completedate::DATE
+            AND e.rn < p.rn AND (e.rn = 1 OR e.linetype = 'SALE')) AS is_extra
+    FROM purchases p WHERE rn > 1 AND year >= 2014)
+SELECT year AS year_predict, count(*) AS positives, count(*) FILTER (is_sale AND NOT is_extra) AS repeat_purchases,
+    count(*) FILTER (NOT is_sale) AS trade_ins, count(*) FILTER (is_sale AND is_extra) AS same_day_extras
+FROM causes GROUP BY year"""
+
+COMMONEST_KEYS = """
+WITH cells AS (
+    UNPIVOT (SELECT COLUMNS(['bpn', 'item_sku', 'partyid', 'serialnumber_adj', 'shoppartyid'])::TEXT FROM order_ledger)
+    ON * INTO NAME key VALUE value)
+SELECT key, (row_number() OVER (PARTITION BY key ORDER BY count(*) DESC, value))::INT AS list_rank, value,
+    count(*) AS row_count, count(*) / (SELECT count(*) FROM order_ledger) AS share
+FROM cells GROUP BY key, value QUALIFY list_rank <= 5"""

@@ -25,7 +25,8 @@ def monthly_tables(ledger: str = "order_ledger") -> str:
     """`shop_rows`, `months`, `devices`, `snapshots`, `spend` and `technicians` over a ledger."""
     return f"""
 shop_rows AS (SELECT *, completedate::DATE AS day FROM {ledger} WHERE partyid IS NOT NULL AND shoppartyid IS NOT NULL),
-months AS (SELECT m::DATE AS date_predict FROM generate_series(DATE '2013-01-01', DATE '2023-06-01', INTERVAL 1 MONTH) t(m)),
+months AS (
+    SELECT m::DATE AS date_predict FROM generate_series(DATE '2013-01-01', DATE '2023-06-01', INTERVAL 1 MONTH) t(m)),
 devices AS (SELECT * FROM shop_rows WHERE base_model IS NOT NULL),
 outcomes AS (
     SELECT partyid, date_predict, min(completedate) AS first_di_purchase,
@@ -65,7 +66,8 @@ MONTHLY_TABLES = monthly_tables()
 
 CORRECTED = """
 corrected AS (
-    SELECT *, coalesce((SELECT max(serialnumber_guess) FROM serial_guesses g WHERE g.idx = l.idx), serialnumber_adj) AS serial
+    SELECT *, coalesce((SELECT max(serialnumber_guess) FROM serial_guesses g WHERE g.idx = l.idx),
+        serialnumber_adj) AS serial
     FROM order_ledger l)"""
 
 RECORDS = f"""
@@ -91,7 +93,8 @@ sales AS (
     WHERE linetype = 'SALE' AND base_model IS NOT NULL AND partyid IS NOT NULL)"""
 
 MOVES = f"""{SALES},
-daily AS (SELECT * FROM sales QUALIFY row_number() OVER (PARTITION BY partyid, day ORDER BY completedate DESC, idx DESC) = 1),
+daily AS (
+    SELECT * FROM sales QUALIFY row_number() OVER (PARTITION BY partyid, day ORDER BY completedate DESC, idx DESC) = 1),
 moves AS (
     SELECT partyid, day, base_model, lead(base_model) OVER later AS next_model, lead(day) OVER later AS next_day
     FROM daily WINDOW later AS (PARTITION BY partyid ORDER BY day))"""
@@ -105,7 +108,8 @@ export_spans AS (
 
 YEARLY_TABLES = """
 purchases AS (
-    SELECT *, year(completedate)::INT AS year, row_number() OVER (PARTITION BY partyid ORDER BY completedate, idx)::INT AS rn
+    SELECT *, year(completedate)::INT AS year,
+        row_number() OVER (PARTITION BY partyid ORDER BY completedate, idx)::INT AS rn
     FROM order_ledger WHERE partyid IS NOT NULL AND base_model IS NOT NULL),
 quiet AS (
     SELECT l.partyid, year(l.completedate) AS year

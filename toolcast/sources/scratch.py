@@ -16,8 +16,8 @@ from toolcast.sources.files import locate
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that the cluster names in `spark.checkpoint.dir`.
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder, removed again when the application ends, under `spark.checkpoint.dir`.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
@@ -28,12 +28,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="toolcast-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/toolcast-{label}-{uuid4().hex}"
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new shared folder that is removed again when the application ends."""
-    folder = new_folder(spark, label)
+    folder = f"{root.rstrip('/')}/toolcast-{label}-{uuid4().hex}"
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 from typing import Any
 from uuid import uuid4
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from toolcast.sources.files import list_names, locate, publish_json, read_json
-from toolcast.sources.scratch import new_folder
+from toolcast.sources.scratch import scratch_folder
 
 Notes = Mapping[str, Any]
 
@@ -119,17 +120,22 @@ class Table:
 
 
 class Warehouse:
-    """The folder of maintained tables; without `root`, a new one under `spark.checkpoint.dir`."""
+    """The folder of maintained tables; without `root`, a scratch folder that lasts as long as the application."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root or new_folder(spark, "warehouse")
+        self.root = root or scratch_folder(spark, "warehouse")
 
     def table(self, name: str) -> Table:
         """The table called `name`, which need not exist yet."""
         return Table(self.spark, f"{self.root}/{name}")
 
 
+def before(column: str, day: date) -> str:
+    """The `keep` condition for the rows whose date or timestamp lies before a day."""
+    return f"{column} < DATE '{day:%Y-%m-%d}'"
+
+
 def _restrict(parts: list[dict], keep: str) -> list[dict]:
     return [{**part, "keep": sorted({*part["keep"], keep} - {"true"})} for part in parts]
 

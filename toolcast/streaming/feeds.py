@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from toolcast.session import session_defaults
 from toolcast.sources.files import locate
 from toolcast.sources.inputs import input_path, read_input
 from toolcast.sources.schemas import SCHEMAS
-from toolcast.sources.tables import Warehouse
+from toolcast.sources.tables import Table, Warehouse
 
 # A backlog is worked off in at least a few batches of a bounded size, so that a stop loses little.
 BACKLOG_BATCHES = 3
 MAX_BATCH_BYTES = 256 * 2**30
 
+# By default Spark skips a late file whose modification time is a week behind the newest one's.
+ANY_FILE_AGE = "36500d"
+
 
 def read_feed(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
     """Stream a delivered table with its declared schema.
@@ -21,14 +25,19 @@ def read_feed(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
     split once into a folder in the warehouse.
     """
     spark, path = warehouse.spark, input_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
     file_system, location = locate(spark, path)
-    if file_system.getFileStatus(location).isDirectory():
-        share = file_system.getContentSummary(location).getLength() // BACKLOG_BATCHES
-        return reader.option("maxBytesPerTrigger", min(max(share, 1), MAX_BATCH_BYTES)).parquet(path)
+    if file_system.getFileStatus(location).isFile():
+        path = _split_once(read_input(spark, data_dir, name), warehouse.table(f"{name}_feed"))
+        file_system, location = locate(spark, path)
+    batch_bytes = min(file_system.getContentSummary(location).getLength() // BACKLOG_BATCHES + 1, MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(path)
+
 
-    pieces = warehouse.table(f"{name}_feed")
+def _split_once(rows: DataFrame, pieces: Table) -> str:
     if not pieces.exists():
-        pieces.replace(read_input(spark, data_dir, name).repartition(BACKLOG_BATCHES))
+        file_rows = rows.count() // BACKLOG_BATCHES + 1
+        with session_defaults(pieces.spark, {"spark.sql.files.maxRecordsPerFile": str(file_rows)}):
+            pieces.replace(rows)
     (folder,) = pieces.folders()
-    return reader.option("maxFilesPerTrigger", 1).parquet(folder)
+    return folder

@@ -49,8 +49,10 @@ def upsert_stream(updates: DataFrame, table: Table, keys: Sequence[str]) -> Data
     def newest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.max_by(name, "batch").alias(name) for name in (*values, "batch")))
 
-    stored = _drain(updates, table, lambda batch, number: batch.withColumn("batch", F.lit(number).cast("bigint")), newest)
-    return newest(stored).select(*updates.columns)
+    def stamp(batch: DataFrame, number: int) -> DataFrame:
+        return batch.withColumn("batch", F.lit(number).cast("bigint"))
+
+    return newest(_drain(updates, table, stamp, newest)).select(*updates.columns)
 
 
 def _drain(

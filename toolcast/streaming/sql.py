@@ -55,5 +55,6 @@ GROUP BY ALL"""
 
 SHOP_MONTHLY_ACTIVITY = """
 SELECT shoppartyid, date_trunc('month', completedate)::DATE AS order_month, count(DISTINCT partyid) AS technicians,
-    count(DISTINCT partyid) FILTER (linetype = 'SALE' AND base_model IS NOT NULL) AS device_buyers, count(*) AS row_count
+    count(DISTINCT partyid) FILTER (linetype = 'SALE' AND base_model IS NOT NULL) AS device_buyers,
+    count(*) AS row_count
 FROM order_ledger WHERE partyid IS NOT NULL AND shoppartyid IS NOT NULL GROUP BY ALL"""
