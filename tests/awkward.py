@@ -77,7 +77,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict[str, Any]]]:
         item_price=PRICES,
         base_model=[None] * 7 + ["ZEUS", "SOLUS", "solus", ""],
         tier=[None, 1, 3, 3, 9],
-        serialnumber_adj=[None] * 6 + ["", *SERIALS],
+        serialnumber_adj=[None] * 6 + ["", "ZZZ00000000", "ZZZ000000001", "AAB00000000X", *SERIALS],
     )
     devices = [row for row in ledger if row["base_model"]]
     ledger += [{**row, "linetype": "TRADEIN", "serialnumber_adj": chance.choice(SERIALS)} for row in devices[::2]]

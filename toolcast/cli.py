@@ -34,15 +34,18 @@ def find_jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+    """A parser with one subcommand per job. Unless told otherwise, a job runs for today."""
     parser = argparse.ArgumentParser(prog="toolcast", description="Run one job and show or export its result.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
+    today = date.today()
+    defaults = {"run_date": today, "run_year": today.year}
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter.default))
+            default = defaults.get(parameter.name, parameter.default)
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(default))
         command.add_argument("--output", help="write the whole result as Parquet to this new folder")
     return parser
 
@@ -67,8 +70,6 @@ def _option(default: object) -> dict[str, object]:
     if default is None:
         return {}
     described = {"default": default, "help": "default: %(default)s"}
-    if isinstance(default, bool):
-        return {**described, "action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):
         return {**described, "nargs": "+", "type": type(default[0])}
     return {**described, "type": date.fromisoformat if isinstance(default, date) else type(default)}

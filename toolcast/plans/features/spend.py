@@ -98,7 +98,8 @@ def with_spend_cells(snapshots: DataFrame, ledger: DataFrame, calendar: Calendar
     Nothing is worked out for customers without snapshots, or for dates before their first.
     """
     owners = snapshots.groupBy("partyid").agg(F.date_sub(F.min("date_predict"), 1).alias("eve"))
-    totals = spend_per_quarter(daily_spend(ledger, calendar).join(owners, "partyid"), calendar, F.greatest("day", "eve"))
+    daily = daily_spend(ledger, calendar).join(owners, "partyid")
+    totals = spend_per_quarter(daily, calendar, F.greatest("day", "eve"))
     cells = F.map_from_entries(F.collect_list(F.struct("product_line", "spend"))).alias("cells")
     return lookup(snapshots, never_broadcast(totals.groupBy(*SNAPSHOT_KEY).agg(cells)), SNAPSHOT_KEY, "inner")
 
