@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.building import arrow_table, frame
 from toolcast.sources.files import publish_json, read_json
-from toolcast.sources.inputs import SchemaMismatchError, read_checked_input
+from toolcast.sources.inputs import SchemaMismatchError, check_inputs
 from toolcast.sources.schemas import SCHEMAS
 from toolcast.sources.scratch import materialise, scratch_folder
 
@@ -97,14 +97,13 @@ def test_two_runs_cannot_publish_the_same_version(spark, tmp_path):
 
 
 def test_the_sample_tables_have_the_declared_schemas(spark, small_dir):
-    for name in SCHEMAS:
-        assert not read_checked_input(spark, small_dir, name).isEmpty()
+    check_inputs(spark, small_dir, SCHEMAS)
 
 
 def test_a_drifted_delivery_is_refused(spark, tmp_path):
     pq.write_table(arrow_table("client_key int", []), tmp_path / "franchises.parquet")
-    with pytest.raises(SchemaMismatchError, match="client_key should be string but is int; company .* missing"):
-        read_checked_input(spark, str(tmp_path), "franchises")
+    with pytest.raises(SchemaMismatchError, match="client_key should be string but is int; .*company .* missing"):
+        check_inputs(spark, str(tmp_path), ["franchises"])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -28,7 +28,7 @@ def find_jobs() -> dict[str, Job]:
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_data and not name.startswith(("_", "read_")):
+                if takes_data and function.__module__ == module.name and not name.startswith(("_", "read_")):
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 
@@ -70,6 +70,8 @@ def _option(default: object) -> dict[str, object]:
     if default is None:
         return {}
     described = {"default": default, "help": "default: %(default)s"}
+    if isinstance(default, bool):
+        return {**described, "action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):
         return {**described, "nargs": "+", "type": type(default[0])}
     return {**described, "type": date.fromisoformat if isinstance(default, date) else type(default)}

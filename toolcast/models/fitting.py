@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcast.models.features import Features, feature_stages
-from toolcast.sources.files import list_names, publish_json, read_json
+from toolcast.sources.files import latest_version, publish_version
 from toolcast.sources.scratch import cached
 from toolcast.sources.tables import Warehouse
 
@@ -65,18 +65,15 @@ class ModelShelf:
         folder = uuid4().hex
         model.save(f"{self.path}/{folder}")
         card = {"folder": folder, "features": dict(features), "metrics": dict(metrics or {})}
-        publish_json(self.spark, f"{self.path}/versions/{len(self._versions()) + 1:010d}.json", card)
+        publish_version(self.spark, self.path, card, after=latest_version(self.spark, self.path))
 
     def card(self) -> dict[str, Any]:
         """The newest version's folder, features and metrics."""
-        versions = self._versions()
-        if not versions:
+        card = latest_version(self.spark, self.path)
+        if not card:
             raise FileNotFoundError(f"No model has been saved at {self.path}")
-        return read_json(self.spark, f"{self.path}/versions/{versions[-1]}")
+        return card
 
     def load(self) -> PipelineModel:
         """The newest version."""
         return PipelineModel.load(f"{self.path}/{self.card()['folder']}")
-
-    def _versions(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/versions")

@@ -6,7 +6,6 @@ joined, because copies would crowd into one task and multiply each other.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, fields
 from datetime import date
 
@@ -45,9 +44,9 @@ class OrderSources:
     franchises: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, reader: Callable[..., DataFrame] = read_input) -> OrderSources:
+    def read(cls, spark: SparkSession, data_dir: str) -> OrderSources:
         """Read them all from a data folder."""
-        return cls(*(reader(spark, data_dir, table.name) for table in fields(cls)))
+        return cls(*(read_input(spark, data_dir, table.name) for table in fields(cls)))
 
 
 def completed_orders(headers: DataFrame) -> DataFrame:
@@ -125,9 +124,9 @@ def flat_lines(sources: OrderSources, since: date | None = None, strict_names: b
     return lines.withColumnRenamed("client_key", "bpn")
 
 
-def order_lines_denormalise(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lines_denormalise(spark: SparkSession, data_dir: str, strict_names: bool = False) -> DataFrame:
     """Flatten all completed orders into distinct sale and trade-in rows with item facts and country."""
-    lines = flat_lines(OrderSources.read(spark, data_dir)).select(
+    lines = flat_lines(OrderSources.read(spark, data_dir), strict_names=strict_names).select(
         *("bpn", "buyer_guid", "completedate", "item_sku", "linetype", "sale_list_price", "discount_amount"),
         *("family", "major", "minor", "item_price", "base_model", "tier", "country"),
     )

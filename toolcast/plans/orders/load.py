@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from toolcast.plans.ledger import LEDGER, ledger_table, with_best_serial
 from toolcast.plans.orders.buyers import with_first_purchase
 from toolcast.plans.orders.lines import OrderSources, flat_lines, with_clean_serial
 from toolcast.session import shuffle_partitions
-from toolcast.sources.inputs import read_checked_input, read_input
+from toolcast.sources.inputs import check_inputs, read_input
 from toolcast.sources.scratch import materialise
 from toolcast.sources.tables import Table, Warehouse, before
 
@@ -31,6 +32,8 @@ LEDGER_COLUMNS = (
     *("first_purchase_year", "time_gap", "idx", "serialnumber_fuzzy", "partyid", "shoppartyid"),
 )
 
+_OUTSIDE_SOURCES = ("party_links", "purchase_export")
+
 # What a row gets by being stored, as opposed to what the sources say about it.
 _BOOKKEEPING = {"idx": "bigint", "loaddate": "date", "serialnumber_fuzzy": "string"}
 
@@ -65,33 +68,45 @@ def store_ledger_rows(ledger: Table, fresh: DataFrame, run_date: date, since: da
     ledger.replace(rows.select(*LEDGER_COLUMNS, "loaddate"), keep, notes={"highest_idx": highest})
 
 
-def load_orders(ledger: Table, data_dir: str, run_date: date, since: date | None) -> None:
+def load_orders(ledger: Table, data_dir: str, run_date: date, since: date | None, strict_names: bool) -> None:
     """Load the orders completed from `since` on. A drifted source stops the load before it writes."""
     spark = ledger.spark
-    lines = flat_lines(OrderSources.read(spark, data_dir, read_checked_input), since)
-    links, export = (read_checked_input(spark, data_dir, name) for name in ("party_links", "purchase_export"))
+    check_inputs(spark, data_dir, [*(table.name for table in fields(OrderSources)), *_OUTSIDE_SOURCES])
+    lines = flat_lines(OrderSources.read(spark, data_dir), since, strict_names)
+    links, export = (read_input(spark, data_dir, name) for name in _OUTSIDE_SOURCES)
     store_ledger_rows(ledger, ledger_rows(lines, links, export), run_date, since)
 
 
 def order_ledger_reload(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    strict_names: bool = False,
 ) -> DataFrame:
     """Reload the stored ledger from the start of last month, which also picks up late orders.
 
     Returns who bought what and when, over the whole reloaded ledger.
     """
     ledger = ledger_table(Warehouse(spark, warehouse_dir), data_dir)
-    load_orders(ledger, data_dir, run_date, reload_cutoff(run_date))
+    load_orders(ledger, data_dir, run_date, reload_cutoff(run_date), strict_names)
     purchases = ("bpn", "guid", "partyid", "shopguid", "shoppartyid", "item_sku", "linetype", "completedate")
     return ledger.read().select(*purchases).distinct()
 
 
 def order_ledger_rebuild(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    strict_names: bool = False,
 ) -> DataFrame:
-    """Replace the stored ledger with one built from all source orders, as after a change of rules."""
+    """Replace the stored ledger with one built from all source orders, as after a change of rules.
+
+    History that the order system no longer holds is not carried over.
+    """
     ledger = Warehouse(spark, warehouse_dir).table(LEDGER)
-    load_orders(ledger, data_dir, run_date, since=None)
+    load_orders(ledger, data_dir, run_date, None, strict_names)
     return ledger.read().select(*LEDGER_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from toolcast.functions.orders import is_completed_order, is_live, is_valid_list
 from toolcast.operators.joins import lookup, mark_known
 from toolcast.plans.orders.buyers import BUYER_KEY
 from toolcast.plans.orders.lines import LINE_KEY, ORDER_KEY, buying_accounts, sale_line_types, with_line_keys
-from toolcast.sources.inputs import read_checked_input, read_input
+from toolcast.sources.inputs import check_inputs, read_input
 from toolcast.sources.scratch import materialise
 from toolcast.sources.tables import Warehouse
 
@@ -68,7 +68,8 @@ def with_order_count(accounts: DataFrame, headers: DataFrame) -> DataFrame:
 def order_line_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Say for every order line why the load would reject it, and store the rejected lines for repair."""
     names = ("order_lines", "order_headers", "order_line_types", "accounts", "item_catalog")
-    sources = [read_checked_input(spark, data_dir, name) for name in names]
+    check_inputs(spark, data_dir, names)
+    sources = [read_input(spark, data_dir, name) for name in names]
     verdicts = materialise(line_verdicts(*sources), "verdicts")
     Warehouse(spark, warehouse_dir).table(QUARANTINE).replace(verdicts.where(F.col("verdict") != OK))
     logger.info("Order lines per verdict: %s", dict(sorted(verdicts.groupBy("verdict").count().collect())))

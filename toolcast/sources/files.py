@@ -46,3 +46,16 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run")
+
+
+def latest_version(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+    """The newest document that `publish_version` has put under a folder, if any."""
+    file_system, pattern = locate(spark, f"{folder}/versions/[0-9]*.json")
+    in_name_order = file_system.globStatus(pattern)
+    return read_json(spark, in_name_order[-1].getPath().toString()) if in_name_order else None
+
+
+def publish_version(spark: SparkSession, folder: str, document: dict[str, Any], after: dict[str, Any] | None) -> None:
+    """Publish the successor of the version `after`; this fails if another run has done so first."""
+    version = (after or {}).get("version", 0) + 1
+    publish_json(spark, f"{folder}/versions/{version:010d}.json", {**document, "version": version})

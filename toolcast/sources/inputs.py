@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
+from toolcast.session import concurrently
 from toolcast.sources.schemas import SCHEMAS
 
 
@@ -21,16 +26,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def read_checked_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_input`, but refuse a drifted delivery, whose missing columns would read as null."""
-    table = read_input(spark, data_dir, name)
-    delivered = spark.read.parquet(input_path(data_dir, name))
-    found = {column.lower(): kind for column, kind in delivered.dtypes}
-    problems = [
-        f"{column} should be {kind} but is {found.get(column, 'missing')}"
-        for column, kind in table.dtypes
-        if found.get(column) != kind
-    ]
+def check_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+    """Refuse deliveries that have drifted from their schemas; missing columns would silently read as null."""
+
+    def problems_of(name: str) -> list[str]:
+        found = {column.lower(): kind for column, kind in spark.read.parquet(input_path(data_dir, name)).dtypes}
+        return [
+            f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
+            for column, kind in read_input(spark, data_dir, name).dtypes
+            if found.get(column) != kind
+        ]
+
+    problems = list(chain(*concurrently(spark, *(partial(problems_of, name) for name in names))))
     if problems:
-        raise SchemaMismatchError(f"{name}: {'; '.join(problems)}")
-    return table
+        raise SchemaMismatchError("; ".join(problems))

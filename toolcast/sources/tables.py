@@ -20,11 +20,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, StructField, StructType
 
-from toolcast.sources.files import list_names, locate, publish_json, read_json
+from toolcast.sources.files import latest_version, list_names, locate, publish_version
 from toolcast.sources.scratch import scratch_folder
 
 Notes = Mapping[str, Any]
 
+_ALL = "true"
+
 
 class Table:
     """A stored table. `notes` are small values, such as progress marks, published with the rows."""
@@ -43,8 +45,7 @@ class Table:
 
     def note(self, notes: Notes) -> None:
         """Publish notes on their own."""
-        current = self._current()
-        self._publish(current, StructType.fromJson(current["schema"]), current["parts"], notes)
+        self._publish(self._current(), notes)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -53,13 +54,10 @@ class Table:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         folders = defaultdict(list)
         for part in current["parts"]:
-            folders[tuple(part["keep"])].append(self._location(part))
-        schema = StructType.fromJson(current["schema"])
-        scans = (
-            reduce(lambda rows, keep: rows.where(keep), keeps, self.spark.read.schema(schema).parquet(*paths))
-            for keeps, paths in folders.items()
-        )
-        return reduce(lambda left, right: left.union(right), scans)
+            folders[" AND ".join(f"({keep})" for keep in part["keep"]) or _ALL].append(self._location(part))
+        reader = self.spark.read.schema(StructType.fromJson(current["schema"]))
+        scans = (reader.parquet(*paths).where(keep) for keep, paths in folders.items())
+        return reduce(lambda older, newer: older.union(newer), scans)
 
     def replace(self, rows: DataFrame, keep: str | None = None, notes: Notes | None = None) -> DataFrame:
         """Put `rows` in place of all stored rows, or of those that fail the SQL condition `keep`.
@@ -72,23 +70,23 @@ class Table:
         kept = _restrict(current["parts"], keep) if keep else []
         part = {"folder": uuid4().hex, "keep": []}
         rows.write.parquet(self._location(part))
-        self._publish(current, schema, [*kept, part], notes)
+        self._publish(current, notes, parts=[*kept, part], schema=schema.jsonValue())
         return self.spark.read.schema(rows.schema).parquet(self._location(part))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add `rows` and keep all stored ones."""
-        self.replace(rows, "true", notes)
+        self.replace(rows, _ALL, notes)
 
     def trim(self, keep: str) -> None:
         """Drop the rows that fail the SQL condition `keep`, without rewriting the others."""
         current = self._current()
         if current["parts"]:
-            self._publish(current, StructType.fromJson(current["schema"]), _restrict(current["parts"], keep))
+            self._publish(current, parts=_restrict(current["parts"], keep))
 
     def adopt(self, parquet_path: str, schema: StructType) -> None:
         """Make existing Parquet data the table's content without copying it. It is only ever read."""
         _, location = locate(self.spark, parquet_path)
-        self._publish(self._current(), schema, [{"adopted": location.toString(), "keep": []}])
+        self._publish(self._current(), parts=[{"adopted": location.toString(), "keep": []}], schema=schema.jsonValue())
 
     def folders(self) -> list[str]:
         """The Parquet folders that the table consists of now."""
@@ -103,20 +101,11 @@ class Table:
         return part.get("adopted") or f"{self.path}/data/{part['folder']}"
 
     def _current(self) -> dict[str, Any]:
-        versions = list_names(self.spark, f"{self.path}/versions")
-        if not versions:
-            return {"version": 0, "schema": StructType().jsonValue(), "parts": [], "notes": {}}
-        return read_json(self.spark, f"{self.path}/versions/{versions[-1]}")
-
-    def _publish(self, base: dict, schema: StructType, parts: list[dict], notes: Notes | None = None) -> None:
-        version = base["version"] + 1
-        content = {
-            "version": version,
-            "parts": parts,
-            "notes": {**base["notes"], **(notes or {})},
-            "schema": schema.jsonValue(),
-        }
-        publish_json(self.spark, f"{self.path}/versions/{version:010d}.json", content)
+        return latest_version(self.spark, self.path) or {"parts": [], "notes": {}, "schema": StructType().jsonValue()}
+
+    def _publish(self, current: dict[str, Any], notes: Notes | None = None, **changes: Any) -> None:
+        content = {**current, **changes, "notes": {**current["notes"], **(notes or {})}}
+        publish_version(self.spark, self.path, content, after=current)
 
 
 class Warehouse:
@@ -137,7 +126,7 @@ def before(column: str, day: date) -> str:
 
 
 def _restrict(parts: list[dict], keep: str) -> list[dict]:
-    return [{**part, "keep": sorted({*part["keep"], keep} - {"true"})} for part in parts]
+    return [{**part, "keep": sorted({*part["keep"], keep} - {_ALL})} for part in parts]
 
 
 def _widen(stored: StructType, incoming: StructType) -> StructType:
