@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -83,8 +85,10 @@ every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__nam
 
 
 @every_job
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+def test_job_matches_its_statement_without_pairing_rows(spark, data_dir, job):
+    result = job(spark, data_dir)
+    assert_matches_sql(result, data_dir, STATEMENTS[job])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", result._jdf.queryExecution().toString())
 
 
 @every_job

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -26,13 +27,20 @@ def logistic(label: str) -> GeneralizedLinearRegression:
     return GeneralizedLinearRegression(labelCol=label, family="binomial", regParam=1e-3, tol=1e-2)
 
 
-def fit(examples: DataFrame, features: Features, estimator: Predictor) -> PipelineModel:
-    """Fit the estimator on the features; the returned pipeline computes them itself."""
+def fit_each(examples: DataFrame, features: Features, estimators: Sequence[Predictor]) -> list[PipelineModel]:
+    """Fit estimators side by side on the same feature vectors; the returned pipelines compute those themselves."""
     stages = feature_stages(features)
-    with cached(PipelineModel(stages).transform(examples).select(estimator.getLabelCol(), "features")) as vectors:
+    labels = sorted({estimator.getLabelCol() for estimator in estimators})
+    with cached(PipelineModel(stages).transform(examples).select(*labels, "features")) as vectors:
         if not vectors.count():
-            raise NoExamplesError(f"There are no examples to learn {estimator.getLabelCol()} from")
-        return PipelineModel([*stages, estimator.fit(vectors)])
+            raise NoExamplesError(f"There are no examples to learn {', '.join(labels)} from")
+        fitted = concurrently(examples.sparkSession, *(partial(estimator.fit, vectors) for estimator in estimators))
+    return [PipelineModel([*stages, model]) for model in fitted]
+
+
+def fit(examples: DataFrame, features: Features, estimator: Predictor) -> PipelineModel:
+    """`fit_each` for one estimator."""
+    return fit_each(examples, features, [estimator])[0]
 
 
 def term_weights(model: PipelineModel) -> dict[str, float]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcast.models.features import ALL_FEATURES, DEVICE_INPUTS, PURCHASE_FEATURES, all_inputs, purchase_inputs
-from toolcast.models.fitting import ModelShelf, fit, logistic, with_score
+from toolcast.models.fitting import ModelShelf, fit, fit_each, logistic, with_score
 from toolcast.models.splits import hold_out
 from toolcast.operators.evaluation import classification_report
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
@@ -67,14 +67,17 @@ def upgrade_horizon_scores(
     inputs = materialise(purchase_inputs(read_ledger(spark, data_dir, warehouse_dir), calendar), "inputs")
     training, _ = hold_out(inputs, back_test, test_months=1)
 
-    def train_and_reload(label: str) -> PipelineModel:
-        shelf = ModelShelf(warehouse, f"upgrade_within_{HORIZON_MONTHS[label]}_months")
-        shelf.save(fit(training, PURCHASE_FEATURES, logistic(label)), PURCHASE_FEATURES)
+    def save_and_reload(months: int, model: PipelineModel) -> PipelineModel:
+        shelf = ModelShelf(warehouse, f"upgrade_within_{months}_months")
+        shelf.save(model, PURCHASE_FEATURES)
         return shelf.load()
 
+    fitted = fit_each(training, PURCHASE_FEATURES, [logistic(label) for label in HORIZON_MONTHS])
+    horizons = zip(HORIZON_MONTHS.values(), fitted, strict=True)
+    models = concurrently(spark, *(partial(save_and_reload, *horizon) for horizon in horizons))
+
     is_scored = f"date_predict IN (DATE '{back_test}', DATE '{calendar.last}')"
     names = [label.replace("label", "score") for label in HORIZON_MONTHS]
-    models = concurrently(spark, *(partial(train_and_reload, label) for label in HORIZON_MONTHS))
     scored = inputs.where(is_scored)
     for name, model in zip(names, models, strict=True):
         scored = with_score(scored, model, name)
