@@ -27,6 +27,7 @@ def test_options_take_the_types_of_their_defaults():
 def test_a_job_exports_its_result_and_never_overwrites(spark, small_dir, tmp_path):
     output = str(tmp_path / "calls")
     arguments = ["upgrade_call_list", "--data-dir", small_dir, "--list-length", "1", "--output", output]
+    arguments += ["--run-date", "2023-06-15"]
     main(arguments)
     assert spark.read.parquet(output).select("list_rank").distinct().collect() == [(1,)]
     with pytest.raises(Exception, match="already exists"):

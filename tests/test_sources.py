@@ -15,6 +15,7 @@ from toolcast.sources.files import publish_json, read_json
 from toolcast.sources.inputs import SchemaMismatchError, check_inputs
 from toolcast.sources.schemas import SCHEMAS
 from toolcast.sources.scratch import materialise, scratch_folder
+from toolcast.sources.tables import Merge
 
 
 @pytest.fixture
@@ -68,6 +69,15 @@ def test_appends_align_by_name_and_add_columns(spark, table):
         table.append(frame(spark, "id string", [("x",)]))
 
 
+def test_upserts_read_as_one_row_per_key_and_leave_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("toolcast.sources.tables.MAX_UNMERGED_FOLDERS", 2)
+    for number in range(1, 5):
+        rows = frame(spark, "key int, total bigint", [(0, 10), (number, 1)])
+        warehouse.table("totals").upsert(rows, Merge(["key"], {"total": "sum(total)"}))
+    assert sorted(warehouse.table("totals").read().collect()) == [(0, 40), (1, 1), (2, 1), (3, 1), (4, 1)]
+    assert len(warehouse.table("totals").folders()) == 2
+
+
 def test_decimals_grow_when_an_append_needs_it(spark, warehouse):
     amounts = warehouse.table("amounts")
     for amount, kind in (("1.25", "decimal(18,2)"), (str(10**20), "decimal(28,2)"), ("2", "decimal(18,2)")):

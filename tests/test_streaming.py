@@ -40,7 +40,7 @@ def test_stream_copes_with_empty_tables(spark, empty_dir, job):
 def test_later_files_and_a_replayed_batch_count_once(spark, tmp_path, warehouse, monkeypatch, job):
     statement, streamed = JOBS[job]
     folder, tables = tmp_path / "data", awkward_tables(seed=2)
-    monkeypatch.setattr(sinks, "FOLD_EVERY_BATCHES", 3)
+    monkeypatch.setattr("toolcast.sources.tables.MAX_UNMERGED_FOLDERS", 2)
     for name, rows in tables.items():
         deliver(folder, name, rows[0::4] if name in streamed else rows)
     assert_matches_sql(job(spark, str(folder), warehouse.root), str(folder), statement)
@@ -66,6 +66,7 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, small_dir
         state = devices.stream_device_release_state(spark, small_dir, warehouse.root)
         assert warehouse.table("device_release_state").notes() == {"batch": 2}
     assert_matches_sql(state, small_dir, sql.DEVICE_RELEASE_STATE)
+    assert warehouse.table("device_release_state").read().count() == state.count()
     assert all(spark.conf.get(setting, None) is None for setting in sinks.STATE_DEFAULTS)
 
 

@@ -11,13 +11,15 @@ Nothing is ever deleted here; `Table.unused_folders` tells a retention policy wh
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from toolcast.sources.files import latest_version, list_names, locate, publish_version
@@ -25,9 +27,24 @@ from toolcast.sources.scratch import scratch_folder
 
 Notes = Mapping[str, Any]
 
+# Upserts are merged for good once a table has more folders than this.
+MAX_UNMERGED_FOLDERS = 32
+
 _ALL = "true"
 
 
+@dataclass(frozen=True)
+class Merge:
+    """How the rows of one key become one: an SQL aggregate per column, which must accept its own result."""
+
+    keys: Sequence[str]
+    aggregates: Mapping[str, str]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        return rows.groupBy(*self.keys).agg(*(F.expr(rule).alias(name) for name, rule in self.aggregates.items()))
+
+
 class Table:
     """A stored table. `notes` are small values, such as progress marks, published with the rows."""
 
@@ -57,7 +74,8 @@ class Table:
             folders[" AND ".join(f"({keep})" for keep in part["keep"]) or _ALL].append(self._location(part))
         reader = self.spark.read.schema(StructType.fromJson(current["schema"]))
         scans = (reader.parquet(*paths).where(keep) for keep, paths in folders.items())
-        return reduce(lambda older, newer: older.union(newer), scans)
+        rows = reduce(lambda older, newer: older.union(newer), scans)
+        return Merge(**current["merge"]).apply(rows) if "merge" in current else rows
 
     def replace(self, rows: DataFrame, keep: str | None = None, notes: Notes | None = None) -> DataFrame:
         """Put `rows` in place of all stored rows, or of those that fail the SQL condition `keep`.
@@ -77,6 +95,19 @@ class Table:
         """Add `rows` and keep all stored ones."""
         self.replace(rows, _ALL, notes)
 
+    def upsert(self, rows: DataFrame, merge: Merge, notes: Notes | None = None) -> None:
+        """Merge `rows` into the stored rows of the same key, and add those with a new key.
+
+        Only `rows` are written. The first upsert's rule is stored with the table and applied on
+        reading, so the whole table is rewritten just once in many upserts.
+        """
+        current = self._current()
+        if "merge" not in current:
+            self._publish(current, merge=asdict(merge))
+        self.append(rows, notes)
+        if len(self.folders()) > MAX_UNMERGED_FOLDERS:
+            self.replace(self.read())
+
     def trim(self, keep: str) -> None:
         """Drop the rows that fail the SQL condition `keep`, without rewriting the others."""
         current = self._current()

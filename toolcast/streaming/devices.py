@@ -10,13 +10,15 @@ from toolcast.operators.extremes import latest
 from toolcast.operators.joins import update_from
 from toolcast.plans.devices.releases import RELEASE_KEY, decode_status_log
 from toolcast.plans.ledger import ledger_table
-from toolcast.sources.tables import Warehouse
+from toolcast.sources.tables import Merge, Warehouse
 from toolcast.streaming.arrivals import first_arrivals
 from toolcast.streaming.feeds import read_feed
 from toolcast.streaming.sinks import merge_stream, upsert_stream
 
 SERIAL_ORPHANS = "serial_guess_orphans"
 
+_BEST_GUESS = Merge(["idx"], {"serialnumber_fuzzy": "max(serialnumber_fuzzy)", "guesses": "sum(guesses)"})
+
 
 def stream_device_release_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep each device's newest record per release current; an older record never displaces it."""
@@ -45,15 +47,9 @@ def stream_serial_corrections(spark: SparkSession, data_dir: str, warehouse_dir:
     """
     warehouse = Warehouse(spark, warehouse_dir)
     guesses = read_feed(warehouse, data_dir, "serial_guesses").dropna().toDF("idx", "serialnumber_fuzzy")
-
-    def best(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("idx").agg(
-            F.max("serialnumber_fuzzy").alias("serialnumber_fuzzy"), F.sum("guesses").alias("guesses")
-        )
-
     corrections = warehouse.table("serial_corrections")
     new_guesses = first_arrivals(guesses).withColumn("guesses", F.lit(1))
-    winners = merge_stream(new_guesses, corrections, prepare=best, fold=best)
+    winners = merge_stream(new_guesses, corrections, _BEST_GUESS)
 
     ledger = ledger_table(warehouse, data_dir)
     stored = ledger.read()

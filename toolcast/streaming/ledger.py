@@ -11,20 +11,36 @@ from toolcast.operators.trailing import spread_forward
 from toolcast.periods import EVERY_MONTH, QUARTER_DAYS
 from toolcast.plans.features.spend import spend_rows
 from toolcast.plans.ledger import LEDGER, LEDGER_ORDER, device_rows, is_device, is_sale, shop_rows
-from toolcast.sources.tables import Warehouse
+from toolcast.sources.tables import Merge, Warehouse
 from toolcast.streaming.arrivals import sightings
 from toolcast.streaming.feeds import read_feed
 from toolcast.streaming.sinks import merge_stream, upsert_stream
 
 _CURRENT_DEVICE = ("bpn", "shoppartyid", "base_model", "tier", "item_price")
 
+# A party has at most two `last_two` entries in each of the table's few folders, which bounds the list.
+_DEVICE_STATE = Merge(
+    ["partyid"],
+    {
+        "first_di_purchase": "min(first_di_purchase)",
+        "di_purchased": "sum(di_purchased)",
+        "last_two": "slice(sort_array(flatten(collect_list(last_two)), false), 1, 2)",
+    },
+)
+
+# Batches bring the parties that are new, but the row count so far.
+_SHOP_ACTIVITY = Merge(
+    ["shoppartyid", "order_month"],
+    {"technicians": "sum(technicians)", "device_buyers": "sum(device_buyers)", "row_count": "max(row_count)"},
+)
+
 
 def stream_party_device_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep each customer's first purchase, device count, current device and previous model up to date."""
     warehouse = Warehouse(spark, warehouse_dir)
     devices = device_rows(shop_rows(read_feed(warehouse, data_dir, LEDGER)))
     devices = devices.select("partyid", *LEDGER_ORDER, *_CURRENT_DEVICE)
-    state = merge_stream(devices, warehouse.table("party_device_state"), _device_state_of, _fold_device_states)
+    state = merge_stream(devices, warehouse.table("party_device_state"), _DEVICE_STATE, _device_state_of)
     current, previous = F.get("last_two", 0), F.get("last_two", 1)
     return state.select(
         *("partyid", "first_di_purchase", "di_purchased"),
@@ -50,7 +66,6 @@ def stream_shop_monthly_activity(spark: SparkSession, data_dir: str, warehouse_d
     spread over all tasks. A batch adds to the counts only the parties that are new in their role.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    keys = ("shoppartyid", "order_month")
 
     def role(name: str, party: Column) -> Column:
         return F.struct(F.lit(name).alias("role"), party.alias("partyid"))
@@ -64,21 +79,14 @@ def stream_shop_monthly_activity(spark: SparkSession, data_dir: str, warehouse_d
     events = rows.select("shoppartyid", month_of("completedate").alias("order_month"), F.inline(roles))
 
     def contributions(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*keys).agg(
+        return batch.groupBy(*_SHOP_ACTIVITY.keys).agg(
             F.count_if(F.col("is_new") & (F.col("role") == "technician")).alias("technicians"),
             F.count_if(F.col("is_new") & (F.col("role") == "device_buyer")).alias("device_buyers"),
             F.max(F.when(F.col("role") == "row", F.col("times_seen"))).alias("row_count"),
         )
 
-    def fold(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*keys).agg(
-            F.sum("technicians").alias("technicians"),
-            F.sum("device_buyers").alias("device_buyers"),
-            F.max("row_count").alias("row_count"),
-        )
-
     seen = sightings(events.dropna(subset=["role"]))
-    return merge_stream(seen, warehouse.table("shop_monthly_activity"), contributions, fold)
+    return merge_stream(seen, warehouse.table("shop_monthly_activity"), _SHOP_ACTIVITY, contributions)
 
 
 def _device_state_of(batch: DataFrame) -> DataFrame:
@@ -90,13 +98,3 @@ def _device_state_of(batch: DataFrame) -> DataFrame:
     newest = batch.withColumn("recency", recency).where(F.col("recency") <= 2)
     newest = newest.select("partyid", F.array(F.struct(*LEDGER_ORDER, *_CURRENT_DEVICE)).alias("last_two"))
     return totals.unionByName(newest, allowMissingColumns=True)
-
-
-def _fold_device_states(parts: DataFrame) -> DataFrame:
-    """Merge partial states, of which a party has three for each batch since the last fold at most."""
-    newest_first = F.sort_array(F.flatten(F.collect_list("last_two")), asc=False)
-    return parts.groupBy("partyid").agg(
-        F.min("first_di_purchase").alias("first_di_purchase"),
-        F.sum("di_purchased").alias("di_purchased"),
-        F.slice(newest_first, 1, 2).alias("last_two"),
-    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcast.functions.common import money_total
+from toolcast.functions.common import MONEY_TOTAL
 from toolcast.functions.orders import is_completed_order
 from toolcast.operators.joins import lookup
 from toolcast.plans.orders.buyers import purchase_spans
@@ -19,11 +19,22 @@ from toolcast.plans.orders.lines import (
 )
 from toolcast.sources.inputs import read_input
 from toolcast.sources.scratch import materialise
-from toolcast.sources.tables import Warehouse
+from toolcast.sources.tables import Merge, Warehouse
 from toolcast.streaming.arrivals import first_arrivals
 from toolcast.streaming.feeds import read_feed
 from toolcast.streaming.sinks import append_stream, merge_stream, upsert_stream
 
+_ORDER_TOTALS = Merge(
+    ORDER_KEY,
+    {
+        "completedate": "max(completedate)",
+        "line_count": "sum(line_count)",
+        "units": "sum(units)",
+        "list_total": f"CAST(coalesce(sum(list_total), 0) AS {MONEY_TOTAL})",
+        "discount_total": f"CAST(coalesce(sum(discount_total), 0) AS {MONEY_TOTAL})",
+    },
+)
+
 
 def stream_order_line_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append each arriving order line once, with its order, its line types and its item."""
@@ -46,8 +57,8 @@ def stream_order_line_load(spark: SparkSession, data_dir: str, warehouse_dir: st
 def stream_order_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep each completed order's totals current, whether its header or its lines arrive first.
 
-    Both streams add to one row per order, which shows once it has a header and a line. A join
-    of the two streams would hold all the lines of a very large order in a single task.
+    Both streams add to one stored row per order, which is returned once it has a header and a
+    line. A join of the two streams would hold all the lines of a very large order in a single task.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     headers = read_feed(warehouse, data_dir, "order_headers").where(is_completed_order())
@@ -60,18 +71,8 @@ def stream_order_totals(spark: SparkSession, data_dir: str, warehouse_dir: str |
         (F.col("quantity") * F.col("listprice")).alias("list_total"),
         F.col("miscallowance").alias("discount_total"),
     )
-
-    def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*ORDER_KEY).agg(
-            F.max("completedate").alias("completedate"),
-            F.sum("line_count").alias("line_count"),
-            F.sum("units").alias("units"),
-            money_total("list_total").alias("list_total"),
-            money_total("discount_total").alias("discount_total"),
-        )
-
     parts = first_arrivals(headers.unionByName(lines, allowMissingColumns=True))
-    totals = merge_stream(parts, warehouse.table("order_totals"), prepare=add_up, fold=add_up)
+    totals = merge_stream(parts, warehouse.table("order_totals"), _ORDER_TOTALS)
     return totals.dropna(subset=["completedate", "line_count"])
 
 

@@ -1,8 +1,7 @@
 """Exactly-once appends and upserts from a stream into a stored table.
 
 A batch's rows and its number are published together, so a batch that is replayed after a stop
-is recognised and left out. An upsert writes only the keys that the batch touched. The rows of
-one key are folded together on reading, and every few batches for good.
+is recognised and left out.
 """
 
 from __future__ import annotations
@@ -13,12 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcast.session import SHUFFLE_PARTITIONS, session_defaults, shuffle_partitions
-from toolcast.sources.tables import Table
+from toolcast.sources.tables import Merge, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
-FOLD_EVERY_BATCHES = 32
-
 # State without a watermark outgrows the executors' heaps, so it is kept on disk.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,45 +28,46 @@ STATE_DEFAULTS = {
 
 def append_stream(stream: DataFrame, table: Table, prepare: Transform) -> DataFrame:
     """Append `prepare(batch)` for every available batch, and return the table."""
-    return _drain(stream, table, lambda batch, number: prepare(batch), fold=None)
-
+    return _drain(stream, table, lambda batch, number: prepare(batch), merge=None)
 
-def merge_stream(stream: DataFrame, table: Table, prepare: Transform, fold: Transform) -> DataFrame:
-    """Upsert partial results: `prepare` makes them from a batch, and `fold` merges those of a key.
 
-    `fold` must return the columns that it is given. Returns the table with one row per key.
-    """
-    return fold(_drain(stream, table, lambda batch, number: prepare(batch), fold))
+def merge_stream(stream: DataFrame, table: Table, merge: Merge, prepare: Transform | None = None) -> DataFrame:
+    """Upsert each batch's partial results, made by `prepare` or by `merge` itself, and return the table."""
+    return _drain(stream, table, lambda batch, number: (prepare or merge.apply)(batch), merge)
 
 
 def upsert_stream(updates: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
     """Upsert the rows of a streaming aggregation, of which each key's newest counts, and return the table."""
-    values = [name for name in updates.columns if name not in keys]
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.max_by(name, "batch").alias(name) for name in (*values, "batch")))
+    values = [name for name in (*updates.columns, "batch") if name not in keys]
+    newest = Merge(keys, {name: f"max_by({name}, batch)" for name in values})
 
     def stamp(batch: DataFrame, number: int) -> DataFrame:
         return batch.withColumn("batch", F.lit(number).cast("bigint"))
 
-    return newest(_drain(updates, table, stamp, newest)).select(*updates.columns)
+    return _drain(updates, table, stamp, newest).select(*updates.columns)
 
 
 def _drain(
-    stream: DataFrame, table: Table, prepare: Callable[[DataFrame, int], DataFrame], fold: Transform | None
+    stream: DataFrame, table: Table, prepare: Callable[[DataFrame, int], DataFrame], merge: Merge | None
 ) -> DataFrame:
+    def store(rows: DataFrame, number: int) -> None:
+        if merge:
+            table.upsert(rows, merge, notes={"batch": number})
+        else:
+            table.append(rows, notes={"batch": number})
+
     def write(batch: DataFrame, number: int) -> None:
-        if number <= table.notes().get("batch", -1):
+        if number > table.notes().get("batch", -1):
+            store(prepare(batch, number), number)
+        else:
             # The rows are stored already, but the stream's own state must still take them in.
             batch.write.format("noop").mode("append").save()
-            return
-        table.append(prepare(batch, number), notes={"batch": number})
-        if fold and (number + 1) % FOLD_EVERY_BATCHES == 0:
-            table.replace(fold(table.read()))
 
     spark = table.spark
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/progress")
     with session_defaults(spark, {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
         query = writer.foreachBatch(write).trigger(availableNow=True).start()
     query.awaitTermination()
-    return table.read() if table.exists() else prepare(spark.createDataFrame([], stream.schema), 0)
+    if not table.exists():
+        store(prepare(spark.createDataFrame([], stream.schema), -1), -1)
+    return table.read()
