@@ -84,6 +84,23 @@ def test_reruns_change_nothing(spark, awkward_dir, warehouse):
         assert_same_rows(ledger.read().toArrow(), updated)
 
 
+def test_later_guesses_rewrite_only_from_the_first_month_that_changes(spark, tmp_path, warehouse):
+    history = numbered(*(tool(1, day, serialnumber_adj="OWN") for day in ("2015-03-09", "2020-01-31", "2023-02-01")))
+    ledger = warehouse.table(LEDGER)
+
+    def update(delivery, guesses):
+        rows = [{"idx": idx, "serialnumber_guess": guess} for idx, guess in guesses.items()]
+        data_dir = write_tables(tmp_path / delivery, order_ledger=history, serial_guesses=rows)
+        folders = ledger.folders()
+        serials = [row[2] for row in sorted(serial_guess_update(spark, data_dir, warehouse.root).collect())]
+        return serials, sum(spark.read.parquet(new).count() for new in ledger.folders() if new not in folders)
+
+    assert update("first", {2: "A"}) == (["OWN", "A", "OWN"], 3)
+    assert update("same", {2: "A"}) == (["OWN", "A", "OWN"], 0)
+    assert update("recent", {2: "A", 3: "B"}) == (["OWN", "A", "B"], 1)
+    assert update("withdrawn", {3: "B"}) == (["OWN", "OWN", "B"], 2)
+
+
 def test_a_drifted_source_costs_no_stored_rows(spark, tmp_path, warehouse):
     data_dir = write_tables(tmp_path / "data", order_ledger=numbered(tool(1, "2023-05-05")), **orders_on("2023-05-20"))
     pq.write_table(arrow_table("orderdetailid string", []), f"{data_dir}/order_line_types.parquet")

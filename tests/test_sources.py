@@ -70,7 +70,7 @@ def test_appends_align_by_name_and_add_columns(spark, table):
 
 
 def test_upserts_read_as_one_row_per_key_and_leave_few_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("toolcast.sources.tables.MAX_UNMERGED_FOLDERS", 2)
+    monkeypatch.setattr("toolcast.sources.tables.MAX_FOLDERS", 2)
     for number in range(1, 5):
         rows = frame(spark, "key int, total bigint", [(0, 10), (number, 1)])
         warehouse.table("totals").upsert(rows, Merge(["key"], {"total": "sum(total)"}))

@@ -40,7 +40,7 @@ def test_stream_copes_with_empty_tables(spark, empty_dir, job):
 def test_later_files_and_a_replayed_batch_count_once(spark, tmp_path, warehouse, monkeypatch, job):
     statement, streamed = JOBS[job]
     folder, tables = tmp_path / "data", awkward_tables(seed=2)
-    monkeypatch.setattr("toolcast.sources.tables.MAX_UNMERGED_FOLDERS", 2)
+    monkeypatch.setattr("toolcast.sources.tables.MAX_FOLDERS", 2)
     for name, rows in tables.items():
         deliver(folder, name, rows[0::4] if name in streamed else rows)
     assert_matches_sql(job(spark, str(folder), warehouse.root), str(folder), statement)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from toolcast.functions.common import flag
 from toolcast.operators.extremes import earliest
 from toolcast.operators.joins import lookup
+from toolcast.operators.recompute import recompute_columns
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.devices.releases import read_status_log, update_events
 from toolcast.plans.features.candidates import yearly_examples
@@ -82,14 +83,17 @@ def refresh_serial_features(
 ) -> int:
     """Recompute a training table's serial features, and store them beside it as well, by `idx`.
 
-    They depend only on customer and date, so the table is rewritten in one join with a row per
-    customer. Returns the number of snapshots that have a serial but no update.
+    They depend only on customer and date, so this takes one join with a row per customer.
+    Returns the number of snapshots that have a serial but no update.
     """
+
+    def compute(stale: DataFrame) -> DataFrame:
+        fresh = with_serial_features(stale.drop(*SERIAL_FEATURES), ledger, updates)
+        return fresh.select(*stale.columns).sortWithinPartitions("idx")
+
     training = warehouse.table(training_name)
-    stale = training.read()
-    fresh = with_serial_features(stale.drop(*SERIAL_FEATURES), ledger, updates)
-    stored = training.replace(fresh.select(*stale.columns).sortWithinPartitions("idx"))
-    warehouse.table(serial_table_name(training_name)).replace(stored.select("idx", *SERIAL_FEATURES))
+    recompute_columns(training, list(SERIAL_FEATURES), compute, "date_predict")
+    stored = warehouse.table(serial_table_name(training_name)).replace(training.read().select("idx", *SERIAL_FEATURES))
     silent = stored.where((F.col("has_serial") == 1) & F.col("update_count").isNull()).count()
     logger.info("%d snapshots have a serial but no software update", silent)
     return silent

@@ -12,6 +12,7 @@ from toolcast.functions.orders import user_id
 from toolcast.operators.extremes import earliest
 from toolcast.operators.joins import lookup
 from toolcast.operators.ordered import dense_index
+from toolcast.operators.recompute import recompute_columns
 from toolcast.periods import DEFAULT_RUN_DATE, reload_cutoff
 from toolcast.plans.ledger import LEDGER, ledger_table, with_best_serial
 from toolcast.plans.orders.buyers import with_first_purchase
@@ -113,7 +114,8 @@ def order_ledger_rebuild(
 def serial_guess_update(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every ledger row's best-known serial: the guess made for it, else the one recorded."""
     ledger = ledger_table(Warehouse(spark, warehouse_dir), data_dir)
-    ledger.replace(with_best_serial(ledger.read(), read_input(spark, data_dir, "serial_guesses")))
+    guesses = read_input(spark, data_dir, "serial_guesses")
+    recompute_columns(ledger, ["serialnumber_fuzzy"], lambda rows: with_best_serial(rows, guesses), "completedate")
     return ledger.read().select("idx", "serialnumber_adj", "serialnumber_fuzzy")
 
 

@@ -27,8 +27,8 @@ from toolcast.sources.scratch import scratch_folder
 
 Notes = Mapping[str, Any]
 
-# Upserts are merged for good once a table has more folders than this.
-MAX_UNMERGED_FOLDERS = 32
+# A table with more folders than this is rewritten as one, which keeps its scans and upserts few.
+MAX_FOLDERS = 32
 
 _ALL = "true"
 
@@ -89,6 +89,8 @@ class Table:
         part = {"folder": uuid4().hex, "keep": []}
         rows.write.parquet(self._location(part))
         self._publish(current, notes, parts=[*kept, part], schema=schema.jsonValue())
+        if len(kept) >= MAX_FOLDERS:
+            self.replace(self.read())
         return self.spark.read.schema(rows.schema).parquet(self._location(part))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -105,8 +107,6 @@ class Table:
         if "merge" not in current:
             self._publish(current, merge=asdict(merge))
         self.append(rows, notes)
-        if len(self.folders()) > MAX_UNMERGED_FOLDERS:
-            self.replace(self.read())
 
     def trim(self, keep: str) -> None:
         """Drop the rows that fail the SQL condition `keep`, without rewriting the others."""
@@ -153,7 +153,7 @@ class Warehouse:
 
 def before(column: str, day: date) -> str:
     """The `keep` condition for the rows whose date or timestamp lies before a day."""
-    return f"{column} < DATE '{day:%Y-%m-%d}'"
+    return f"{column} < DATE '{day.isoformat()}'"
 
 
 def _restrict(parts: list[dict], keep: str) -> list[dict]:
