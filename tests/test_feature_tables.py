@@ -143,6 +143,10 @@ def test_validation_finds_gaps_repeats_and_orphans(tables):
         with pytest.raises((InconsistentTablesError, DuplicateKeyError), match=message):
             tables.validate()
 
+    tables.training.replace(damages["numbered from"])
+    with pytest.raises(InconsistentTablesError, match="numbered from 4 to 5"):
+        tables.validate(since=date(2022, 12, 1))
+
 
 def test_labels_mature_only_once_their_horizon_has_ended(tables, ledger):
     run_date = date(2023, 2, 1)

@@ -17,7 +17,7 @@ from toolcast.operators.bloom import probably_among
 from toolcast.operators.calendars import spread_over
 from toolcast.operators.evaluation import classification_report
 from toolcast.operators.graph import connected_components, walk_to_roots
-from toolcast.operators.joins import DuplicateKeyError, lookup, update_from
+from toolcast.operators.joins import MAX_BROADCAST_ROWS, DuplicateKeyError, lookup, update_from
 from toolcast.operators.trailing import members_per_quarter, trailing_sums
 from toolcast.operators.wide import find_columns, to_long, to_wide
 from toolcast.periods import TRAINING_YEARS, Calendar, month_start
@@ -116,6 +116,12 @@ def test_update_overwrites_with_nulls_and_leaves_unmatched_rows(spark):
         update_from(target, updates.union(updates), ["key"])
 
 
+def test_many_updates_are_not_broadcast_however_small_they_look(spark):
+    target = spark.range(10).withColumn("value", F.lit(0))
+    updates = spark.range(MAX_BROADCAST_ROWS + 1).withColumn("value", F.lit(1))
+    assert "Broadcast" not in executed_plan(update_from(target, updates, ["id"]))
+
+
 def test_latest_event_is_strictly_earlier_and_ties_go_to_the_highest_id(spark, tiny_slices):
     chance = random.Random(5)
     keys, times = ["hot"] * 4 + ["a", "b", None], [None, *range(8)]

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from toolcast.functions.common import holds
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 class DuplicateKeyError(ValueError):
     """A table that must have one row per key has several."""
@@ -28,7 +30,7 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark generated rows for a shuffle join. Spark's size estimate misses how many there are."""
+    """Mark rows for a shuffle join. Spark goes by file sizes, which understate generated or repetitive rows."""
     return rows.hint("merge")
 
 
@@ -43,11 +45,13 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
-    """Raise `DuplicateKeyError`, naming one offender, if any key occurs twice."""
-    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).first()
-    if repeated:
-        raise DuplicateKeyError(f"Key occurs more than once: {repeated.asDict()}")
+def require_unique(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows. Raises `DuplicateKeyError`, naming one offender, if any key occurs twice."""
+    repeated = F.max(F.when(F.col("count") > 1, F.to_json(F.struct(*keys))))
+    total, offender = rows.groupBy(*keys).count().agg(F.count("*"), repeated).first()
+    if offender:
+        raise DuplicateKeyError(f"Key occurs more than once: {offender}")
+    return total
 
 
 def update_from(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,7 +60,8 @@ def update_from(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> D
     A matched null overwrites, unmatched rows keep their values, and no row is added. Updates
     that hold a key twice are refused, because they would multiply rows.
     """
-    require_unique(updates, keys)
+    if require_unique(updates, keys) > MAX_BROADCAST_ROWS:
+        updates = never_broadcast(updates)
     changed = [name for name in updates.columns if name not in keys]
     joined = target.join(updates.select(*keys, F.struct(*changed).alias("_update")), list(keys), "left")
     update = F.col("_update")

@@ -58,7 +58,7 @@ def label_maturation_merge(
     marks = corrections.select(*SNAPSHOT_KEY, F.lit(True).alias("changed"))
     return (
         training.read()
-        .join(marks, list(SNAPSHOT_KEY), "left")
+        .join(never_broadcast(marks), list(SNAPSHOT_KEY), "left")
         .select(
             *SNAPSHOT_KEY,
             *HORIZON_MONTHS,

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcast.operators.joins import require_unique
-from toolcast.periods import DEFAULT_RUN_DATE, Calendar, month_start
+from toolcast.operators.joins import never_broadcast, require_unique
+from toolcast.periods import DEFAULT_RUN_DATE, FIRST_SNAPSHOT, Calendar, month_start
 from toolcast.plans.features.loyalty import shop_loyalty_refresh
 from toolcast.plans.features.snapshots import (
     DEVICE_STATE,
@@ -101,16 +101,18 @@ class MonthlyTables:
             with cached(device_months(ledger, ["shoppartyid"])) as months:
                 yield indexed_snapshots_of(months, calendar)
 
-    def validate(self) -> None:
-        """Raise unless `idx` runs from 1 without gaps or repeats and every row has its training row."""
-        keys = ["idx", *SNAPSHOT_KEY]
-        training = self.training.read().select(*keys)
+    def validate(self, since: date = FIRST_SNAPSHOT) -> None:
+        """Raise unless, from `since` on, `idx` counts on without gaps or repeats and every row has its training row."""
+        keys, is_checked = ["idx", *SNAPSHOT_KEY], F.col("date_predict") >= since
+        training = self.training.read().where(is_checked).select(*keys)
         require_unique(training, ["idx"])
+        earlier = self.highest_idx_before(since)
         rows, lowest, highest = training.agg(F.count("*"), F.min("idx"), F.max("idx")).first()
-        if rows and (lowest, highest) != (1, rows):
+        if rows and (lowest, highest) != (earlier + 1, earlier + rows):
             raise InconsistentTablesError(f"{rows} training rows are numbered from {lowest} to {highest}")
         for table in (self.spend.table, self.technicians):
-            orphan = table.read().select(*keys).join(training, keys, "left_anti").first()
+            described = table.read().where(is_checked).select(*keys)
+            orphan = described.join(never_broadcast(training), keys, "left_anti").first()
             if orphan:
                 raise InconsistentTablesError(f"{table.path} has a row without a training row: {orphan.asDict()}")
 

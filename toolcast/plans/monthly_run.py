@@ -87,7 +87,7 @@ class MonthlyRun:
         tables = MonthlyTables(self.warehouse)
         calendar = Calendar.reload(self.run_date) if tables.first_missing_month() else Calendar.history(self.run_date)
         tables.append(self._read(LEDGER), self._read(SHOP_LOYALTY), calendar)
-        tables.validate()
+        tables.validate(since=calendar.first)
 
     def refresh_serial_features(self) -> None:
         """Fill the training table's serial features."""
