@@ -67,17 +67,20 @@ def next_row(*columns: str) -> Measure:
     return Measure(F.struct(*columns), lambda values, window: F.lead(values).over(window), F.min_by, F.coalesce)
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slice_rows: int | None = None, **measures: Measure
+) -> DataFrame:
     """Add one column per measure, taken within `keys` along `order`, which must have no ties.
 
     This looks for large groups at once, so `rows` should be cheap to evaluate or materialised.
+    Very wide rows call for a `min_slice_rows` below the default.
     """
 
     def within(*partition: str) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*order)
         return {name: measure.over(measure.value, window) for name, measure in measures.items()}
 
-    cuts = Cuts.find(rows, keys, order)
+    cuts = Cuts.find(rows, keys, order, min_rows=min_slice_rows)
     if not cuts.positions:
         return rows.withColumns(within(*keys))
 

@@ -33,14 +33,17 @@ class Cuts:
     positions: Sequence[str] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], repeats: int = 1) -> Cuts:
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], repeats: int = 1, min_rows: int | None = None
+    ) -> Cuts:
         """Count and sample `rows`, which should be cheap to evaluate, cached or materialised.
 
-        If every slice will later become `repeats` tasks, that many times fewer slices are made.
+        If every slice will later become `repeats` tasks, that many times fewer slices are made. No
+        slice is planned with fewer than `min_rows` rows, by default `MIN_SLICE_ROWS`.
         """
         slices = math.ceil(min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS) / repeats)
         total = rows.count() if slices > 1 else 0
-        slice_rows = max(MIN_SLICE_ROWS, total // slices)
+        slice_rows = max(min_rows or MIN_SLICE_ROWS, total // slices)
         if total <= slice_rows:
             return cls(keys, order)
         step = min(SAMPLES_PER_SLICE, slice_rows)
