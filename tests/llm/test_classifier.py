@@ -47,8 +47,8 @@ def test_scores_match_a_brute_force_vote(spark):
     assert space.vectors.shape == (200, 12)
     found = dict(score_documents(documents(spark, rows), space, neighbours=7).collect())
     for doc_id, text in rows:
-        point = term_weights(pa.array([text]))[0] @ space.projection
-        cosines = space.vectors @ point / np.linalg.norm(point)
+        point = space.place(term_weights(pa.array([text])))[0]
+        cosines = space.vectors @ point / np.linalg.norm(point) / np.linalg.norm(space.vectors, axis=1)
         nearest = np.argsort(cosines)[-7:]
         assert found[doc_id] == pytest.approx(np.average(space.labels[nearest], weights=cosines[nearest]))
 

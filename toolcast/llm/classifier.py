@@ -1,15 +1,16 @@
 """A quality classifier: a document's nearest labelled neighbours in a latent semantic space vote.
 
-Texts are bags of hashed terms: their words, and the shapes of their runs of three characters. A
-truncated singular value decomposition of the examples' TF-IDF matrix gives the latent space. The
-examples' vectors are broadcast, and every document is compared with all of them, a block at a time.
+Texts are bags of terms: their hashed words, the hashed shapes of their runs of three characters, and
+how far each word stands from its last use. A truncated singular value decomposition of the examples'
+centred TF-IDF matrix gives the latent space. The examples' vectors are broadcast, and every document
+is compared with all of them, a block at a time.
 """
 
 from __future__ import annotations
 
 import string
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,17 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcast.llm.batches import (
-    binaries_as_rows,
-    flat_bytes,
-    map_texts,
-    rows_as_binaries,
-    split_words,
-    unit_rows,
-)
+from toolcast.llm.batches import binaries_as_rows, flat_bytes, map_texts, rows_as_binaries, split_words, unit_rows
 
 WORD_BUCKETS = 768
-SHAPE_BUCKETS = 256
+SHAPE_BUCKETS = 240
+DISTANCE_BUCKETS = 16
+TERMS = WORD_BUCKETS + SHAPE_BUCKETS + DISTANCE_BUCKETS
 MAX_EXAMPLES = 10_000
 
 _BLOCK_PRODUCTS = 1 << 20
@@ -43,14 +39,23 @@ _SHAPES = bytes.maketrans(
 
 @dataclass(frozen=True)
 class LabelledSpace:
-    """The `projection` from term weights to the latent space, and the examples' unit `vectors` and `labels`."""
+    """A latent space, as the terms' `rarity`, their `centre` and its `axes`, with labelled unit `vectors` in it."""
 
-    projection: np.ndarray
+    rarity: np.ndarray
+    centre: np.ndarray
+    axes: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
 
+    def place(self, weights: np.ndarray) -> np.ndarray:
+        """The unit vectors for rows of `term_weights`; zero for a text without terms."""
+        centred = unit_rows(weights * self.rarity) - self.centre
+        return unit_rows(centred @ self.axes) * weights.any(axis=1, keepdims=True)
+
 
-def fit_space(docs: DataFrame, labels: DataFrame, dimensions: int = 48, max_examples: int = MAX_EXAMPLES) -> LabelledSpace:
+def fit_space(
+    docs: DataFrame, labels: DataFrame, dimensions: int = 48, max_examples: int = MAX_EXAMPLES
+) -> LabelledSpace:
     """Learn from the documents that `labels` (`doc_id`, `label` 0 or 1) marks.
 
     At most `max_examples` of them are used, chosen by a hash of the id. That bounds all that is
@@ -65,19 +70,20 @@ def fit_space(docs: DataFrame, labels: DataFrame, dimensions: int = 48, max_exam
     terms = map_texts(F.col("text"), lambda part: rows_as_binaries(term_weights(part)), "binary")
     table = examples.select("doc_id", "label", terms.alias("terms")).toArrow().sort_by("doc_id")
     if not table.num_rows:
-        return LabelledSpace(np.zeros((WORD_BUCKETS + SHAPE_BUCKETS, 1)), np.zeros((1, 1)), np.zeros(1))
+        return LabelledSpace(np.ones(TERMS), np.zeros(TERMS), np.zeros((TERMS, 0)), np.zeros((1, 0)), np.zeros(1))
 
     weights = binaries_as_rows(table["terms"].combine_chunks(), np.float16)
     blocks = np.array_split(weights, 1 + weights.size // _BLOCK_PRODUCTS)
     rarity = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)))
-    products = sum(rows.T @ rows for rows in (unit_rows(block * rarity) for block in blocks))
-    strengths, directions = np.linalg.eigh(products)
-    projection = rarity[:, None] * directions[:, strengths > _TIE][:, -dimensions:]
-    vectors = np.concatenate([unit_rows(block @ projection) for block in blocks])
-    return LabelledSpace(projection, vectors, table["label"].to_numpy())
+    # Counting one empty example more keeps the centre apart from the examples even if they are all alike.
+    centre = sum(unit_rows(block * rarity).sum(axis=0) for block in blocks) / (len(weights) + 1)
+    products = sum(rows.T @ rows for rows in (unit_rows(block * rarity) - centre for block in blocks))
+    strengths, axes = np.linalg.eigh(products)
+    space = LabelledSpace(rarity, centre, axes[:, strengths > _TIE][:, -dimensions:], np.zeros(0), np.zeros(0))
+    return replace(space, vectors=np.concatenate(list(map(space.place, blocks))), labels=table["label"].to_numpy())
 
 
-def score_documents(docs: DataFrame, space: LabelledSpace, neighbours: int = 25) -> DataFrame:
+def score_documents(docs: DataFrame, space: LabelledSpace, neighbours: int = 10) -> DataFrame:
     """One row per row of `docs`: `doc_id` and a `score` from 0 to 1, higher where label 1 is likelier.
 
     The score is the mean label of the `neighbours` examples with the largest cosines, weighted by
@@ -86,18 +92,28 @@ def score_documents(docs: DataFrame, space: LabelledSpace, neighbours: int = 25)
     Only the whole text decides, so repeated rows score alike, a null id passes through and other
     columns are ignored. An empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((space.projection, space.vectors, space.labels))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(space))
     score = map_texts(F.col("text"), partial(_vote, shared=shared, neighbours=neighbours), "double")
     return docs.select("doc_id", score.alias("score"))
 
 
 def term_weights(texts: pa.Array) -> np.ndarray:
-    """Per text, the square roots of its terms' shares: word buckets first, then shape buckets."""
+    """Per text, the square roots of its terms' shares among the words, the shapes and the distances."""
     words, text_of_word = split_words(texts)
+
+    def counts(terms: np.ndarray, buckets: int) -> np.ndarray:
+        return np.bincount(text_of_word * buckets + terms, minlength=len(texts) * buckets).reshape(len(texts), -1)
+
     coded = words.cast(pa.binary()).dictionary_encode()
-    buckets = np.fromiter(map(zlib.crc32, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64) % WORD_BUCKETS
-    slots = text_of_word * WORD_BUCKETS + buckets[coded.indices.to_numpy()]
-    word_counts = np.bincount(slots, minlength=len(texts) * WORD_BUCKETS).reshape(len(texts), -1)
+    codes = coded.indices.to_numpy()
+    hashes = np.fromiter(map(zlib.crc32, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+    word_counts = counts((hashes % WORD_BUCKETS)[codes], WORD_BUCKETS)
+
+    # A first use has the term 0, and any other the number of binary digits of its distance.
+    uses = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes))) & 0xFFFFFFFF
+    again = (np.diff(codes[uses]) == 0) & (np.diff(text_of_word[uses]) == 0)
+    distances = np.zeros(len(codes), np.int64)
+    distances[uses[1:][again]] = np.minimum(np.frexp(np.diff(uses)[again])[1], DISTANCE_BUCKETS - 1)
 
     data, bounds = flat_bytes(texts)
     shapes = np.frombuffer(data.tobytes().translate(_SHAPES), np.uint8).astype(np.uint32)
@@ -106,16 +122,17 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     hashed = triples * np.uint32(2_654_435_769) // (2**32 // SHAPE_BUCKETS)
     spans = zip(bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - 2), strict=True)
     shape_counts = np.array([np.bincount(hashed[start:end], minlength=SHAPE_BUCKETS) for start, end in spans])
-    return np.hstack([unit_rows(np.sqrt(counts)) for counts in (word_counts, shape_counts)]).astype(np.float16)
+    kinds = word_counts, shape_counts, counts(distances, DISTANCE_BUCKETS)
+    return np.hstack([unit_rows(np.sqrt(kind)) for kind in kinds]).astype(np.float16)
 
 
 def _vote(texts: pa.Array, shared: Broadcast, neighbours: int) -> pa.Array:
-    projection, examples, labels = shared.value
-    points = unit_rows(term_weights(texts) @ projection)
+    space = LabelledSpace(**shared.value)
+    points, labels = space.place(term_weights(texts)), space.labels
     last = max(len(labels) - neighbours, 0)
     scores = []
     for block in np.array_split(points, 1 + len(points) * len(labels) // _BLOCK_PRODUCTS):
-        cosines = block @ examples.T
+        cosines = block @ space.vectors.T
         least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - _TIE, _TIE)
         rows, voters = np.nonzero(cosines >= least)
         weights = cosines[rows, voters]
