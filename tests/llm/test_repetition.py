@@ -69,8 +69,8 @@ def test_each_limit_rejects_on_its_own(spark):
     def with_repeat(length, rest):
         return f"{prose(1, length)} {prose(2, rest)} {prose(1, length)}"
 
-    texts = [prose(1, 50), prose(1, 49), with_repeat(20, 60), with_repeat(20, 59)]
-    texts += [with_repeat(500, 5000), with_repeat(501, 5000), "spam " * 100_000]
+    texts = [prose(1, 50), prose(1, 49), with_repeat(15, 70), with_repeat(15, 69)]
+    texts += [with_repeat(200, 5000), with_repeat(201, 5000), "spam " * 100_000]
     verdicts = judge_repetition(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert [row.kept for row in verdicts] == [True, False, True, False, True, False, False]
     assert [row.base_failed for row in verdicts] == [False, True, False, False, False, False, True]

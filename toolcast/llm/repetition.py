@@ -39,8 +39,8 @@ class RepetitionRules:
     min_words: int = 50
     max_window_percent: int = 50
     min_repeat_words: int = 10
-    max_covered_percent: int = 40
-    max_repeat_words: int = 500
+    max_covered_percent: int = 30
+    max_repeat_words: int = 200
 
     def fail_base(self, profile: Column) -> Column:
         """Whether a `repetition_profile` breaks a base rule."""
