@@ -20,7 +20,7 @@ from toolcast.llm.tokenization import Encoder, tokenizer_path
 
 TOKENIZERS = [PACKING_TOKENIZER, COUNTING_TOKENIZER, "piece_bpe_32k.model"]
 # Bits of text that meet in awkward ways at the ends of words.
-BITS = [*" \t\n\r\x0b\x0c\x1c\x85  .,!?;:'aZ09<|>éΣİ漢😀̸́\x00", " ", "  ", "'s", "'ll", "word"]
+BITS = [*" \t\n\r\x0b\x0c\x1c\x85  .,!?;:'aZ09<|>éÀàíß×÷Σİ漢😀̸́\x00", " ", "  ", "'s", "'ll", "word"]
 BITS += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<s>"]
 
 

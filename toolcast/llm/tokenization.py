@@ -10,9 +10,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from array import array
+from codecs import charmap_decode
 from collections.abc import Callable
 from importlib.metadata import version
-from itertools import chain
 from pathlib import Path
 from typing import Any
 
@@ -21,12 +23,11 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from toolcast.llm.batches import binaries, flat_bytes, offsets_of, slices_by_weight
+from toolcast.llm.batches import binaries, flat_bytes
 
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 96 << 20
 
 _MEMO_ENTRY_BYTES = 128
-_ENCODE_BYTES = 256 << 10
 _WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 _PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
 _VISIBLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
@@ -42,6 +43,12 @@ _WORD_SPLIT = {
     "invert": True,
 }
 
+# A word of Latin-1 letters, which a plain byte-level tokenizer hands to its model in one piece. That model
+# spells each visible byte as itself, and the other bytes as the characters from 256 on.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xC3[^\x97\xB7])++")
+_INVISIBLE = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The file `name` in `folder`, or else in the folder that `TOKENIZER_DIR` names."""
@@ -64,7 +71,8 @@ class Encoder:
         config = json.loads(self._content) if suffix == ".json" else None
         self._by_fragment = config is not None and _respects_word_ends(config)
         self.folds_white_space = self._by_fragment and _FOLD_WHITE_SPACE in _steps(config["normalizer"], "normalizers")
-        self._encode_strings: Callable[[list[str]], list[list[int]]] | None = None
+        self._is_plain = self._by_fragment and not config["normalizer"] and "use_regex" in config["pre_tokenizer"]
+        self._encode_bytes: Callable[[bytes], list[int]] | None = None
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
@@ -96,54 +104,68 @@ class Encoder:
         return pa.array(list(map(self._memo.__getitem__, wanted)), pa.binary())
 
     def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if self._encode_strings is None:
-            self._encode_strings = self._load()
-        ids, lengths = [np.zeros(0, np.uint32)], []
-        weights = np.fromiter(map(len, texts), np.int64) + _MEMO_ENTRY_BYTES
-        for part in slices_by_weight(weights, _ENCODE_BYTES):
-            encoded = self._encode_strings([text.decode() for text in texts[part]])
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths += map(len, encoded)
-        return np.concatenate(ids), offsets_of(lengths)
-
-    def _load(self) -> Callable[[list[str]], list[list[int]]]:
+        if self._encode_bytes is None:
+            self._encode_bytes = self._load()
+        ids, ends = array("I"), [0]
+        for text in texts:
+            ids.fromlist(self._encode_bytes(text))
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.array(ends)
+
+    def _load(self) -> Callable[[bytes], list[int]]:
         """The library's encoder, on one thread, because Spark already runs a task on every core."""
         if self._library == "sentencepiece":
             processor = sentencepiece.SentencePieceProcessor(model_proto=self._content)
-            return lambda texts: processor.encode(texts, num_threads=1)
+            return lambda text: processor.encode(text.decode())
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_buffer(self._content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        is_plain, tokenize_word = self._is_plain, tokenizer.model.tokenize
+
+        def encode(text: bytes) -> list[int]:
+            if is_plain and _PLAIN_WORD.fullmatch(text):
+                return [token.id for token in tokenize_word(charmap_decode(text, "strict", _BYTE_SPELLING)[0])]
+            return tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+        return encode
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Whether each byte is white space after a visible ASCII character, or punctuation after an ASCII letter."""
+    """Whether a fragment starts at each byte of some UTF-8.
+
+    One does at white space after a character that is surely none, at punctuation after an ASCII letter,
+    and at an ASCII letter after a single line feed.
+    """
     ends = np.zeros(len(data), bool)
-    places = np.flatnonzero(data[1:] < ord("A")) + 1
-    before, here = data[places - 1], data[places]
-    ends[places] = (_WHITE_SPACE[here] & _VISIBLE[before]) | (_PUNCTUATION[here] & _LETTER[before])
+    places = np.flatnonzero(data[2:-1] < ord("A")) + 2
+    lead, before, here = data[places - 2], data[places - 1], data[places]
+    # No character of two bytes beyond the signs of Latin-1 is white space.
+    after_word = _VISIBLE[before] | ((lead >= 0xC3) & (lead <= 0xDF))
+    ends[places] = (_WHITE_SPACE[here] & after_word) | (_PUNCTUATION[here] & _LETTER[before])
+    line_starts = places[after_word & (here == ord("\n"))] + 1
+    ends[line_starts] |= _LETTER[data[line_starts]]
     return ends
 
 
 def _respects_word_ends(config: dict[str, Any]) -> bool:
     """Whether the tokenizer is known to give a text the ids of its fragments, one after another."""
+    normalisers = _steps(config["normalizer"], "normalizers")
     splitters = _steps(config["pre_tokenizer"], "pretokenizers")
-    bytewise = [step for step in splitters if step["type"] == "ByteLevel" and not step["add_prefix_space"]]
-    return (
-        all(step in _LOCAL_NORMALISERS for step in _steps(config["normalizer"], "normalizers"))
-        and len(bytewise) == 1
-        and splitters == (bytewise if bytewise[0].get("use_regex", True) else [_WORD_SPLIT, *bytewise])
-        and not config["model"].get("dropout")
-        and all(map(_stays_in_one_fragment, config["added_tokens"]))
-    )
+    if not splitters or splitters[-1]["type"] != "ByteLevel" or splitters[-1]["add_prefix_space"]:
+        return False
+    if splitters[-1].get("use_regex", True):
+        is_known = not normalisers and len(splitters) == 1
+    else:
+        is_known = splitters[:-1] == [_WORD_SPLIT] and all(step in _LOCAL_NORMALISERS for step in normalisers)
+    return is_known and not config["model"].get("dropout") and all(map(_stays_in_one_fragment, config["added_tokens"]))
 
 
 def _stays_in_one_fragment(added_token: dict[str, Any]) -> bool:
     content = np.frombuffer(added_token["content"].encode(), np.uint8)
     looks_around = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
-    return not looks_around and not (_WHITE_SPACE | _PUNCTUATION)[content].any()
+    is_marked = not added_token["content"].isalpha()
+    return is_marked and not looks_around and not (_WHITE_SPACE | _PUNCTUATION)[content].any()
 
 
 def _steps(stage: dict[str, Any] | None, members: str) -> list[dict[str, Any]]:
