@@ -177,4 +177,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict[str, Any]]]:
         "order_ledger": with_ids("idx", ledger),
         "device_status_log": with_ids("recordid", status_log),
         **{name: with_copies(table) for name, table in repeated.items()},
+        "opportunity_upgrades": with_copies(
+            rows(
+                200,
+                opportunityid=range(60),
+                upgradedate=lambda _: chance.choice([None, date.min, date.max, *[moment().date()] * 20]),
+            )
+        ),
     }

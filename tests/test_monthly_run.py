@@ -9,6 +9,7 @@ import pytest
 
 from tests.building import device, frame, ledger_of
 from tests.comparing import assert_matches_sql
+from toolcast.periods import Calendar
 from toolcast.plans.features import sql
 from toolcast.plans.features.loyalty import SHOP_LOYALTY
 from toolcast.plans.features.monthly import MonthlyTables
@@ -44,6 +45,16 @@ def test_a_stopped_run_goes_on_and_builds_on_the_reloaded_ledger(spark, small_di
     assert_matches_sql(tables.technicians.read(), reloaded, sql.MONTHLY_TECHNICIAN_COUNTS)
 
 
+def test_the_run_fills_in_the_history_before_a_lone_append(spark, empty_dir, warehouse):
+    ledger, loyalty = ledger_of(spark, device(1, "2022-12-15")), frame(spark, "shoppartyid bigint, loyalty int", [])
+    warehouse.table(LEDGER).replace(ledger)
+    warehouse.table(SHOP_LOYALTY).replace(loyalty)
+    MonthlyTables(warehouse).append(ledger, loyalty, Calendar.reload(date(2023, 6, 5)))
+    MonthlyRun(warehouse, empty_dir, date(2023, 6, 5)).append_features()
+    stored = MonthlyTables(warehouse).training.read().select("idx", "date_predict")
+    assert sorted(stored.collect()) == [(month, date(2023, month, 1)) for month in range(1, 7)]
+
+
 def test_missed_months_leave_no_gap_in_the_snapshots(spark, empty_dir, warehouse):
     warehouse.table(LEDGER).replace(ledger_of(spark, device(1, "2022-12-15")))
     warehouse.table(SHOP_LOYALTY).replace(frame(spark, "shoppartyid bigint, loyalty int", []))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
-from decimal import Decimal
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import arrow_table, numbered, tool, write_tables
+from tests.building import arrow_table, numbered, orders_on, tool, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.measuring import largest_scan, rows_written
+from toolcast.plans.features.candidates import device_purchase_sequence
 from toolcast.plans.ledger import LEDGER, read_ledger
 from toolcast.plans.orders import sql
 from toolcast.plans.orders.lines import OrderSources, flat_lines
@@ -17,27 +18,6 @@ from toolcast.plans.orders.load import order_ledger_rebuild, order_ledger_reload
 from toolcast.sources.inputs import SchemaMismatchError
 
 
-def orders_on(*days, name="Ada"):
-    """Source tables with one device sale per day, all to one made-up technician."""
-    live = {"client_key": "F1", "isdeleted": 0}
-    header = {**live, "custidclientguid": "tech", "orderstatus": 10, "ordertypeid": 4}
-    line = {**live, "partnumber": "D1", "quantity": 1, "serialnumber": "abc 123456789 USED"}
-    technician = {"custtypeid": 4, "shopref": "shop", "birthdate": "1990-01-01", "addr_isdeleted": 0}
-    return {
-        "order_headers": [{**header, "clientguid": day, "completedate": datetime.fromisoformat(day)} for day in days],
-        "order_lines": [{**line, "clientguid": day, "orderidclientguid": day} for day in days],
-        "order_line_types": [{**live, "orderdetailid": day, "linetypeid": 1} for day in days],
-        "accounts": [
-            {**live, **technician, "clientguid": "tech", "name1": name, "name2": "Lee"},
-            {**live, "clientguid": "shop", "custtypeid": 3, "shoptype": "Body"},
-        ],
-        "item_catalog": [{"item": "D1", "line": "DIPF07", "curr_item_price": Decimal(9), "base_model": "ZEUS"}],
-        "franchises": [{"client_key": "F1", "company": "387"}],
-        "party_links": [{"clientkey": "F1", "clientguid": "tech", "partyid": 5}],
-        "purchase_export": [{"user_id": "F1-tech", "timestamp_ms": 1293840000000}],
-    }
-
-
 def stored_days(warehouse):
     return {row.idx: str(row.completedate.date()) for row in warehouse.table(LEDGER).read().collect()}
 
@@ -46,7 +26,24 @@ def test_rebuild_has_all_columns_and_gapless_ids(spark, data_dir):
     rebuilt = order_ledger_rebuild(spark, data_dir)
     assert len(rebuilt.columns) == 31
     assert_matches_sql(rebuilt.drop("idx"), data_dir, sql.REBUILT_LEDGER_WITHOUT_IDS)
-    assert sorted(row.idx for row in rebuilt.select("idx").collect()) == list(range(1, rebuilt.count() + 1))
+    first = 1 + max(row.idx for row in read_ledger(spark, data_dir).select("idx").collect())
+    assert sorted(row.idx for row in rebuilt.select("idx").collect()) == list(range(first, first + rebuilt.count()))
+
+
+def test_a_rebuild_attaches_no_old_guess_to_a_new_row_and_reports_see_it(spark, tmp_path, warehouse):
+    old = {"order_ledger": numbered(tool(1, "2015-01-01")), "serial_guesses": [{"idx": 1, "serialnumber_guess": "OLD"}]}
+    data_dir = write_tables(tmp_path / "data", **old, **orders_on("2023-05-20"))
+    order_ledger_rebuild(spark, data_dir, warehouse.root)
+    assert serial_guess_update(spark, data_dir, warehouse.root).collect() == [(2, "ABC123456789", "ABC123456789")]
+    assert device_purchase_sequence(spark, data_dir, warehouse.root).select("idx").collect() == [(2,)]
+
+
+def test_a_reload_of_the_maintained_ledger_reads_only_its_window(spark, tmp_path, warehouse):
+    history = numbered(*[tool(1, "2023-04-30")] * 50)
+    data_dir = write_tables(tmp_path / "data", order_ledger=history, **orders_on("2023-05-20", "2023-06-01"))
+    order_ledger_reload(spark, data_dir, warehouse.root)
+    serial_guess_update(spark, data_dir, warehouse.root)
+    assert largest_scan(spark, "idx", lambda: order_ledger_reload(spark, data_dir, warehouse.root)) == 2
 
 
 def test_a_january_reload_replaces_december(spark, tmp_path, warehouse):
@@ -84,21 +81,21 @@ def test_reruns_change_nothing(spark, awkward_dir, warehouse):
         assert_same_rows(ledger.read().toArrow(), updated)
 
 
-def test_later_guesses_rewrite_only_from_the_first_month_that_changes(spark, tmp_path, warehouse):
+def test_later_guesses_rewrite_only_the_months_that_change(spark, tmp_path, warehouse):
     history = numbered(*(tool(1, day, serialnumber_adj="OWN") for day in ("2015-03-09", "2020-01-31", "2023-02-01")))
     ledger = warehouse.table(LEDGER)
 
     def update(delivery, guesses):
         rows = [{"idx": idx, "serialnumber_guess": guess} for idx, guess in guesses.items()]
         data_dir = write_tables(tmp_path / delivery, order_ledger=history, serial_guesses=rows)
-        folders = ledger.folders()
-        serials = [row[2] for row in sorted(serial_guess_update(spark, data_dir, warehouse.root).collect())]
-        return serials, sum(spark.read.parquet(new).count() for new in ledger.folders() if new not in folders)
+        written = rows_written(ledger, lambda: serial_guess_update(spark, data_dir, warehouse.root))
+        return [row.serialnumber_fuzzy for row in ledger.read().orderBy("idx").collect()], written
 
     assert update("first", {2: "A"}) == (["OWN", "A", "OWN"], 3)
     assert update("same", {2: "A"}) == (["OWN", "A", "OWN"], 0)
     assert update("recent", {2: "A", 3: "B"}) == (["OWN", "A", "B"], 1)
-    assert update("withdrawn", {3: "B"}) == (["OWN", "OWN", "B"], 2)
+    assert update("withdrawn", {3: "B"}) == (["OWN", "OWN", "B"], 1)
+    assert update("oldest", {1: "C", 3: "B"}) == (["C", "OWN", "B"], 1)
 
 
 def test_a_drifted_source_costs_no_stored_rows(spark, tmp_path, warehouse):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from toolcast.sources.files import publish_json, read_json
 from toolcast.sources.inputs import SchemaMismatchError, check_inputs
 from toolcast.sources.schemas import SCHEMAS
 from toolcast.sources.scratch import materialise, scratch_folder
-from toolcast.sources.tables import Merge
+from toolcast.sources.tables import MAX_FOLDERS, Merge, Months
 
 
 @pytest.fixture
@@ -78,6 +79,34 @@ def test_upserts_read_as_one_row_per_key_and_leave_few_folders(spark, warehouse,
     assert len(warehouse.table("totals").folders()) == 2
 
 
+def test_many_small_writes_never_rewrite_a_large_folder(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.replace(spark.range(100_000))
+    (large,) = table.folders()
+    for number in range(40):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert large in table.folders() and len(table.folders()) < MAX_FOLDERS
+    assert table.read().count() == 100_040
+
+
+def test_a_table_by_month_replaces_and_reads_single_months(spark, warehouse):
+    table, months = warehouse.table("monthly_training"), [date(2020, month, 1) for month in (1, 2, 3, 4)]
+    table.replace(frame(spark, "date_predict date, id int", zip(months, (1, 2, 3, 4), strict=True)))
+    january, february, march, april = table.folders()
+    table.replace(frame(spark, "date_predict date, id int", [(months[1], 20)]), Months(months[3], but=[months[1]]))
+    assert sorted(table.read().collect()) == list(zip(months, (1, 20, 3), strict=False))
+    assert {january, march} < set(table.folders()) and table.unused_folders() == [february, april]
+    table.trim(Months(before=months[0]))
+    assert table.exists() and table.months() == [] and table.read().collect() == []
+
+
+def test_names_in_sql_follow_every_write(spark, warehouse, table):
+    assert warehouse.register_views() == ["numbers"]
+    table.replace(spark.range(7, 8).withColumn("note", F.lit("new")), keep="id < 1")
+    warehouse.table("later").replace(spark.range(8))
+    assert spark.sql("FROM numbers JOIN later USING (id) ORDER BY id").collect() == [(0, None), (7, "new")]
+
+
 def test_decimals_grow_when_an_append_needs_it(spark, warehouse):
     amounts = warehouse.table("amounts")
     for amount, kind in (("1.25", "decimal(18,2)"), (str(10**20), "decimal(28,2)"), ("2", "decimal(18,2)")):

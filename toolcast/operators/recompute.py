@@ -1,31 +1,42 @@
-"""Bringing derived columns of a stored table up to date without rewriting its settled past."""
+"""Bringing derived columns of a table by month up to date, writing only the months that change."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcast.functions.dates import month_of
-from toolcast.sources.tables import Table, before
+from toolcast.sources.tables import Months, Table
 
 
 def recompute_columns(
-    table: Table, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame], time_column: str
+    table: Table, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame], copy: Table | None = None
 ) -> None:
     """Store the `columns` as `compute` sets them; it must pass all rows and other columns through.
 
-    A first pass, which reads only the columns involved, finds the earliest month of the non-null
-    `time_column` in which a value changes. Whole rows are shuffled and written only from there
-    on. That pass is left out the first time, when there is nothing to compare with.
+    A first pass, which reads only the columns involved, finds the months in which a value changes.
+    Whole rows are read, shuffled and written only there. That pass is left out the first time, when
+    there is nothing to compare with. A `copy` of the columns first gives up the months that change.
     """
-    stored, mark = table.read(), f"computed {', '.join(columns)}"
-    keep = None
-    if table.notes().get(mark):
+    stored, keep = table.read(), None
+    if is_computed(table, columns):
         compared = compute(stored.withColumn("_stored", F.struct(*columns)))
-        since = compared.where(F.col("_stored") != F.struct(*columns)).agg(month_of(F.min(time_column))).first()[0]
-        if not since:
+        changes = compared.where(F.col("_stored") != F.struct(*columns))
+        months = changes.agg(F.collect_set(table.month_column)).first()[0]
+        if not months:
             return
-        stored, keep = stored.where(F.col(time_column) >= since), before(time_column, since)
-    table.replace(compute(stored), keep, notes={mark: True})
+        stored, keep = stored.where(F.col(table.month_column).isin(months)), Months(but=months)
+    if copy:
+        copy.trim(keep or Months(before=date.min))
+    table.replace(compute(stored), keep, notes={_mark(columns): True})
+
+
+def is_computed(table: Table, columns: Sequence[str]) -> bool:
+    """Whether `recompute_columns` has ever stored these columns of the table."""
+    return bool(table.notes().get(_mark(columns)))
+
+
+def _mark(columns: Sequence[str]) -> str:
+    return f"computed {', '.join(columns)}"

@@ -1,7 +1,8 @@
 """Wide money tables whose columns are the labels found in the data.
 
 Such tables are mostly zeros. Rows travel through joins and shuffles as one sparse map from label
-to amount, the `cells` column, and become wide only as they are written.
+to amount, the `cells` column, and become wide only as they are written. Empty cells are stored as
+nulls, which cost next to nothing, and read as 0.
 """
 
 from __future__ import annotations
@@ -15,9 +16,6 @@ from pyspark.sql import functions as F
 
 from toolcast.functions.common import MONEY_TOTAL
 
-# Amounts of up to 18 digits are stored as plain integers, which is several times faster and smaller.
-COMPACT_MONEY = "decimal(18,2)"
-
 # Code generated for a whole wide row is too long for the JVM to compile and would be interpreted.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -35,28 +33,24 @@ def labels_of(wide: DataFrame, keys: Sequence[str]) -> list[str]:
     return sorted(unquote(name) for name in wide.columns if name not in keys)
 
 
-def find_columns(rows: DataFrame) -> tuple[list[str], str]:
-    """The sorted labels in `cells`, and the smaller money type that holds every amount.
-
-    Spark's limit for the width of a pivot bounds what is collected.
-    """
+def find_labels(rows: DataFrame) -> list[str]:
+    """The sorted labels in `cells`. Spark's limit for the width of a pivot bounds what is collected."""
     most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    is_compact = F.bool_and(F.col("value").try_cast(COMPACT_MONEY).isNotNull())
-    found = dict(rows.select(F.explode("cells")).groupBy("key").agg(is_compact).limit(most + 1).collect())
+    found = rows.select(F.explode(F.map_keys("cells"))).distinct().limit(most + 1).collect()
     if len(found) > most:
         raise ValueError(f"More than {most} columns are needed; check the labels or raise spark.sql.pivotMaxValues")
-    return sorted(found), COMPACT_MONEY if all(found.values()) else MONEY_TOTAL
+    return sorted(label for (label,) in found)
 
 
-def to_wide(rows: DataFrame, keys: Sequence[str], labels: Sequence[str], money: str) -> DataFrame:
-    """The keys, then one column of type `money` per label, with its amount from `cells` or 0."""
-    cells, zero = F.col("cells"), F.lit(0).cast(money)
-    typed = rows.withColumn("cells", cells.cast(f"map<string, {money}>"))
-    return typed.select(*keys, *(F.coalesce(cells[label], zero).alias(column_name(label)) for label in labels))
+def to_wide(rows: DataFrame, keys: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """The keys, then one `MONEY_TOTAL` column per label, with its amount from `cells` or null."""
+    cells = F.col("cells")
+    typed = rows.withColumn("cells", cells.cast(f"map<string, {MONEY_TOTAL}>"))
+    return typed.select(*keys, *(cells[label].alias(column_name(label)) for label in labels))
 
 
 def fill_wide(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort the label columns and put 0 into rows that were stored without one of them."""
+    """Sort the label columns and put 0 into empty cells, also those of rows that are older than a column."""
     names = [column_name(label) for label in labels_of(wide, keys)]
     return wide.selectExpr(*keys, *(f"coalesce(`{name}`, 0) AS `{name}`" for name in names))
 

@@ -13,7 +13,7 @@ from toolcast.operators.extremes import latest
 from toolcast.operators.joins import lookup
 from toolcast.plans.ledger import LEDGER_ORDER, device_rows, is_sale, read_corrected_ledger
 from toolcast.sources.inputs import read_input
-from toolcast.sources.tables import Warehouse
+from toolcast.sources.tables import Warehouse, maintained_table
 
 OPPORTUNITY_LIST = "opportunity_list"
 
@@ -29,15 +29,16 @@ def classify_opportunities(opportunities: DataFrame) -> DataFrame:
     )
 
 
-def read_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered opportunities, classified."""
-    return classify_opportunities(read_input(spark, data_dir, "opportunities"))
+def read_opportunities(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The stored opportunity list if there is one, else the delivered opportunities, classified."""
+    stored = maintained_table(spark, data_dir, warehouse_dir, OPPORTUNITY_LIST)
+    return stored.read() if stored.exists() else classify_opportunities(read_input(spark, data_dir, "opportunities"))
 
 
 def opportunity_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the stored opportunity list, adding model, tier, serial and phone number to each lead."""
     table = Warehouse(spark, warehouse_dir).table(OPPORTUNITY_LIST)
-    table.replace(read_opportunities(spark, data_dir))
+    table.replace(classify_opportunities(read_input(spark, data_dir, "opportunities")))
     return table.read().select(
         "opportunityid", "upgradedate", "base_model", "tier", "serialnumber_tmp", "serialnumber", "phonenumber_adj"
     )
@@ -55,10 +56,10 @@ def last_buyers(ledger: DataFrame) -> DataFrame:
     )
 
 
-def opportunity_owner_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def opportunity_owner_match(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Name the customer and shop that last bought each lead's device, and say if it was traded in since."""
-    owners = last_buyers(read_corrected_ledger(spark, data_dir))
-    return lookup(read_opportunities(spark, data_dir), owners, ["serialnumber"]).select(
+    owners = last_buyers(read_corrected_ledger(spark, data_dir, warehouse_dir))
+    return lookup(read_opportunities(spark, data_dir, warehouse_dir), owners, ["serialnumber"]).select(
         "opportunityid",
         "serialnumber",
         F.coalesce("buyers", F.lit(0)).alias("buyers"),

@@ -28,9 +28,9 @@ from toolcast.plans.ledger import (
 from toolcast.sources.scratch import materialise
 
 
-def device_ownership_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_ownership_periods(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List each device's owners in turn, from their purchase until its trade-in or next sale."""
-    dealings = device_rows(read_corrected_ledger(spark, data_dir)).select(
+    dealings = device_rows(read_corrected_ledger(spark, data_dir, warehouse_dir)).select(
         *LEDGER_ORDER, "partyid", "linetype", F.col("serialnumber_fuzzy").alias("serialnumber")
     )
     history = scan(
@@ -51,13 +51,14 @@ def device_ownership_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def update_owner_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_owner_attribution(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Credit every status record to the customer who owned the device at the end of that day."""
     records = read_status_log(spark, data_dir).select(
         "recordid", "serialnumber", "update_date", F.date_add("update_date", 1).cast("timestamp_ntz").alias("day_end")
     )
+    records = materialise(records, "decoded-records")
     dealings = (
-        read_ledger(spark, data_dir)
+        read_ledger(spark, data_dir, warehouse_dir)
         .where(is_device())
         .select(*LEDGER_ORDER, "partyid", "linetype", F.col("serialnumber_adj").alias("serialnumber"))
     )
@@ -95,9 +96,9 @@ def sale_predecessors(ledger: DataFrame) -> DataFrame:
     return every_sale.select("idx", "item_price", F.col("previous.idx").alias("previous_idx"))
 
 
-def trade_in_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_in_chains(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Follow every device sale back through its trade-ins to the first sale, and total the chain's value."""
-    sales = materialise(sale_predecessors(read_ledger(spark, data_dir)), "predecessors")
+    sales = materialise(sale_predecessors(read_ledger(spark, data_dir, warehouse_dir)), "predecessors")
     nodes = sales.select(
         F.col("idx").alias("node"),
         F.col("previous_idx").alias("parent"),

@@ -93,9 +93,9 @@ def device_release_refresh(spark: SparkSession, data_dir: str, warehouse_dir: st
     return table.read()
 
 
-def device_update_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the software updates that the features count: known releases on believable days."""
-    return update_events(read_status_log(spark, data_dir)).withColumn("update_year", F.year("update_date"))
+def device_update_events(spark: SparkSession, data_dir: str, releases: Sequence[str] = KNOWN_RELEASES) -> DataFrame:
+    """List the software updates that the features count: those to `releases` on believable days."""
+    return update_events(read_status_log(spark, data_dir), releases).withColumn("update_year", F.year("update_date"))
 
 
 def release_adoption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +109,9 @@ def release_adoption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.withColumns({"total_devices": so_far, "share": ratio(so_far, F.sum("new_devices").over(release))})
 
 
-def lapsed_software_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapsed_software_devices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the releases that each customer's current device has missed, as leads for software sales."""
-    sales = device_sales(read_ledger(spark, data_dir))
+    sales = device_sales(read_ledger(spark, data_dir, warehouse_dir))
     current = latest_per(sales, ["partyid"], LEDGER_ORDER, ["base_model", "serialnumber_adj"])
     current = with_best_serial(current, read_input(spark, data_dir, "serial_guesses"))
 

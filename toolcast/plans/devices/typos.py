@@ -55,12 +55,13 @@ def serial_typo_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_serials(typed, read_status_log(spark, data_dir))
 
 
-def serial_guess_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+def serial_guess_proposals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Propose serial guesses for ledger rows whose serial is unknown but one slip from a single logged device.
 
     The result has the columns of `serial_guesses`, so it can be delivered as such after review.
     """
-    recorded = read_ledger(spark, data_dir).select("idx", F.col("serialnumber_adj").alias("typed_serial"))
+    ledger = read_ledger(spark, data_dir, warehouse_dir)
+    recorded = ledger.select("idx", F.col("serialnumber_adj").alias("typed_serial"))
     nearest = nearest_serials(recorded.select("typed_serial"), read_status_log(spark, data_dir))
     corrections = nearest.where((F.col("distance") == 1) & (F.col("candidates") == 1))
     return lookup(recorded, corrections, ["typed_serial"], "inner").select("idx", "serialnumber_guess")

@@ -24,13 +24,15 @@ SKETCH_SIZE_LOG2 = 13
 QUANTILE_ACCURACY = 2_000
 
 
-def approx_shop_technicians(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def approx_shop_technicians(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Estimate each shop's distinct technicians over the twelve months before every month start.
 
     The ledger is reduced to one sketch per shop and month, and only sketches are merged into years.
     """
     months = (
-        shop_rows(read_ledger(spark, data_dir))
+        shop_rows(read_ledger(spark, data_dir, warehouse_dir))
         .groupBy("shoppartyid", month_of("completedate").alias("month"))
         .agg(F.count("*").alias("rows"), _sketch(F.col("partyid")))
     )
@@ -57,10 +59,13 @@ def approx_release_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_upgrade_gap_quantiles(
-    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99),
 ) -> DataFrame:
     """Estimate per model the percentiles of the days until its buyer's next device."""
-    gaps = device_holdings(read_ledger(spark, data_dir)).where(F.col("days").isNotNull())
+    gaps = device_holdings(read_ledger(spark, data_dir, warehouse_dir)).where(F.col("days").isNotNull())
     quantiles = F.percentile_approx("days", [percent / 100 for percent in percentiles], QUANTILE_ACCURACY)
     models = gaps.groupBy("base_model").agg(
         F.count("*").alias("gap_count"), F.map_from_arrays(F.lit(list(percentiles)), quantiles).alias("quantiles")

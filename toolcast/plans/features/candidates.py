@@ -142,13 +142,13 @@ def yearly_examples(ledger: DataFrame, run_year: int) -> DataFrame:
     )
 
 
-def device_purchase_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_purchase_sequence(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Number each customer's device rows and show the first purchase, the previous device and the wait."""
-    return purchase_sequence(read_ledger(spark, data_dir))
+    return purchase_sequence(read_ledger(spark, data_dir, warehouse_dir))
 
 
 def yearly_negatives_carry_forward(
-    spark: SparkSession, data_dir: str, run_year: int = DEFAULT_RUN_DATE.year
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_year: int = DEFAULT_RUN_DATE.year
 ) -> DataFrame:
     """List the yearly negatives: owners who once bought tools but no device, in every year from then on."""
-    return negative_candidates(read_ledger(spark, data_dir), run_year)
+    return negative_candidates(read_ledger(spark, data_dir, warehouse_dir), run_year)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ from toolcast.operators.ordered import rows_before, scan
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.devices.opportunities import read_opportunities
 from toolcast.plans.features.snapshots import SNAPSHOT_KEY, monthly_snapshots
-from toolcast.plans.ledger import read_corrected_ledger, read_ledger, shop_rows
+from toolcast.plans.ledger import completed_between, read_corrected_ledger, read_ledger, shop_rows
 from toolcast.sources.scratch import materialise
-from toolcast.sources.tables import Warehouse
+from toolcast.sources.tables import Warehouse, maintained_table
 
 SHOP_LOYALTY = "shop_loyalty"
 
@@ -27,6 +28,16 @@ ROUTE_DAYS = (1, 5)
 LOYAL_PERCENT = 80
 
 
+def on_route(ledger: DataFrame) -> DataFrame:
+    """The rows of buyers whom a seller visits every week."""
+    return ledger.where(F.col("callday").between(*ROUTE_DAYS))
+
+
+def device_purchases(ledger: DataFrame) -> DataFrame:
+    """The rows for devices and their software whose buyer and shop are known."""
+    return shop_rows(ledger).where((F.col("family") == DEVICE_FAMILY) & F.col("major").isin(*DEVICE_MAJORS))
+
+
 def shop_device_counts(ledger: DataFrame, opportunities: DataFrame, run_year: int) -> DataFrame:
     """Per shop, its devices in use (`di_cnt`) and the active technicians who bought them (`tech_cnt`).
 
@@ -36,11 +47,9 @@ def shop_device_counts(ledger: DataFrame, opportunities: DataFrame, run_year: in
     last_year, this_year = date(run_year - 1, 1, 1), date(run_year, 1, 1)
     in_use = opportunities.where(F.col("upgradedate") >= last_year)
     in_use = in_use.select(F.col("serialnumber").alias("serialnumber_fuzzy")).distinct()
-    bought_last_year = (F.col("completedate") >= last_year) & (F.col("completedate") < this_year)
-    active = ledger.where(bought_last_year & F.col("callday").between(*ROUTE_DAYS)).select("partyid").distinct()
+    active = on_route(completed_between(ledger, last_year, this_year)).select("partyid").distinct()
 
-    holdings = shop_rows(ledger).where((F.col("family") == DEVICE_FAMILY) & F.col("major").isin(*DEVICE_MAJORS))
-    holdings = holdings.select("shoppartyid", "partyid", "serialnumber_fuzzy").distinct()
+    holdings = device_purchases(ledger).select("shoppartyid", "partyid", "serialnumber_fuzzy").distinct()
     holdings = lookup(holdings, in_use, ["serialnumber_fuzzy"], "inner")
     holdings = lookup(holdings, active, ["partyid"], "inner")
     return holdings.groupBy("shoppartyid").agg(
@@ -50,27 +59,32 @@ def shop_device_counts(ledger: DataFrame, opportunities: DataFrame, run_year: in
 
 def shop_loyalty(ledger: DataFrame, opportunities: DataFrame, run_year: int) -> DataFrame:
     """Rank shops by devices among those with equally many technicians, and flag the top fifth."""
-    shops = materialise(shop_device_counts(ledger, opportunities, run_year), "shops")
+    return rank_shops(shop_device_counts(ledger, opportunities, run_year), ["tech_cnt"])
+
+
+def rank_shops(counts: DataFrame, peers: Sequence[str]) -> DataFrame:
+    """Add each shop's position `rn` by `di_cnt` among the `total_shops` equal in `peers`, and its `loyalty`."""
+    shops = materialise(counts, "shops")
     # Most shops have a single such technician, so that peer group is far too large for one task.
-    ranked = scan(shops, ["tech_cnt"], ["di_cnt", "shoppartyid"], behind=rows_before())
-    ranked = lookup(ranked, shops.groupBy("tech_cnt").agg(F.count("*").alias("total_shops")), ["tech_cnt"])
+    ranked = scan(shops, peers, ["di_cnt", "shoppartyid"], behind=rows_before())
+    ranked = lookup(ranked, shops.groupBy(*peers).agg(F.count("*").alias("total_shops")), peers)
     position = F.col("behind") + 1
     is_loyal = position * 100 >= F.col("total_shops") * LOYAL_PERCENT
     return ranked.select(*shops.columns, position.alias("rn"), "total_shops", flag(is_loyal).alias("loyalty"))
 
 
-def stored_loyalty(warehouse: Warehouse) -> DataFrame:
-    """The stored loyalty flags; no shop has one before the first refresh."""
-    table = warehouse.table(SHOP_LOYALTY)
-    if table.exists():
-        return table.read()
-    return warehouse.spark.range(1).select(F.col("id").alias("shoppartyid"), F.lit(0).alias("loyalty")).where("false")
+def read_loyalty(spark: SparkSession, data_dir: str, warehouse_dir: str | None, run_year: int) -> DataFrame:
+    """The stored loyalty table, which is refreshed first if there is none for the run's year."""
+    stored = maintained_table(spark, data_dir, warehouse_dir, SHOP_LOYALTY)
+    if stored.notes().get("run_year") == run_year:
+        return stored.read()
+    return shop_loyalty_refresh(spark, data_dir, warehouse_dir, run_year)
 
 
 def with_loyalty(rows: DataFrame, loyalty: DataFrame) -> DataFrame:
     """Add the `loyalty` of each row's shop, 0 if it has none, and whether the shop was `ranked`."""
     flagged = lookup(rows, loyalty.select("shoppartyid", "loyalty"), ["shoppartyid"])
-    return flagged.withColumn("ranked", F.col("loyalty").isNotNull()).fillna({"loyalty": 0})
+    return flagged.select(*rows.columns, "loyalty", F.col("loyalty").isNotNull().alias("ranked")).fillna({"loyalty": 0})
 
 
 def shop_loyalty_refresh(
@@ -79,12 +93,16 @@ def shop_loyalty_refresh(
     """Rebuild the stored loyalty table: each shop's devices in use, its rank among its peers and its flag."""
     ledger = read_corrected_ledger(spark, data_dir, warehouse_dir)
     table = Warehouse(spark, warehouse_dir).table(SHOP_LOYALTY)
-    table.replace(shop_loyalty(ledger, read_opportunities(spark, data_dir), run_year))
+    opportunities = read_opportunities(spark, data_dir, warehouse_dir)
+    table.replace(shop_loyalty(ledger, opportunities, run_year), notes={"run_year": run_year})
     return table.read()
 
 
-def snapshot_loyalty_attach(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def snapshot_loyalty_attach(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Give every monthly snapshot its shop's loyalty flag, and say whether the shop was ranked at all."""
-    loyalty = shop_loyalty(read_corrected_ledger(spark, data_dir), read_opportunities(spark, data_dir), run_date.year)
-    snapshots = monthly_snapshots(read_ledger(spark, data_dir), Calendar.history(run_date), ["shoppartyid"])
+    loyalty = read_loyalty(spark, data_dir, warehouse_dir, run_date.year)
+    ledger = read_ledger(spark, data_dir, warehouse_dir)
+    snapshots = monthly_snapshots(ledger, Calendar.history(run_date), ["shoppartyid"])
     return with_loyalty(snapshots, loyalty).select(*SNAPSHOT_KEY, "shoppartyid", "loyalty", "ranked")

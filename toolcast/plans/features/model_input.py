@@ -15,12 +15,14 @@ from toolcast.plans.features.technicians import TECHNICIAN_COUNTS, with_technici
 from toolcast.plans.ledger import read_ledger, shop_rows
 
 
-def model_input_table(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def model_input_table(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Put device, trailing spend, shop activity and the twelve-month label side by side per snapshot.
 
     Missing spend and activity are 0. The label is null while its horizon is still open.
     """
-    ledger, calendar = shop_rows(read_ledger(spark, data_dir)), Calendar.history(run_date)
+    ledger, calendar = shop_rows(read_ledger(spark, data_dir, warehouse_dir)), Calendar.history(run_date)
     snapshots = monthly_snapshots(ledger, calendar, ["shoppartyid", "tier"])
     inputs = with_technicians(with_family_spend(snapshots, ledger), ledger, calendar, keep_idle=True)
     label = F.when(is_closed("label3", run_date), F.col("label3")).alias("label3")

@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toolcast.operators.calendars import partition_for_spreading
 from toolcast.operators.joins import never_broadcast, require_unique
 from toolcast.periods import DEFAULT_RUN_DATE, FIRST_SNAPSHOT, Calendar, month_start
-from toolcast.plans.features.loyalty import shop_loyalty_refresh
+from toolcast.plans.features.loyalty import read_loyalty, with_loyalty
 from toolcast.plans.features.snapshots import (
     DEVICE_STATE,
     HORIZON_MONTHS,
@@ -19,17 +20,27 @@ from toolcast.plans.features.snapshots import (
     SNAPSHOT_KEY,
     device_months,
     indexed_snapshots_of,
+    snapshots_of,
+)
+from toolcast.plans.features.spend import (
+    MONTHLY_SPEND,
+    MONTHLY_SPEND_KEYS,
+    SPEND_TABLE_SETTINGS,
+    SpendTable,
+    with_spend_cells,
 )
-from toolcast.plans.features.spend import MONTHLY_SPEND, MONTHLY_SPEND_KEYS, SpendTable, with_spend_cells
 from toolcast.plans.features.technicians import MONTHLY_TECHNICIANS, monthly_technician_rows
-from toolcast.plans.features.training import TrainingReport, write_training
+from toolcast.plans.features.training import TrainingReport, report_on, serial_table_name, training_rows
 from toolcast.plans.ledger import read_ledger, shop_rows
-from toolcast.session import concurrently
+from toolcast.session import concurrently, session_defaults
 from toolcast.sources.scratch import cached
-from toolcast.sources.tables import Warehouse, before
+from toolcast.sources.tables import Months, Staged, Warehouse
 
 MONTHLY_TRAINING = "monthly_training"
 
+_SNAPSHOT_IDS = (*SNAPSHOT_KEY, "idx", "shoppartyid")
+_FIRST, _MISSING = "first_month", "first_missing_month"
+
 
 class InconsistentTablesError(ValueError):
     """The monthly feature tables do not fit together."""
@@ -42,10 +53,28 @@ class MonthlyTables:
         self.training = warehouse.table(MONTHLY_TRAINING)
         self.spend = SpendTable(warehouse.table(MONTHLY_SPEND), MONTHLY_SPEND_KEYS)
         self.technicians = warehouse.table(MONTHLY_TECHNICIANS)
+        self.serials = warehouse.table(serial_table_name(MONTHLY_TRAINING))
 
     def create(self, ledger: DataFrame, loyalty: DataFrame, calendar: Calendar) -> TrainingReport:
-        """Replace all three tables with the snapshots of the calendar."""
-        return self._write_all(ledger, loyalty, calendar, kept=None)
+        """Replace all three tables with the snapshots of the calendar.
+
+        Nothing is published until all three are written, so readers and a stopped run keep the old ones.
+        """
+        spark = ledger.sparkSession
+        training, report = self._stage_training(ledger, loyalty, calendar, after=0)
+        snapshots = self.training.read_staged(training).select(*_SNAPSHOT_IDS)
+        with session_defaults(spark, SPEND_TABLE_SETTINGS):
+            spend, technicians = concurrently(
+                spark,
+                lambda: self.spend.stage(with_spend_cells(snapshots, shop_rows(ledger), calendar)),
+                lambda: self.technicians.stage(monthly_technician_rows(snapshots, ledger, calendar)),
+            )
+        self.serials.trim(Months(before=date.min))
+        self.training.publish(training, notes={_FIRST: str(calendar.first), _MISSING: str(calendar.first)})
+        self.spend.publish(spend)
+        self.technicians.publish(technicians)
+        self.training.note({_MISSING: str(month_start(calendar.last, 1))})
+        return report
 
     def append(self, ledger: DataFrame, loyalty: DataFrame, calendar: Calendar) -> TrainingReport:
         """Replace the snapshots from the calendar's first date on; earlier ones stay as they are.
@@ -55,42 +84,59 @@ class MonthlyTables:
         filled in as well.
         """
         calendar = Calendar(min(calendar.first, self.first_missing_month() or calendar.first), calendar.last)
-        return self._write_all(ledger, loyalty, calendar, self.highest_idx_before(calendar.first))
+        report = self.write_training(ledger, loyalty, calendar)
+        with session_defaults(ledger.sparkSession, SPEND_TABLE_SETTINGS):
+            concurrently(
+                ledger.sparkSession,
+                lambda: self.write_spend(ledger, calendar),
+                lambda: self.write_technicians(ledger, calendar),
+            )
+        self.training.note({_MISSING: str(month_start(calendar.last, 1))})
+        return report
+
+    def create_training(self, ledger: DataFrame, loyalty: DataFrame, calendar: Calendar) -> None:
+        """Store a first training table on its own. The other tables stay as they are until the next append."""
+        training, _ = self._stage_training(ledger, loyalty, calendar, after=0)
+        self.training.publish(training, notes={_FIRST: str(calendar.first), _MISSING: str(calendar.first)})
+
+    def first_month(self) -> date | None:
+        """The earliest month that any run has covered; None before the first run."""
+        return self._noted_month(_FIRST)
 
     def first_missing_month(self) -> date | None:
         """The month from which the three tables are not complete; None before the first run."""
-        month = self.training.notes().get("first_missing_month")
-        return date.fromisoformat(month) if month else None
+        return self._noted_month(_MISSING)
 
     def highest_idx_before(self, day: date) -> int:
-        """The highest `idx` among the stored snapshots before `day`; 0 if there are none."""
-        if not self.training.exists():
+        """The highest `idx` among the stored snapshots before `day`, which lies in their last month; else 0."""
+        earlier = [month for month in self.training.months() if month < day]
+        if not earlier:
             return 0
-        return self.training.read().where(F.col("date_predict") < day).agg(F.max("idx")).first()[0] or 0
+        return self.training.read().where(F.col("date_predict") == earlier[-1]).agg(F.max("idx")).first()[0]
 
-    def write_training(
-        self, ledger: DataFrame, loyalty: DataFrame, calendar: Calendar, kept: int | None
-    ) -> TrainingReport:
-        """First step: store the snapshots after the rows up to `idx` = `kept`, or in place of all.
+    def write_training(self, ledger: DataFrame, loyalty: DataFrame, calendar: Calendar) -> TrainingReport:
+        """First step of an append: replace the stored snapshots from the calendar's first date on.
 
-        The ids above `kept` are about to be reused, so the other two tables give them up first
-        and never describe the wrong snapshot, even if the run stops here.
+        Their ids are about to be reused, so the other tables give them up first and never describe the
+        wrong snapshot, even if the run stops here. As `idx` counts by date, those ids are whole months.
         """
-        self.training.note({"first_missing_month": str(calendar.first)})
-        for table in (self.spend.table, self.technicians):
-            table.trim(f"idx <= {kept or 0}")
-        keep = None if kept is None else before("date_predict", calendar.first)
-        with cached(device_months(ledger, DEVICE_STATE)) as months:
-            snapshots = indexed_snapshots_of(months, calendar, after=kept or 0)
-            return write_training(self.training, snapshots.select(*SNAPSHOT_COLUMNS), loyalty, "label3", keep)
-
-    def write_spend(self, ledger: DataFrame, calendar: Calendar, kept: int | None) -> None:
-        """Store the product-line rows of the stored snapshots in the calendar."""
-        self.spend.write(with_spend_cells(self._snapshots(calendar), shop_rows(ledger), calendar), _up_to(kept))
-
-    def write_technicians(self, ledger: DataFrame, calendar: Calendar, kept: int | None) -> None:
-        """Store the technician rows of the stored snapshots in the calendar."""
-        self.technicians.replace(monthly_technician_rows(self._snapshots(calendar), ledger, calendar), _up_to(kept))
+        training, report = self._stage_training(ledger, loyalty, calendar, self.highest_idx_before(calendar.first))
+        first = min(calendar.first, self.first_month() or calendar.first)
+        self.training.note({_FIRST: str(first), _MISSING: str(calendar.first)})
+        for table in (self.spend.table, self.technicians, self.serials):
+            table.trim(Months(before=calendar.first))
+        self.training.publish(training, Months(before=calendar.first))
+        return report
+
+    def write_spend(self, ledger: DataFrame, calendar: Calendar) -> None:
+        """Replace the product-line rows from the calendar's first date on, for the stored snapshots."""
+        rows = with_spend_cells(self._snapshots(calendar), shop_rows(ledger), calendar)
+        self.spend.write(rows, Months(before=calendar.first))
+
+    def write_technicians(self, ledger: DataFrame, calendar: Calendar) -> None:
+        """Replace the technician rows from the calendar's first date on, for the stored snapshots."""
+        rows = monthly_technician_rows(self._snapshots(calendar), ledger, calendar)
+        self.technicians.replace(rows, Months(before=calendar.first))
 
     @contextmanager
     def indexed_snapshots(self, ledger: DataFrame, calendar: Calendar) -> Iterator[DataFrame]:
@@ -110,7 +156,7 @@ class MonthlyTables:
         rows, lowest, highest = training.agg(F.count("*"), F.min("idx"), F.max("idx")).first()
         if rows and (lowest, highest) != (earlier + 1, earlier + rows):
             raise InconsistentTablesError(f"{rows} training rows are numbered from {lowest} to {highest}")
-        for table in (self.spend.table, self.technicians):
+        for table in (self.spend.table, self.technicians, *([self.serials] if self.serials.exists() else [])):
             described = table.read().where(is_checked).select(*keys)
             orphan = described.join(never_broadcast(training), keys, "left_anti").first()
             if orphan:
@@ -126,28 +172,30 @@ class MonthlyTables:
         return summary
 
     def _snapshots(self, calendar: Calendar) -> DataFrame:
-        current = self.training.read().where(F.col("date_predict") >= calendar.first)
-        return current.select(*SNAPSHOT_KEY, "idx", "shoppartyid")
-
-    def _write_all(self, ledger: DataFrame, loyalty: DataFrame, calendar: Calendar, kept: int | None) -> TrainingReport:
-        report = self.write_training(ledger, loyalty, calendar, kept)
-        concurrently(
-            ledger.sparkSession,
-            lambda: self.write_spend(ledger, calendar, kept),
-            lambda: self.write_technicians(ledger, calendar, kept),
-        )
-        self.training.note({"first_missing_month": str(month_start(calendar.last, 1))})
-        return report
+        return self.training.read().where(F.col("date_predict") >= calendar.first).select(*_SNAPSHOT_IDS)
+
+    def _noted_month(self, name: str) -> date | None:
+        month = self.training.notes().get(name)
+        return date.fromisoformat(month) if month else None
+
+    def _stage_training(
+        self, ledger: DataFrame, loyalty: DataFrame, calendar: Calendar, after: int
+    ) -> tuple[Staged, TrainingReport]:
+        """The loyalty flag joins the few device months, so the panel is shuffled only once, for its index."""
+        flagged = with_loyalty(device_months(ledger, DEVICE_STATE), loyalty)
+        with cached(partition_for_spreading(flagged, ["partyid"])) as months:
+            snapshots = indexed_snapshots_of(months, calendar, after).select(*SNAPSHOT_COLUMNS, "loyalty")
+            staged = self.training.stage(training_rows(snapshots), clustered=True)
+            return staged, report_on(snapshots_of(months, calendar), "label3")
 
 
 def monthly_features_create(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Build the monthly feature tables from scratch: every owner's state and labels at each month start."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    loyalty = shop_loyalty_refresh(spark, data_dir, warehouse.root, run_date.year)
-    tables = MonthlyTables(warehouse)
-    tables.create(read_ledger(spark, data_dir, warehouse.root), loyalty, Calendar.history(run_date))
+    loyalty = read_loyalty(spark, data_dir, warehouse_dir, run_date.year)
+    tables = MonthlyTables(Warehouse(spark, warehouse_dir))
+    tables.create(read_ledger(spark, data_dir, warehouse_dir), loyalty, Calendar.history(run_date))
     return tables.training.read().select(*SNAPSHOT_COLUMNS)
 
 
@@ -155,10 +203,9 @@ def monthly_features_append(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Replace last month's snapshots in the stored feature tables and add this month's."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    loyalty = shop_loyalty_refresh(spark, data_dir, warehouse.root, run_date.year)
-    tables = MonthlyTables(warehouse)
-    tables.append(read_ledger(spark, data_dir, warehouse.root), loyalty, Calendar.reload(run_date))
+    loyalty = read_loyalty(spark, data_dir, warehouse_dir, run_date.year)
+    tables = MonthlyTables(Warehouse(spark, warehouse_dir))
+    tables.append(read_ledger(spark, data_dir, warehouse_dir), loyalty, Calendar.reload(run_date))
     return tables.training.read().select(
         *SNAPSHOT_KEY, "idx", "shoppartyid", "base_model", "gap_day", "di_purchased", *HORIZON_MONTHS
     )
@@ -185,8 +232,5 @@ def shop_technician_matrix(
     ledger, calendar = read_ledger(spark, data_dir, warehouse_dir), Calendar.history(run_date)
     tables = MonthlyTables(Warehouse(spark, warehouse_dir))
     with tables.indexed_snapshots(ledger, calendar) as snapshots:
-        return tables.technicians.replace(monthly_technician_rows(snapshots, ledger, calendar))
-
-
-def _up_to(kept: int | None) -> str | None:
-    return None if kept is None else f"idx <= {kept}"
+        tables.technicians.replace(monthly_technician_rows(snapshots, ledger, calendar))
+    return tables.technicians.read()

@@ -3,35 +3,32 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcast.functions.common import flag
+from toolcast.functions.devices import KNOWN_RELEASES
 from toolcast.operators.extremes import earliest
 from toolcast.operators.joins import lookup
 from toolcast.operators.recompute import recompute_columns
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
-from toolcast.plans.devices.releases import read_status_log, update_events
+from toolcast.plans.devices.releases import DEVICE_HISTORY, read_status_log, update_events
 from toolcast.plans.features.candidates import yearly_examples
-from toolcast.plans.features.loyalty import stored_loyalty
+from toolcast.plans.features.loyalty import read_loyalty
 from toolcast.plans.features.monthly import MONTHLY_TRAINING, MonthlyTables
 from toolcast.plans.features.snapshots import SNAPSHOT_KEY
-from toolcast.plans.features.training import SERIAL_FEATURES
+from toolcast.plans.features.training import SERIAL_FEATURES, serial_table_name
 from toolcast.plans.features.yearly import YEARLY_TRAINING, write_yearly_training
 from toolcast.plans.ledger import LEDGER_ORDER, party_rows, read_corrected_ledger, read_ledger
 from toolcast.sources.scratch import materialise
-from toolcast.sources.tables import Warehouse
+from toolcast.sources.tables import Months, Warehouse, maintained_table
 
 logger = logging.getLogger(__name__)
 
 
-def serial_table_name(training_name: str) -> str:
-    """The table that holds a training table's serial features on their own."""
-    return f"{training_name}_serials"
-
-
 def update_timelines(updates: DataFrame) -> DataFrame:
     """One row per serial with its `updates`.
 
@@ -84,45 +81,63 @@ def refresh_serial_features(
     """Recompute a training table's serial features, and store them beside it as well, by `idx`.
 
     They depend only on customer and date, so this takes one join with a row per customer.
-    Returns the number of snapshots that have a serial but no update.
+    Only the months that change are written. Returns the number of snapshots that have a serial
+    but no update.
     """
 
     def compute(stale: DataFrame) -> DataFrame:
-        fresh = with_serial_features(stale.drop(*SERIAL_FEATURES), ledger, updates)
-        return fresh.select(*stale.columns).sortWithinPartitions("idx")
-
-    training = warehouse.table(training_name)
-    recompute_columns(training, list(SERIAL_FEATURES), compute, "date_predict")
-    stored = warehouse.table(serial_table_name(training_name)).replace(training.read().select("idx", *SERIAL_FEATURES))
-    silent = stored.where((F.col("has_serial") == 1) & F.col("update_count").isNull()).count()
+        return with_serial_features(stale.drop(*SERIAL_FEATURES), ledger, updates).select(*stale.columns)
+
+    training, serials = warehouse.table(training_name), warehouse.table(serial_table_name(training_name))
+    recompute_columns(training, list(SERIAL_FEATURES), compute, copy=serials)
+    features = training.read().select("idx", *SNAPSHOT_KEY, *SERIAL_FEATURES)
+    lacking = sorted({*training.months()} - {*serials.months()})
+    if lacking or not serials.exists():
+        copied = serials.stage(features.where(F.col("date_predict").isin(lacking)), clustered=True)
+        serials.publish(copied, Months(but=lacking))
+    silent = features.where((F.col("has_serial") == 1) & F.col("update_count").isNull()).count()
     logger.info("%d snapshots have a serial but no software update", silent)
     return silent
 
 
 def serial_features_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    releases: Sequence[str] = KNOWN_RELEASES,
 ) -> DataFrame:
     """Fill the serial and software-update features of the monthly training table, built first if need be."""
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.table(MONTHLY_TRAINING).exists():
-        ledger = read_ledger(spark, data_dir, warehouse.root)
-        MonthlyTables(warehouse).write_training(ledger, stored_loyalty(warehouse), Calendar.history(run_date), None)
-    return _refresh_from_deliveries(warehouse, data_dir, MONTHLY_TRAINING)
+        ledger = read_ledger(spark, data_dir, warehouse_dir)
+        loyalty = read_loyalty(spark, data_dir, warehouse_dir, run_date.year)
+        MonthlyTables(warehouse).create_training(ledger, loyalty, Calendar.history(run_date))
+    return _refresh(warehouse, data_dir, warehouse_dir, MONTHLY_TRAINING, releases)
 
 
 def yearly_serial_features_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_year: int = DEFAULT_RUN_DATE.year
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_year: int = DEFAULT_RUN_DATE.year,
+    releases: Sequence[str] = KNOWN_RELEASES,
 ) -> DataFrame:
     """Fill the serial and software-update features of the yearly training table, built first if need be."""
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.table(YEARLY_TRAINING).exists():
-        ledger = read_ledger(spark, data_dir, warehouse.root)
+        ledger = read_ledger(spark, data_dir, warehouse_dir)
         examples = materialise(yearly_examples(ledger, run_year), "examples")
-        write_yearly_training(warehouse, examples, ledger, stored_loyalty(warehouse))
-    return _refresh_from_deliveries(warehouse, data_dir, YEARLY_TRAINING)
+        write_yearly_training(warehouse, examples, ledger, read_loyalty(spark, data_dir, warehouse_dir, run_year))
+    return _refresh(warehouse, data_dir, warehouse_dir, YEARLY_TRAINING, releases)
 
 
-def _refresh_from_deliveries(warehouse: Warehouse, data_dir: str, training_name: str) -> DataFrame:
-    ledger = read_corrected_ledger(warehouse.spark, data_dir, warehouse.root)
-    refresh_serial_features(warehouse, ledger, update_events(read_status_log(warehouse.spark, data_dir)), training_name)
+def _refresh(
+    warehouse: Warehouse, data_dir: str, warehouse_dir: str | None, training_name: str, releases: Sequence[str]
+) -> DataFrame:
+    """Refresh from the stored ledger and device history, or from the deliveries where there are none."""
+    spark = warehouse.spark
+    history = maintained_table(spark, data_dir, warehouse_dir, DEVICE_HISTORY)
+    updates = update_events(history.read() if history.exists() else read_status_log(spark, data_dir), releases)
+    refresh_serial_features(warehouse, read_corrected_ledger(spark, data_dir, warehouse_dir), updates, training_name)
     return warehouse.table(training_name).read().select(*SNAPSHOT_KEY, *SERIAL_FEATURES)

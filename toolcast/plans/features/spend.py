@@ -12,19 +12,22 @@ from toolcast.functions.common import MONEY_TOTAL, money_total
 from toolcast.functions.orders import SPEND_FAMILIES
 from toolcast.operators.calendars import partition_for_spreading, spread_over
 from toolcast.operators.joins import lookup, never_broadcast
-from toolcast.operators.trailing import in_reach, trailing_quarter, trailing_sums
-from toolcast.operators.wide import WIDE_ROW_SETTINGS, fill_wide, find_columns, labels_of, to_long, to_wide
+from toolcast.operators.trailing import trailing_quarter, trailing_sums
+from toolcast.operators.wide import WIDE_ROW_SETTINGS, fill_wide, find_labels, labels_of, to_long, to_wide
 from toolcast.periods import TRAILING_DAYS, Calendar
 from toolcast.plans.features.snapshots import SNAPSHOT_KEY
-from toolcast.plans.ledger import is_device, order_day, party_rows
+from toolcast.plans.ledger import is_device, looked_back_on, order_day, party_rows
 from toolcast.session import session_defaults
-from toolcast.sources.scratch import cached
-from toolcast.sources.tables import Table
+from toolcast.sources.scratch import ADAPTIVE_CACHE, cached
+from toolcast.sources.tables import WIDE_KEYS, Months, Staged, Table
 
 MONTHLY_SPEND = "monthly_product_lines"
 MONTHLY_SPEND_KEYS = (*SNAPSHOT_KEY, "idx")
 FAMILY_SPEND = {f"spend_{family.lower()}": family for family in SPEND_FAMILIES}
 
+# What writing a `SpendTable` sets. Whoever does that beside other work applies these around both.
+SPEND_TABLE_SETTINGS = {**ADAPTIVE_CACHE, **WIDE_ROW_SETTINGS}
+
 
 @dataclass(frozen=True)
 class SpendTable:
@@ -49,13 +52,19 @@ class SpendTable:
         """One row per non-zero cell: the keys, `product_line` and `spend`."""
         return to_long(self.table.read(), self.keys, "product_line", "spend")
 
-    def write(self, sparse: DataFrame, keep: str | None = None) -> None:
-        """Store `with_spend_cells` rows in place of all stored rows, or of those that fail `keep`."""
-        with cached(sparse.select(*self.keys, "cells")) as rows:
-            found, money = find_columns(rows)
-            lines = sorted({*found, *self.product_lines()}) if keep else found
-            with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
-                self.table.replace(to_wide(rows, self.keys, lines, money), keep)
+    def stage(self, sparse: DataFrame) -> Staged:
+        """Write `with_spend_cells` rows without showing them yet. They are clustered by date while still sparse."""
+        clustered = sparse.hint("rebalance", F.col("date_predict")).select(*self.keys, "cells")
+        with session_defaults(sparse.sparkSession, SPEND_TABLE_SETTINGS), cached(clustered) as rows:
+            return self.table.stage(to_wide(rows, self.keys, find_labels(rows)), clustered=True)
+
+    def publish(self, staged: Staged, keep: Months | None = None) -> None:
+        """Put staged rows in place of all stored rows, or of those outside `keep`."""
+        self.table.publish(staged, keep, notes={WIDE_KEYS: list(self.keys)})
+
+    def write(self, sparse: DataFrame, keep: Months | None = None) -> None:
+        """`stage` and `publish` in one."""
+        self.publish(self.stage(sparse), keep)
 
 
 def tool_rows(ledger: DataFrame) -> DataFrame:
@@ -75,7 +84,7 @@ def daily_spend(ledger: DataFrame, calendar: Calendar) -> DataFrame:
     The result is partitioned by customer. Summing per day before that bounds the busiest one
     by days times product lines.
     """
-    purchases = spend_rows(ledger).where(in_reach(F.col("day"), calendar))
+    purchases = spend_rows(looked_back_on(ledger, calendar))
     days = purchases.groupBy("partyid", "day", F.concat_ws("_", "family", "major").alias("line"))
     return partition_for_spreading(days.agg(F.sum("item_price").alias("spend")), ["partyid"])
 

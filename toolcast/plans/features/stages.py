@@ -19,25 +19,35 @@ from toolcast.plans.ledger import read_ledger, shop_rows
 
 
 def monthly_snapshot(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, first_month: date = FIRST_SNAPSHOT
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    first_month: date = FIRST_SNAPSHOT,
 ) -> DataFrame:
     """Show every device owner's state and labels at each month start, with the purchase behind the labels."""
     calendar = Calendar(month_start(first_month), month_start(run_date))
-    snapshots = monthly_snapshots(read_ledger(spark, data_dir), calendar, DEVICE_STATE)
+    snapshots = monthly_snapshots(read_ledger(spark, data_dir, warehouse_dir), calendar, DEVICE_STATE)
     return snapshots.select(*(name for name in SNAPSHOT_COLUMNS if name != "idx"), "next_purchase")
 
 
-def spend_by_line_quarter(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def spend_by_line_quarter(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """List the spend per product line and trailing quarter at each month start, also of those without a device."""
-    calendar = Calendar.history(run_date)
-    return spend_per_quarter(daily_spend(shop_rows(read_ledger(spark, data_dir)), calendar), calendar, F.col("day"))
+    ledger, calendar = shop_rows(read_ledger(spark, data_dir, warehouse_dir)), Calendar.history(run_date)
+    return spend_per_quarter(daily_spend(ledger, calendar), calendar, F.col("day"))
 
 
-def active_techs_per_shop(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def active_techs_per_shop(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Count for every shop and month start the technicians who bought there in each trailing quarter."""
-    return technician_counts(shop_rows(read_ledger(spark, data_dir)), Calendar.history(run_date))
+    return technician_counts(shop_rows(read_ledger(spark, data_dir, warehouse_dir)), Calendar.history(run_date))
 
 
-def yearly_training_set(spark: SparkSession, data_dir: str, run_year: int = DEFAULT_RUN_DATE.year) -> DataFrame:
+def yearly_training_set(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_year: int = DEFAULT_RUN_DATE.year
+) -> DataFrame:
     """Show the yearly examples, one per customer and year, each with its label and previous device."""
-    return yearly_examples(read_ledger(spark, data_dir), run_year)
+    return yearly_examples(read_ledger(spark, data_dir, warehouse_dir), run_year)

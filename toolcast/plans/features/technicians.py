@@ -10,7 +10,7 @@ from toolcast.operators.joins import lookup, never_broadcast
 from toolcast.operators.trailing import members_per_quarter
 from toolcast.periods import TRAILING_QUARTERS, Calendar
 from toolcast.plans.features.snapshots import SNAPSHOT_KEY
-from toolcast.plans.ledger import order_day, shop_rows
+from toolcast.plans.ledger import looked_back_on, order_day, shop_rows
 
 MONTHLY_TECHNICIANS = "monthly_technicians"
 SHOP_PARTY = ("shoppartyid",)
@@ -19,7 +19,7 @@ TECHNICIAN_COUNTS = tuple(f"tech_{quarter}" for quarter in range(TRAILING_QUARTE
 
 def technician_counts(ledger: DataFrame, calendar: Calendar, shop_key: Sequence[str] = SHOP_PARTY) -> DataFrame:
     """The `TECHNICIAN_COUNTS` of every shop at the calendar's dates that look back on any purchase there."""
-    visits = ledger.dropna(subset=list(shop_key)).select(*shop_key, "partyid", order_day())
+    visits = looked_back_on(ledger, calendar).dropna(subset=list(shop_key)).select(*shop_key, "partyid", order_day())
     return members_per_quarter(visits, shop_key, "partyid", calendar, prefix="tech_")
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcast.operators.joins import update_from
-from toolcast.plans.features.loyalty import with_loyalty
 from toolcast.plans.features.snapshots import SNAPSHOT_KEY
-from toolcast.sources.tables import Table, before
+from toolcast.sources.tables import Months, Table
 
 logger = logging.getLogger(__name__)
 
@@ -35,32 +34,35 @@ class TrainingReport:
     without_loyalty: int
 
 
-def write_training(
-    table: Table, examples: DataFrame, loyalty: DataFrame, label: str, keep: str | None = None
-) -> TrainingReport:
-    """Store examples with their loyalty flag and empty serial features, and report on them.
+def serial_table_name(training_name: str) -> str:
+    """The table that holds a training table's serial features on their own."""
+    return f"{training_name}_serials"
 
-    They replace all stored rows, or those that fail `keep`.
-    """
-    empty = (F.lit(None).cast(kind).alias(name) for name, kind in SERIAL_FEATURES.items())
-    written = table.replace(with_loyalty(examples, loyalty).select(*examples.columns, "loyalty", *empty), keep)
-    counts = with_loyalty(written.select("shoppartyid", label), loyalty).agg(
+
+def training_rows(flagged: DataFrame) -> DataFrame:
+    """`with_loyalty` examples as they are stored: with the flag and with empty serial features."""
+    return flagged.drop("ranked").withColumns({name: F.lit(None).cast(kind) for name, kind in SERIAL_FEATURES.items()})
+
+
+def report_on(flagged: DataFrame, label: str) -> TrainingReport:
+    """Count and log `with_loyalty` examples by their label."""
+    counts = flagged.agg(
         F.count("*").alias("rows"),
         F.count_if(F.col(label) == 1).alias("positives"),
         F.count_if(F.col(label) == 0).alias("negatives"),
         F.count_if(~F.col("ranked")).alias("without_loyalty"),
     )
     report = TrainingReport(**counts.first().asDict())
-    logger.info("Wrote %s, balance by %s: %s", table.path, label, report)
+    logger.info("New training rows, balance by %s: %s", label, report)
     return report
 
 
 def merge_features(training: Table, features: DataFrame) -> None:
     """Write the other columns of `features` into the stored snapshots that they match, nulls included.
 
-    The months before the first of them are not rewritten. A snapshot given twice is refused.
+    Only the months of those snapshots are rewritten. A snapshot given twice is refused.
     """
-    since = features.agg(F.min("date_predict")).first()[0]
-    if since:
-        rewritten = update_from(training.read().where(F.col("date_predict") >= since), features, SNAPSHOT_KEY)
-        training.replace(rewritten.sortWithinPartitions("date_predict"), keep=before("date_predict", since))
+    months = features.agg(F.collect_set("date_predict")).first()[0]
+    if months:
+        touched = training.read().where(F.col("date_predict").isin(months))
+        training.replace(update_from(touched, features, SNAPSHOT_KEY), Months(but=months))

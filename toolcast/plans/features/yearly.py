@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,14 @@ from toolcast.operators.ordered import dense_index
 from toolcast.operators.slices import with_band
 from toolcast.periods import DEFAULT_RUN_DATE, TRAINING_YEARS
 from toolcast.plans.features.candidates import all_candidates, yearly_examples
-from toolcast.plans.features.loyalty import shop_loyalty_refresh
-from toolcast.plans.features.spend import SpendTable, with_spend_cells
+from toolcast.plans.features.loyalty import read_loyalty, with_loyalty
+from toolcast.plans.features.spend import SPEND_TABLE_SETTINGS, SpendTable, with_spend_cells
 from toolcast.plans.features.technicians import TECHNICIAN_COUNTS, with_technicians
-from toolcast.plans.features.training import write_training
+from toolcast.plans.features.training import report_on, serial_table_name, training_rows
 from toolcast.plans.ledger import read_ledger
-from toolcast.session import concurrently
+from toolcast.session import concurrently, session_defaults
 from toolcast.sources.scratch import materialise
-from toolcast.sources.tables import Table, Warehouse
+from toolcast.sources.tables import Months, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -38,8 +39,13 @@ def write_yearly_training(warehouse: Warehouse, examples: DataFrame, ledger: Dat
     countries = ledger.groupBy("bpn").agg(F.min("country").alias("country"))
     order = ("year_predict", "partyid")
     indexed = dense_index(with_band(examples, order), ["year_predict", "band"], order).drop("band")
+    flagged = with_loyalty(lookup(indexed, countries, ["bpn"]).select(*indexed.columns, "country"), loyalty)
     table = warehouse.table(YEARLY_TRAINING)
-    write_training(table, lookup(indexed, countries, ["bpn"]).select(*indexed.columns, "country"), loyalty, "label")
+    staged = table.stage(training_rows(flagged))
+    # The ids are given anew, so the serial features that were stored under the old ones go.
+    warehouse.table(serial_table_name(YEARLY_TRAINING)).trim(Months(before=date.min))
+    table.publish(staged)
+    report_on(with_loyalty(examples.select("shoppartyid", "label"), loyalty), "label")
     for year, label, rows in sorted(table.read().groupBy("year_predict", "label").count().collect()):
         logger.info("Year %d has %d examples with label %d", year, rows, label)
     return table
@@ -66,13 +72,14 @@ def yearly_features_create(
 ) -> DataFrame:
     """Build the yearly feature tables: repeat buyers against quiet owners, each with their previous device."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ledger = read_ledger(spark, data_dir, warehouse.root)
-    examples, loyalty, _ = concurrently(
-        spark,
-        lambda: materialise(yearly_examples(ledger, run_year), "examples"),
-        lambda: shop_loyalty_refresh(spark, data_dir, warehouse.root, run_year),
-        lambda: write_yearly_spend(warehouse, ledger, run_year),
-    )
+    ledger = read_ledger(spark, data_dir, warehouse_dir)
+    with session_defaults(spark, SPEND_TABLE_SETTINGS):
+        examples, loyalty, _ = concurrently(
+            spark,
+            lambda: materialise(yearly_examples(ledger, run_year), "examples"),
+            lambda: read_loyalty(spark, data_dir, warehouse_dir, run_year),
+            lambda: write_yearly_spend(warehouse, ledger, run_year),
+        )
     training, _ = concurrently(
         spark,
         lambda: write_yearly_training(warehouse, examples, ledger, loyalty),

@@ -56,11 +56,15 @@ def one_year_on(owners: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def installed_base_forecast(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, years: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    years: int = 5,
 ) -> DataFrame:
     """Project how many of each franchise's customers will own each model in the coming years."""
     census = month_start(run_date)
-    holdings = materialise(yearly_holdings(read_ledger(spark, data_dir), census), "holdings")
+    holdings = materialise(yearly_holdings(read_ledger(spark, data_dir, warehouse_dir), census), "holdings")
     rates = switching_rates(holdings, FIRST_SNAPSHOT.year, census.year - 1)
     current = holdings.where(F.col("until").isNull()).groupBy("bpn", "base_model")
     projections = [current.agg(F.count("*").cast("double").alias("expected_owners"))]

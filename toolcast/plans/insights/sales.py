@@ -16,13 +16,13 @@ from toolcast.plans.features.loyalty import ROUTE_DAYS
 from toolcast.plans.ledger import LEDGER_ORDER, device_sales, is_device, is_sale, read_ledger
 
 
-def franchise_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def franchise_sales_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Total sales, trade-ins, devices and buyers by year, country and franchise, with all subtotals.
 
     `group_level` is the number of those three columns that a row is grouped by.
     """
     levels = ("order_year", "country", "bpn")
-    ledger = read_ledger(spark, data_dir).withColumn("order_year", F.year("completedate"))
+    ledger = read_ledger(spark, data_dir, warehouse_dir).withColumn("order_year", F.year("completedate"))
     # The rollup repeats its input once per level, so it gets one row per buyer instead of per line.
     buyers = ledger.groupBy(*levels, "partyid").agg(
         F.sum(F.when(is_sale(), F.col("item_price"))).alias("sold"),
@@ -40,10 +40,14 @@ def franchise_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upgrade_call_list(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, list_length: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    list_length: int = 5,
 ) -> DataFrame:
     """List for each franchise and route day the active customers who have had their device longest."""
-    ledger = read_ledger(spark, data_dir).where(F.col("completedate") < run_date)
+    ledger = read_ledger(spark, data_dir, warehouse_dir).where(F.col("completedate") < run_date)
     age = days_between("completedate", F.lit(run_date))
     recent = ledger.where(F.col("partyid").isNotNull() & (age <= TRAILING_DAYS))
     on_route = latest_per(recent, ["partyid"], LEDGER_ORDER, ["bpn", "callday"])

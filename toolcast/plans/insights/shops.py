@@ -17,12 +17,12 @@ from toolcast.sources.scratch import materialise
 PEER_DAYS = QUARTER_DAYS - 1
 
 
-def technician_shop_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def technician_shop_spells(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reconstruct where each customer worked when: their unbroken runs of purchases at one shop."""
-    rows = shop_rows(read_ledger(spark, data_dir))
+    rows = shop_rows(read_ledger(spark, data_dir, warehouse_dir))
     rows = rows.select("partyid", "shoppartyid", *LEDGER_ORDER, flag(is_device()).alias("device"))
     walked = scan(
-        rows,
+        materialise(rows, "shop-rows"),
         ["partyid"],
         LEDGER_ORDER,
         rows_before=rows_before(),
@@ -56,13 +56,13 @@ def technician_shop_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shop_peer_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_peer_purchases(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count for each device sale the colleagues at the same shop who bought one in the quarter before.
 
     Sales are never paired. The colleagues' figures are the shop's less the buyer's own, and both
     come from day-by-day totals, so the calendar bounds every window.
     """
-    sales = device_sales(shop_rows(read_ledger(spark, data_dir)))
+    sales = device_sales(shop_rows(read_ledger(spark, data_dir, warehouse_dir)))
     sales = materialise(sales.select("idx", "partyid", "shoppartyid", "base_model", order_day()), "shop-sales")
     scopes = {
         "shop_sales": ["shoppartyid"],

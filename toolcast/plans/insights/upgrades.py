@@ -31,9 +31,9 @@ def device_holdings(ledger: DataFrame) -> DataFrame:
     )
 
 
-def model_upgrade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_upgrade_transitions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the moves from each device model to the next, with their share and the typical wait."""
-    moves = device_holdings(read_ledger(spark, data_dir)).where(F.col("next_model").isNotNull())
+    moves = device_holdings(read_ledger(spark, data_dir, warehouse_dir)).where(F.col("next_model").isNotNull())
     # The exact median keeps one counter per distinct number of days, not one entry per move.
     pairs = moves.groupBy(F.col("base_model").alias("from_model"), F.col("next_model").alias("to_model")).agg(
         F.count("*").alias("moves"),
@@ -45,12 +45,14 @@ def model_upgrade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("from_model", "to_model", "moves", "parties", share.alias("share"), "mean_days", "median_days")
 
 
-def upgrade_survival_curve(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def upgrade_survival_curve(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Estimate per model the share of buyers still without a next device after each quarter.
 
     This is the Kaplan-Meier estimate: customers still waiting on the run date are censored.
     """
-    holdings = device_holdings(read_ledger(spark, data_dir).where(F.col("completedate") < run_date))
+    holdings = device_holdings(read_ledger(spark, data_dir, warehouse_dir).where(F.col("completedate") < run_date))
     wait = F.coalesce("days", F.datediff(F.lit(run_date), "day"))
     quarters = holdings.groupBy("base_model", F.floor(wait / QUARTER_DAYS).cast("int").alias("quarter_no")).agg(
         F.count("days").alias("upgrades"), F.count_if(F.col("days").isNull()).alias("censored")
@@ -61,9 +63,12 @@ def upgrade_survival_curve(spark: SparkSession, data_dir: str, run_date: date =
     return curve.withColumn("survival", F.product(1 - ratio("upgrades", "at_risk")).over(model.orderBy("quarter_no")))
 
 
-def upgrade_rate_by_device_age(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def upgrade_rate_by_device_age(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Show the 3, 6 and 12 month purchase rates by country, tier and age of the current device."""
-    snapshots = monthly_snapshots(read_ledger(spark, data_dir), Calendar.labelled(run_date), ["country", "tier"])
+    ledger = read_ledger(spark, data_dir, warehouse_dir)
+    snapshots = monthly_snapshots(ledger, Calendar.labelled(run_date), ["country", "tier"])
     age_years = F.floor(F.col("gap_day") / YEAR_DAYS).cast("int").alias("age_years")
     return snapshots.groupBy("country", "tier", age_years).agg(
         F.count("*").alias("snapshots"),
@@ -72,12 +77,14 @@ def upgrade_rate_by_device_age(spark: SparkSession, data_dir: str, run_date: dat
     )
 
 
-def upgrade_rule_evaluation(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def upgrade_rule_evaluation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Score, per year, the rule of thumb that active customers replace a device once it is two years old.
 
     It is the baseline that a trained model has to beat.
     """
-    ledger = shop_rows(read_ledger(spark, data_dir))
+    ledger = shop_rows(read_ledger(spark, data_dir, warehouse_dir))
     snapshots = monthly_snapshots(ledger, Calendar.labelled(run_date))
     purchases = ledger.select("partyid", order_day())
     counted = trailing_sums(snapshots, "date_predict", purchases, ["partyid"], {"recent_rows": F.lit(1)})

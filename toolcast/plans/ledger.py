@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,15 @@ from pyspark.sql import functions as F
 from toolcast.functions.dates import day_of
 from toolcast.functions.orders import SALE
 from toolcast.operators.extremes import latest_per
+from toolcast.operators.recompute import is_computed, recompute_columns
+from toolcast.periods import TRAILING_DAYS, Calendar, month_start
+from toolcast.sources.files import list_names
 from toolcast.sources.inputs import input_path, read_input
-from toolcast.sources.tables import Table, Warehouse
+from toolcast.sources.schemas import MONTH_COLUMNS
+from toolcast.sources.tables import Table, Warehouse, maintained_table
 
 LEDGER = "order_ledger"
+LEDGER_MONTH = MONTH_COLUMNS[LEDGER][0]
 
 # The ledger's time order: the row id decides between rows of the same instant.
 LEDGER_ORDER = ("completedate", "idx")
@@ -24,20 +30,23 @@ def read_ledger(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
     Without `warehouse_dir` the maintained ledger is looked for in the data folder itself.
     """
-    maintained = Warehouse(spark, warehouse_dir or data_dir).table(LEDGER)
+    maintained = maintained_table(spark, data_dir, warehouse_dir, LEDGER)
     return maintained.read() if maintained.exists() else read_input(spark, data_dir, LEDGER)
 
 
 def read_corrected_ledger(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """`read_ledger` with the delivered serial guesses applied."""
+    """`read_ledger` with `serialnumber_fuzzy`: as the serial update stored it, or else from the delivered guesses."""
+    maintained = maintained_table(spark, data_dir, warehouse_dir, LEDGER)
+    if is_computed(maintained, ["serialnumber_fuzzy"]):
+        return maintained.read().withColumn("serialnumber_fuzzy", F.coalesce("serialnumber_fuzzy", "serialnumber_adj"))
     return with_best_serial(read_ledger(spark, data_dir, warehouse_dir), read_input(spark, data_dir, "serial_guesses"))
 
 
-def ledger_table(warehouse: Warehouse, data_dir: str) -> Table:
+def ledger_table(warehouse: Warehouse, data_dir: str, history_optional: bool = False) -> Table:
     """The maintained ledger. On first use it starts from the delivered history, without a copy."""
-    table = warehouse.table(LEDGER)
-    if not table.exists():
-        table.adopt(input_path(data_dir, LEDGER), read_input(warehouse.spark, data_dir, LEDGER).schema)
+    table, history = warehouse.table(LEDGER), input_path(data_dir, LEDGER)
+    if not table.exists() and (not history_optional or list_names(warehouse.spark, history)):
+        table.adopt(history, read_input(warehouse.spark, data_dir, LEDGER).schema)
     return table
 
 
@@ -48,6 +57,23 @@ def with_best_serial(ledger: DataFrame, guesses: DataFrame) -> DataFrame:
     return guessed.withColumn("serialnumber_fuzzy", F.coalesce("_guess", "serialnumber_adj")).drop("_guess")
 
 
+def store_best_serials(ledger: Table, guesses: DataFrame) -> None:
+    """Apply `with_best_serial` to the stored ledger, rewriting only the months in which a serial changes."""
+    recompute_columns(ledger, ["serialnumber_fuzzy"], lambda rows: with_best_serial(rows, guesses))
+
+
+def completed_between(ledger: DataFrame, first: date, end: date) -> DataFrame:
+    """The rows completed from `first` until just before `end`. Of a stored ledger, only their months are read."""
+    if LEDGER_MONTH in ledger.columns:
+        ledger = ledger.where((F.col(LEDGER_MONTH) >= month_start(first)) & (F.col(LEDGER_MONTH) < end))
+    return ledger.where((F.col("completedate") >= first) & (F.col("completedate") < end))
+
+
+def looked_back_on(ledger: DataFrame, calendar: Calendar) -> DataFrame:
+    """The rows that lie in the trailing year of any of the calendar's dates."""
+    return completed_between(ledger, calendar.first - timedelta(TRAILING_DAYS), calendar.last)
+
+
 def is_device() -> Column:
     """Whether a ledger row is for a diagnostic device."""
     return F.col("base_model").isNotNull()

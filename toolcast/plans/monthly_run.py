@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toolcast.functions.devices import KNOWN_RELEASES
 from toolcast.operators.joins import stack
-from toolcast.periods import DEFAULT_RUN_DATE, Calendar
+from toolcast.periods import DEFAULT_RUN_DATE, FIRST_SNAPSHOT, Calendar
 from toolcast.plans.devices.opportunities import OPPORTUNITY_LIST, opportunity_refresh
 from toolcast.plans.devices.releases import DEVICE_HISTORY, device_release_refresh, update_events
-from toolcast.plans.features.loyalty import SHOP_LOYALTY, shop_loyalty
+from toolcast.plans.features.loyalty import SHOP_LOYALTY, shop_loyalty_refresh
 from toolcast.plans.features.monthly import MONTHLY_TRAINING, MonthlyTables
-from toolcast.plans.features.serials import refresh_serial_features, serial_table_name
+from toolcast.plans.features.serials import refresh_serial_features
 from toolcast.plans.features.spend import MONTHLY_SPEND
 from toolcast.plans.features.technicians import MONTHLY_TECHNICIANS
+from toolcast.plans.features.training import serial_table_name
 from toolcast.plans.ledger import LEDGER
 from toolcast.plans.orders.load import order_ledger_reload, serial_guess_update
 from toolcast.sources.files import list_names, publish_json
@@ -29,9 +31,12 @@ logger = logging.getLogger(__name__)
 class MonthlyRun:
     """The steps of one run date. Each reads what the steps before it have stored."""
 
-    def __init__(self, warehouse: Warehouse, data_dir: str, run_date: date) -> None:
+    def __init__(
+        self, warehouse: Warehouse, data_dir: str, run_date: date, releases: Sequence[str] = KNOWN_RELEASES
+    ) -> None:
         self.warehouse = warehouse
         self.run_date = run_date
+        self.releases = releases
         self._job_arguments = (warehouse.spark, data_dir, warehouse.root)
 
     def steps(self) -> list[tuple[Callable[[], None], list[str]]]:
@@ -79,33 +84,38 @@ class MonthlyRun:
 
     def refresh_loyalty(self) -> None:
         """Rank the shops anew."""
-        loyalty = shop_loyalty(self._read(LEDGER), self._read(OPPORTUNITY_LIST), self.run_date.year)
-        self.warehouse.table(SHOP_LOYALTY).replace(loyalty)
+        shop_loyalty_refresh(*self._job_arguments, self.run_date.year)
 
     def append_features(self) -> None:
-        """Append the two reloaded months; the very first run has the whole history to append."""
+        """Append the two reloaded months, or the whole history if no run has covered its start."""
         tables = MonthlyTables(self.warehouse)
-        calendar = Calendar.reload(self.run_date) if tables.first_missing_month() else Calendar.history(self.run_date)
+        has_history = (tables.first_month() or date.max) <= FIRST_SNAPSHOT
+        calendar = Calendar.reload(self.run_date) if has_history else Calendar.history(self.run_date)
         tables.append(self._read(LEDGER), self._read(SHOP_LOYALTY), calendar)
         tables.validate(since=calendar.first)
 
     def refresh_serial_features(self) -> None:
         """Fill the training table's serial features."""
-        refresh_serial_features(self.warehouse, self._read(LEDGER), update_events(self._read(DEVICE_HISTORY)))
+        updates = update_events(self._read(DEVICE_HISTORY), self.releases)
+        refresh_serial_features(self.warehouse, self._read(LEDGER), updates)
 
     def _read(self, name: str) -> DataFrame:
         return self.warehouse.table(name).read()
 
 
 def monthly_run_all_jobs(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    releases: Sequence[str] = KNOWN_RELEASES,
 ) -> DataFrame:
     """Run all monthly jobs in order. Called again for the same date, it goes on where it stopped.
 
     Returns one row per step and table written: whether the step ran now, and the table's final size.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    run = MonthlyRun(warehouse, data_dir, run_date)
+    run = MonthlyRun(warehouse, data_dir, run_date, releases)
     done_now = run.run()
     return stack(
         warehouse.table(name)

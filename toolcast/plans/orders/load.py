@@ -12,15 +12,14 @@ from toolcast.functions.orders import user_id
 from toolcast.operators.extremes import earliest
 from toolcast.operators.joins import lookup
 from toolcast.operators.ordered import dense_index
-from toolcast.operators.recompute import recompute_columns
 from toolcast.periods import DEFAULT_RUN_DATE, reload_cutoff
-from toolcast.plans.ledger import LEDGER, ledger_table, with_best_serial
+from toolcast.plans.ledger import LEDGER_MONTH, ledger_table, store_best_serials
 from toolcast.plans.orders.buyers import with_first_purchase
 from toolcast.plans.orders.lines import OrderSources, flat_lines, with_clean_serial
 from toolcast.session import shuffle_partitions
 from toolcast.sources.inputs import check_inputs, read_input
 from toolcast.sources.scratch import materialise
-from toolcast.sources.tables import Table, Warehouse, before
+from toolcast.sources.tables import Months, Table, Warehouse
 
 LINE_COLUMNS = (
     *("bpn", "guid", "item_sku", "serialnumber_raw", "serialnumber_cut", "serialnumber_adj"),
@@ -49,24 +48,23 @@ def ledger_rows(lines: DataFrame, party_links: DataFrame, export: DataFrame) ->
 
 
 def store_ledger_rows(ledger: Table, fresh: DataFrame, run_date: date, since: date | None) -> None:
-    """Replace the stored rows completed from `since` on, or all of them, with `fresh`, in one step.
+    """Replace the stored months from `since` on, or all of them, with `fresh`, in one step.
 
     Serial guesses point at `idx`. So a row that comes back unchanged keeps its id, and new rows
     get ids above any that the table has ever held.
     """
-    highest = ledger.notes().get("highest_idx", 0)
     matched = fresh.withColumns({name: F.lit(None).cast(kind) for name, kind in _BOOKKEEPING.items()})
     if ledger.exists():
         stored = ledger.read()
-        highest = stored.agg(F.greatest(F.max("idx"), F.lit(highest))).first()[0]
         if set(fresh.columns) <= set(stored.columns):
-            matched = _with_bookkeeping(fresh, stored.where(F.col("completedate") >= since) if since else stored)
+            matched = _with_bookkeeping(fresh, stored.where(F.col(LEDGER_MONTH) >= since) if since else stored)
     matched = materialise(matched, "ledger-rows")
 
     unseen = matched.where(F.col("idx").isNull()).drop("idx").withColumn("loaddate", F.lit(run_date))
-    rows = matched.where(F.col("idx").isNotNull()).unionByName(_with_new_ids(unseen, highest))
-    keep = before("completedate", since) if since else None
-    ledger.replace(rows.select(*LEDGER_COLUMNS, "loaddate"), keep, notes={"highest_idx": highest})
+    last_idx = _last_idx(ledger)
+    rows = matched.where(F.col("idx").isNotNull()).unionByName(_with_new_ids(unseen, last_idx))
+    keep = Months(before=since) if since else None
+    ledger.replace(rows.select(*LEDGER_COLUMNS, "loaddate"), keep, notes={"last_idx": last_idx + unseen.count()})
 
 
 def load_orders(ledger: Table, data_dir: str, run_date: date, since: date | None, strict_names: bool) -> None:
@@ -104,9 +102,10 @@ def order_ledger_rebuild(
 ) -> DataFrame:
     """Replace the stored ledger with one built from all source orders, as after a change of rules.
 
-    History that the order system no longer holds is not carried over.
+    History that the order system no longer holds is not carried over. Its ids stay spent, so that no
+    serial guess made for it reaches a new row.
     """
-    ledger = Warehouse(spark, warehouse_dir).table(LEDGER)
+    ledger = ledger_table(Warehouse(spark, warehouse_dir), data_dir, history_optional=True)
     load_orders(ledger, data_dir, run_date, None, strict_names)
     return ledger.read().select(*LEDGER_COLUMNS)
 
@@ -114,11 +113,18 @@ def order_ledger_rebuild(
 def serial_guess_update(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every ledger row's best-known serial: the guess made for it, else the one recorded."""
     ledger = ledger_table(Warehouse(spark, warehouse_dir), data_dir)
-    guesses = read_input(spark, data_dir, "serial_guesses")
-    recompute_columns(ledger, ["serialnumber_fuzzy"], lambda rows: with_best_serial(rows, guesses), "completedate")
+    store_best_serials(ledger, read_input(spark, data_dir, "serial_guesses"))
     return ledger.read().select("idx", "serialnumber_adj", "serialnumber_fuzzy")
 
 
+def _last_idx(ledger: Table) -> int:
+    """The highest id ever given. Each load notes it, so only a ledger that no load has written is searched."""
+    noted = ledger.notes().get("last_idx")
+    if noted is None and ledger.exists():
+        noted = ledger.read().agg(F.max("idx")).first()[0]
+    return max(noted or 0, 0)
+
+
 def _with_new_ids(rows: DataFrame, after: int) -> DataFrame:
     """Number distinct rows on from `after`. Any order will do, so a hash deals them out evenly."""
     block = F.pmod("digest", F.lit(shuffle_partitions(rows.sparkSession)))

@@ -16,11 +16,13 @@ from toolcast.plans.features.snapshots import HORIZON_MONTHS, monthly_snapshots
 from toolcast.plans.ledger import LEDGER_ORDER, device_rows, is_sale, order_day, read_ledger
 
 
-def monthly_label_balance(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def monthly_label_balance(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Count the snapshots and positive labels of every month, so that gaps and open horizons show."""
     calendar = Calendar.history(run_date)
     positives = (F.sum(label).alias(label.replace("label", "positives")) for label in HORIZON_MONTHS)
-    months = monthly_snapshots(read_ledger(spark, data_dir), calendar).groupBy("date_predict")
+    months = monthly_snapshots(read_ledger(spark, data_dir, warehouse_dir), calendar).groupBy("date_predict")
     counts = months.agg(F.count("*").alias("snapshots"), *positives)
     every_month = calendar_dates(spark, calendar).join(counts, "date_predict", "left").fillna(0)
     return every_month.withColumns(
@@ -28,9 +30,11 @@ def monthly_label_balance(spark: SparkSession, data_dir: str, run_date: date = D
     )
 
 
-def yearly_label_balance(spark: SparkSession, data_dir: str, run_year: int = DEFAULT_RUN_DATE.year) -> DataFrame:
+def yearly_label_balance(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_year: int = DEFAULT_RUN_DATE.year
+) -> DataFrame:
     """Count per year and label the candidates, those who already owned a device, and those finally kept."""
-    sides = candidate_years(read_ledger(spark, data_dir), run_year).select(
+    sides = candidate_years(read_ledger(spark, data_dir, warehouse_dir), run_year).select(
         "year_predict",
         (F.col("di_purchased") > 0).alias("has_history"),
         F.col("label").alias("winner"),
@@ -47,13 +51,13 @@ def yearly_label_balance(spark: SparkSession, data_dir: str, run_year: int = DEF
     )
 
 
-def upgrade_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def upgrade_label_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split each year's positive candidates into real repeat purchases, trade-ins and same-day extras.
 
     Any device row after a customer's first is a positive, although only the first sale of a
     later day is a new purchase. The other counts show how far the labels overstate demand.
     """
-    days = device_rows(read_ledger(spark, data_dir)).groupBy("partyid", order_day())
+    days = device_rows(read_ledger(spark, data_dir, warehouse_dir)).groupBy("partyid", order_day())
     days = days.agg(
         F.count("*").alias("rows"),
         F.count_if(is_sale()).alias("sales"),

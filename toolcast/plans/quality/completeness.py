@@ -19,7 +19,7 @@ NEEDED_ALWAYS = ("partyid", "shoppartyid", "shopguid", "callday", "country", "fa
 NEEDED_ON_DEVICES = ("tier", "serialnumber_adj")
 
 
-def ledger_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_null_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report per franchise and year how often each column that the features need is missing."""
 
     def tally(name: str) -> Column:
@@ -30,23 +30,23 @@ def ledger_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_checked & F.col(name).isNull()).alias("null_rows"),
         )
 
-    years = read_ledger(spark, data_dir).groupBy("bpn", F.year("completedate").alias("order_year"))
+    years = read_ledger(spark, data_dir, warehouse_dir).groupBy("bpn", F.year("completedate").alias("order_year"))
     tallies = years.agg(F.array(*map(tally, NEEDED_ALWAYS + NEEDED_ON_DEVICES)).alias("tallies"))
     report = tallies.select("bpn", "order_year", F.inline("tallies"))
     return report.withColumn("null_share", ratio("null_rows", "checked_rows"))
 
 
-def serial_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def serial_match_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count per model and year the device rows with a serial, and those the log and the leads know."""
     serial = F.col("serialnumber_fuzzy")
     serials = (
-        read_corrected_ledger(spark, data_dir)
+        read_corrected_ledger(spark, data_dir, warehouse_dir)
         .where(is_device())
         .groupBy("base_model", F.year("completedate").alias("order_year"), serial.alias("serialnumber"))
         .agg(F.count("*").alias("rows"), F.count_if(~serial.eqNullSafe(F.col("serialnumber_adj"))).alias("corrected"))
     )
     serials = mark_known(serials, read_status_log(spark, data_dir), ["serialnumber"], "is_logged")
-    serials = mark_known(serials, read_opportunities(spark, data_dir), ["serialnumber"], "is_listed")
+    serials = mark_known(serials, read_opportunities(spark, data_dir, warehouse_dir), ["serialnumber"], "is_listed")
     return serials.groupBy("base_model", "order_year").agg(
         F.sum("rows").alias("device_rows"),
         sum_where("rows", F.col("serialnumber").isNotNull()).alias("with_serial"),
@@ -56,11 +56,11 @@ def serial_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_ledger_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare each customer's first year in the purchase export and the ledger, and list who is missing."""
     exported = purchase_spans(read_input(spark, data_dir, "purchase_export"))
     exported = exported.select("user_id", F.col("first_purchase_year").alias("export_first_year"))
-    users = read_ledger(spark, data_dir).groupBy(user_id("bpn", "guid").alias("user_id"))
+    users = read_ledger(spark, data_dir, warehouse_dir).groupBy(user_id("bpn", "guid").alias("user_id"))
     recorded = users.agg(F.year(F.min("completedate")).alias("ledger_first_year"))
 
     export_year, ledger_year = F.col("export_first_year"), F.col("ledger_first_year")

@@ -11,9 +11,11 @@ from toolcast.plans.ledger import read_ledger
 JOIN_KEYS = ("bpn", "item_sku", "partyid", "serialnumber_adj", "shoppartyid")
 
 
-def ledger_hot_keys(spark: SparkSession, data_dir: str, list_length: int = 5) -> DataFrame:
+def ledger_hot_keys(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, list_length: int = 5
+) -> DataFrame:
     """List the commonest values of each ledger join key, which exposes catch-all shops, parties and serials."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = read_ledger(spark, data_dir, warehouse_dir)
     values = ledger.select(*(F.col(key).cast("string") for key in JOIN_KEYS)).unpivot([], None, "key", "value")
     counts = values.dropna().groupBy("key", "value").agg(F.count("*").alias("row_count"))
     # Spark applies this rank limit before the shuffle too, so no task sees all values of a key.

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table has a folder per month; listing so few takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One run has several hundred generated classes, and iterative jobs keep returning to theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression makes wide plans slow to build.
@@ -53,7 +55,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of `settings` that the session leaves open."""
+    """Inside the block, apply those of `settings` that the session leaves open.
+
+    Settings belong to the whole session, so open this block around `concurrently`, not only inside it.
+    """
     open_keys = [key for key in settings if spark.conf.get(key, None) is None]
     for key in open_keys:
         spark.conf.set(key, settings[key])

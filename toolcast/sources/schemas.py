@@ -1,4 +1,4 @@
-"""Declared schemas of the delivered tables. Timestamps carry no zone and stand for UTC."""
+"""Declared schemas of the delivered tables, and the layout of the stored ones. Timestamps stand for UTC."""
 
 SCHEMAS = {
     "order_headers": """
@@ -31,4 +31,17 @@ SCHEMAS = {
     "opportunities": """
         opportunityid bigint, bpnumber string, platform string, cartridgeelectronicserialnumber string,
         upgradedate date, customerphone string, notes string""",
+    "opportunity_upgrades": "opportunityid bigint, upgradedate date",
+}
+
+# The stored tables that are partitioned by month: their DATE month column, and the non-null time that it follows from.
+MONTH_COLUMNS = {
+    "order_ledger": ("completemonth", "completedate"),
+    "monthly_training": ("date_predict", "date_predict"),
+    "monthly_training_serials": ("date_predict", "date_predict"),
+    "monthly_product_lines": ("date_predict", "date_predict"),
+    "monthly_technicians": ("date_predict", "date_predict"),
+    "yearly_training": ("date_predict", "date_predict"),
+    "yearly_training_serials": ("date_predict", "date_predict"),
+    "shop_loyalty_history": ("date_predict", "date_predict"),
 }

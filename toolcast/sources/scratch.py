@@ -13,7 +13,7 @@ from toolcast.session import is_local, session_defaults
 from toolcast.sources.files import locate
 
 # Let adaptive execution merge small partitions and split skewed ones in a cached plan too.
-_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -50,7 +50,7 @@ def materialise(rows: DataFrame, label: str, into: SparkSession | None = None) -
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache inside the block; lost blocks are recomputed."""
-    with session_defaults(rows.sparkSession, _ADAPTIVE_CACHE):
+    with session_defaults(rows.sparkSession, ADAPTIVE_CACHE):
         rows.persist()
     try:
         yield rows

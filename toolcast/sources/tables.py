@@ -2,8 +2,9 @@
 
 Plain Parquet has no DELETE or UPDATE, and an overwrite that stops half way leaves an empty
 table. So every write goes to a new folder, and a numbered version file, published last, says
-which folders make up the table. A monthly reload therefore writes two months, not the history,
-and a job may read the table that it replaces. One job writes a table at a time.
+which folders make up the table. The tables that grow with time have one folder per month: a
+write replaces just its months, and a filter on the month column reads just those. A job may read
+the table that it replaces. One job writes a table at a time.
 
 Nothing is ever deleted here; `Table.unused_folders` tells a retention policy what may go.
 """
@@ -11,7 +12,7 @@ Nothing is ever deleted here; `Table.unused_folders` tells a retention policy wh
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
@@ -22,15 +23,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
-from toolcast.sources.files import latest_version, list_names, locate, publish_version
+from toolcast.functions.dates import month_of
+from toolcast.operators.wide import fill_wide
+from toolcast.sources.files import latest_version, list_names, locate, publish_version, size_of
+from toolcast.sources.schemas import MONTH_COLUMNS
 from toolcast.sources.scratch import scratch_folder
 
 Notes = Mapping[str, Any]
+Part = dict[str, Any]
 
-# A table with more folders than this is rewritten as one, which keeps its scans and upserts few.
+# Beyond this many folders, a table's small ones are merged, which keeps its scans and upserts few.
 MAX_FOLDERS = 32
+# The note that lists a wide table's keys; SQL sees its other columns sorted and with 0 for null.
+WIDE_KEYS = "wide_keys"
 
 _ALL = "true"
+_WRITE = "write_id"
+_VIEWED_WAREHOUSE = "toolcast.viewedWarehouse"
 
 
 @dataclass(frozen=True)
@@ -45,16 +54,41 @@ class Merge:
         return rows.groupBy(*self.keys).agg(*(F.expr(rule).alias(name) for name, rule in self.aggregates.items()))
 
 
+@dataclass(frozen=True)
+class Months:
+    """The months that a write keeps: those `before` a month start, `but` for the listed ones."""
+
+    before: date = date.max
+    but: Collection[date] = ()
+
+    def __contains__(self, month: date) -> bool:
+        return month < self.before and month not in self.but
+
+    def condition(self, column: str) -> str:
+        """The same choice in SQL."""
+        return " AND ".join([f"{column} < DATE '{self.before}'", *(f"{column} != DATE '{day}'" for day in self.but)])
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows that are written, but not yet part of their table."""
+
+    parts: list[Part]
+    schema: StructType
+
+
 class Table:
     """A stored table. `notes` are small values, such as progress marks, published with the rows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._warehouse, _, self.name = path.rpartition("/")
+        self.month_column, self._time_column = MONTH_COLUMNS.get(self.name, (None, None))
 
     def exists(self) -> bool:
         """Whether the table has been written, if only with no rows."""
-        return bool(self._current()["parts"])
+        return bool(self._current()["schema"]["fields"])
 
     def notes(self) -> dict[str, Any]:
         """The latest value of every note."""
@@ -64,34 +98,60 @@ class Table:
         """Publish notes on their own."""
         self._publish(self._current(), notes)
 
+    def months(self) -> list[date]:
+        """The sorted months that have rows. Only rows that were not written by month are read for this."""
+        parts = self._current()["parts"]
+        if all("month" in part for part in parts):
+            return sorted({date.fromisoformat(part["month"]) for part in parts})
+        return sorted(month for (month,) in self.read().select(self.month_column).distinct().collect())
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         current = self._current()
-        if not current["parts"]:
+        if not current["schema"]["fields"]:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        folders = defaultdict(list)
-        for part in current["parts"]:
-            folders[" AND ".join(f"({keep})" for keep in part["keep"]) or _ALL].append(self._location(part))
-        reader = self.spark.read.schema(StructType.fromJson(current["schema"]))
-        scans = (reader.parquet(*paths).where(keep) for keep, paths in folders.items())
-        rows = reduce(lambda older, newer: older.union(newer), scans)
+        rows = self.read_staged(Staged(current["parts"], StructType.fromJson(current["schema"])))
         return Merge(**current["merge"]).apply(rows) if "merge" in current else rows
 
-    def replace(self, rows: DataFrame, keep: str | None = None, notes: Notes | None = None) -> DataFrame:
-        """Put `rows` in place of all stored rows, or of those that fail the SQL condition `keep`.
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """The rows that `stage` wrote."""
+        folders = defaultdict(list)
+        for part in staged.parts:
+            keep = " AND ".join(f"({keep})" for keep in part["keep"]) or _ALL
+            folders[keep, "month" in part].append(self._location(part))
+        scans = [self._scan(paths, staged.schema, monthly).where(keep) for (keep, monthly), paths in folders.items()]
+        return reduce(lambda older, newer: older.union(newer), scans or [self._scan([], staged.schema, False)])
+
+    def stage(self, rows: DataFrame, clustered: bool = False) -> Staged:
+        """Write `rows` without showing them to readers.
+
+        For a table by month, they are shuffled into few files per month unless they come `clustered` so.
+        """
+        if not self.month_column:
+            part = {"folder": uuid4().hex, "keep": []}
+            rows.write.parquet(self._location(part))
+            return Staged([part], rows.schema)
+        rows, folder = self._with_month(rows), f"{_WRITE}={uuid4().hex}"
+        arranged = rows if clustered else rows.hint("rebalance", F.col(self.month_column))
+        arranged.write.partitionBy(self.month_column).parquet(f"{self.path}/data/{folder}")
+        months = self._month_folders(folder)
+        return Staged([{"folder": name, "month": name.rpartition("=")[2], "keep": []} for name in months], rows.schema)
+
+    def publish(self, staged: Staged, keep: str | Months | None = None, notes: Notes | None = None) -> None:
+        """Put staged rows in place of all stored rows, or of those outside `keep`, a SQL condition or months.
 
         Kept and new rows are aligned by column name; columns that one side lacks read as null.
-        Returns the new rows as they were stored.
         """
         current = self._current()
-        schema = _widen(StructType.fromJson(current["schema"]), rows.schema) if keep else rows.schema
-        kept = _restrict(current["parts"], keep) if keep else []
-        part = {"folder": uuid4().hex, "keep": []}
-        rows.write.parquet(self._location(part))
-        self._publish(current, notes, parts=[*kept, part], schema=schema.jsonValue())
-        if len(kept) >= MAX_FOLDERS:
-            self.replace(self.read())
-        return self.spark.read.schema(rows.schema).parquet(self._location(part))
+        schema = _widen(StructType.fromJson(current["schema"]), staged.schema) if keep else staged.schema
+        parts = [*(self._restrict(current["parts"], keep) if keep else []), *staged.parts]
+        self._publish(current, notes, parts=parts, schema=schema.jsonValue())
+        if len(parts) > MAX_FOLDERS and not self.month_column:
+            self._merge_small_folders()
+
+    def replace(self, rows: DataFrame, keep: str | Months | None = None, notes: Notes | None = None) -> None:
+        """`stage` and `publish` in one."""
+        self.publish(self.stage(rows), keep, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add `rows` and keep all stored ones."""
@@ -101,23 +161,29 @@ class Table:
         """Merge `rows` into the stored rows of the same key, and add those with a new key.
 
         Only `rows` are written. The first upsert's rule is stored with the table and applied on
-        reading, so the whole table is rewritten just once in many upserts.
+        reading, and whenever small folders are merged.
         """
         current = self._current()
         if "merge" not in current:
             self._publish(current, merge=asdict(merge))
         self.append(rows, notes)
 
-    def trim(self, keep: str) -> None:
-        """Drop the rows that fail the SQL condition `keep`, without rewriting the others."""
+    def trim(self, keep: str | Months) -> None:
+        """Drop the rows outside `keep`, without rewriting the others."""
         current = self._current()
-        if current["parts"]:
-            self._publish(current, parts=_restrict(current["parts"], keep))
+        parts = self._restrict(current["parts"], keep)
+        if parts != current["parts"]:
+            self._publish(current, parts=parts)
 
     def adopt(self, parquet_path: str, schema: StructType) -> None:
         """Make existing Parquet data the table's content without copying it. It is only ever read."""
         _, location = locate(self.spark, parquet_path)
-        self._publish(self._current(), parts=[{"adopted": location.toString(), "keep": []}], schema=schema.jsonValue())
+        self.publish(Staged([{"adopted": location.toString(), "keep": []}], self._scan([], schema, False).schema))
+
+    def register_view(self) -> None:
+        """Let the session's SQL read the table's present rows by its name."""
+        keys = self.notes().get(WIDE_KEYS)
+        (fill_wide(self.read(), keys) if keys else self.read()).createOrReplaceTempView(f"`{self.name}`")
 
     def folders(self) -> list[str]:
         """The Parquet folders that the table consists of now."""
@@ -125,10 +191,47 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data folders left by older versions or stopped writes. Ask while no job is writing."""
-        written = {f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data")}
+        writes = list_names(self.spark, f"{self.path}/data")
+        written = {f"{self.path}/data/{name}" for write in writes for name in self._month_folders(write) or [write]}
         return sorted(written - set(self.folders()))
 
-    def _location(self, part: dict[str, Any]) -> str:
+    def _scan(self, paths: list[str], schema: StructType, monthly: bool) -> DataFrame:
+        if not monthly:
+            return self._with_month(self.spark.read.schema(schema).parquet(*paths))
+        reader = self.spark.read.schema(StructType([*schema]).add(_WRITE, "string"))
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        is_derived = self.month_column != self._time_column
+        return rows.withColumn(self.month_column, month_of(self._time_column)) if is_derived else rows
+
+    def _month_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in list_names(self.spark, f"{self.path}/data/{write}") if "=" in name]
+
+    def _restrict(self, parts: list[Part], keep: str | Months) -> list[Part]:
+        """Whole months stay or go; any other folder remembers which of its rows still count."""
+        if isinstance(keep, Months):
+            mixed = self._restrict([part for part in parts if "month" not in part], keep.condition(self.month_column))
+            return [*mixed, *(part for part in parts if "month" in part and date.fromisoformat(part["month"]) in keep)]
+        return [{**part, "keep": sorted({*part["keep"], keep} - {_ALL})} for part in parts]
+
+    def _merge_small_folders(self) -> None:
+        """Rewrite the folders that are no larger than all smaller ones together.
+
+        A row's folder then at least doubles with each rewrite, so the row is rewritten only a few times.
+        """
+        current = self._current()
+        sizes = {self._location(part): size_of(self.spark, self._location(part)) for part in current["parts"]}
+        small, large = sorted(current["parts"], key=lambda part: sizes[self._location(part)]), []
+        while small and sizes.pop(self._location(small[-1])) > sum(sizes.values()):
+            large.append(small.pop())
+        if small:
+            rows = self.read_staged(Staged(small, StructType.fromJson(current["schema"])))
+            merged = self.stage(Merge(**current["merge"]).apply(rows) if "merge" in current else rows)
+            self._publish(current, parts=[*large, *merged.parts])
+
+    def _location(self, part: Part) -> str:
         return part.get("adopted") or f"{self.path}/data/{part['folder']}"
 
     def _current(self) -> dict[str, Any]:
@@ -137,6 +240,8 @@ class Table:
     def _publish(self, current: dict[str, Any], notes: Notes | None = None, **changes: Any) -> None:
         content = {**current, **changes, "notes": {**current["notes"], **(notes or {})}}
         publish_version(self.spark, self.path, content, after=current)
+        if "parts" in changes and self.spark.conf.get(_VIEWED_WAREHOUSE, None) == self._warehouse:
+            self.register_view()
 
 
 class Warehouse:
@@ -144,20 +249,28 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root or scratch_folder(spark, "warehouse")
+        self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
 
     def table(self, name: str) -> Table:
         """The table called `name`, which need not exist yet."""
         return Table(self.spark, f"{self.root}/{name}")
 
+    def register_views(self) -> list[str]:
+        """Make every stored table readable by name in this session's SQL, and return the names.
 
-def before(column: str, day: date) -> str:
-    """The `keep` condition for the rows whose date or timestamp lies before a day."""
-    return f"{column} < DATE '{day.isoformat()}'"
+        From now on the names follow this session's writes to the warehouse, new tables included. Call
+        this again to see the writes of other sessions.
+        """
+        self.spark.conf.set(_VIEWED_WAREHOUSE, self.root)
+        tables = [table for table in map(self.table, list_names(self.spark, self.root)) if table.exists()]
+        for table in tables:
+            table.register_view()
+        return [table.name for table in tables]
 
 
-def _restrict(parts: list[dict], keep: str) -> list[dict]:
-    return [{**part, "keep": sorted({*part["keep"], keep} - {_ALL})} for part in parts]
+def maintained_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> Table:
+    """Where every job looks for what earlier jobs stored: in the warehouse, or without one in the data folder."""
+    return Warehouse(spark, warehouse_dir or data_dir).table(name)
 
 
 def _widen(stored: StructType, incoming: StructType) -> StructType:
