@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.building import deliver, numbered, tool
+from tests.building import deliver, numbered, orders_on, tool, write_tables
 from tests.comparing import assert_matches_sql
+from tests.measuring import rows_written
 from toolcast.plans.ledger import LEDGER
+from toolcast.plans.orders.load import order_ledger_reload, serial_guess_update
 from toolcast.sources.tables import Table
 from toolcast.streaming import devices, ledger, orders, sinks, sql
+from toolcast.streaming.feeds import WithdrawnRowsError
 
 # Each job with its statement and the tables that it streams.
 JOBS = {
@@ -70,6 +73,43 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, small_dir
     assert all(spark.conf.get(setting, None) is None for setting in sinks.STATE_DEFAULTS)
 
 
+def test_a_file_that_is_delivered_again_adds_its_new_rows_or_is_refused(spark, tmp_path, warehouse):
+    events = awkward_tables(seed=3)["purchase_export"]
+    for rows in (events[:20], events, events):
+        data_dir = write_tables(tmp_path / "data", purchase_export=rows)
+        spans = orders.stream_first_purchase_year(spark, data_dir, warehouse.root)
+        assert_matches_sql(spans, data_dir, sql.FIRST_PURCHASES)
+        assert warehouse.table("purchase_export_feed").read().count() == len(rows)
+    write_tables(tmp_path / "data", purchase_export=events[1:])
+    with pytest.raises(WithdrawnRowsError):
+        orders.stream_first_purchase_year(spark, data_dir, warehouse.root)
+
+
+def test_static_tables_are_prepared_once_per_run_with_batches(spark, small_dir, warehouse, monkeypatch):
+    labels, materialise = [], orders.materialise
+    monkeypatch.setattr(orders, "materialise", lambda *given: labels.append(given[1]) or materialise(*given))
+    for _ in range(2):
+        orders.stream_order_line_load(spark, small_dir, warehouse.root)
+        assert (labels.count("static-side"), labels.count("new-lines")) == (3, 3)
+
+
+def test_reloads_and_stream_runs_in_any_order_leave_the_best_serials(spark, tmp_path, warehouse):
+    history = numbered(*(tool(1, "2020-01-01", serialnumber_adj=own) for own in "AB"))
+    guesses = [{"idx": 1, "serialnumber_guess": "M"}, {"idx": 4, "serialnumber_guess": "X"}]
+    data_dir, stored = str(tmp_path / "data"), warehouse.table(LEDGER)
+    for days in (["2023-05-20"], ["2023-05-20", "2023-06-02"]):
+        write_tables(tmp_path / "data", order_ledger=history, serial_guesses=guesses, **orders_on(*days))
+        order_ledger_reload(spark, data_dir, warehouse.root)
+        devices.stream_serial_corrections(spark, data_dir, warehouse.root)
+    serials = dict(stored.read().select("idx", "serialnumber_fuzzy").collect())
+    assert serials == {1: "M", 2: "B", 3: "ABC123456789", 4: "X"}
+    assert warehouse.table(devices.SERIAL_ORPHANS).read().isEmpty()
+
+    write_tables(tmp_path / "data", order_ledger=history, serial_guesses=guesses * 2)
+    assert rows_written(stored, lambda: devices.stream_serial_corrections(spark, data_dir, warehouse.root)) == 0
+    assert rows_written(stored, lambda: serial_guess_update(spark, data_dir, warehouse.root)) == 0
+
+
 def test_a_folder_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "purchase_export.parquet").mkdir()
     assert orders.stream_first_purchase_year(spark, str(tmp_path)).isEmpty()

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from toolcast.functions.serials import device_serial
 from toolcast.operators.extremes import latest
-from toolcast.operators.joins import update_from
 from toolcast.plans.devices.releases import RELEASE_KEY, decode_status_log
-from toolcast.plans.ledger import ledger_table
+from toolcast.plans.ledger import ledger_table, store_best_serials
 from toolcast.sources.tables import Merge, Warehouse
 from toolcast.streaming.arrivals import first_arrivals
 from toolcast.streaming.feeds import read_feed
@@ -42,8 +41,8 @@ def stream_device_release_state(spark: SparkSession, data_dir: str, warehouse_di
 def stream_serial_corrections(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply arriving serial guesses to the stored ledger, and say what each row's winning guess did.
 
-    Guesses touch rows all over the ledger, so it is rewritten once after the last available
-    batch, not after each. Guesses for unknown rows are stored apart.
+    After the last available batch, the winners are compared with the stored serials and the months
+    that differ are rewritten. Guesses for unknown rows are stored apart until their rows are loaded.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     guesses = read_feed(warehouse, data_dir, "serial_guesses").dropna().toDF("idx", "serialnumber_fuzzy")
@@ -52,14 +51,9 @@ def stream_serial_corrections(spark: SparkSession, data_dir: str, warehouse_dir:
     winners = merge_stream(new_guesses, corrections, _BEST_GUESS)
 
     ledger = ledger_table(warehouse, data_dir)
-    stored = ledger.read()
-    outcomes = _with_outcome(winners, stored)
-    progress = corrections.notes().get("batch")
-    if progress != ledger.notes().get("merged_guess_batch"):
-        warehouse.table(SERIAL_ORPHANS).replace(outcomes.where(F.col("outcome") == "orphan").drop("outcome"))
-        if "serialnumber_fuzzy" not in stored.columns:
-            stored = stored.withColumn("serialnumber_fuzzy", F.col("serialnumber_adj"))
-        ledger.replace(update_from(stored, winners.drop("guesses"), ["idx"]), notes={"merged_guess_batch": progress})
+    store_best_serials(ledger, winners.withColumnRenamed("serialnumber_fuzzy", "serialnumber_guess"))
+    outcomes = _with_outcome(winners, ledger.read())
+    warehouse.table(SERIAL_ORPHANS).replace(outcomes.where(F.col("outcome") == "orphan").drop("outcome"))
     return outcomes
 
 

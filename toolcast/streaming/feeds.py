@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from toolcast.session import session_defaults
-from toolcast.sources.files import locate
+from toolcast.sources.files import locate, size_of
 from toolcast.sources.inputs import input_path, read_input
 from toolcast.sources.schemas import SCHEMAS
 from toolcast.sources.tables import Table, Warehouse
@@ -18,26 +18,38 @@ MAX_BATCH_BYTES = 256 * 2**30
 ANY_FILE_AGE = "36500d"
 
 
+class WithdrawnRowsError(ValueError):
+    """A file was delivered again without rows that a stream has already been given."""
+
+
 def read_feed(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
     """Stream a delivered table with its declared schema.
 
-    A folder is watched for new files. A single file cannot grow or be read in parts, so it is
-    split once into a folder in the warehouse.
+    A folder is watched for new files. A single file cannot be watched or read in parts, so its rows
+    are passed on through a folder in the warehouse. When it is delivered again, the rows that it has
+    gained follow. A stream cannot take rows back, so a delivery that has lost any is refused.
     """
     spark, path = warehouse.spark, input_path(data_dir, name)
     file_system, location = locate(spark, path)
-    if file_system.getFileStatus(location).isFile():
-        path = _split_once(read_input(spark, data_dir, name), warehouse.table(f"{name}_feed"))
-        file_system, location = locate(spark, path)
-    batch_bytes = min(file_system.getContentSummary(location).getLength() // BACKLOG_BATCHES + 1, MAX_BATCH_BYTES)
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        delivery = [location.toString(), status.getLen(), status.getModificationTime()]
+        path = _pass_on(read_input(spark, data_dir, name), delivery, warehouse.table(f"{name}_feed"))
+    batch_bytes = min(size_of(spark, path) // BACKLOG_BATCHES + 1, MAX_BATCH_BYTES)
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
     return reader.parquet(path)
 
 
-def _split_once(rows: DataFrame, pieces: Table) -> str:
-    if not pieces.exists():
+def _pass_on(rows: DataFrame, delivery: list, pieces: Table) -> str:
+    """Add the rows that the table's one folder lacks, which also completes a stopped attempt; return the folder."""
+    if pieces.notes().get("delivery") != delivery:
         file_rows = rows.count() // BACKLOG_BATCHES + 1
         with session_defaults(pieces.spark, {"spark.sql.files.maxRecordsPerFile": str(file_rows)}):
-            pieces.replace(rows)
-    (folder,) = pieces.folders()
-    return folder
+            if not pieces.exists():
+                pieces.replace(rows)
+            elif pieces.read().exceptAll(rows).isEmpty():
+                rows.exceptAll(pieces.read()).write.parquet(pieces.folders()[0], "append")
+            else:
+                raise WithdrawnRowsError(f"{delivery[0]} has lost rows since its last delivery; use a new warehouse")
+        pieces.note({"delivery": delivery})
+    return pieces.folders()[0]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +41,23 @@ _ORDER_TOTALS = Merge(
 def stream_order_line_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append each arriving order line once, with its order, its line types and its item."""
     warehouse = Warehouse(spark, warehouse_dir)
-    orders = completed_orders(read_input(spark, data_dir, "order_headers"))
-    line_types = sale_line_types(read_input(spark, data_dir, "order_line_types"))
-    items = item_listings(read_input(spark, data_dir, "item_catalog")).select("item_sku", "item_price", "base_model")
+    item_facts = ("item_sku", "item_price", "base_model")
+
+    @cache
+    def static_sides() -> list[tuple[DataFrame, list[str]]]:
+        """Each with its join keys; prepared once per run, and not at all if no batch comes."""
+        orders = completed_orders(read_input(spark, data_dir, "order_headers"))
+        line_types = sale_line_types(read_input(spark, data_dir, "order_line_types"))
+        items = item_listings(read_input(spark, data_dir, "item_catalog")).select(*item_facts).distinct()
+        sides = [(orders, ORDER_KEY), (line_types, LINE_KEY), (items, ["item_sku"])]
+        return [(materialise(side, "static-side"), list(keys)) for side, keys in sides]
 
     def enrich(batch: DataFrame) -> DataFrame:
         # A stateful stream runs without adaptive execution, so the joins go back to the main session.
-        lines = lookup(materialise(batch, "new-lines", spark), orders, ORDER_KEY, "inner")
-        lines = lookup(lines, line_types, LINE_KEY, "inner")
-        lines = lookup(lines, items.distinct(), ["item_sku"], "inner")
-        return lines.select(*LINE_KEY, "buyer_guid", "completedate", "linetype", *items.columns)
+        lines = arrived = materialise(batch, "new-lines", spark)
+        for side, keys in static_sides():
+            lines = lookup(lines, side.join(arrived.select(*keys).distinct(), keys, "left_semi"), keys, "inner")
+        return lines.select(*LINE_KEY, "buyer_guid", "completedate", "linetype", *item_facts)
 
     arriving = billable_lines(read_feed(warehouse, data_dir, "order_lines")).select(*LINE_KEY, "order_guid", "item_sku")
     return append_stream(first_arrivals(arriving), warehouse.table("loaded_order_lines"), enrich)
