@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from toolcast.operators import ordered, slices
 from toolcast.operators.asof import latest_event_before
-from toolcast.operators.bloom import probably_among
 from toolcast.operators.calendars import spread_over
 from toolcast.operators.evaluation import classification_report
 from toolcast.operators.graph import connected_components, walk_to_roots
 from toolcast.operators.joins import MAX_BROADCAST_ROWS, DuplicateKeyError, lookup, update_from
 from toolcast.operators.trailing import members_per_quarter, trailing_sums
-from toolcast.operators.wide import find_columns, to_long, to_wide
+from toolcast.operators.wide import find_labels, to_long, to_wide
 from toolcast.periods import TRAINING_YEARS, Calendar, month_start
 from toolcast.session import session_defaults
 
@@ -172,10 +171,11 @@ def test_wide_table_keeps_any_label_and_any_amount(spark):
     amounts = {"HT_WR_0": Decimal("1.50"), "HT_wr_0": Decimal(10**20), "a.`b' é": Decimal(-1), "%41": Decimal(2)}
     zero = {"HT_WR_0": Decimal(0)}
     rows = spark.createDataFrame([(1, amounts), (2, zero)], "id int, cells map<string,decimal(28,2)>")
-    wide = to_wide(rows, ["id"], *find_columns(rows))
+    wide = to_wide(rows, ["id"], find_labels(rows))
     assert sorted(to_long(wide, ["id"], "label", "amount").collect()) == sorted((1, *cell) for cell in amounts.items())
+    assert to_wide(rows.where("id = 2"), ["id"], ["HT_WR_0"]).dtypes[1] == ("HT_WR_0", "decimal(28,2)") in wide.dtypes
     with session_defaults(spark, {"spark.sql.pivotMaxValues": "3"}), pytest.raises(ValueError, match="More than 3"):
-        find_columns(rows)
+        find_labels(rows)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
@@ -193,14 +193,6 @@ def test_walks_end_at_roots_and_loops_are_told_apart(spark):
     assert sorted(walked.collect()) == expected
 
 
-def test_bloom_filter_loses_no_member_and_passes_few_others(spark):
-    values = spark.range(120_000).select("id", F.col("id").cast("string").alias("key"))
-    passed = probably_among(values, values.where("id < 20000"), "key")
-    members, others = passed.agg(F.count_if(F.col("id") < 20_000), F.count_if(F.col("id") >= 20_000)).first()
-    assert members == 20_000
-    assert others < 500
-
-
 def test_area_under_the_curve_counts_ties_as_half(spark):
     chance = random.Random(4)
     rows = [("both", chance.randrange(6), chance.randrange(2)) for _ in range(60)]

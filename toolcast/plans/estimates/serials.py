@@ -8,29 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcast.functions.serials import typed_text
-from toolcast.operators.bloom import probably_among
 from toolcast.plans.devices.releases import read_status_log
 from toolcast.plans.ledger import read_ledger
+from toolcast.session import shuffle_partitions
 from toolcast.sources.inputs import read_input
 
-# With 20,000 counters an estimate is off by less than 0.02% of the rows. So every value on 0.5%
+# With 4,000 counters an estimate is off by less than 0.05% of the rows. So every value on 0.5%
 # of them passes the reporting share, and none on less than 0.4% does.
 REPORTED_SHARE = 0.0045
-TRACKED_VALUES = 20_000
-SKETCH_SHARDS = 16
+TRACKED_VALUES = 4_000
 
 
 def frequent_values(rows: DataFrame, name: str) -> DataFrame:
     """The values of a column that reach `REPORTED_SHARE`, with `estimated_rows` and the exact `total_rows`.
 
-    Only frequent-items sketches of a fixed size are shuffled. Values are dealt to several
-    sketches by hash, so that no single task has to merge all the partial results.
+    Each task shuffles one frequent-items sketch of a fixed size. The sketches are merged in two levels,
+    so no task merges more than about the square root of their number.
     """
-    most = math.ceil(1 / REPORTED_SHARE)
-    top = F.call_function("approx_top_k", F.col(name), F.lit(most), F.lit(TRACKED_VALUES))
-    shards = rows.dropna(subset=[name]).groupBy(F.pmod(F.xxhash64(name), F.lit(SKETCH_SHARDS)))
-    tops = shards.agg(F.count("*").alias("rows"), top.alias("top"))
-    overall = tops.agg(F.sum("rows").alias("total_rows"), F.flatten(F.collect_list("top")).alias("top"))
+    tracked, most = F.lit(TRACKED_VALUES), F.lit(math.ceil(1 / REPORTED_SHARE))
+    group = (F.spark_partition_id() % math.ceil(math.sqrt(shuffle_partitions(rows.sparkSession)))).alias("_group")
+    sketch = F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias("sketch")
+    merged = rows.dropna(subset=[name]).select(name, group).groupBy("_group").agg(F.count("*").alias("rows"), sketch)
+    top = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", tracked), most)
+    overall = merged.groupBy(F.lit(True)).agg(F.sum("rows").alias("total_rows"), top.alias("top"))
     values = overall.select(F.inline("top").alias(name, "estimated_rows"), "total_rows")
     return values.where(F.col("estimated_rows") >= F.col("total_rows") * REPORTED_SHARE)
 
@@ -41,8 +41,11 @@ def approx_placeholder_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_values(typed, "serial_text")
 
 
-def approx_sold_device_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the logged devices that were probably sold through the ledger; no sold one is ever lost."""
+def approx_sold_device_filter(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep the logged devices that were sold through the ledger.
+
+    Both sides shrink to one row per serial before they meet, so the exact answer costs less than a sketch.
+    """
     logged = read_status_log(spark, data_dir).groupBy("serialnumber").agg(F.count("*").alias("record_count"))
-    sold = read_ledger(spark, data_dir).select(F.col("serialnumber_adj").alias("serialnumber"))
-    return probably_among(logged, sold, "serialnumber")
+    sold = read_ledger(spark, data_dir, warehouse_dir).select(F.col("serialnumber_adj").alias("serialnumber"))
+    return logged.join(sold.distinct(), "serialnumber", "left_semi")
