@@ -9,7 +9,7 @@ import pytest
 from tests.comparing import assert_matches_sql
 from toolcast.plans.devices import opportunities, ownership, releases, typos
 from toolcast.plans.devices import sql as devices_sql
-from toolcast.plans.features import candidates, loyalty, model_input, monthly, serials, stages, yearly
+from toolcast.plans.features import candidates, loyalty, loyalty_history, model_input, monthly, serials, stages, yearly
 from toolcast.plans.features import sql as features_sql
 from toolcast.plans.identity import parties
 from toolcast.plans.identity import shops as head_shops
@@ -18,7 +18,7 @@ from toolcast.plans.insights import forecast, sales, shops, upgrades
 from toolcast.plans.insights import sql as insights_sql
 from toolcast.plans.orders import buyers, lines, load
 from toolcast.plans.orders import sql as orders_sql
-from toolcast.plans.quality import balance, completeness, keys
+from toolcast.plans.quality import balance, completeness, drift, keys
 from toolcast.plans.quality import orders as order_checks
 from toolcast.plans.quality import sql as quality_sql
 
@@ -41,6 +41,7 @@ STATEMENTS = {
     typos.serial_typo_match: devices_sql.NEAREST_SERIALS,
     loyalty.shop_loyalty_refresh: features_sql.SHOP_LOYALTY,
     loyalty.snapshot_loyalty_attach: features_sql.SNAPSHOT_LOYALTY,
+    loyalty_history.shop_loyalty_as_of: features_sql.LOYALTY_AS_OF,
     monthly.monthly_features_create: features_sql.MONTHLY_SNAPSHOTS,
     monthly.product_line_matrix: features_sql.MONTHLY_SPEND_CELLS,
     monthly.shop_technician_matrix: features_sql.MONTHLY_TECHNICIAN_COUNTS,
@@ -51,6 +52,7 @@ STATEMENTS = {
     yearly.yearly_features_create: features_sql.YEARLY_EXAMPLES,
     yearly.yearly_product_line_matrix: features_sql.YEARLY_SPEND_CELLS,
     yearly.yearly_shop_technician_matrix: features_sql.YEARLY_TECHNICIAN_COUNTS,
+    drift.feature_drift_report: quality_sql.FEATURE_DRIFT,
     order_checks.order_line_quarantine: quality_sql.LINE_VERDICTS,
     order_checks.pseudo_customer_screen: quality_sql.PSEUDO_CUSTOMERS,
     order_checks.party_link_audit: quality_sql.PARTY_LINK_STATUS,

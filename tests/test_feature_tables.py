@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -10,15 +11,20 @@ from pyspark.sql import functions as F
 
 from tests.building import device, frame, ledger_of, tool
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.measuring import largest_scan, rows_written
+from toolcast.operators import slices
 from toolcast.operators.joins import DuplicateKeyError
 from toolcast.periods import Calendar
 from toolcast.plans.features import sql
 from toolcast.plans.features.labels import mature_labels
 from toolcast.plans.features.monthly import InconsistentTablesError, MonthlyTables, monthly_features_append
 from toolcast.plans.features.serials import refresh_serial_features
-from toolcast.plans.features.snapshots import monthly_snapshots
+from toolcast.plans.features.snapshots import SNAPSHOT_COLUMNS, monthly_snapshots
 from toolcast.plans.features.training import SERIAL_FEATURES, TrainingReport, merge_features
 from toolcast.plans.features.yearly import YEARLY_SPEND, YEARLY_TECHNICIANS, YEARLY_TRAINING, yearly_features_create
+from toolcast.plans.ledger import LEDGER, read_ledger
+from toolcast.plans.quality.drift import feature_tables_sql_report
+from toolcast.session import session_defaults
 from toolcast.sources.tables import Warehouse
 
 DECEMBER, JANUARY = date(2022, 12, 10), date(2023, 1, 10)
@@ -123,6 +129,76 @@ def test_a_stopped_append_leaves_no_stale_rows_and_is_finished_by_a_restart(
     assert sorted(restarted.summary().collect())[-1] == (date(2023, 1, 1), 3, 7, 9, 2, 3)
 
 
+def test_a_stopped_create_leaves_three_full_tables(tables, ledger, loyalty, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    before = contents(tables)
+    monkeypatch.setattr(tables.technicians, "stage", stop)
+    with pytest.raises(InterruptedError):
+        tables.create(ledger, loyalty, Calendar.history(JANUARY))
+    assert_same_contents(tables, before)
+
+
+def test_spend_and_technician_appends_read_only_their_look_back(spark, warehouse, tables):
+    warehouse.table(LEDGER).replace(ledger_of(spark, *EARLY_ROWS, *[tool(1, "2021-10-31"), tool(1, "2022-12-01")] * 50))
+    stored, calendar = warehouse.table(LEDGER).read(), Calendar.reload(DECEMBER)
+    assert largest_scan(spark, "completedate", lambda: tables.write_spend(stored, calendar)) <= len(EARLY_ROWS)
+    assert largest_scan(spark, "completedate", lambda: tables.write_technicians(stored, calendar)) == len(EARLY_ROWS)
+
+
+def test_the_whole_history_in_many_bands_shuffles_the_panel_once(
+    spark, awkward_dir, warehouse, loyalty, tiny_slices, monkeypatch
+):
+    tables, plans = MonthlyTables(warehouse), []
+    stage = tables.training.stage
+
+    def note_plan(rows, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows, **options)
+
+    monkeypatch.setattr(tables.training, "stage", note_plan)
+    monkeypatch.setattr(slices, "SLICES_PER_TASK", 64)
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tables.create_training(read_ledger(spark, awkward_dir), loyalty, Calendar.history(date(2023, 6, 15)))
+    assert_matches_sql(tables.training.read().select(*SNAPSHOT_COLUMNS), awkward_dir, sql.MONTHLY_SNAPSHOTS)
+    above_the_panel, _, below = plans[0].partition("Generate explode")
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", above_the_panel) == ["date_predict"]
+    assert "_position" in below
+
+
+def test_sql_sees_the_tables_as_an_append_leaves_them(spark, warehouse, tables, ledger, loyalty):
+    warehouse.register_views()
+    tables.append(ledger, loyalty, Calendar.reload(JANUARY))
+    names = ("monthly_training", "monthly_product_lines", "monthly_technicians")
+    assert_same_contents(tables, [spark.table(name).toArrow() for name in names])
+
+    own = feature_tables_sql_report(spark, warehouse.root, sql="SELECT sum(ES_NEW_0) FROM monthly_product_lines")
+    assert own.collect() == [(3,)]
+    report = feature_tables_sql_report(spark, warehouse.root, run_date=date(2024, 6, 15))
+    found = {row[:2]: row[2:] for row in report.collect()}
+    assert len(found) == 2 * 9
+    assert found["HT_WR_0", 2022] == pytest.approx((6, 2, 10 / 6, 4.5 / 5))
+    assert found["ES_NEW_0", 2022] == (6, 0, 0, 0.5)
+    assert found["ES_NEW_0", 2023] == (3, 1, 1, None)
+
+
+def test_serial_rows_give_up_reused_ids_and_only_changes_are_written(spark, warehouse, tables, ledger, loyalty):
+    def refresh():
+        updates = frame(spark, "serialnumber string, release_name string, update_date date", [])
+        refresh_serial_features(warehouse, ledger.withColumn("serialnumber_fuzzy", F.col("serialnumber_adj")), updates)
+
+    assert [rows_written(tables.serials, refresh) for _ in range(2)] == [5, 0]
+    stale = tables.serials.read()
+    tables.append(ledger, loyalty, Calendar.reload(JANUARY))
+    assert tables.serials.read().count() == 3
+    assert rows_written(tables.serials, refresh) == 6
+    assert_same_rows(tables.serials.read().toArrow(), tables.training.read().select(*stale.columns).toArrow())
+    tables.serials.replace(stale)
+    with pytest.raises(InconsistentTablesError, match="serials has a row without"):
+        tables.validate()
+
+
 def test_append_to_nothing_starts_the_index_at_one(spark, small_dir):
     appended = monthly_features_append(spark, small_dir)
     expected = f"""

@@ -21,6 +21,23 @@ WITH {MONTHLY_TABLES}, {_LOYALTY}
 SELECT partyid, date_predict, shoppartyid, coalesce(l.loyalty, 0) AS loyalty, rn IS NOT NULL AS ranked
 FROM snapshots LEFT JOIN loyalty l USING (shoppartyid)"""
 
+LOYALTY_AS_OF = f"""
+WITH {MONTHLY_TABLES}, {CORRECTED}, {LEADS},
+shops AS (
+    SELECT date_predict, shoppartyid, count(DISTINCT serial) AS di_cnt, count(DISTINCT partyid) AS tech_cnt
+    FROM corrected JOIN months ON completedate < date_predict
+    WHERE family = 'DI' AND major IN ('PF', 'SF') AND shoppartyid IS NOT NULL
+        AND serial IN (SELECT serial FROM leads JOIN opportunity_upgrades u USING (opportunityid)
+            WHERE u.upgradedate < date_predict AND year(u.upgradedate) >= year(date_predict) - 1)
+        AND partyid IN (SELECT partyid FROM order_ledger l
+            WHERE year(l.completedate) = year(date_predict) - 1 AND callday BETWEEN 1 AND 5)
+    GROUP BY ALL),
+flags AS (
+    SELECT *, (5 * row_number() OVER (peers ORDER BY di_cnt, shoppartyid) >= 4 * count(*) OVER peers)::INT AS loyalty
+    FROM shops WINDOW peers AS (PARTITION BY date_predict, tech_cnt))
+SELECT partyid, date_predict, shoppartyid, coalesce(COLUMNS('^(di_cnt|tech_cnt|loyalty)$'), 0)
+FROM snapshots LEFT JOIN flags USING (date_predict, shoppartyid)"""
+
 MONTHLY_SNAPSHOTS = f"""
 WITH {MONTHLY_TABLES}
 SELECT partyid, bpn, guid, shoppartyid, shopguid, date_predict, first_di_purchase, year_predict, idx, country,

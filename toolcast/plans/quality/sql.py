@@ -1,6 +1,6 @@
 """DuckDB statements of what the checks return."""
 
-from toolcast.plans.sql import CORRECTED, EXPORT_SPANS, LEADS, MONTHLY_TABLES, RECORDS, YEARLY_TABLES
+from toolcast.plans.sql import CORRECTED, EXPORT_SPANS, FEATURE_VALUES, LEADS, MONTHLY_TABLES, RECORDS, YEARLY_TABLES
 
 _COMPLETED = """
 completed AS (SELECT DISTINCT * FROM order_headers WHERE isdeleted = 0 AND orderstatus = 10 AND ordertypeid = 4)"""
@@ -124,3 +124,22 @@ WITH cells AS (
 SELECT key, (row_number() OVER (PARTITION BY key ORDER BY count(*) DESC, value))::INT AS list_rank, value,
     count(*) AS row_count, count(*) / (SELECT count(*) FROM order_ledger) AS share
 FROM cells GROUP BY key, value QUALIFY list_rank <= 5"""
+
+FEATURE_DRIFT = f"""
+WITH {MONTHLY_TABLES}, product_lines AS (SELECT DISTINCT product_line FROM spend), {FEATURE_VALUES},
+features AS (
+    SELECT unnest(['gap_day', 'di_purchased', 'tech_0', 'tech_1', 'tech_2', 'tech_3']) AS feature
+    UNION ALL FROM product_lines),
+levels AS (
+    SELECT feature, amount, count(*) FILTER (date_predict <= DATE '2021-05-01') AS old,
+        count(*) FILTER (date_predict = DATE '2023-06-01') AS now
+    FROM features LEFT JOIN feature_values USING (feature) GROUP BY ALL),
+shares AS (
+    SELECT *, sum(old) OVER (whole ORDER BY amount) / nullif(sum(old) OVER whole, 0)
+        - sum(now) OVER (whole ORDER BY amount) / nullif(sum(now) OVER whole, 0) AS gap
+    FROM levels WINDOW whole AS (PARTITION BY feature))
+SELECT feature, sum(old)::BIGINT AS train_rows, sum(now)::BIGINT AS current_rows,
+    sum(if(amount <> 0, old, 0))::BIGINT AS train_nonzero, sum(if(amount <> 0, now, 0))::BIGINT AS current_nonzero,
+    max(abs(gap)) AS distance,
+    if(train_nonzero > 0, if(current_nonzero > 0, 'used', 'gone'), if(current_nonzero > 0, 'new', 'unused')) AS status
+FROM shares GROUP BY feature"""

@@ -134,3 +134,14 @@ examples AS (
     FROM winners w
     JOIN purchases p ON p.partyid = w.partyid AND p.rn = di_purchased
     JOIN purchases b ON b.partyid = w.partyid AND b.rn = if(label = 1, w.rn, di_purchased))"""
+
+# Every feature of every snapshot, zeros included, over the tables of `monthly_tables` and some `product_lines`.
+FEATURE_VALUES = """
+dense AS (
+    SELECT partyid, date_predict, label3, coalesce(COLUMNS('^(gap_day|di_purchased|tech_.)$'), 0)::DECIMAL(28, 2)
+    FROM snapshots LEFT JOIN technicians USING (partyid, date_predict)),
+feature_values AS (
+    FROM (UNPIVOT dense ON COLUMNS(* EXCLUDE (partyid, date_predict, label3)) INTO NAME feature VALUE amount)
+    UNION ALL
+    SELECT partyid, date_predict, label3, product_line, coalesce(s.spend, 0)
+    FROM snapshots CROSS JOIN product_lines LEFT JOIN spend s USING (partyid, date_predict, product_line))"""
