@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
-from toolcast.models import explanations, next_purchase, propensity, segments, sql, tuning
+from toolcast.models import explanations, next_purchase, propensity, segments, sql, stored_features, tuning
 from toolcast.models.features import ALL_FEATURES, all_inputs, feature_stages
 from toolcast.models.fitting import ModelShelf, NoExamplesError
 from toolcast.periods import Calendar
 from toolcast.plans.devices.releases import read_status_log
+from toolcast.plans.features.monthly import InconsistentTablesError, MonthlyTables
 from toolcast.plans.ledger import read_ledger
 
 HELD_OUT = f"FROM ({sql.SNAPSHOT_OUTCOMES}) WHERE date_predict BETWEEN DATE '2021-07-01' AND DATE '2022-06-01'"
@@ -51,6 +52,26 @@ def test_propensity_ranks_well_is_calibrated_and_is_saved(spark, sample_dir, war
     assert_same_rows(rescored.toArrow(), first_scored.toArrow())
 
 
+def test_the_stored_tables_train_a_model_once_their_labels_are_mature(spark, sample_dir, warehouse):
+    tables, loyalty = MonthlyTables(warehouse), frame(spark, "shoppartyid bigint, loyalty int", [])
+    tables.create(read_ledger(spark, sample_dir), loyalty, Calendar.history(date(2023, 6, 15)))
+    unlabelled = tables.training.read().withColumn("label3", F.lit(0))
+    tables.training.replace(unlabelled)
+    result = stored_features.feature_tables_upgrade_model(spark, sample_dir, warehouse.root).dropna()
+    labels = result.select("partyid", "date_predict", "label3")
+    assert_matches_sql(labels, sample_dir, f"SELECT partyid, date_predict, label3 {HELD_OUT}")
+    scored = as_pandas(result)
+    assert auc(scored.label3, scored.score) >= 0.72
+    assert scored.score.mean() == pytest.approx(scored.label3.mean(), abs=0.06)
+    card = ModelShelf(warehouse, stored_features.MATRIX_MODEL).card()
+    assert len(card["features"]["product_lines"]) == len(tables.spend.product_lines())
+    assert card["metrics"]["auc"] == pytest.approx(auc(scored.label3, scored.score), abs=1e-4)
+
+    tables.training.replace(unlabelled.withColumn("partyid", F.col("partyid") + 1))
+    with pytest.raises(InconsistentTablesError):
+        stored_features.feature_tables_upgrade_model(spark, sample_dir, warehouse.root)
+
+
 def test_features_do_not_see_the_snapshot_day_or_later(spark, data_dir):
     day = date(2021, 7, 1)
 
@@ -127,8 +148,13 @@ def test_four_segments_explain_most_of_the_spread(spark, sample_dir):
     assert (within**2).to_numpy().sum() <= 0.55 * (overall**2).to_numpy().sum()
 
 
-def test_contributions_add_up_to_the_score_and_are_ranked_by_size(spark, small_dir):
-    explained = as_pandas(explanations.upgrade_score_explanations(spark, small_dir, reasons=len(ALL_FEATURES)))
+def test_contributions_add_up_to_the_published_score_and_are_ranked_by_size(spark, small_dir, warehouse):
+    published = propensity.upgrade_horizon_scores(spark, small_dir, warehouse.root).where("date_predict = '2023-06-01'")
+    result = explanations.upgrade_score_explanations(spark, small_dir, warehouse.root, reasons=len(ALL_FEATURES))
+    scores = result.select("partyid", F.col("score").alias("score3")).distinct()
+    assert_same_rows(scores.toArrow(), published.select("partyid", "score3").toArrow())
+    assert propensity.horizon_shelf(warehouse, 12).card()["version"] == 1
+    explained = as_pandas(result)
     owners = run_sql(small_dir, f"FROM ({sql.SNAPSHOT_OUTCOMES}) WHERE date_predict = DATE '2023-06-01'")
     assert set(explained.partyid) == set(owners["partyid"].to_pylist())
     for _, reasons in explained.sort_values("reason_rank").groupby("partyid"):

@@ -8,14 +8,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcast.models.features import ALL_FEATURES, Features, all_inputs, term_columns
-from toolcast.models.fitting import fit, logistic, term_weights, with_terms_and_score
-from toolcast.periods import DEFAULT_RUN_DATE, Calendar
-from toolcast.plans.devices.releases import read_status_log
-from toolcast.plans.features.labels import is_closed
-from toolcast.plans.features.snapshots import SNAPSHOT_KEY
+from toolcast.models.features import PURCHASE_FEATURES, Features, purchase_inputs, term_columns
+from toolcast.models.fitting import term_weights, with_terms_and_score
+from toolcast.models.propensity import horizon_shelf, publish_horizon_scores
+from toolcast.periods import DEFAULT_RUN_DATE, Calendar, month_start
+from toolcast.plans.features.snapshots import HORIZON_MONTHS, SNAPSHOT_KEY
 from toolcast.plans.ledger import read_ledger
 from toolcast.sources.scratch import materialise
+from toolcast.sources.tables import Warehouse
 
 
 def explain_scores(snapshots: DataFrame, model: PipelineModel, features: Features) -> DataFrame:
@@ -49,11 +49,19 @@ def explain_scores(snapshots: DataFrame, model: PipelineModel, features: Feature
 
 
 def upgrade_score_explanations(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, reasons: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    reasons: int = 3,
 ) -> DataFrame:
-    """Give sellers talking points: the features that move each owner's current upgrade score the most."""
-    calendar = Calendar.history(run_date)
-    inputs = materialise(all_inputs(read_ledger(spark, data_dir), read_status_log(spark, data_dir), calendar), "inputs")
-    model = fit(inputs.where(is_closed("label3", run_date)), ALL_FEATURES, logistic("label3"))
-    explained = explain_scores(inputs.where(F.col("date_predict") == calendar.last), model, ALL_FEATURES)
-    return explained.where(F.col("reason_rank") <= reasons)
+    """Give sellers talking points: the features that move each owner's published twelve-month score the most.
+
+    The saved model behind that score is explained. If this month has not been scored yet, that is done first.
+    """
+    warehouse, month = Warehouse(spark, warehouse_dir), month_start(run_date)
+    ledger, shelf = read_ledger(spark, data_dir, warehouse_dir), horizon_shelf(warehouse, HORIZON_MONTHS["label3"])
+    if not shelf.exists() or shelf.card()["metrics"].get("run_month") != str(month):
+        publish_horizon_scores(warehouse, ledger, run_date)
+    inputs = materialise(purchase_inputs(ledger, Calendar(month, month)), "inputs")
+    return explain_scores(inputs, shelf.load(), PURCHASE_FEATURES).where(F.col("reason_rank") <= reasons)

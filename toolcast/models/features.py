@@ -13,11 +13,12 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 
 from toolcast.functions.devices import MODEL_TIERS
+from toolcast.operators.calendars import partition_for_spreading
 from toolcast.operators.joins import lookup
 from toolcast.periods import Calendar
 from toolcast.plans.devices.releases import first_installations
 from toolcast.plans.features.serials import update_features, update_timelines
-from toolcast.plans.features.snapshots import HORIZON_MONTHS, SNAPSHOT_KEY, monthly_snapshots
+from toolcast.plans.features.snapshots import HORIZON_MONTHS, SNAPSHOT_KEY, device_months, snapshots_of
 from toolcast.plans.features.spend import FAMILY_SPEND, with_family_spend
 from toolcast.plans.features.technicians import TECHNICIAN_COUNTS, with_technicians
 from toolcast.plans.ledger import shop_rows
@@ -27,25 +28,27 @@ Features = Mapping[str, Sequence[str]]
 # The chance of an upgrade first rises with a device's age and later falls, so age bends at these days.
 AGE_BENDS = (180, 365, 730, 1095, 1460, 2190)
 DEVICE_INPUTS = ("gap_day", "tier", "earlier_devices")
+UPDATE_INPUTS = ("update_count", "last_update_distance")
 TOTAL_SPEND = " + ".join(FAMILY_SPEND)
 
 
-def _logged(amount: str) -> str:
+def logged(amount: str) -> str:
+    """The term for an amount on a logarithmic scale, with negative amounts as 0."""
     return f"log1p(greatest({amount}, 0))"
 
 
 DEVICE_FEATURES: Features = {
     "device_age": ["gap_day / 365", *(f"greatest(gap_day - {bend}, 0) / 365" for bend in AGE_BENDS)],
     "device_tier": [f"tier = {tier}" for tier in sorted(set(MODEL_TIERS.values()))],
-    "device_history": [_logged("earlier_devices")],
+    "device_history": [logged("earlier_devices")],
 }
 SPEND_FEATURES: Features = {
-    **{name: [_logged(name)] for name in FAMILY_SPEND},
-    "spend_total": [_logged(TOTAL_SPEND), f"{TOTAL_SPEND} > 0"],
+    **{name: [logged(name)] for name in FAMILY_SPEND},
+    "spend_total": [logged(TOTAL_SPEND), f"{TOTAL_SPEND} > 0"],
 }
-SHOP_FEATURES: Features = {"shop_technicians": [_logged(name) for name in TECHNICIAN_COUNTS]}
+SHOP_FEATURES: Features = {"shop_technicians": [logged(name) for name in TECHNICIAN_COUNTS]}
 UPDATE_FEATURES: Features = {
-    "software_updates": [_logged("update_count"), "update_count > 0", "least(last_update_distance, 1095) / 365"]
+    "software_updates": [logged("update_count"), "update_count > 0", "least(last_update_distance, 1095) / 365"]
 }
 
 PURCHASE_FEATURES: Features = {**DEVICE_FEATURES, **SPEND_FEATURES}
@@ -79,17 +82,24 @@ def feature_stages(features: Features) -> list[Transformer]:
     ]
 
 
-def purchase_inputs(ledger: DataFrame, calendar: Calendar, state: Sequence[str] = ()) -> DataFrame:
+def purchase_inputs(ledger: DataFrame, calendar: Calendar) -> DataFrame:
     """Labelled snapshots with what the `PURCHASE_FEATURES` read."""
-    snapshots = monthly_snapshots(ledger, calendar, ["tier", *state])
-    described = snapshots.select(*SNAPSHOT_KEY, *DEVICE_INPUTS, *state, "next_purchase", *HORIZON_MONTHS)
-    return with_family_spend(described, shop_rows(ledger))
+    return _with_spend(snapshots_of(device_months(ledger, ["tier"]), calendar), ledger)
 
 
 def all_inputs(ledger: DataFrame, status_records: DataFrame, calendar: Calendar) -> DataFrame:
-    """Labelled snapshots with what `ALL_FEATURES` read. The updates are those of the current device."""
-    inputs = purchase_inputs(ledger, calendar, ["shoppartyid", "serialnumber_adj"])
-    inputs = with_technicians(inputs, shop_rows(ledger), calendar, keep_idle=True)
+    """Labelled snapshots with what `ALL_FEATURES` read.
+
+    The updates are those of the current device. They join the few device months, not the panel.
+    """
+    months = device_months(ledger, ["tier", "shoppartyid", "serialnumber_adj"])
     timelines = update_timelines(first_installations(status_records))
-    updated = lookup(inputs.withColumnRenamed("serialnumber_adj", "serialnumber"), timelines, ["serialnumber"])
-    return update_features(updated)
+    months = lookup(months.withColumnRenamed("serialnumber_adj", "serialnumber"), timelines, ["serialnumber"])
+    snapshots = update_features(snapshots_of(partition_for_spreading(months, ["partyid"]), calendar))
+    inputs = _with_spend(snapshots, ledger, ["shoppartyid", *UPDATE_INPUTS])
+    return with_technicians(inputs, shop_rows(ledger), calendar, keep_idle=True)
+
+
+def _with_spend(snapshots: DataFrame, ledger: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    described = snapshots.select(*SNAPSHOT_KEY, *DEVICE_INPUTS, *more, "next_purchase", *HORIZON_MONTHS)
+    return with_family_spend(described, shop_rows(ledger))

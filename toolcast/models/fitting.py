@@ -76,6 +76,10 @@ class ModelShelf:
         card = {"folder": folder, "features": dict(features), "metrics": dict(metrics or {})}
         publish_version(self.spark, self.path, card, after=latest_version(self.spark, self.path))
 
+    def exists(self) -> bool:
+        """Whether any version has been saved."""
+        return latest_version(self.spark, self.path) is not None
+
     def card(self) -> dict[str, Any]:
         """The newest version's folder, features and metrics."""
         card = latest_version(self.spark, self.path)

@@ -23,11 +23,13 @@ LONGEST_WAIT_DAYS = 365
 TIER_TEST_YEARS = 2
 
 
-def days_to_upgrade_regression(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def days_to_upgrade_regression(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Predict the days until each owner's next device, up to a year, for the held-out last labelled year."""
     calendar = Calendar.labelled(run_date)
     wait = F.least(F.datediff("next_purchase", "date_predict"), F.lit(LONGEST_WAIT_DAYS))
-    inputs = purchase_inputs(read_ledger(spark, data_dir), calendar).withColumn("days_to_next", wait)
+    inputs = purchase_inputs(read_ledger(spark, data_dir, warehouse_dir), calendar).withColumn("days_to_next", wait)
     training, test = hold_out(materialise(inputs, "inputs"), calendar.last, test_months=12)
     model = fit(training, PURCHASE_FEATURES, LinearRegression(labelCol="days_to_next", solver="normal", regParam=0.01))
     predicted = F.greatest(F.lit(1.0), F.least("prediction", F.lit(float(LONGEST_WAIT_DAYS))))
@@ -49,9 +51,11 @@ def repeat_purchases(ledger: DataFrame) -> DataFrame:
     return with_family_spend(described.where(F.col("earlier_devices") > 0), ledger, at="day")
 
 
-def next_device_tier_model(spark: SparkSession, data_dir: str, run_year: int = DEFAULT_RUN_DATE.year) -> DataFrame:
+def next_device_tier_model(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_year: int = DEFAULT_RUN_DATE.year
+) -> DataFrame:
     """Predict the tier that returning buyers choose, for the held-out sales of this and the last two years."""
-    examples = materialise(repeat_purchases(read_ledger(spark, data_dir)), "inputs")
+    examples = materialise(repeat_purchases(read_ledger(spark, data_dir, warehouse_dir)), "inputs")
     is_test = F.year("day") >= run_year - TIER_TEST_YEARS
     training = examples.where(~is_test)
     classes = StringIndexer(inputCol="next_tier", outputCol="tier_class").fit(training)

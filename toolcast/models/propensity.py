@@ -32,13 +32,22 @@ SCORE_DECIMALS = 5
 YEARLY_TEST_YEARS = 2
 
 
+def held_out_metrics(scored: DataFrame, training: DataFrame) -> dict[str, float | None]:
+    """How well `score` predicts `label3`.
+
+    Purchases are rare, so a score counts as a predicted purchase from the training months' rate upward.
+    """
+    threshold = training.agg(F.avg("label3")).first()[0]
+    report = classification_report(scored, [], F.round("score", SCORE_DECIMALS), "label3", threshold)
+    return {"threshold": threshold, **report.first().asDict()}
+
+
 def upgrade_propensity_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Train and save the model of a device purchase within twelve months, and score the held-out year.
 
-    The test results are logged and saved with the model. Purchases are rare, so for those a
-    score counts as a predicted purchase from the training months' purchase rate upward.
+    The test results are logged and saved with the model.
     """
     calendar = Calendar.labelled(run_date)
     inputs = all_inputs(read_ledger(spark, data_dir, warehouse_dir), read_status_log(spark, data_dir), calendar)
@@ -46,52 +55,62 @@ def upgrade_propensity_model(
     model = fit(training, ALL_FEATURES, logistic("label3"))
     scored = with_score(test, model).select(*SNAPSHOT_KEY, "label3", "score")
 
-    threshold = training.agg(F.avg("label3")).first()[0]
-    report = classification_report(scored, [], F.round("score", SCORE_DECIMALS), "label3", threshold)
-    metrics = {"threshold": threshold, **report.first().asDict()}
+    metrics = held_out_metrics(scored, training)
     logger.info("Upgrade propensity on the held-out months: %s", metrics)
     ModelShelf(Warehouse(spark, warehouse_dir), PROPENSITY_MODEL).save(model, ALL_FEATURES, metrics)
     return scored
 
 
+def horizon_shelf(warehouse: Warehouse, months: int) -> ModelShelf:
+    """Where the model behind the published scores of one horizon is saved."""
+    return ModelShelf(warehouse, f"upgrade_within_{months}_months")
+
+
 def upgrade_horizon_scores(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Store every owner's chance of buying within 3, 6 and 12 months, now and, as a back-test, a year ago.
 
-    One model per horizon is saved, and the scores come from the reloaded ones. A customer's
-    three scores are sorted, because a longer horizon cannot be less likely.
+    One model per horizon is saved, and the scores come from the reloaded ones. A shorter horizon
+    cannot be likelier, so each score is held at or below the next; the longest is its model's own.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    ledger = read_ledger(spark, data_dir, warehouse_dir)
+    return publish_horizon_scores(Warehouse(spark, warehouse_dir), ledger, run_date)
+
+
+def publish_horizon_scores(warehouse: Warehouse, ledger: DataFrame, run_date: date) -> DataFrame:
+    """Fit and save the horizons' models, and store and return their scores."""
     calendar, back_test = Calendar.history(run_date), Calendar.labelled(run_date).last
-    inputs = materialise(purchase_inputs(read_ledger(spark, data_dir, warehouse_dir), calendar), "inputs")
+    inputs = materialise(purchase_inputs(ledger, calendar), "inputs")
     training, _ = hold_out(inputs, back_test, test_months=1)
 
     def save_and_reload(months: int, model: PipelineModel) -> PipelineModel:
-        shelf = ModelShelf(warehouse, f"upgrade_within_{months}_months")
-        shelf.save(model, PURCHASE_FEATURES)
+        shelf = horizon_shelf(warehouse, months)
+        shelf.save(model, PURCHASE_FEATURES, {"run_month": str(calendar.last)})
         return shelf.load()
 
     fitted = fit_each(training, PURCHASE_FEATURES, [logistic(label) for label in HORIZON_MONTHS])
     horizons = zip(HORIZON_MONTHS.values(), fitted, strict=True)
-    models = concurrently(spark, *(partial(save_and_reload, *horizon) for horizon in horizons))
+    models = concurrently(warehouse.spark, *(partial(save_and_reload, *horizon) for horizon in horizons))
 
     is_scored = f"date_predict IN (DATE '{back_test}', DATE '{calendar.last}')"
     names = [label.replace("label", "score") for label in HORIZON_MONTHS]
     scored = inputs.where(is_scored)
     for name, model in zip(names, models, strict=True):
         scored = with_score(scored, model, name)
-    rising = F.sort_array(F.array(*names))
-    scores = scored.select(*SNAPSHOT_KEY, *(rising[place].alias(name) for place, name in enumerate(names)))
+    rising = (F.array_min(F.array(*names[place:])).alias(name) for place, name in enumerate(names))
+    scores = scored.select(*SNAPSHOT_KEY, *rising)
 
     table = warehouse.table(UPGRADE_SCORES)
     table.replace(scores, keep=f"NOT {is_scored}")
     return table.read().where(is_scored)
 
 
-def yearly_upgrade_model(spark: SparkSession, data_dir: str, run_year: int = DEFAULT_RUN_DATE.year) -> DataFrame:
+def yearly_upgrade_model(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_year: int = DEFAULT_RUN_DATE.year
+) -> DataFrame:
     """Train an upgrade classifier on the yearly examples, and score the last two complete years with it."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = read_ledger(spark, data_dir, warehouse_dir)
     examples = yearly_examples(ledger, run_year).where(F.col("year_predict") < run_year)
     examples = examples.withColumnRenamed("di_purchased", "earlier_devices")
     inputs = with_family_spend(examples.select(*SNAPSHOT_KEY, "year_predict", "label", *DEVICE_INPUTS), ledger)

@@ -31,9 +31,11 @@ def spend_shares(ledger: DataFrame) -> DataFrame:
     return tool_rows(ledger).where(F.col("item_price") > 0).groupBy("partyid").agg(*shares)
 
 
-def customer_spend_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
+def customer_spend_segments(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, segments: int = 4
+) -> DataFrame:
     """Group customers with k-means by how their tool spend divides among the product families."""
-    shares = materialise(spend_shares(read_ledger(spark, data_dir)), "shares")
+    shares = materialise(spend_shares(read_ledger(spark, data_dir, warehouse_dir)), "shares")
     if shares.isEmpty():
         return shares.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(FAMILY_SHARES), outputCol="features").transform(shares)

@@ -45,6 +45,7 @@ def held_out_margins(examples: DataFrame, fold: int, depth: int, tree_counts: Se
 def upgrade_model_grid_search(
     spark: SparkSession,
     data_dir: str,
+    warehouse_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     depths: Sequence[int] = (2, 4),
     tree_counts: Sequence[int] = (5, 15),
@@ -54,7 +55,7 @@ def upgrade_model_grid_search(
 
     A customer's snapshots are nearly alike from month to month, so they all go into one fold.
     """
-    inputs = purchase_inputs(read_ledger(spark, data_dir), Calendar.labelled(run_date))
+    inputs = purchase_inputs(read_ledger(spark, data_dir, warehouse_dir), Calendar.labelled(run_date))
     fold = F.pmod("partyid", F.lit(folds)).cast("int").alias("fold")
     vectors = PipelineModel(feature_stages(TREE_FEATURES)).transform(inputs)
     examples = materialise(vectors.select(fold, "label3", "features"), "folds")
