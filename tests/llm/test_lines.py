@@ -78,9 +78,10 @@ def test_sample_matches_comparing_all_pairs(spark, small_dir):
     assert bag(deduplicated_lines(spark, small_dir), "doc_id", "text") == expected_texts(sample_rows(small_dir))
 
 
-@pytest.mark.parametrize("match", [LineMatch(tile_rows=4), LineMatch(5, 0.975, 16)])
+@pytest.mark.parametrize("match", [LineMatch(tile_rows=2), LineMatch(5, 0.975, 4)])
 def test_crowded_buckets_lose_no_link_and_need_no_python(spark, monkeypatch, match):
     plans, store = [], lines.stored
+    monkeypatch.setattr(lines, "TILE_GROWTH", 16)
     monkeypatch.setattr(lines, "stored", lambda rows, label: plans.append(plan_of(rows)) or store(rows, label))
     crowd = variants(240, 1) + variants(60, 2)
     random.Random(3).shuffle(crowd)

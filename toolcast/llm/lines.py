@@ -5,9 +5,9 @@ fingerprints differ in few bits and their edit similarity is high. Of each conne
 the first occurrence in the corpus stays.
 
 Candidates meet in buckets of equal pigeonhole blocks. Variants of one line can crowd a bucket, so
-pairs are first sought only inside random tiles of bounded size, which already connects most of such
-a crowd. Then the forms outside a crowded bucket's largest group are compared with the rest of that
-bucket. The groups are exactly those that comparing all pairs would give.
+there pairs are first sought only inside small random tiles, which already connects most of the crowd.
+Then the forms outside the bucket's largest group are compared within far larger tiles, and at last
+with the whole bucket. The groups are exactly those that comparing all pairs would give.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from toolcast.operators.joins import lookup, never_broadcast
 
 # The number of unrelated forms that may share a bucket on average before longer keys are used.
 CHANCE_BUCKET_ROWS = 64
+# A bucket is crowded beyond this many of the first tiles, and each further pass has tiles this many times larger.
+CROWDED_TILES = 8
+TILE_GROWTH = 1024
 
 _PLACE = [*DOCUMENT_KEY, "line_number"]
 
@@ -38,7 +41,7 @@ class LineMatch:
 
     max_distance: int = 3
     min_similarity: float = 0.8
-    tile_rows: int = 128
+    tile_rows: int = 16
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_distance < 32 and 0 <= self.min_similarity <= 1 and self.tile_rows > 0):
@@ -60,7 +63,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = DEFAULT_MATCH) -> DataFrame:
     corpus = keyed(docs)
     forms = stored(_forms(corpus), "line-forms")
     kept = forms.join(_later_forms(forms, _linked_forms(corpus, forms, match)), "node", "left_anti")
-    kept_lines = kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_number").alias("kept"))
+    kept_lines = stored(kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_number").alias("kept")), "kept-lines")
 
     lines = F.coalesce(_split_lines(F.col("doc.text")), F.array())
     split = corpus.join(kept_lines, DOCUMENT_KEY, "left").select("doc", "kept", lines.alias("lines"))
@@ -136,48 +139,60 @@ def _linked_forms(corpus: DataFrame, forms: DataFrame, match: LineMatch) -> Data
     masks = block_masks(match.max_distance, forms.count())
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     members = forms.select("node", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    tiles = members.groupBy("bucket").agg(F.ceil(F.count("*") / match.tile_rows).alias("tiles"))
-    crowded = stored(tiles.where(F.col("tiles") > 1), "crowded-buckets")
-
-    tile = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "node"), F.col("tiles")))
-    tiled = lookup(members, crowded, ["bucket"]).withColumns({"bucket": tile, "group": F.col("node")})
-    roots = connected_components(_verified(corpus, forms, _close_pairs(tiled, tiled, match), match))
-    if crowded.isEmpty():
-        return roots
-
-    crowd = lookup(members, crowded, ["bucket"], "left_semi").join(roots, "node", "left")
-    crowd = stored(crowd.select("bucket", "node", "fingerprint", F.coalesce("root", "node").alias("group")), "crowd")
-    sizes = crowd.groupBy("bucket", "group").count()
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("rows"))
+    crowded = stored(sizes.where(F.col("rows") > CROWDED_TILES * match.tile_rows), "crowded-buckets")
+    members = lookup(members, crowded, ["bucket"])
+    crowd = stored(members.dropna(subset=["rows"]), "crowd")
+
+    alone = members.withColumns({"group": F.col("node"), "order": F.col("node")})
+    pairs = stored(_close_pairs(alone, alone, match.tile_rows, match), "line-pairs")
+    compared = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).union(crowd.select("node"))
+    texts = _lines_of(corpus, forms.join(compared.distinct(), "node", "left_semi"))
+    roots = connected_components(_verified(pairs, texts, match))
+
+    tile_rows, most_rows = match.tile_rows, crowded.agg(F.max("rows")).first()[0] or 0
+    while tile_rows < most_rows:
+        grouped = _with_groups(crowd.where(F.col("rows") > tile_rows), roots)
+        tile_rows *= TILE_GROWTH
+        pairs = _close_pairs(grouped.where(F.col("order") >= 0), grouped, tile_rows, match)
+        merged = connected_components(_verified(pairs, texts, match))
+        moved = lookup(roots, merged.toDF("root", "merged"), ["root"]).select("node", F.coalesce("merged", "root"))
+        roots = stored(merged.union(moved), "line-groups")
+    return roots
+
+
+def _with_groups(crowd: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each member's `group` and an `order`, -1 for its bucket's largest group and else the group again."""
+    grouped = crowd.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    sizes = grouped.groupBy("bucket", "group").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    # Numbered -1, a bucket's largest group is compared with all the others and never with itself.
-    renumbered = F.when(F.col("group") == F.col("largest"), -1).otherwise(F.col("group"))
-    crowd = stored(lookup(crowd, largest, ["bucket"]).withColumn("group", renumbered).drop("largest"), "crowd")
-    links = _verified(corpus, forms, _close_pairs(crowd.where(F.col("group") >= 0), crowd, match), match)
-    return connected_components(links.union(roots.select("node", "root")))
+    order = F.when(F.col("group") == F.col("largest"), -1).otherwise(F.col("group")).alias("order")
+    return stored(lookup(grouped, largest, ["bucket"]).select(*crowd.columns, "group", order), "crowd")
 
 
-def _close_pairs(probes: DataFrame, members: DataFrame, match: LineMatch) -> DataFrame:
-    """The nodes (`a`, `b`) of probes and of members of lower groups in their bucket, if few bits apart."""
-    columns = F.struct("node", "group", "fingerprint")
-    left, right = probes.select("bucket", columns.alias("a")), members.select("bucket", columns.alias("b"))
+def _close_pairs(probes: DataFrame, members: DataFrame, tile_rows: int, match: LineMatch) -> DataFrame:
+    """The nodes and groups (`a`, `b`) of probes and of members of a lower `order` in their tile, if few bits apart."""
+    tile = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("rows") / tile_rows))).alias("tile")
+    columns = F.struct("node", "group", "order", "fingerprint")
+    left, right = probes.select(tile, columns.alias("a")), members.select(tile, columns.alias("b"))
+    met = left.join(never_broadcast(right), "tile")
     distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    met = left.join(never_broadcast(right), "bucket")
-    close = met.where((distance <= match.max_distance) & (F.col("a.group") > F.col("b.group")))
-    return close.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-
-
-def _verified(corpus: DataFrame, forms: DataFrame, pairs: DataFrame, match: LineMatch) -> DataFrame:
-    """The pairs whose lines are similar enough. Only these lines are fetched from their documents."""
-    pairs = stored(pairs, "line-pairs")
-    if pairs.isEmpty():
-        return pairs
-    needed = forms.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
-    wanted = needed.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_number")).alias("wanted"))
+    close = met.where((distance <= match.max_distance) & (F.col("a.order") > F.col("b.order")))
+    return close.select("a.node", "b.node", "a.group", "b.group").toDF("node_a", "node_b", "a", "b").distinct()
+
+
+def _lines_of(corpus: DataFrame, forms: DataFrame) -> DataFrame:
+    """The normalised `line` of each `node`, fetched from its document, which is split only once."""
+    wanted = forms.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_number")).alias("wanted"))
     found = corpus.join(stored(wanted, "wanted-lines"), DOCUMENT_KEY)
     places = found.withColumn("lines", _split_lines(F.col("doc.text"))).select("lines", F.inline("wanted"))
-    texts = stored(places.select("node", normalise_line(F.get("lines", "line_number")).alias("line")).distinct(), "lines")
+    line = normalise_line(F.get("lines", "line_number")).alias("line")
+    return stored(places.select("node", line).distinct(), "lines")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
     for end in ("a", "b"):
-        pairs = lookup(pairs, texts.toDF(end, f"line_{end}"), [end], "inner")
+        pairs = lookup(pairs, texts.toDF(f"node_{end}", f"line_{end}"), [f"node_{end}"], "inner")
     return similar_pairs(pairs, match.min_similarity)
 
 
