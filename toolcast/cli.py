@@ -12,6 +12,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,25 +22,33 @@ from toolcast.session import build_session
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """A module's entry points by name: its functions of `(spark, data_dir)` other than the plain readers."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and function.__module__ == module.__name__
+        and not name.startswith(("_", "read_"))
+    }
+
+
 def find_jobs() -> dict[str, Job]:
-    """The entry points by name: the functions of `(spark, data_dir)` other than the plain readers."""
+    """The entry points of the batch, streaming and model packages."""
     jobs = {}
     for package in (plans, streaming, models):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_data and function.__module__ == module.name and not name.startswith(("_", "read_")):
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(module.name))
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job. Unless told otherwise, a job runs for today."""
     parser = argparse.ArgumentParser(prog="toolcast", description="Run one job and show or export its result.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     today = date.today()
     defaults = {"run_date": today, "run_year": today.year}
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -50,9 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("toolcast").setLevel(logging.INFO)
