@@ -55,7 +55,8 @@ def documents(spark, rows, clashing=False):
 
 
 def sample_rows(data_dir, table="documents", columns=("doc_id", "text", "source")):
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]
 
 
 def bag(frame, *columns):

@@ -21,13 +21,15 @@ def is_held_out(doc_id):
 
 def examples(count):
     """Prose under odd ids and, made up for the test, the same kind of text spoilt with symbols under even ids."""
-    return [(doc_id, prose(doc_id, 60).replace(" ", " " if doc_id % 2 else "## ")) for doc_id in range(100, 100 + count)]
+    ids = range(100, 100 + count)
+    return [(doc_id, prose(doc_id, 60).replace(" ", " " if doc_id % 2 else "## ")) for doc_id in ids]
 
 
 def test_held_out_documents_are_classified_well_without_their_labels(spark, sample_dir, tmp_path):
     scores = quality_scores(spark, sample_dir)
     assert "Exchange" not in plan_of(scores)
-    found, labels = {row.doc_id: row for row in scores.collect()}, sample_rows(sample_dir, "labels", ["doc_id", "quality"])
+    found = {row.doc_id: row for row in scores.collect()}
+    labels = sample_rows(sample_dir, "labels", ["doc_id", "quality"])
     assert all(row.held_out == is_held_out(doc_id) for doc_id, row in found.items())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found.values())
     held_out = [(found[doc_id].predicted, label) for doc_id, label in labels if is_held_out(doc_id)]
@@ -61,7 +63,8 @@ def test_examples_tied_with_the_last_neighbour_all_vote(spark):
 
 def test_odd_rows(spark):
     odd = documents(spark, odd_rows(), clashing=True)
-    marks = [(doc_id, doc_id % 2) for doc_id, _ in examples(80)] + [(1, 1), (1, 1), (2, None), (3, 0), (None, 0), (99, 0)]
+    marks = [(doc_id, doc_id % 2) for doc_id, _ in examples(80)]
+    marks += [(1, 1), (1, 1), (2, None), (3, 0), (None, 0), (99, 0)]
     space = fit_space(odd.union(documents(spark, examples(80), clashing=True)), spark.createDataFrame(marks, LABELS))
     assert len(space.labels) == 82
     found = score_documents(odd, space).collect()

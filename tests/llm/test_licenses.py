@@ -106,7 +106,8 @@ def test_all_matches_are_listed_in_order(spark):
 
 def test_ties_go_to_the_earlier_template(spark):
     templates = [Template(name, "notice", "free for all") for name in ("first", "second")]
-    assert [row.license for row in scanned(spark, ["Free for all!", "free for"], templates=templates)] == ["first", None]
+    found = scanned(spark, ["Free for all!", "free for"], templates=templates)
+    assert [row.license for row in found] == ["first", None]
 
 
 def test_odd_rows(spark):

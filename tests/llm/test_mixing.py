@@ -18,8 +18,9 @@ def expected_targets(rows):
     in_order = sorted(sizes, key=lambda source: (source is None, source))
     weights, full = {source: place % 3 + 1 for place, source in enumerate(in_order)}, {}
     while True:
-        level = (sizes.total() - sum(full.values())) / sum(weights[source] for source in sizes.keys() - full)
-        over = {source: 3 * sizes[source] for source in sizes.keys() - full if level * weights[source] > 3 * sizes[source]}
+        rest = sizes.keys() - full
+        level = (sizes.total() - sum(full.values())) / sum(weights[source] for source in rest)
+        over = {source: 3 * sizes[source] for source in rest if level * weights[source] > 3 * sizes[source]}
         if not over:
             return {source: (sizes[source], full.get(source, level * weights[source])) for source in sizes}
         full |= over
@@ -61,7 +62,8 @@ def test_odd_rows(spark):
     docs = documents(spark, odd_rows(), clashing=True)
     drawn = draw_copies(docs).collect()
     assert Counter(tuple(row.doc) for row in drawn) == bag(docs)
-    assert {row.doc.source: (row.source_size, pytest.approx(row.target)) for row in drawn} == expected_targets(odd_rows())
+    targets = {row.doc.source: (row.source_size, pytest.approx(row.target)) for row in drawn}
+    assert targets == expected_targets(odd_rows())
     assert bag(mix_sources(docs)) == Counter(tuple(row.doc) for row in drawn for _ in range(row.copies))
 
 

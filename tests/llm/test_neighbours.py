@@ -64,7 +64,8 @@ def test_a_narrow_beam_widens_among_copies_hubs_and_foreign_queries(spark):
     queries = {vec_id: vectors[vec_id] for vec_id in range(-500, 2500, 50)}
     queries |= dict(enumerate(draw.standard_normal((60, 24)).tolist(), 10_000))
     effort = SearchEffort(degree=12, max_passes=3, beam=24, min_recall=0.95)
-    found = nearest_neighbours(embeddings(spark, vectors.items()), embeddings(spark, queries.items()), 10, effort).collect()
+    indexed, asking = embeddings(spark, vectors.items()), embeddings(spark, queries.items())
+    found = nearest_neighbours(indexed, asking, 10, effort).collect()
     assert recall_of(found, vectors, queries, 10) == pytest.approx(found[0].measured_recall, abs=0.04)
     assert found[0].measured_recall >= 0.95
 

@@ -61,7 +61,8 @@ def test_spans_and_longest_repeat_match_brute_force(spark):
     texts = [" ".join(draw.choices("abc", k=draw.randint(0, 50))) for _ in range(150)]
     for row in judge_repetition(documents(spark, enumerate(texts)), RepetitionRules(min_repeat_words=4)).collect():
         words = words_of(texts[row.doc_id])
-        assert [at for start, end in row.repeat_spans for at in range(start, end)] == sorted(in_repeated_windows(words, 4))
+        covered = [at for start, end in row.repeat_spans for at in range(start, end)]
+        assert covered == sorted(in_repeated_windows(words, 4))
         assert row.longest_repeat == sum(bool(in_repeated_windows(words, width)) for width in range(1, 50))
 
 
@@ -79,7 +80,8 @@ def test_each_limit_rejects_on_its_own(spark):
 
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows(), clashing=True)
-    assert bag(judge_repetition(docs), "doc_id", *MEASURES) == Counter((row[0], *measures(row[1])) for row in odd_rows())
+    expected = Counter((row[0], *measures(row[1])) for row in odd_rows())
+    assert bag(judge_repetition(docs), "doc_id", *MEASURES) == expected
     kept = drop_repetitive(docs)
     assert kept.schema == docs.schema
     assert bag(kept, "doc_id") == Counter([(1,), (1,), (2,), (2,), (None,), (7,)])

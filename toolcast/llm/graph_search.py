@@ -84,7 +84,7 @@ class GraphSearch:
             .agg(F.max("floor").alias("floor"), F.flatten(F.collect_list("around")).alias("others"))
             .join(queries, "node")
         )
-        schema = f"block long, node long, floor double, others array<long>, vector {dict(queries.dtypes)['vector']}"
+        schema = f"block long, others array<long>, node long, floor double, vector {dict(queries.dtypes)['vector']}"
         visits = reached.mapInArrow(partial(_route, block_count=self._block_count), schema)
         # A block's own row has no `node`, so it sorts before its visitors.
         by_block = stack([visits, self._blocks]).repartition("block").sortWithinPartitions("block", "node")
@@ -122,9 +122,9 @@ def _route(batches: Iterator[pa.RecordBatch], block_count: int) -> Iterator[pa.R
             order = np.argsort(visits, kind="stable")
             firsts = np.flatnonzero(opens_run(visits[order]))
             row, block = np.divmod(visits[order[firsts]], block_count)
-            carried = {name: queries[name].take(row) for name in ("node", "floor")}
+            carried = {name: queries[name].take(row) for name in ("node", "floor", "vector")}
             candidates = lists(others[order], np.diff(firsts, append=len(order)))
-            yield pa.record_batch({"block": block, **carried, "others": candidates, "vector": queries["vector"].take(row)})
+            yield pa.record_batch({"block": block, "others": candidates, **carried})
 
 
 def _score(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:

@@ -71,7 +71,7 @@ def source_rates(docs: DataFrame, mix: Mix = DEFAULT_MIX) -> DataFrame:
     sources = _with_weight(sizes, mix.weights).withColumn("limit", F.col("source_size") * float(mix.max_rate))
     target = F.least("limit", F.col("weight") * _words_per_weight(sources, mix.budget))
     rate = F.least(F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0.0)), F.lit(float(mix.max_rate)))
-    return stored(sources.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate")), "rates")
+    return stored(sources.withColumns({"target": target, "rate": rate}).drop("limit"), "rates")
 
 
 def _with_weight(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

@@ -60,8 +60,8 @@ def pack_documents(
     projection = np.random.default_rng(seed).standard_normal((HASH_BUCKETS, CURVE_DIMENSIONS))
     encode = partial(_encode, encoder=Encoder(tokenizer_file), separator_id=separator_id, projection=projection)
     tokens = map_texts(F.col("doc.text"), encode, "curve_key long, doc_tokens long, ids binary", 4 * SLICE_BYTES)
-    encoded = keyed(docs).select(*DOCUMENT_KEY, F.col("doc.doc_id").cast("long").alias("doc_id"), tokens.alias("tokens"))
-    encoded = stored(encoded.select(*DOCUMENT_KEY, "doc_id", "tokens.*"), "tokens")
+    encoded = keyed(docs).select(*DOCUMENT_KEY, "doc.doc_id", tokens.alias("tokens"))
+    encoded = stored(encoded.select(*DOCUMENT_KEY, F.col("doc_id").cast("long"), "tokens.*"), "tokens")
     placed = scan(encoded, [], ["curve_key", *DOCUMENT_KEY], _MIN_RANGE_ROWS, position=sum_before(F.col("doc_tokens")))
     return placed.drop(*DOCUMENT_KEY).mapInArrow(partial(_cut, sequence_tokens=sequence_tokens), _PIECES)
 

@@ -130,8 +130,8 @@ def _record(stream: BinaryIO) -> dict[str, Any]:
 
     digest = header.get("warc-payload-digest")
     is_whole = header["warc-type"] == "response" and not {"warc-truncated", "warc-segment-number"} & header.keys()
-    is_plain = "chunked" not in (http_head or "").lower()
-    if is_whole and is_plain and _BASE32_SHA1.fullmatch(digest or "") and digest != _labelled(hashlib.sha1(payload).digest()):
+    is_checkable = "chunked" not in (http_head or "").lower() and _BASE32_SHA1.fullmatch(digest or "")
+    if is_whole and is_checkable and digest != _labelled(hashlib.sha1(payload).digest()):
         raise ValueError(f"{header['warc-record-id']} does not match its digest")
     return {
         "record_id": header["warc-record-id"],
