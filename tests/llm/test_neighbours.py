@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.building import sample_rows
+from toolcast.llm import graph_search
 from toolcast.llm.corpus import stored
 from toolcast.llm.jobs import embedding_neighbours
 from toolcast.llm.neighbours import SearchEffort, nearest_neighbours
@@ -56,7 +57,8 @@ def test_descent_turns_a_poor_graph_into_a_good_one(spark):
     assert recall(0) < 0.2 and recall(4) > 0.95
 
 
-def test_a_narrow_beam_widens_among_copies_hubs_and_foreign_queries(spark):
+def test_a_narrow_beam_widens_among_copies_hubs_and_foreign_queries(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "VISITS_PER_COPY", 30)
     draw = np.random.default_rng(1)
     matrix = draw.standard_normal((3000, 24)) * draw.lognormal(0, 0.2, (3000, 1))
     matrix[::3] = matrix[0]

@@ -3,7 +3,8 @@
 Each query keeps a beam of the best nodes that it has seen. In each step the nodes that are new in
 the beam are joined to their neighbours, and these are scored where their vectors lie: the vectors
 are dealt into blocks of bounded size, and a query visits each block that holds any of its
-candidates once. Neither the graph nor the queries are ever held in one place.
+candidates once. A block that very many queries visit, as those of hubs are, is copied to as many
+tasks as it needs. Neither the graph nor the queries are ever held in one place.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from toolcast.llm.batches import lists, opens_run, runs, slices_by_weight
 from toolcast.llm.corpus import stored
 from toolcast.llm.edge_lists import EDGE_LISTS, Edges, floor_of, keep_best, vector_matrix
 from toolcast.llm.nn_descent import neighbourhoods
-from toolcast.operators.joins import never_broadcast, stack
+from toolcast.operators.joins import lookup, never_broadcast, stack
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 # Every search may start at this many of the longest vectors and at as many chosen by hash.
 ENTRY_NODES = 16
 BLOCK_COMPONENTS = 1 << 21
+VISITS_PER_COPY = 100_000
 # A search ends once a step improves the answers of no more than this share of the queries.
 SETTLED_SHARE = 0.02
 
@@ -65,16 +67,17 @@ class GraphSearch:
         own = queries.join(self._nodes.withColumnRenamed("node", "own"), "vector", "left")
         entries = self._entries["node"].to_numpy(), vector_matrix(self._entries["vector"].combine_chunks())
         beams = stored(own.mapInArrow(partial(_enter, entries=entries, width=width), EDGE_LISTS), "beams")
-        step, improving = 0, 1.0
+        step, improving, may_crowd = 0, 1.0, beams.count() > VISITS_PER_COPY
         while improving > SETTLED_SHARE:
             step += 1
-            beams = stored(keep_best(beams.union(self._step(queries, beams, width, step)), width), "beams")
+            found = self._scored(self._visits(queries, beams, width, step), step, may_crowd)
+            beams = stored(keep_best(beams.union(found), width), "beams")
             improved = F.array_contains(F.slice("steps", 1, answers), step)
             improving = beams.agg(F.avg(improved.cast("int"))).first()[0] or 0
         return beams
 
-    def _step(self, queries: DataFrame, beams: DataFrame, width: int, step: int) -> DataFrame:
-        """The neighbours of the nodes found in the step before, as far as they can enter their beams."""
+    def _visits(self, queries: DataFrame, beams: DataFrame, width: int, step: int) -> DataFrame:
+        """The neighbours of the nodes found in the step before, per query and block."""
         places = beams.select("node", floor_of(width).alias("floor"), F.inline(F.arrays_zip("others", "steps")))
         frontier = places.where(F.col("steps") == step - 1).select("node", "floor", F.col("others").alias("centre"))
         reached = (
@@ -85,9 +88,18 @@ class GraphSearch:
             .join(queries, "node")
         )
         schema = f"block long, others array<long>, node long, floor double, vector {dict(queries.dtypes)['vector']}"
-        visits = reached.mapInArrow(partial(_route, block_count=self._block_count), schema)
-        # A block's own row has no `node`, so it sorts before its visitors.
-        by_block = stack([visits, self._blocks]).repartition("block").sortWithinPartitions("block", "node")
+        return reached.mapInArrow(partial(_route, block_count=self._block_count), schema)
+
+    def _scored(self, visits: DataFrame, step: int, may_crowd: bool) -> DataFrame:
+        """The edge lists of the visited nodes that can enter their queries' beams."""
+        blocks, task_key = self._blocks, ["block"]
+        if may_crowd:
+            visits, task_key = stored(visits, "visits"), ["block", "copy"]
+            copies = visits.groupBy("block").agg(F.ceil(F.count("*") / VISITS_PER_COPY).alias("copy"))
+            visits = lookup(visits, copies, ["block"]).withColumn("copy", F.pmod(F.xxhash64("node"), "copy") + 1)
+            blocks = blocks.join(copies, "block").withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
+        # A block's own rows have no `node`, so they sort before its visitors.
+        by_block = stack([visits, blocks]).repartition(*task_key).sortWithinPartitions("block", "node")
         return by_block.mapInArrow(partial(_score, step=step), EDGE_LISTS)
 
 
@@ -133,10 +145,10 @@ def _score(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for block in runs(batch["block"].to_numpy()):
             visits = batch[block]
-            if not visits["node"][0].is_valid:
+            if own_rows := visits["node"].null_count:
                 members = visits["others"][0].values.to_numpy()
                 vectors = vector_matrix(visits["vector"][:1]).reshape(len(members), -1)
-                visits = visits[1:]
+                visits = visits[own_rows:]
             if len(visits):
                 yield _visit(visits, members, vectors, step).to_batch()
 
