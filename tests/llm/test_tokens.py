@@ -93,8 +93,9 @@ def test_only_distinct_misses_are_appended(spark, tmp_path):
 def test_counts_stored_twice_multiply_no_rows(spark, tmp_path):
     docs, path = documents(spark, [(1, "a b")]), tokenizer_path(COUNTING_TOKENIZER)
     count_tokens(docs, path, str(tmp_path))
-    for part in list(tmp_path.glob("*/*.parquet")):
+    for part in list(tmp_path.rglob("*.parquet")):
         part.with_name(f"again-{part.name}").write_bytes(part.read_bytes())
+    assert spark.read.parquet(str(tmp_path)).count() == 2
     assert bag(count_tokens(docs, path, str(tmp_path))) == Counter([(1, 3, 2, True)])
 
 

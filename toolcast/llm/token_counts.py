@@ -1,13 +1,14 @@
 """Token counts through a cache, so that no content is encoded twice for one version of a tokenizer.
 
 The cache is a Parquet table of `content_digest` and `n_tokens`, partitioned by `tokenizer_digest`.
-It is only ever appended to. A count follows from its two digests, so rows that a stopped or
-concurrent run has written twice agree.
+Each run appends a folder of its own. A count follows from its two digests, so rows that a stopped
+or concurrent run has written twice agree.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFr
         texts = digested.select("content_digest", "text").dropDuplicates(["content_digest"])
         n_tokens = map_texts(F.col("text"), partial(_counts, encoder=encoder), "long", 4 * SLICE_BYTES)
         counted = texts.join(misses, "content_digest", "left_semi").select("content_digest", n_tokens.alias("n_tokens"))
-        counted.write.mode("append").parquet(partition)
+        counted.write.parquet(f"{partition}/run={uuid4().hex}")
 
     counts = _cached_counts(spark, partition).distinct()
     known = counts.join(misses.withColumn("missed", F.lit(True)), "content_digest", "left")
@@ -63,7 +64,7 @@ def content_digest(text: Column, encoder: Encoder) -> Column:
 
 def _cached_counts(spark: SparkSession, partition: str) -> DataFrame:
     folders = [partition] if list_names(spark, partition) else []
-    return spark.read.schema("content_digest binary, n_tokens long").parquet(*folders)
+    return spark.read.schema("content_digest binary, n_tokens long").parquet(*folders, recursiveFileLookup=True)
 
 
 def _counts(texts: pa.Array, encoder: Encoder) -> pa.Array:
