@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcast.llm.batches import binaries_as_rows, flat_bytes, map_texts, rows_as_binaries, split_words, unit_rows
+from toolcast.llm.corpus import stored
 
 WORD_BUCKETS = 768
 SHAPE_BUCKETS = 240
@@ -64,7 +65,7 @@ def fit_space(
     """
     marked = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
     present = marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = stored(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "examples")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     terms = map_texts(F.col("text"), lambda part: rows_as_binaries(term_weights(part)), "binary")
