@@ -15,7 +15,12 @@ from toolcast.plans.devices.opportunities import opportunity_refresh
 from toolcast.plans.devices.releases import device_release_refresh, device_update_events
 from toolcast.plans.features import sql
 from toolcast.plans.features.loyalty import shop_loyalty_refresh
-from toolcast.plans.features.monthly import MonthlyTables, product_line_matrix, shop_technician_matrix
+from toolcast.plans.features.monthly import (
+    MonthlyTables,
+    monthly_features_append,
+    product_line_matrix,
+    shop_technician_matrix,
+)
 from toolcast.plans.features.serials import serial_features_refresh
 from toolcast.plans.features.snapshots import SNAPSHOT_KEY
 from toolcast.plans.orders.load import serial_guess_update
@@ -37,6 +42,14 @@ def test_a_serial_refresh_leaves_both_matrices_and_stores_true_loyalty(spark, sm
     tables.validate()
 
 
+def test_an_append_takes_its_ids_from_a_matrix_that_was_built_alone(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "data", order_ledger=OWNER)
+    shop_technician_matrix(spark, data_dir, warehouse.root)
+    monthly_features_append(spark, data_dir, warehouse.root)
+    stored = MonthlyTables(warehouse).technicians.read().select("idx", "date_predict")
+    assert sorted(stored.collect()) == [(1, date(2023, 5, 1)), (2, date(2023, 6, 1))]
+
+
 def test_loyalty_builds_on_the_stored_opportunities_and_serials(spark, tmp_path, warehouse):
     lead = {"opportunityid": 1, "cartridgeelectronicserialnumber": "42" * 12, "upgradedate": date(2023, 1, 1)}
     guess = {"idx": 1, "serialnumber_guess": "B" * 12}

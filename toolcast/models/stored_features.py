@@ -55,7 +55,8 @@ def joined_tables(tables: MonthlyTables) -> DataFrame:
     amounts = f"array_compact(array({', '.join([zero, *cells])}))"
     total = f"aggregate({amounts}, {zero}, (total, cell) -> CAST(total + cell AS {MONEY_TOTAL})) AS spend_total"
     keys = ["idx", "date_predict"]
-    spend = tables.spend.table.read().selectExpr(*keys, total, *(f"double({cell}) AS {cell}" for cell in cells))
+    doubles = (f"double({cell}) AS {cell}" for cell in cells)
+    spend = tables.spend.table.read(sparse=True).selectExpr(*keys, total, *doubles)
     technicians = tables.technicians.read().select(*keys, *TECHNICIAN_COUNTS)
     training = tables.training.read().select(*keys, "partyid", "gap_day", "tier", "di_purchased", "label3")
     joined = training.join(never_broadcast(spend), keys, "left").join(never_broadcast(technicians), keys, "left")

@@ -34,7 +34,7 @@ from toolcast.plans.features.training import TrainingReport, report_on, serial_t
 from toolcast.plans.ledger import read_ledger, shop_rows
 from toolcast.session import concurrently, session_defaults
 from toolcast.sources.scratch import cached
-from toolcast.sources.tables import Months, Staged, Warehouse
+from toolcast.sources.tables import Months, Staged, Table, Warehouse
 
 MONTHLY_TRAINING = "monthly_training"
 
@@ -108,23 +108,24 @@ class MonthlyTables:
         return self._noted_month(_MISSING)
 
     def highest_idx_before(self, day: date) -> int:
-        """The highest `idx` among the stored snapshots before `day`, which lies in their last month; else 0."""
-        earlier = [month for month in self.training.months() if month < day]
-        if not earlier:
-            return 0
-        return self.training.read().where(F.col("date_predict") == earlier[-1]).agg(F.max("idx")).first()[0]
+        """The highest `idx` among the stored snapshots before `day`; 0 if there are none."""
+        return _highest_idx(self.training, day)
 
     def write_training(self, ledger: DataFrame, loyalty: DataFrame, calendar: Calendar) -> TrainingReport:
         """First step of an append: replace the stored snapshots from the calendar's first date on.
 
         Their ids are about to be reused, so the other tables give them up first and never describe the
-        wrong snapshot, even if the run stops here. As `idx` counts by date, those ids are whole months.
+        wrong snapshot, even if the run stops here. As `idx` counts by date, those ids are whole months,
+        unless a table was built on its own from other snapshots.
         """
-        training, report = self._stage_training(ledger, loyalty, calendar, self.highest_idx_before(calendar.first))
+        kept = self.highest_idx_before(calendar.first)
+        training, report = self._stage_training(ledger, loyalty, calendar, kept)
         first = min(calendar.first, self.first_month() or calendar.first)
         self.training.note({_FIRST: str(first), _MISSING: str(calendar.first)})
         for table in (self.spend.table, self.technicians, self.serials):
             table.trim(Months(before=calendar.first))
+            if _highest_idx(table, calendar.first) > kept:
+                table.trim(f"idx <= {kept}")
         self.training.publish(training, Months(before=calendar.first))
         return report
 
@@ -234,3 +235,11 @@ def shop_technician_matrix(
     with tables.indexed_snapshots(ledger, calendar) as snapshots:
         tables.technicians.replace(monthly_technician_rows(snapshots, ledger, calendar))
     return tables.technicians.read()
+
+
+def _highest_idx(table: Table, before: date) -> int:
+    """A table's highest `idx` before a month, which takes reading only the last month with rows."""
+    for month in reversed([month for month in table.months() if month < before]):
+        if highest := table.read_month(month).agg(F.max("idx")).first()[0]:
+            return highest
+    return 0

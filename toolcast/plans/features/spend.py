@@ -13,7 +13,7 @@ from toolcast.functions.orders import SPEND_FAMILIES
 from toolcast.operators.calendars import partition_for_spreading, spread_over
 from toolcast.operators.joins import lookup, never_broadcast
 from toolcast.operators.trailing import trailing_quarter, trailing_sums
-from toolcast.operators.wide import WIDE_ROW_SETTINGS, fill_wide, find_labels, labels_of, to_long, to_wide
+from toolcast.operators.wide import WIDE_ROW_SETTINGS, find_labels, labels_of, to_long, to_wide
 from toolcast.periods import TRAILING_DAYS, Calendar
 from toolcast.plans.features.snapshots import SNAPSHOT_KEY
 from toolcast.plans.ledger import is_device, looked_back_on, order_day, party_rows
@@ -42,15 +42,15 @@ class SpendTable:
 
     def product_lines(self) -> list[str]:
         """The sorted product lines that have a column."""
-        return labels_of(self.table.read(), self.keys) if self.table.exists() else []
+        return labels_of(self.table.read(sparse=True), self.keys) if self.table.exists() else []
 
     def read(self) -> DataFrame:
         """The wide table, with sorted columns and no nulls."""
-        return fill_wide(self.table.read(), self.keys)
+        return self.table.read()
 
     def read_cells(self) -> DataFrame:
         """One row per non-zero cell: the keys, `product_line` and `spend`."""
-        return to_long(self.table.read(), self.keys, "product_line", "spend")
+        return to_long(self.table.read(sparse=True), self.keys, "product_line", "spend")
 
     def stage(self, sparse: DataFrame) -> Staged:
         """Write `with_spend_cells` rows without showing them yet. They are clustered by date while still sparse."""

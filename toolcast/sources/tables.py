@@ -34,7 +34,7 @@ Part = dict[str, Any]
 
 # Beyond this many folders, a table's small ones are merged, which keeps its scans and upserts few.
 MAX_FOLDERS = 32
-# The note that lists a wide table's keys; SQL sees its other columns sorted and with 0 for null.
+# The note that lists a wide table's keys; its other columns are read sorted and with 0 in empty cells.
 WIDE_KEYS = "wide_keys"
 
 _ALL = "true"
@@ -99,20 +99,32 @@ class Table:
         self._publish(self._current(), notes)
 
     def months(self) -> list[date]:
-        """The sorted months that have rows. Only rows that were not written by month are read for this."""
+        """The sorted months that are stored. Only rows that were not written by month are read for this."""
         parts = self._current()["parts"]
         if all("month" in part for part in parts):
             return sorted({date.fromisoformat(part["month"]) for part in parts})
         return sorted(month for (month,) in self.read().select(self.month_column).distinct().collect())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
+    def read(self, sparse: bool = False) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned DataFrame.
+
+        With `sparse`, the empty cells of a wide table stay null, which is cheaper.
+        """
         current = self._current()
         if not current["schema"]["fields"]:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         rows = self.read_staged(Staged(current["parts"], StructType.fromJson(current["schema"])))
+        if WIDE_KEYS in current["notes"] and not sparse:
+            return fill_wide(rows, current["notes"][WIDE_KEYS])
         return Merge(**current["merge"]).apply(rows) if "merge" in current else rows
 
+    def read_month(self, month: date) -> DataFrame:
+        """One month's rows as they are stored, without so much as listing the other months' files."""
+        current = self._current()
+        parts = [part for part in current["parts"] if part.get("month") in (None, str(month))]
+        rows = self.read_staged(Staged(parts, StructType.fromJson(current["schema"])))
+        return rows.where(F.col(self.month_column) == month)
+
     def read_staged(self, staged: Staged) -> DataFrame:
         """The rows that `stage` wrote."""
         folders = defaultdict(list)
@@ -182,8 +194,7 @@ class Table:
 
     def register_view(self) -> None:
         """Let the session's SQL read the table's present rows by its name."""
-        keys = self.notes().get(WIDE_KEYS)
-        (fill_wide(self.read(), keys) if keys else self.read()).createOrReplaceTempView(f"`{self.name}`")
+        self.read().createOrReplaceTempView(f"`{self.name}`")
 
     def folders(self) -> list[str]:
         """The Parquet folders that the table consists of now."""
@@ -255,14 +266,21 @@ class Warehouse:
         """The table called `name`, which need not exist yet."""
         return Table(self.spark, f"{self.root}/{name}")
 
+    def tables(self) -> list[Table]:
+        """The tables that have been stored here."""
+        return [table for table in map(self.table, list_names(self.spark, self.root)) if table.exists()]
+
     def register_views(self) -> list[str]:
         """Make every stored table readable by name in this session's SQL, and return the names.
 
         From now on the names follow this session's writes to the warehouse, new tables included. Call
-        this again to see the writes of other sessions.
+        this again to see the writes of other sessions. A session names one warehouse's tables at a time.
         """
+        former = self.spark.conf.get(_VIEWED_WAREHOUSE, None)
+        for table in Warehouse(self.spark, former).tables() if former else []:
+            self.spark.catalog.dropTempView(table.name)
         self.spark.conf.set(_VIEWED_WAREHOUSE, self.root)
-        tables = [table for table in map(self.table, list_names(self.spark, self.root)) if table.exists()]
+        tables = self.tables()
         for table in tables:
             table.register_view()
         return [table.name for table in tables]
