@@ -101,7 +101,7 @@ def test_shortcuts_agree_with_the_edit_distance(spark):
     assert edit_distance(*texts[:2]) == duckdb.execute("SELECT levenshtein(?, ?)", texts[:2]).fetchone()[0]
 
 
-@pytest.mark.parametrize(("forms", "tables"), [(0, 4), (10**8, 10), (10**11, 20)])
+@pytest.mark.parametrize(("forms", "tables"), [(0, 4), (10**8, 10), (10**10, 20)])
 def test_some_key_survives_any_three_differing_bits(forms, tables):
     masks = block_masks(3, forms)
     assert len(masks) == tables
@@ -110,8 +110,8 @@ def test_some_key_survives_any_three_differing_bits(forms, tables):
 
 
 def test_the_first_occurrence_stays_and_emptied_documents_go(spark):
-    rows = [(2, "Share this page!\n\n---\nSecond text\nsecond  TEXT."), (1, "share, this page\n---"), (3, "SECOND text\n")]
-    kept = drop_repeated_lines(documents(spark, rows))
+    rows = [(2, "Share this page!\n\n---\nSecond text\nsecond  TEXT."), (1, "share, this page\n---")]
+    kept = drop_repeated_lines(documents(spark, [*rows, (3, "SECOND text\n")]))
     assert bag(kept, "doc_id", "text") == Counter([(1, "share, this page\n---"), (2, "\n---\nSecond text")])
 
 

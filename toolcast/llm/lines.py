@@ -23,9 +23,9 @@ from toolcast.operators.graph import connected_components
 from toolcast.operators.joins import lookup, never_broadcast
 
 # The number of unrelated forms that may share a bucket on average before longer keys are used.
-CHANCE_BUCKET_ROWS = 64
+CHANCE_BUCKET_ROWS = 4
 # A bucket is crowded beyond this many of the first tiles, and each further pass has tiles this many times larger.
-CROWDED_TILES = 8
+CROWDED_TILES = 4
 TILE_GROWTH = 1024
 
 _PLACE = [*DOCUMENT_KEY, "line_number"]
@@ -41,7 +41,7 @@ class LineMatch:
 
     max_distance: int = 3
     min_similarity: float = 0.8
-    tile_rows: int = 16
+    tile_rows: int = 12
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_distance < 32 and 0 <= self.min_similarity <= 1 and self.tile_rows > 0):
@@ -138,14 +138,15 @@ def _linked_forms(corpus: DataFrame, forms: DataFrame, match: LineMatch) -> Data
     """The `root` of its group for each `node` that is not a root itself."""
     masks = block_masks(match.max_distance, forms.count())
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    members = forms.select("node", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("rows"))
+    columns = ["node", "fingerprint", F.explode(F.array(*keys)).alias("bucket")]
+    # A bucket's size only decides how its work is divided, so an estimate from every n-th form will do.
+    probes = forms.where(F.pmod(F.xxhash64("node"), F.lit(match.tile_rows)) == 0).select(*columns)
+    sizes = probes.groupBy("bucket").agg((F.count("*") * match.tile_rows).alias("rows"))
     crowded = stored(sizes.where(F.col("rows") > CROWDED_TILES * match.tile_rows), "crowded-buckets")
-    members = lookup(members, crowded, ["bucket"])
-    crowd = stored(members.dropna(subset=["rows"]), "crowd")
+    members = lookup(forms.select(*columns), crowded, ["bucket"])
+    crowd = stored(members.where(F.col("rows").isNotNull()), "crowd")
 
-    alone = members.withColumns({"group": F.col("node"), "order": F.col("node")})
-    pairs = stored(_close_pairs(alone, alone, match.tile_rows, match), "line-pairs")
+    pairs = stored(_close_pairs(members, members, match.tile_rows, match, "node", "node"), "line-pairs")
     compared = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).union(crowd.select("node"))
     texts = _lines_of(corpus, forms.join(compared.distinct(), "node", "left_semi"))
     roots = connected_components(_verified(pairs, texts, match))
@@ -154,7 +155,7 @@ def _linked_forms(corpus: DataFrame, forms: DataFrame, match: LineMatch) -> Data
     while tile_rows < most_rows:
         grouped = _with_groups(crowd.where(F.col("rows") > tile_rows), roots)
         tile_rows *= TILE_GROWTH
-        pairs = _close_pairs(grouped.where(F.col("order") >= 0), grouped, tile_rows, match)
+        pairs = _close_pairs(grouped.where(F.col("order") >= 0), grouped, tile_rows, match, "group", "order")
         merged = connected_components(_verified(pairs, texts, match))
         moved = lookup(roots, merged.toDF("root", "merged"), ["root"]).select("node", F.coalesce("merged", "root"))
         roots = stored(merged.union(moved), "line-groups")
@@ -170,21 +171,22 @@ def _with_groups(crowd: DataFrame, roots: DataFrame) -> DataFrame:
     return stored(lookup(grouped, largest, ["bucket"]).select(*crowd.columns, "group", order), "crowd")
 
 
-def _close_pairs(probes: DataFrame, members: DataFrame, tile_rows: int, match: LineMatch) -> DataFrame:
+def _close_pairs(
+    probes: DataFrame, members: DataFrame, tile_rows: int, match: LineMatch, group: str, order: str
+) -> DataFrame:
     """The nodes and groups (`a`, `b`) of probes and of members of a lower `order` in their tile, if few bits apart."""
     tile = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("rows") / tile_rows))).alias("tile")
-    columns = F.struct("node", "group", "order", "fingerprint")
-    left, right = probes.select(tile, columns.alias("a")), members.select(tile, columns.alias("b"))
-    met = left.join(never_broadcast(right), "tile")
+    columns = [tile, *dict.fromkeys(["node", "fingerprint", group, order])]
+    met = probes.select(*columns).alias("a").join(never_broadcast(members.select(*columns)).alias("b"), "tile")
     distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    close = met.where((distance <= match.max_distance) & (F.col("a.order") > F.col("b.order")))
-    return close.select("a.node", "b.node", "a.group", "b.group").toDF("node_a", "node_b", "a", "b").distinct()
+    close = met.where((distance <= match.max_distance) & (F.col(f"a.{order}") > F.col(f"b.{order}")))
+    return close.select("a.node", "b.node", f"a.{group}", f"b.{group}").toDF("node_a", "node_b", "a", "b").distinct()
 
 
 def _lines_of(corpus: DataFrame, forms: DataFrame) -> DataFrame:
     """The normalised `line` of each `node`, fetched from its document, which is split only once."""
     wanted = forms.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_number")).alias("wanted"))
-    found = corpus.join(stored(wanted, "wanted-lines"), DOCUMENT_KEY)
+    found = corpus.join(never_broadcast(stored(wanted, "wanted-lines")), DOCUMENT_KEY)
     places = found.withColumn("lines", _split_lines(F.col("doc.text"))).select("lines", F.inline("wanted"))
     line = normalise_line(F.get("lines", "line_number")).alias("line")
     return stored(places.select("node", line).distinct(), "lines")
