@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from toolcast.llm.corpus import DOCUMENT_KEY, keyed, stored
 from toolcast.operators.graph import connected_components
 from toolcast.operators.joins import lookup, never_broadcast
+from toolcast.session import session_defaults
 
 # The number of unrelated forms that may share a bucket on average before longer keys are used.
 CHANCE_BUCKET_ROWS = 4
@@ -29,6 +30,8 @@ CROWDED_TILES = 4
 TILE_GROWTH = 1024
 
 _PLACE = [*DOCUMENT_KEY, "line_number"]
+# A line has fewer than 2 ** 31 bytes, so its votes cannot overflow, and checking each sum triples their cost.
+_UNCHECKED_SUMS = {"spark.sql.ansi.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,9 @@ def dedup_lines(docs: DataFrame, match: LineMatch = DEFAULT_MATCH) -> DataFrame:
     play no part, and an empty table gives no rows.
     """
     corpus = keyed(docs)
-    forms = stored(_forms(corpus), "line-forms")
+    with session_defaults(docs.sparkSession, _UNCHECKED_SUMS):
+        forms = _forms(corpus)
+    forms = stored(forms, "line-forms")
     kept = forms.join(_later_forms(forms, _linked_forms(corpus, forms, match)), "node", "left_anti")
     kept_lines = stored(kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_number").alias("kept")), "kept-lines")
 
@@ -201,29 +206,38 @@ def _verified(pairs: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame
 def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The (`a`, `b`) of the rows whose differing normalised `line_a` and `line_b` are similar enough.
 
-    The edit distance takes quadratic time, so it is spared where that changes nothing. Words that both
-    lines begin or end with are cut off. A pair passes if replacing its unequal words does, and fails if
-    one side lacks too many of the other's word triples, of which an edit can destroy three.
+    The edit distance takes quadratic time, so it is spared where that changes nothing. A pair passes
+    if replacing its unequal words does. Otherwise the words that both lines begin or end with are cut
+    off, and it fails if one side lacks too many of the other's word pairs or triples.
     """
     pairs = pairs.withColumns({"left": F.split("line_a", " "), "right": F.split("line_b", " ")})
     longer = F.greatest(F.size("left"), F.size("right"))
     pairs = pairs.withColumn("allowed", (longer * (1 - F.lit(min_similarity).cast("decimal(10, 9)"))).cast("int"))
     agreement = F.zip_with("left", "right", lambda x, y: x.eqNullSafe(y))
+    replacing_passes = F.size(F.array_remove(agreement, True)) <= F.col("allowed")
+    # The words of settled pairs become null, which spares them all that follows.
+    pairs = pairs.withColumn("settled", replacing_passes)
+    pairs = pairs.withColumns({side: F.when(~F.col("settled"), F.col(side)) for side in ("left", "right")})
     for _ in ("start", "end"):
         rests = {side: F.reverse(F.slice(side, F.col("unequal"), F.size(side))) for side in ("left", "right")}
         pairs = pairs.withColumn("unequal", F.array_position(agreement, False).cast("int")).withColumns(rests)
     pairs, allowed = pairs.withColumn("alphabet", F.array_union("left", "right")), F.col("allowed")
     is_similar = (
-        F.when(F.size(F.array_remove(agreement, True)) <= allowed, True)
-        .when(F.size(F.array_except(_triples("left"), _triples("right"))) > 3 * allowed, False)
+        F.when(F.col("settled") | replacing_passes, True)
+        .when((_least_edits(2) > allowed) | (_least_edits(3) > allowed), False)
         .otherwise(F.call_function("levenshtein", _spelt("left"), _spelt("right"), allowed) >= 0)
     )
     return pairs.select(_only_if(is_similar, F.struct("a", "b")))
 
 
-def _triples(words: str) -> Column:
-    thirds = F.slice(words, 3, F.size(words))
-    return F.transform(thirds, lambda third, place: F.xxhash64(F.get(words, place), F.get(words, place + 1), third))
+def _least_edits(width: int) -> Column:
+    """A lower bound on the edit distance: one edit destroys at most `width` runs of so many words."""
+
+    def runs(words: str) -> Column:
+        lasts = F.slice(words, width, F.size(words))
+        return F.transform(lasts, lambda _, start: F.xxhash64(*(F.get(words, start + step) for step in range(width))))
+
+    return F.size(F.array_except(runs("left"), runs("right"))) / width
 
 
 def _spelt(words: str) -> Column:
