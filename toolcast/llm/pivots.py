@@ -1,6 +1,6 @@
 """Linking all 64-bit fingerprints within a Hamming radius, by their distances to pivots.
 
-A fingerprint's distances to fixed reference fingerprints, the pivots, are its coordinates. By the
+A fingerprint's distances to some fixed fingerprints, the pivots, are its coordinates. By the
 triangle inequality, two fingerprints within the radius differ by no more than the radius in any
 coordinate. The coordinates are used twice:
 
