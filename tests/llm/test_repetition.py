@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.building import bag, documents, odd_rows, plan_of, prose, sample_rows, words_of
 from toolcast.llm.jobs import repetition_verdicts
-from toolcast.llm.repetition import RepetitionRules, drop_repetitive, judge_repetition, maximal_repeats, suffix_array
+from toolcast.llm.repetition import RepetitionRules, assess_repetition, drop_repetitive, maximal_repeats, suffix_array
 
 SEQUENCES = st.lists(st.integers(1, 3), max_size=40).map(lambda symbols: [*symbols, 0])
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "covered_words"]
@@ -59,7 +59,7 @@ def test_sample_matches_counting_windows(spark, sample_dir):
 def test_spans_and_longest_repeat_match_brute_force(spark):
     draw = random.Random(1)
     texts = [" ".join(draw.choices("abc", k=draw.randint(0, 50))) for _ in range(150)]
-    for row in judge_repetition(documents(spark, enumerate(texts)), RepetitionRules(min_repeat_words=4)).collect():
+    for row in assess_repetition(documents(spark, enumerate(texts)), RepetitionRules(min_repeat_words=4)).collect():
         words = words_of(texts[row.doc_id])
         covered = [at for start, end in row.repeat_spans for at in range(start, end)]
         assert covered == sorted(in_repeated_windows(words, 4))
@@ -72,7 +72,7 @@ def test_each_limit_rejects_on_its_own(spark):
 
     texts = [prose(1, 50), prose(1, 49), with_repeat(15, 70), with_repeat(15, 69)]
     texts += [with_repeat(200, 5000), with_repeat(201, 5000), "spam " * 100_000]
-    verdicts = judge_repetition(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    verdicts = assess_repetition(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert [row.kept for row in verdicts] == [True, False, True, False, True, False, False]
     assert [row.base_failed for row in verdicts] == [False, True, False, False, False, False, True]
     assert verdicts[-1].longest_repeat == 99_999
@@ -81,11 +81,11 @@ def test_each_limit_rejects_on_its_own(spark):
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows(), clashing=True)
     expected = Counter((row[0], *measures(row[1])) for row in odd_rows())
-    assert bag(judge_repetition(docs), "doc_id", *MEASURES) == expected
+    assert bag(assess_repetition(docs), "doc_id", *MEASURES) == expected
     kept = drop_repetitive(docs)
     assert kept.schema == docs.schema
     assert bag(kept, "doc_id") == Counter([(1,), (1,), (2,), (2,), (None,), (7,)])
 
 
 def test_empty_table(spark):
-    assert judge_repetition(documents(spark, [])).collect() == []
+    assert assess_repetition(documents(spark, [])).collect() == []

@@ -20,7 +20,7 @@ from toolcast.llm.mixing import draw_copies
 from toolcast.llm.near_duplicates import near_duplicate_groups
 from toolcast.llm.neighbours import nearest_neighbours
 from toolcast.llm.packing import pack_documents
-from toolcast.llm.repetition import judge_repetition
+from toolcast.llm.repetition import assess_repetition
 from toolcast.llm.token_counts import count_tokens
 from toolcast.llm.tokenization import tokenizer_path
 from toolcast.llm.warc import assemble_captures, read_records, write_archives
@@ -112,7 +112,7 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size and repetition, and whether the quality rules keep it."""
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    verdicts = judge_repetition(read_table(spark, data_dir))
+    verdicts = assess_repetition(read_table(spark, data_dir))
     return verdicts.select("doc_id", *base, "kept", "covered_words", "longest_repeat", "repeat_spans")
 
 

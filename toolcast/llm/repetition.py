@@ -59,7 +59,7 @@ class RepetitionRules:
 DEFAULT_RULES = RepetitionRules()
 
 
-def judge_repetition(docs: DataFrame, rules: RepetitionRules = DEFAULT_RULES) -> DataFrame:
+def assess_repetition(docs: DataFrame, rules: RepetitionRules = DEFAULT_RULES) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the `repetition_profile`, `base_failed` and `kept`.
 
     Only the text decides, so repeated rows get equal results, a null id passes through and other
@@ -73,7 +73,7 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = DEFAULT_RULES) ->
 
 
 def drop_repetitive(docs: DataFrame, rules: RepetitionRules = DEFAULT_RULES) -> DataFrame:
-    """The rows that `judge_repetition` keeps, with all their columns unchanged, whatever their names."""
+    """The rows that `assess_repetition` keeps, with all their columns unchanged, whatever their names."""
     return docs.where(rules.keep(repetition_profile(F.col("text"), rules.min_repeat_words)))
 
 
