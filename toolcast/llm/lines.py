@@ -30,6 +30,8 @@ CROWDED_TILES = 4
 TILE_GROWTH = 1024
 
 _PLACE = [*DOCUMENT_KEY, "line_number"]
+# The lowest bit of each of the two counts in a sum of votes.
+_BOTH = 2**32 + 1
 # A line has fewer than 2 ** 31 bytes, so its votes cannot overflow, and checking each sum triples their cost.
 _UNCHECKED_SUMS = {"spark.sql.ansi.enabled": "false"}
 
@@ -129,13 +131,11 @@ def _forms(corpus: DataFrame) -> DataFrame:
     firsts = normalised.withColumns(digests).groupBy(*digests).agg(F.min(F.struct(*_PLACE, "line")).alias("first"))
     words = firsts.select(*digests, "first.*").select(*digests, *_PLACE, F.explode(F.split("line", " ")).alias("word"))
     hashed = words.withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
-    sums = (F.expr(f"sum((shiftright(hash, {bit}) & {2**32 + 1}) * weight) AS votes_{bit}") for bit in range(32))
-    votes = hashed.groupBy(*digests, *_PLACE).agg(F.sum("weight").alias("total"), *sums)
-    bits = " | ".join(
-        f"shiftleft(if(2 * (votes_{bit} & {2**32 - 1}) > total, 1L, 0L)"
-        f" | if(2 * shiftright(votes_{bit}, 32) > total, {2**32}, 0L), {bit})"
-        for bit in range(32)
-    )
+    sums = (F.expr(f"sum((shiftright(hash, {bit}) & {_BOTH}) * weight) AS votes_{bit}") for bit in range(32))
+    # Added to both counts of a sum, this sets their bit 30 where they are over half of all votes.
+    lift = ((2**30 - 1 - F.shiftright(F.sum("weight"), 1)) * _BOTH).alias("lift")
+    votes = hashed.groupBy(*digests, *_PLACE).agg(lift, *sums)
+    bits = " | ".join(f"shiftleft(shiftright(votes_{bit} + lift, 30) & {_BOTH}, {bit})" for bit in range(32))
     return votes.select(F.monotonically_increasing_id().alias("node"), *_PLACE, F.expr(bits).alias("fingerprint"))
 
 
