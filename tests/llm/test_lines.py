@@ -12,9 +12,11 @@ import regex
 import xxhash
 
 from tests.llm.building import WORDS, bag, documents, groups_of, odd_rows, plan_of, prose, sample_rows
-from toolcast.llm import lines
+from toolcast.llm import line_groups, lines
+from toolcast.llm.edit_similarity import similar_pairs
 from toolcast.llm.jobs import deduplicated_lines
-from toolcast.llm.lines import LineMatch, block_masks, dedup_lines, drop_repeated_lines, similar_pairs
+from toolcast.llm.line_groups import DEFAULT_MATCH, LineMatch, block_masks
+from toolcast.llm.lines import dedup_lines, drop_repeated_lines
 
 
 def normalised(line):
@@ -44,7 +46,7 @@ def is_similar(line_a, line_b, least):
     return edit_distance(a, b) <= round((1 - least) * max(len(a), len(b)), 6)
 
 
-def expected_texts(rows, match=lines.DEFAULT_MATCH):
+def expected_texts(rows, match=DEFAULT_MATCH):
     """By comparing all pairs of lines; `rows` must have distinct ids."""
 
     def linked(a, b):
@@ -78,11 +80,13 @@ def test_sample_matches_comparing_all_pairs(spark, small_dir):
     assert bag(deduplicated_lines(spark, small_dir), "doc_id", "text") == expected_texts(sample_rows(small_dir))
 
 
-@pytest.mark.parametrize("match", [LineMatch(tile_rows=2), LineMatch(5, 0.975, 4)])
-def test_crowded_buckets_lose_no_link_and_need_no_python(spark, monkeypatch, match):
+@pytest.mark.parametrize(("match", "loose_groups"), [(LineMatch(tile_rows=2), 999), (LineMatch(5, 0.975, 4), 5)])
+def test_crowded_buckets_lose_no_link_and_need_no_python(spark, monkeypatch, match, loose_groups):
     plans, store = [], lines.stored
-    monkeypatch.setattr(lines, "TILE_GROWTH", 16)
-    monkeypatch.setattr(lines, "stored", lambda rows, label: plans.append(plan_of(rows)) or store(rows, label))
+    monkeypatch.setattr(line_groups, "TILE_GROWTH", 16)
+    monkeypatch.setattr(line_groups, "LOOSE_GROUPS", loose_groups)
+    for module in (lines, line_groups):
+        monkeypatch.setattr(module, "stored", lambda rows, label: plans.append(plan_of(rows)) or store(rows, label))
     crowd = variants(240, 1) + variants(60, 2)
     random.Random(3).shuffle(crowd)
     rows = [(doc_id, "\n".join(crowd[doc_id::100])) for doc_id in range(100)]
@@ -92,6 +96,20 @@ def test_crowded_buckets_lose_no_link_and_need_no_python(spark, monkeypatch, mat
     assert not regex.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join([*plans, plan_of(result)]))
 
 
+def test_a_crowd_of_like_fingerprints_and_unlike_words_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def counting(pairs, least):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, least)
+
+    compared = []
+    monkeypatch.setattr(line_groups, "similar_pairs", counting)
+    # The long word outvotes the others, so all these lines have one fingerprint, but few are one edit apart.
+    rows = [(number, f"{'catalogue' * 3} page {number} of x{number}") for number in range(2000)]
+    rows += [(2000 + number, f"{'catalogue' * 3} leaf {number} of x{number}") for number in range(0, 2000, 100)]
+    assert bag(drop_repeated_lines(documents(spark, rows)), "doc_id", "text") == Counter(rows[:2000])
+    assert sum(compared) < 40 * len(rows)
+
+
 def test_shortcuts_agree_with_the_edit_distance(spark):
     draw = random.Random(4)
     texts = list({" ".join(draw.choices(["a", "b", "ab"], k=draw.randint(1, 9))) for _ in range(90)})

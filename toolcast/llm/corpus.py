@@ -37,6 +37,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def only_if(condition: Column, row: Column) -> Column:
+    """The fields of `row` where `condition` holds. Unlike a filter, this computes what it builds on only once."""
+    return F.inline(F.when(condition, F.array(row)))
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write one step of a job to shared storage, free the shuffle files behind it and read it back.
 

@@ -3,32 +3,20 @@
 Lines are normalised, and equal ones become one *form*. Two forms are linked if their SimHash
 fingerprints differ in few bits and their edit similarity is high. Of each connected group of forms,
 the first occurrence in the corpus stays.
-
-Candidates meet in buckets of equal pigeonhole blocks. Variants of one line can crowd a bucket, so
-there pairs are first sought only inside small random tiles, which already connects most of the crowd.
-Then the forms outside the bucket's largest group are compared within far larger tiles, and at last
-with the whole bucket. The groups are exactly those that comparing all pairs would give.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import combinations
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toolcast.llm.corpus import DOCUMENT_KEY, keyed, stored
-from toolcast.operators.graph import connected_components
-from toolcast.operators.joins import lookup, never_broadcast
+from toolcast.llm.corpus import DOCUMENT_KEY, keyed, only_if, stored
+from toolcast.llm.line_groups import DEFAULT_MATCH, LineMatch, linked_forms
+from toolcast.operators.joins import never_broadcast
 from toolcast.session import session_defaults
 
-# The number of unrelated forms that may share a bucket on average before longer keys are used.
-CHANCE_BUCKET_ROWS = 4
-# A bucket is crowded beyond this many of the first tiles, and each further pass has tiles this many times larger.
-CROWDED_TILES = 4
-TILE_GROWTH = 1024
-
 _PLACE = [*DOCUMENT_KEY, "line_number"]
 # The lowest bit of each of the two counts in a sum of votes.
 _BOTH = 2**32 + 1
@@ -36,26 +24,6 @@ _BOTH = 2**32 + 1
 _UNCHECKED_SUMS = {"spark.sql.ansi.enabled": "false"}
 
 
-@dataclass(frozen=True)
-class LineMatch:
-    """When two normalised lines are linked.
-
-    Their fingerprints differ in at most `max_distance` of 64 bits, and one minus their edit distance in
-    words over the longer line's words is at least `min_similarity`. `tile_rows` only divides the work.
-    """
-
-    max_distance: int = 3
-    min_similarity: float = 0.8
-    tile_rows: int = 12
-
-    def __post_init__(self) -> None:
-        if not (0 <= self.max_distance < 32 and 0 <= self.min_similarity <= 1 and self.tile_rows > 0):
-            raise ValueError("Expected a distance below 32 bits, a similarity from 0 to 1 and a positive tile size")
-
-
-DEFAULT_MATCH = LineMatch()
-
-
 def dedup_lines(docs: DataFrame, match: LineMatch = DEFAULT_MATCH) -> DataFrame:
     """Each row as the struct `doc`, with its new `text`, its `n_lines` and its `removed_lines`, from 0.
 
@@ -69,7 +37,8 @@ def dedup_lines(docs: DataFrame, match: LineMatch = DEFAULT_MATCH) -> DataFrame:
     with session_defaults(docs.sparkSession, _UNCHECKED_SUMS):
         forms = _forms(corpus)
     forms = stored(forms, "line-forms")
-    kept = forms.join(_later_forms(forms, _linked_forms(corpus, forms, match)), "node", "left_anti")
+    roots = linked_forms(forms, partial(_lines_of, corpus), match)
+    kept = forms.join(_later_forms(forms, roots), "node", "left_anti")
     kept_lines = stored(kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_number").alias("kept")), "kept-lines")
 
     lines = F.coalesce(_split_lines(F.col("doc.text")), F.array())
@@ -92,7 +61,7 @@ def drop_repeated_lines(docs: DataFrame, match: LineMatch = DEFAULT_MATCH) -> Da
     """
     is_left = has_words(F.col("text")) | (F.size("removed_lines") == 0)
     rewritten = F.col("doc").withField("text", F.col("text"))
-    return dedup_lines(docs, match).select(_only_if(is_left, rewritten))
+    return dedup_lines(docs, match).select(only_if(is_left, rewritten))
 
 
 def has_words(text: Column) -> Column:
@@ -105,20 +74,6 @@ def normalise_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]++(?<![a-z] )", " "))
 
 
-def block_masks(max_distance: int, forms: int) -> list[int]:
-    """Bit masks such that two fingerprints within `max_distance` agree under at least one.
-
-    Cut into `max_distance + n` blocks, such fingerprints have `n` equal blocks. The least `n` is taken
-    whose keys are long enough to keep chance buckets small among so many `forms`.
-    """
-    equal = 1
-    while forms > CHANCE_BUCKET_ROWS << (64 * equal // (max_distance + equal)):
-        equal += 1
-    count = max_distance + equal
-    blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
-    return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, equal)]
-
-
 def _forms(corpus: DataFrame) -> DataFrame:
     """One row per distinct normalised line: a `node` number, its first place and its `fingerprint`.
 
@@ -139,55 +94,6 @@ def _forms(corpus: DataFrame) -> DataFrame:
     return votes.select(F.monotonically_increasing_id().alias("node"), *_PLACE, F.expr(bits).alias("fingerprint"))
 
 
-def _linked_forms(corpus: DataFrame, forms: DataFrame, match: LineMatch) -> DataFrame:
-    """The `root` of its group for each `node` that is not a root itself."""
-    masks = block_masks(match.max_distance, forms.count())
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    columns = ["node", "fingerprint", F.explode(F.array(*keys)).alias("bucket")]
-    # A bucket's size only decides how its work is divided, so an estimate from every n-th form will do.
-    probes = forms.where(F.pmod(F.xxhash64("node"), F.lit(match.tile_rows)) == 0).select(*columns)
-    sizes = probes.groupBy("bucket").agg((F.count("*") * match.tile_rows).alias("rows"))
-    crowded = stored(sizes.where(F.col("rows") > CROWDED_TILES * match.tile_rows), "crowded-buckets")
-    members = lookup(forms.select(*columns), crowded, ["bucket"])
-    crowd = stored(members.where(F.col("rows").isNotNull()), "crowd")
-
-    pairs = stored(_close_pairs(members, members, match.tile_rows, match, "node", "node"), "line-pairs")
-    compared = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).union(crowd.select("node"))
-    texts = _lines_of(corpus, forms.join(compared.distinct(), "node", "left_semi"))
-    roots = connected_components(_verified(pairs, texts, match))
-
-    tile_rows, most_rows = match.tile_rows, crowded.agg(F.max("rows")).first()[0] or 0
-    while tile_rows < most_rows:
-        grouped = _with_groups(crowd.where(F.col("rows") > tile_rows), roots)
-        tile_rows *= TILE_GROWTH
-        pairs = _close_pairs(grouped.where(F.col("order") >= 0), grouped, tile_rows, match, "group", "order")
-        merged = connected_components(_verified(pairs, texts, match))
-        moved = lookup(roots, merged.toDF("root", "merged"), ["root"]).select("node", F.coalesce("merged", "root"))
-        roots = stored(merged.union(moved), "line-groups")
-    return roots
-
-
-def _with_groups(crowd: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add each member's `group` and an `order`, -1 for its bucket's largest group and else the group again."""
-    grouped = crowd.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    sizes = grouped.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    order = F.when(F.col("group") == F.col("largest"), -1).otherwise(F.col("group")).alias("order")
-    return stored(lookup(grouped, largest, ["bucket"]).select(*crowd.columns, "group", order), "crowd")
-
-
-def _close_pairs(
-    probes: DataFrame, members: DataFrame, tile_rows: int, match: LineMatch, group: str, order: str
-) -> DataFrame:
-    """The nodes and groups (`a`, `b`) of probes and of members of a lower `order` in their tile, if few bits apart."""
-    tile = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("rows") / tile_rows))).alias("tile")
-    columns = [tile, *dict.fromkeys(["node", "fingerprint", group, order])]
-    met = probes.select(*columns).alias("a").join(never_broadcast(members.select(*columns)).alias("b"), "tile")
-    distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    close = met.where((distance <= match.max_distance) & (F.col(f"a.{order}") > F.col(f"b.{order}")))
-    return close.select("a.node", "b.node", f"a.{group}", f"b.{group}").toDF("node_a", "node_b", "a", "b").distinct()
-
-
 def _lines_of(corpus: DataFrame, forms: DataFrame) -> DataFrame:
     """The normalised `line` of each `node`, fetched from its document, which is split only once."""
     wanted = forms.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_number")).alias("wanted"))
@@ -197,55 +103,6 @@ def _lines_of(corpus: DataFrame, forms: DataFrame) -> DataFrame:
     return stored(places.select("node", line).distinct(), "lines")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
-    for end in ("a", "b"):
-        pairs = lookup(pairs, texts.toDF(f"node_{end}", f"line_{end}"), [f"node_{end}"], "inner")
-    return similar_pairs(pairs, match.min_similarity)
-
-
-def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """The (`a`, `b`) of the rows whose differing normalised `line_a` and `line_b` are similar enough.
-
-    The edit distance takes quadratic time, so it is spared where that changes nothing. A pair passes
-    if replacing its unequal words does. Otherwise the words that both lines begin or end with are cut
-    off, and it fails if one side lacks too many of the other's word pairs or triples.
-    """
-    pairs = pairs.withColumns({"left": F.split("line_a", " "), "right": F.split("line_b", " ")})
-    longer = F.greatest(F.size("left"), F.size("right"))
-    pairs = pairs.withColumn("allowed", (longer * (1 - F.lit(min_similarity).cast("decimal(10, 9)"))).cast("int"))
-    agreement = F.zip_with("left", "right", lambda x, y: x.eqNullSafe(y))
-    replacing_passes = F.size(F.array_remove(agreement, True)) <= F.col("allowed")
-    # The words of settled pairs become null, which spares them all that follows.
-    pairs = pairs.withColumn("settled", replacing_passes)
-    pairs = pairs.withColumns({side: F.when(~F.col("settled"), F.col(side)) for side in ("left", "right")})
-    for _ in ("start", "end"):
-        rests = {side: F.reverse(F.slice(side, F.col("unequal"), F.size(side))) for side in ("left", "right")}
-        pairs = pairs.withColumn("unequal", F.array_position(agreement, False).cast("int")).withColumns(rests)
-    pairs, allowed = pairs.withColumn("alphabet", F.array_union("left", "right")), F.col("allowed")
-    is_similar = (
-        F.when(F.col("settled") | replacing_passes, True)
-        .when((_least_edits(2) > allowed) | (_least_edits(3) > allowed), False)
-        .otherwise(F.call_function("levenshtein", _spelt("left"), _spelt("right"), allowed) >= 0)
-    )
-    return pairs.select(_only_if(is_similar, F.struct("a", "b")))
-
-
-def _least_edits(width: int) -> Column:
-    """A lower bound on the edit distance: one edit destroys at most `width` runs of so many words."""
-
-    def runs(words: str) -> Column:
-        lasts = F.slice(words, width, F.size(words))
-        return F.transform(lasts, lambda _, start: F.xxhash64(*(F.get(words, start + step) for step in range(width))))
-
-    return F.size(F.array_except(runs("left"), runs("right"))) / width
-
-
-def _spelt(words: str) -> Column:
-    """One character per word, by its place in the pair's `alphabet`, because `levenshtein` takes strings."""
-    codes = F.transform(words, lambda word: F.lpad(F.hex(0xFFFF + F.array_position("alphabet", word)), 8, "0"))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
-
-
 def _later_forms(forms: DataFrame, roots: DataFrame) -> DataFrame:
     """The nodes whose group has a form that occurs earlier."""
     members = forms.join(roots.union(roots.select(F.col("root").alias("node"), "root").distinct()), "node")
@@ -253,10 +110,5 @@ def _later_forms(forms: DataFrame, roots: DataFrame) -> DataFrame:
     return members.join(earliest, "node", "left_anti").select("node")
 
 
-def _only_if(condition: Column, row: Column) -> Column:
-    """The fields of `row` where `condition` holds. Unlike a filter, this computes what it builds on only once."""
-    return F.inline(F.when(condition, F.array(row)))
-
-
 def _split_lines(text: Column) -> Column:
     return F.split(text, "\n")
