@@ -33,7 +33,7 @@ def in_stream_order(pieces, sequence_tokens):
         assert (row.sequence_id, row.offset) == divmod(position, sequence_tokens)
         assert 0 < row.length <= sequence_tokens - row.offset
         position += row.length
-    assert all(before.curve_key <= after.curve_key for before, after in pairwise(rows))
+    assert all((before.copy, before.curve_key) <= (after.copy, after.curve_key) for before, after in pairwise(rows))
     return rows
 
 
@@ -64,6 +64,14 @@ def test_neighbours_share_a_topic_however_the_rows_lie(spark, tokenizer_file):
     assert bag(pack_documents(documents(spark, rows[::-1]).repartition(7), tokenizer_file)) == bag(pieces)
 
 
+def test_copies_of_a_document_take_separate_passes_along_the_curve(spark, tokenizer_file):
+    rows = [(doc_id, word) for doc_id, word in enumerate(WORDS[:30])]
+    pieces = pack_documents(documents(spark, rows * 2 + rows[:1] * 600), tokenizer_file)
+    packed = [(row.copy, row.doc_id) for row in in_stream_order(pieces, 1024) if row.start == 0]
+    assert [(1, doc_id) for _, doc_id in packed[:30]] == packed[30:60]
+    assert packed[60:] == [(copy, 0) for copy in range(2, 602)]
+
+
 @pytest.mark.parametrize("separator_id", [0, 70_000])
 def test_odd_rows_come_back_from_their_sequences(spark, tokenizer_file, encode, separator_id):
     pieces = pack_documents(documents(spark, odd_rows(), clashing=True), tokenizer_file, 100, separator_id)

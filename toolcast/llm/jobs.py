@@ -72,7 +72,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def with_checksum(pieces: DataFrame) -> DataFrame:
     """Packed pieces with `ids_crc32`, by which a reader can verify each piece's ids."""
-    checksum, place = F.crc32("ids").alias("ids_crc32"), ["sequence_id", "offset", "curve_key"]
+    checksum, place = F.crc32("ids").alias("ids_crc32"), ["sequence_id", "offset", "copy", "curve_key"]
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "ids")
 
 

@@ -29,7 +29,7 @@ from toolcast.llm.batches import (
 )
 from toolcast.llm.corpus import DOCUMENT_KEY, keyed, stored
 from toolcast.llm.tokenization import Encoder
-from toolcast.operators.ordered import scan, sum_before
+from toolcast.operators.ordered import rows_before, scan, sum_before
 
 SEQUENCE_TOKENS = 1024
 HASH_BUCKETS = 512
@@ -38,9 +38,8 @@ CURVE_BITS = 10
 
 # Rows hold whole documents, so far fewer of them than usual make a range worth a task.
 _MIN_RANGE_ROWS = 200
-_PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, curve_key long, ids binary"
-)
+_PIECES = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
+    copy long, curve_key long, ids binary"""
 
 
 def pack_documents(
@@ -53,7 +52,8 @@ def pack_documents(
 
     Documents are ordered by `curve_key`, then by id, null ids last, then by a hash of the text. A null
     or empty text is just the separator, and a long one spans as many sequences as it needs. Repeated
-    rows are each packed, one after the other. Other columns are ignored; an empty table gives no rows.
+    rows are numbered by `copy` from 0, and each number has its own pass along the curve, so that a
+    document does not follow itself. Other columns are ignored; an empty table gives no rows.
     """
     if sequence_tokens < 1:
         raise ValueError("A sequence needs room for at least one token")
@@ -61,14 +61,16 @@ def pack_documents(
     encode = partial(_encode, encoder=Encoder(tokenizer_file), separator_id=separator_id, projection=projection)
     tokens = map_texts(F.col("doc.text"), encode, "curve_key long, doc_tokens long, ids binary", 4 * SLICE_BYTES)
     encoded = keyed(docs).select(*DOCUMENT_KEY, "doc.doc_id", tokens.alias("tokens"))
-    encoded = stored(encoded.select(*DOCUMENT_KEY, F.col("doc_id").cast("long"), "tokens.*"), "tokens")
-    placed = scan(encoded, [], ["curve_key", *DOCUMENT_KEY], _MIN_RANGE_ROWS, position=sum_before(F.col("doc_tokens")))
+    row = F.monotonically_increasing_id().alias("row")
+    encoded = _with_copy(stored(encoded.select(*DOCUMENT_KEY, F.col("doc_id").cast("long"), "tokens.*", row), "tokens"))
+    order = ["copy", "curve_key", *DOCUMENT_KEY]
+    placed = scan(encoded, [], order, _MIN_RANGE_ROWS, position=sum_before(F.col("doc_tokens")))
     return placed.drop(*DOCUMENT_KEY).mapInArrow(partial(_cut, sequence_tokens=sequence_tokens), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, padding_id: int = 0) -> DataFrame:
     """One row per sequence: its `ids`, padded to full length, its `n_tokens` before that, and its `pieces`."""
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "copy", "start", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
     joined = F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"]))
     return sequences.select(
@@ -100,6 +102,13 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
+def _with_copy(encoded: DataFrame) -> DataFrame:
+    """Turn the unique `row` numbers into numbers among equal rows; without any such rows, no ids move."""
+    if encoded.groupBy(*DOCUMENT_KEY).count().where(F.col("count") > 1).isEmpty():
+        return encoded.withColumn("copy", F.lit(0).cast("long")).drop("row")
+    return stored(scan(encoded, DOCUMENT_KEY, ["row"], _MIN_RANGE_ROWS, copy=rows_before()).drop("row"), "tokens")
+
+
 def _encode(texts: pa.Array, encoder: Encoder, separator_id: int, projection: np.ndarray) -> pa.Array:
     ids, bounds = encoder.encode(texts)
     keys = _curve_keys(ids, np.diff(bounds), projection)
@@ -144,6 +153,7 @@ def _pieces(docs: pa.RecordBatch, sequence_tokens: int) -> pa.RecordBatch:
             "doc_tokens": sizes[doc],
             "sequence_id": sequence,
             "offset": opens % sequence_tokens,
+            "copy": docs["copy"].take(doc),
             "curve_key": docs["curve_key"].take(doc),
             "ids": binaries(ids, offsets_of(lengths)),
         }
