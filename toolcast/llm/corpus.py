@@ -37,9 +37,9 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def only_if(condition: Column, row: Column) -> Column:
+def select_if(rows: DataFrame, condition: Column, row: Column) -> DataFrame:
     """The fields of `row` where `condition` holds. Unlike a filter, this computes what it builds on only once."""
-    return F.inline(F.when(condition, F.array(row)))
+    return rows.select(F.explode(F.when(condition, F.array(row))).alias("row")).select("row.*")
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toolcast.llm.corpus import only_if
+from toolcast.llm.corpus import select_if
 from toolcast.operators.joins import lookup
 
 
@@ -35,7 +35,7 @@ def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
         .when((_least_edits(2) > allowed) | (_least_edits(3) > allowed), False)
         .otherwise(F.call_function("levenshtein", _spelt("left"), _spelt("right"), allowed) >= 0)
     )
-    return pairs.select(only_if(is_similar, F.struct("a", "b")))
+    return select_if(pairs, is_similar, F.struct("a", "b"))
 
 
 def rare_words(lines: DataFrame, min_similarity: float) -> DataFrame:

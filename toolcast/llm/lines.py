@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toolcast.llm.corpus import DOCUMENT_KEY, keyed, only_if, stored
+from toolcast.llm.corpus import DOCUMENT_KEY, keyed, select_if, stored
 from toolcast.llm.line_groups import DEFAULT_MATCH, LineMatch, linked_forms
 from toolcast.operators.joins import never_broadcast
 from toolcast.session import session_defaults
@@ -61,7 +61,7 @@ def drop_repeated_lines(docs: DataFrame, match: LineMatch = DEFAULT_MATCH) -> Da
     """
     is_left = has_words(F.col("text")) | (F.size("removed_lines") == 0)
     rewritten = F.col("doc").withField("text", F.col("text"))
-    return dedup_lines(docs, match).select(only_if(is_left, rewritten))
+    return select_if(dedup_lines(docs, match), is_left, rewritten)
 
 
 def has_words(text: Column) -> Column:
