@@ -70,6 +70,13 @@ def test_frequent_values_survive_far_more_values_than_counters(spark):
     assert found == ("frequent", pytest.approx(10_000, abs=400), 2_000_000)
 
 
+def test_more_sketches_are_merged_side_by_side_in_a_larger_session(spark):
+    larger = spark.newSession()
+    larger.conf.set("spark.sql.shuffle.partitions", "10000")
+    plan = serials.frequent_values(larger.range(10), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "SPARK_PARTITION_ID() % 100)" in plan
+
+
 def test_no_sold_device_is_lost_and_few_others_pass(spark, data_dir):
     logged = exact_rows(data_dir, sql.LOGGED_SERIALS)
     sold, unsold = ({row[:2] for row in logged if row[2] == wanted} for wanted in (True, False))

@@ -23,7 +23,7 @@ def frequent_values(rows: DataFrame, name: str) -> DataFrame:
     """The values of a column that reach `REPORTED_SHARE`, with `estimated_rows` and the exact `total_rows`.
 
     Each task shuffles one frequent-items sketch of a fixed size. The sketches are merged in two levels,
-    so no task merges more than about the square root of their number.
+    the first in as many groups as the square root of the session's shuffle partitions.
     """
     tracked, most = F.lit(TRACKED_VALUES), F.lit(math.ceil(1 / REPORTED_SHARE))
     group = (F.spark_partition_id() % math.ceil(math.sqrt(shuffle_partitions(rows.sparkSession)))).alias("_group")

@@ -59,6 +59,7 @@ class MonthlyTables:
         """Replace all three tables with the snapshots of the calendar.
 
         Nothing is published until all three are written, so readers and a stopped run keep the old ones.
+        After a stop between the three version files, `validate` objects and the next append redoes all months.
         """
         spark = ledger.sparkSession
         training, report = self._stage_training(ledger, loyalty, calendar, after=0)
