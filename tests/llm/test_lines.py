@@ -12,7 +12,7 @@ import regex
 import xxhash
 
 from tests.llm.building import WORDS, bag, documents, groups_of, odd_rows, plan_of, prose, sample_rows
-from toolcast.llm import line_groups, lines
+from toolcast.llm import edit_similarity, line_groups, lines
 from toolcast.llm.edit_similarity import similar_pairs
 from toolcast.llm.jobs import deduplicated_lines
 from toolcast.llm.line_groups import DEFAULT_MATCH, LineMatch, block_masks
@@ -110,9 +110,11 @@ def test_a_crowd_of_like_fingerprints_and_unlike_words_is_not_compared_pair_by_p
     assert sum(compared) < 40 * len(rows)
 
 
-def test_shortcuts_agree_with_the_edit_distance(spark):
-    draw = random.Random(4)
+def test_shortcuts_agree_with_the_edit_distance(spark, monkeypatch):
+    monkeypatch.setattr(edit_similarity, "_LONG_WORDS", 2)
+    draw, words = random.Random(4), prose(4, 60).split()
     texts = list({" ".join(draw.choices(["a", "b", "ab"], k=draw.randint(1, 9))) for _ in range(90)})
+    texts += [" ".join(words[cut:] + ["new"] * (cut % 3) + words[: cut // 2]) for cut in range(30)]
     pairs = [(a, b, texts[a], texts[b]) for a, b in combinations(range(len(texts)), 2)]
     found = similar_pairs(spark.createDataFrame(pairs, "a int, b int, line_a string, line_b string"), 0.7)
     assert bag(found) == Counter((a, b) for a, b, *both in pairs if is_similar(*both, 0.7))
@@ -136,6 +138,7 @@ def test_the_first_occurrence_stays_and_emptied_documents_go(spark):
 def test_very_long_lines_are_compared_whole(spark):
     line = prose(1, 100_000)
     rows = [(1, f"a {line} b"), (2, f"c {line} d"), (3, f"{line[:300_000]} {prose(2, 50_000)}")]
+    rows += [(4, f"e f g {line} h")]
     assert bag(drop_repeated_lines(documents(spark, rows)), "doc_id") == Counter([(1,), (3,)])
 
 

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from toolcast.llm.corpus import select_if
 from toolcast.operators.joins import lookup
 
+# Up to this many words, the edit distance itself is cheaper than its bounds.
+_LONG_WORDS = 100
+
 
 def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The (`a`, `b`) of the rows whose differing `line_a` and `line_b` are similar enough.
 
     The edit distance takes quadratic time, so it is spared where that changes nothing. A pair passes
     if replacing its unequal words does. Otherwise the words that both lines begin or end with are cut
-    off, and it fails if one side lacks too many of the other's word pairs or triples.
+    off, and for long remainders the runs of words that they share bound the distance from both sides.
     """
     pairs = pairs.withColumns({"left": F.split("line_a", " "), "right": F.split("line_b", " ")})
     pairs = pairs.withColumn("allowed", _allowed_edits(F.greatest(F.size("left"), F.size("right")), min_similarity))
@@ -30,9 +33,10 @@ def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
         rests = {side: F.reverse(F.slice(side, F.col("unequal"), F.size(side))) for side in ("left", "right")}
         pairs = pairs.withColumn("unequal", F.array_position(agreement, False).cast("int")).withColumns(rests)
     pairs, allowed = pairs.withColumn("alphabet", F.array_union("left", "right")), F.col("allowed")
+    is_long = F.size("left") > _LONG_WORDS
     is_similar = (
-        F.when(F.col("settled") | replacing_passes, True)
-        .when((_least_edits(2) > allowed) | (_least_edits(3) > allowed), False)
+        F.when(F.col("settled") | replacing_passes | (is_long & (_most_edits(5) <= allowed)), True)
+        .when(is_long & ((_least_edits(2) > allowed) | (_least_edits(3) > allowed)), False)
         .otherwise(F.call_function("levenshtein", _spelt("left"), _spelt("right"), allowed) >= 0)
     )
     return select_if(pairs, is_similar, F.struct("a", "b"))
@@ -59,12 +63,19 @@ def _allowed_edits(words: Column, min_similarity: float) -> Column:
 
 def _least_edits(width: int) -> Column:
     """A lower bound on the edit distance: one edit destroys at most `width` runs of so many words."""
+    return F.size(F.array_except(_runs("left", width), _runs("right", width))) / width
+
+
+def _most_edits(width: int) -> Column:
+    """An upper bound: the shared runs that have the same rank in both lines start words that need no edit."""
+    left, right = _runs("left", width), _runs("right", width)
+    in_step = F.zip_with(F.array_intersect(left, right), F.array_intersect(right, left), lambda x, y: x == y)
+    return F.size("left") + F.size("right") - 2 * F.size(F.array_remove(in_step, False))
 
-    def runs(words: str) -> Column:
-        lasts = F.slice(words, width, F.size(words))
-        return F.transform(lasts, lambda _, start: F.xxhash64(*(F.get(words, start + step) for step in range(width))))
 
-    return F.size(F.array_except(runs("left"), runs("right"))) / width
+def _runs(words: str, width: int) -> Column:
+    lasts = F.slice(words, width, F.size(words))
+    return F.transform(lasts, lambda _, start: F.xxhash64(*(F.get(words, start + step) for step in range(width))))
 
 
 def _spelt(words: str) -> Column:
