@@ -16,7 +16,7 @@ from toolcast.llm import edit_similarity, line_groups, lines
 from toolcast.llm.edit_similarity import similar_pairs
 from toolcast.llm.jobs import deduplicated_lines
 from toolcast.llm.line_groups import DEFAULT_MATCH, LineMatch, block_masks
-from toolcast.llm.lines import dedup_lines, drop_repeated_lines
+from toolcast.llm.lines import dedup_lines, drop_repeated_lines, normalise_line
 
 
 def normalised(line):
@@ -76,6 +76,15 @@ def variants(count, seed):
     return found
 
 
+def test_lines_of_any_script_become_their_words(spark):
+    # Made up for the test: jumbles of letters, marks and signs, and long lines without any sign.
+    draw, characters = random.Random(5), "aZßÉÿžЖ漢𝐀7²\u0301    \t\r\xa0.-×÷😀"
+    texts = ["".join(draw.choices(characters, k=draw.randint(0, 12))) for _ in range(3000)]
+    texts += [f"a {chr(code)} b" for code in range(256)] + ["až " * 100_000, "漢 " * 100_000]
+    docs = documents(spark, enumerate(texts))
+    assert bag(docs, "doc_id", normalise_line(docs["text"])) == Counter(enumerate(map(normalised, texts)))
+
+
 def test_sample_matches_comparing_all_pairs(spark, small_dir):
     assert bag(deduplicated_lines(spark, small_dir), "doc_id", "text") == expected_texts(sample_rows(small_dir))
 

@@ -18,6 +18,11 @@ from toolcast.operators.joins import never_broadcast
 from toolcast.session import session_defaults
 
 _PLACE = [*DOCUMENT_KEY, "line_number"]
+_IN_WORDS = r"\p{L}\p{M}\p{N}"
+# The small letters of Latin-1. Listed one by one they become a lookup table, far quicker than Unicode classes.
+_LATIN = "[abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ]"
+# From the end of the last match: words that already stand between single spaces, then the gap after them.
+_WORDS_THEN_GAP = rf"\G((?:{_LATIN}+ (?={_LATIN})|{_LATIN}+|[{_IN_WORDS}])*+)[^{_IN_WORDS}]++"
 # The lowest bit of each of the two counts in a sum of votes.
 _BOTH = 2**32 + 1
 # A line has fewer than 2 ** 31 bytes, so its votes cannot overflow, and checking each sum triples their cost.
@@ -71,7 +76,7 @@ def has_words(text: Column) -> Column:
 
 def normalise_line(line: Column) -> Column:
     """The line's words of letters, marks and digits, in lower case, between single spaces."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]++(?<![a-z] )", " "))
+    return F.trim(F.regexp_replace(F.lower(line), _WORDS_THEN_GAP, "$1 "))
 
 
 def _forms(corpus: DataFrame) -> DataFrame:
