@@ -48,10 +48,12 @@ def is_similar(line_a, line_b, least):
 
 def expected_texts(rows, match=DEFAULT_MATCH):
     """By comparing all pairs of lines; `rows` must have distinct ids."""
+    counts = cache(lambda line: Counter(line.split()))
 
     def linked(a, b):
-        is_close = (fingerprint(a) ^ fingerprint(b)).bit_count() <= match.max_distance
-        return is_close and is_similar(a, b, match.min_similarity)
+        shared, longer = (counts(a) & counts(b)).total(), max(counts(a).total(), counts(b).total())
+        # Every word that is not shared takes an edit, which spares most pairs the slow distance.
+        return shared >= round(match.min_similarity * longer, 6) and is_similar(a, b, match.min_similarity)
 
     texts = {row[0]: row[1].split("\n") for row in sorted(rows)}
     forms = dict.fromkeys(normalised(line) for text in texts.values() for line in text)
@@ -89,14 +91,32 @@ def test_sample_matches_comparing_all_pairs(spark, small_dir):
     assert bag(deduplicated_lines(spark, small_dir), "doc_id", "text") == expected_texts(sample_rows(small_dir))
 
 
-@pytest.mark.parametrize(("match", "loose_groups"), [(LineMatch(tile_rows=2), 999), (LineMatch(5, 0.975, 4), 5)])
-def test_crowded_buckets_lose_no_link_and_need_no_python(spark, monkeypatch, match, loose_groups):
+def test_similar_lines_go_however_far_apart_their_fingerprints_are(spark, monkeypatch):
+    monkeypatch.setattr(line_groups, "TURN_FORMS", 100)
+    draw, pairs = random.Random(6), []
+    for seed, length in enumerate([4, 5, 8, 9, 10, 14, 20, 50, 120, 600] * 8):
+        words = prose(seed, length).split()
+        # Replace, insert or delete about as many words as are allowed; the new words are the rarest of all.
+        for place in sorted(draw.sample(range(length), length // 5 + seed // 40), reverse=True):
+            kind, new = seed // 10 % 4, f"new{seed}x{place}"
+            words[place : place + 1] = [[new], [new, words[place]], []][kind if kind < 3 else draw.randrange(3)]
+        pairs.append((prose(seed, length), " ".join(words)))
+    similar = [(a, b) for a, b in pairs if is_similar(a, b, 0.8)]
+    assert 20 < sum((fingerprint(a) ^ fingerprint(b)).bit_count() > 7 for a, b in similar) <= len(similar) < 60
+    rows = list(enumerate(line for pair in pairs for line in pair))
+    assert bag(dedup_lines(documents(spark, rows)), "doc.doc_id", "text") == expected_texts(rows)
+
+
+@pytest.mark.parametrize("match", [LineMatch(tile_rows=2), LineMatch(5, 0.975, 4)])
+def test_crowded_buckets_lose_no_link_and_need_no_python(spark, monkeypatch, match):
     plans, store = [], lines.stored
     monkeypatch.setattr(line_groups, "TILE_GROWTH", 16)
-    monkeypatch.setattr(line_groups, "LOOSE_GROUPS", loose_groups)
-    for module in (lines, line_groups):
+    monkeypatch.setattr(line_groups, "CROWDED_WORD_ROWS", 5)
+    for module in (lines, line_groups, edit_similarity):
         monkeypatch.setattr(module, "stored", lambda rows, label: plans.append(plan_of(rows)) or store(rows, label))
     crowd = variants(240, 1) + variants(60, 2)
+    # The same words in other orders share the crowd's buckets, but not its group.
+    crowd += [" ".join(random.Random(seed).sample(crowd[0].split(), 90)) for seed in range(5)]
     random.Random(3).shuffle(crowd)
     rows = [(doc_id, "\n".join(crowd[doc_id::100])) for doc_id in range(100)]
     result, expected = dedup_lines(documents(spark, rows), match), expected_texts(rows, match)

@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toolcast.llm.corpus import select_if
-from toolcast.operators.joins import lookup
+from toolcast.llm.corpus import select_if, stored
+from toolcast.operators.joins import MAX_BROADCAST_ROWS
 
 # Up to this many words, the edit distance itself is cheaper than its bounds.
 _LONG_WORDS = 100
+# Words are counted in every n-th line to tell the rare from the common.
+_COUNTED_EVERY = 4
+_MARKS = [f"marks_{part}" for part in range(8)]
 
 
 def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
@@ -43,18 +46,44 @@ def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def rare_words(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """For each `node` with a `line`, hashes of its rarest `words`: enough that similar lines share one.
+    """For each `node` with a `line`, codes of its rarest `words`: enough that similar lines share one.
 
-    A line has no more words that a similar one lacks than it is allowed edits. So the rarest word that
-    both have is among that many of the rarest of each, and one more.
+    A line has no more words that a similar one lacks, repeats counted, than it is allowed edits. So the
+    rarest word that both have is among that many of the rarest of each, and one more. That holds for any
+    order of words that all lines agree on, so rough counts of the commoner words will do.
     """
     words = F.split("line", " ")
-    wanted = (_allowed_edits(F.size(words), min_similarity) + 1).alias("wanted")
-    uses = lines.select("node", wanted, F.array_distinct(words).alias("words"))
-    uses = uses.select("node", "wanted", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word"))
-    counted = lookup(uses, uses.groupBy("word").count(), ["word"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    return counted.groupBy("node").agg(F.slice(rarest_first, 1, F.max("wanted")).alias("words"))
+    uses = lines.select("node", (_allowed_edits(F.size(words), min_similarity) + 1).alias("wanted"), "line")
+    uses = uses.select("node", "wanted", F.explode(words).alias("word")).withColumn("word", F.xxhash64("word"))
+    counts = uses.where(F.pmod(F.xxhash64("node"), F.lit(_COUNTED_EVERY)) == 0).groupBy("word").count()
+    common = stored(counts.orderBy(F.desc("count"), "word").limit(MAX_BROADCAST_ROWS), "common-words")
+    count = F.least(F.coalesce("count", F.lit(0)), F.lit(2**23 - 1))
+    code = F.shiftleft(count, 40) + F.shiftrightunsigned("word", 24)
+    rarest = F.slice(F.sort_array(F.collect_list(code)), 1, F.max("wanted"))
+    return uses.join(F.broadcast(common), "word", "left").groupBy("node").agg(F.array_distinct(rarest).alias("words"))
+
+
+def word_sketch(word_hash: Column, min_similarity: float) -> list[Column]:
+    """Aggregates over a line's words: their number, how many a similar line `shares`, and a bit for each."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), word_hash.bitwiseAND(63).cast("int"))
+    part = F.shiftright(word_hash, 6).bitwiseAND(len(_MARKS) - 1)
+    marks = (F.bit_or(F.when(part == number, bit).otherwise(0)).alias(name) for number, name in enumerate(_MARKS))
+    size = F.count("*").cast("int")
+    return [size.alias("size"), (size - _allowed_edits(size, min_similarity)).alias("shares"), *marks]
+
+
+def may_be_similar() -> Column:
+    """False only if the sketches `a` and `b` prove that their lines have too few words in common.
+
+    Each bit that only one of them has stands for at least one word that the other line lacks.
+    """
+
+    def most_shared(own: str, other: str) -> Column:
+        return F.col(f"{own}.size") - F.expr(" + ".join(f"bit_count({own}.{x} & ~{other}.{x})" for x in _MARKS))
+
+    needed = F.greatest("a.shares", "b.shares")
+    sizes_fit = F.least("a.size", "b.size") >= needed
+    return sizes_fit & (most_shared("a", "b") >= needed) & (most_shared("b", "a") >= needed)
 
 
 def _allowed_edits(words: Column, min_similarity: float) -> Column:

@@ -1,41 +1,44 @@
-"""The connected groups of distinct lines with close fingerprints and few edits, in Spark expressions only.
-
-Candidates meet in buckets of equal pigeonhole blocks. Variants of one line can crowd a bucket, so
-there pairs are first sought only inside small random tiles. Where that leaves many groups, the crowd
-has like fingerprints but unlike words, and its bucket is split by the lines' rarest words. Then the
-lines outside a bucket's largest group are compared within far larger tiles, and at last with the
-whole bucket. The groups are exactly those that comparing all pairs would give.
+"""The connected groups of distinct lines that are few edits apart, in Spark expressions only.
+
+Candidates meet in buckets of two kinds. Equal pigeonhole blocks of their fingerprints bring the closest
+variants together, but one changed word can move many bits. So lines also meet under each of their rarest
+words, where no similar pair is missed. Variants of one line can crowd a bucket, so there pairs are first
+sought only inside small random tiles. Then the lines outside the largest group of a word's bucket are
+compared within far larger tiles, and at last with the whole bucket. The groups are exactly those that
+the edit similarity of all pairs would give.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toolcast.llm.corpus import stored
-from toolcast.llm.edit_similarity import rare_words, similar_pairs
+from toolcast.llm.edit_similarity import may_be_similar, rare_words, similar_pairs
 from toolcast.operators.graph import connected_components
-from toolcast.operators.joins import lookup, never_broadcast
+from toolcast.operators.joins import lookup, never_broadcast, stack
 
 # The number of unrelated forms that may share a bucket on average before longer keys are used.
 CHANCE_BUCKET_ROWS = 4
-# A bucket is crowded beyond this many of the first tiles, and each further pass has tiles this many times larger.
+# A block's bucket is crowded beyond this many of the first tiles, and a word's beyond this many rows.
 CROWDED_TILES = 4
+CROWDED_WORD_ROWS = 256
+# Each further pass has tiles this many times larger.
 TILE_GROWTH = 1024
-# A crowded bucket that the first pass leaves with more groups than this is split by words.
-LOOSE_GROUPS = 64
+# The words' buckets are joined in turns, to need less disk at once: one more for so many forms, up to a limit.
+TURN_FORMS = 500_000
+MAX_TURNS = 4
 
 
 @dataclass(frozen=True)
 class LineMatch:
     """When two normalised lines are linked.
 
-    Their fingerprints differ in at most `max_distance` of 64 bits, and their edit similarity in words is
-    at least `min_similarity`. `tile_rows` only divides the work.
+    Their edit similarity in words is at least `min_similarity`. The rest only divides the work: lines
+    whose fingerprints differ in at most `max_distance` of 64 bits meet early, in tiles of `tile_rows`.
     """
 
     max_distance: int = 3
@@ -64,51 +67,55 @@ def block_masks(max_distance: int, forms: int) -> list[int]:
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, equal)]
 
 
-def linked_forms(forms: DataFrame, lines_of: Callable[[DataFrame], DataFrame], match: LineMatch) -> DataFrame:
-    """The `root` of its group for each `node` of the stored `forms` that is not a root itself.
+def linked_forms(lines: DataFrame, sketches: DataFrame, match: LineMatch) -> DataFrame:
+    """The `root` of its group for each `node` that is not a root itself.
 
-    `forms` has a `fingerprint` per node, and `lines_of` gives the `node` and `line` of some of its rows.
+    Both tables are stored: `lines` has each node's `line`, and `sketches` its `fingerprint` and `word_sketch`.
     """
-    masks = block_masks(match.max_distance, forms.count())
+    forms = sketches.count()
+    turns = min(1 + forms // TURN_FORMS, MAX_TURNS)
+    words = stored(rare_words(lines, match.min_similarity), "rare-words")
+    members = words.select("node", F.explode("words").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("rows"))
+    members = lookup(members, stored(sizes.where(F.col("rows") > CROWDED_WORD_ROWS), "crowded-words"), ["bucket"])
+    crowd, tile_rows = stored(members.where(F.col("rows").isNotNull()), "crowd"), match.tile_rows
+
+    pairs = _word_pairs(members, members, sketches, turns, tile_rows, "node", "node")
+    pairs = stored(pairs.union(_fingerprint_pairs(sketches, forms, match)).distinct(), "line-pairs")
+    roots = connected_components(_verified(pairs, lines, match))
+    while not crowd.isEmpty():
+        grouped, tile_rows = _in_order(_with_group(crowd, roots)), tile_rows * TILE_GROWTH
+        pairs = _word_pairs(grouped.where(F.col("order") >= 0), grouped, sketches, turns, tile_rows, "group", "order")
+        merged = connected_components(_verified(pairs.distinct(), lines, match))
+        moved = lookup(roots, merged.toDF("root", "merged"), ["root"]).select("node", F.coalesce("merged", "root"))
+        roots, crowd = stored(merged.union(moved), "line-groups"), crowd.where(F.col("rows") > tile_rows)
+    return roots
+
+
+def _fingerprint_pairs(sketches: DataFrame, forms: int, match: LineMatch) -> DataFrame:
+    """The pairs that are few bits apart and meet in a tile of some block's bucket."""
+    masks = block_masks(match.max_distance, forms)
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     columns = ["node", "fingerprint", F.explode(F.array(*keys)).alias("bucket")]
     # A bucket's size only decides how its work is divided, so an estimate from every n-th form will do.
-    probes = forms.where(F.pmod(F.xxhash64("node"), F.lit(match.tile_rows)) == 0).select(*columns)
+    probes = sketches.where(F.pmod(F.xxhash64("node"), F.lit(match.tile_rows)) == 0).select(*columns)
     sizes = probes.groupBy("bucket").agg((F.count("*") * match.tile_rows).alias("rows"))
     crowded = stored(sizes.where(F.col("rows") > CROWDED_TILES * match.tile_rows), "crowded-buckets")
-    members = lookup(forms.select(*columns), crowded, ["bucket"])
-    crowd = stored(members.where(F.col("rows").isNotNull()), "crowd")
+    members = lookup(sketches.select(*columns), crowded, ["bucket"])
+    distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
+    return _close_pairs(members, members, match.tile_rows, distance <= match.max_distance, "node", "node")
 
-    pairs = stored(_close_pairs(members, members, match.tile_rows, match, "node", "node"), "line-pairs")
-    compared = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).union(crowd.select("node"))
-    lines = lines_of(forms.join(compared.distinct(), "node", "left_semi"))
-    roots = connected_components(_verified(pairs, lines, match))
-    if crowd.isEmpty():
-        return roots
 
-    crowd, tile_rows = _split_loose_buckets(crowd, roots, lines, match), match.tile_rows
-    while not crowd.isEmpty():
-        grouped, tile_rows = _in_order(_with_group(crowd, roots)), tile_rows * TILE_GROWTH
-        pairs = _close_pairs(grouped.where(F.col("order") >= 0), grouped, tile_rows, match, "group", "order")
-        merged = connected_components(_verified(pairs, lines, match))
-        moved = lookup(roots, merged.toDF("root", "merged"), ["root"]).select("node", F.coalesce("merged", "root"))
-        roots, crowd = stored(merged.union(moved), "line-groups"), crowd.where(F.col("rows") > tile_rows)
-    return roots
+def _word_pairs(
+    probes: DataFrame, members: DataFrame, sketches: DataFrame, turns: int, tile_rows: int, group: str, order: str
+) -> DataFrame:
+    """The pairs that meet in a tile of some word's bucket and that their sketches allow, once per turn at most."""
 
+    def pairs(turn: int) -> DataFrame:
+        sides = (side.where(F.col("bucket") % turns == turn).join(sketches, "node") for side in (probes, members))
+        return stored(_close_pairs(*sides, tile_rows, may_be_similar(), group, order), "word-pairs")
 
-def _split_loose_buckets(crowd: DataFrame, roots: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
-    """`crowd` with one bucket per rare word in place of each bucket that still has many groups."""
-    groups = _with_group(crowd, roots).groupBy("bucket").agg(F.count_distinct("group").alias("groups"))
-    loose = stored(groups.where(F.col("groups") > LOOSE_GROUPS), "loose-buckets")
-    if loose.isEmpty():
-        return crowd
-    members = crowd.join(loose, "bucket", "left_semi")
-    words = stored(rare_words(lines.join(members, "node", "left_semi"), match.min_similarity), "rare-words")
-    members = members.join(words, "node").withColumn("word", F.explode("words"))
-    members = members.select("node", "fingerprint", F.xxhash64("bucket", "word").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
-    split = lookup(members, sizes, ["bucket"], "inner")
-    return stored(crowd.join(loose, "bucket", "left_anti").unionByName(split), "crowd")
+    return stack(map(pairs, range(turns)))
 
 
 def _with_group(crowd: DataFrame, roots: DataFrame) -> DataFrame:
@@ -124,18 +131,19 @@ def _in_order(grouped: DataFrame) -> DataFrame:
 
 
 def _close_pairs(
-    probes: DataFrame, members: DataFrame, tile_rows: int, match: LineMatch, group: str, order: str
+    probes: DataFrame, members: DataFrame, tile_rows: int, is_close: Column, group: str, order: str
 ) -> DataFrame:
-    """The nodes and groups (`a`, `b`) of probes and of members of a lower `order` in their tile, if few bits apart."""
-    tile = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("rows") / tile_rows))).alias("tile")
-    columns = [tile, *dict.fromkeys(["node", "fingerprint", group, order])]
-    met = probes.select(*columns).alias("a").join(never_broadcast(members.select(*columns)).alias("b"), "tile")
-    distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    close = met.where((distance <= match.max_distance) & (F.col(f"a.{order}") > F.col(f"b.{order}")))
+    """The nodes and groups (`a`, `b`) of probes and of members of a lower `order` in their tile, if `is_close`."""
+    tile = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("rows") / tile_rows)))
+    probes, members = (side.withColumn("tile", tile) for side in (probes, members))
+    met = probes.alias("a").join(never_broadcast(members).alias("b"), "tile")
+    close = met.where((F.col(f"a.{order}") > F.col(f"b.{order}")) & is_close)
     return close.select("a.node", "b.node", f"a.{group}", f"b.{group}").toDF("node_a", "node_b", "a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
+    compared = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct()
+    lines = stored(lines.join(compared, "node", "left_semi"), "lines")
     for end in ("a", "b"):
         pairs = lookup(pairs, lines.toDF(f"node_{end}", f"line_{end}"), [f"node_{end}"], "inner")
     return similar_pairs(pairs, match.min_similarity)

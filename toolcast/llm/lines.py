@@ -1,20 +1,18 @@
 """Fuzzy line deduplication across a corpus, in Spark expressions only.
 
-Lines are normalised, and equal ones become one *form*. Two forms are linked if their SimHash
-fingerprints differ in few bits and their edit similarity is high. Of each connected group of forms,
+Lines are normalised, and equal ones become one *form*. Two forms are linked if their edit similarity
+is high; SimHash fingerprints and rare words find the pairs to compare. Of each connected group of forms,
 the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toolcast.llm.corpus import DOCUMENT_KEY, keyed, select_if, stored
+from toolcast.llm.edit_similarity import word_sketch
 from toolcast.llm.line_groups import DEFAULT_MATCH, LineMatch, linked_forms
-from toolcast.operators.joins import never_broadcast
 from toolcast.session import session_defaults
 
 _PLACE = [*DOCUMENT_KEY, "line_number"]
@@ -39,10 +37,10 @@ def dedup_lines(docs: DataFrame, match: LineMatch = DEFAULT_MATCH) -> DataFrame:
     play no part, and an empty table gives no rows.
     """
     corpus = keyed(docs)
+    forms = stored(_forms(corpus), "line-forms")
     with session_defaults(docs.sparkSession, _UNCHECKED_SUMS):
-        forms = _forms(corpus)
-    forms = stored(forms, "line-forms")
-    roots = linked_forms(forms, partial(_lines_of, corpus), match)
+        sketches = _sketches(forms, match)
+    roots = linked_forms(forms.select("node", "line"), stored(sketches, "line-sketches"), match)
     kept = forms.join(_later_forms(forms, roots), "node", "left_anti")
     kept_lines = stored(kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_number").alias("kept")), "kept-lines")
 
@@ -80,32 +78,28 @@ def normalise_line(line: Column) -> Column:
 
 
 def _forms(corpus: DataFrame) -> DataFrame:
-    """One row per distinct normalised line: a `node` number, its first place and its `fingerprint`.
-
-    Each word votes on the bits with its length as weight. A 64-bit sum counts the votes for two bits,
-    and the sums reuse the partitioning that made the lines distinct.
-    """
+    """One row per distinct normalised `line`, with a `node` number and its first place."""
     lines = corpus.select(*DOCUMENT_KEY, F.posexplode(_split_lines(F.col("doc.text"))).alias("line_number", "line"))
     normalised = lines.where(has_words(F.col("line"))).select(*_PLACE, normalise_line(F.col("line")).alias("line"))
     digests = {"low": F.xxhash64("line"), "high": F.xxhash64(F.lit(1), "line")}
     firsts = normalised.withColumns(digests).groupBy(*digests).agg(F.min(F.struct(*_PLACE, "line")).alias("first"))
-    words = firsts.select(*digests, "first.*").select(*digests, *_PLACE, F.explode(F.split("line", " ")).alias("word"))
+    return firsts.select(F.monotonically_increasing_id().alias("node"), "first.*")
+
+
+def _sketches(forms: DataFrame, match: LineMatch) -> DataFrame:
+    """The `fingerprint` and the `word_sketch` of each `node`.
+
+    Each word votes on the bits with its length as weight. A 64-bit sum counts the votes for two bits.
+    """
+    words = forms.select("node", F.explode(F.split("line", " ")).alias("word"))
     hashed = words.withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
     sums = (F.expr(f"sum((shiftright(hash, {bit}) & {_BOTH}) * weight) AS votes_{bit}") for bit in range(32))
     # Added to both counts of a sum, this sets their bit 30 where they are over half of all votes.
     lift = ((2**30 - 1 - F.shiftright(F.sum("weight"), 1)) * _BOTH).alias("lift")
-    votes = hashed.groupBy(*digests, *_PLACE).agg(lift, *sums)
+    sketch = F.struct(*word_sketch(F.col("hash"), match.min_similarity)).alias("sketch")
+    votes = hashed.groupBy("node").agg(sketch, lift, *sums)
     bits = " | ".join(f"shiftleft(shiftright(votes_{bit} + lift, 30) & {_BOTH}, {bit})" for bit in range(32))
-    return votes.select(F.monotonically_increasing_id().alias("node"), *_PLACE, F.expr(bits).alias("fingerprint"))
-
-
-def _lines_of(corpus: DataFrame, forms: DataFrame) -> DataFrame:
-    """The normalised `line` of each `node`, fetched from its document, which is split only once."""
-    wanted = forms.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_number")).alias("wanted"))
-    found = corpus.join(never_broadcast(stored(wanted, "wanted-lines")), DOCUMENT_KEY)
-    places = found.withColumn("lines", _split_lines(F.col("doc.text"))).select("lines", F.inline("wanted"))
-    line = normalise_line(F.get("lines", "line_number")).alias("line")
-    return stored(places.select("node", line).distinct(), "lines")
+    return votes.select("node", F.expr(bits).alias("fingerprint"), "sketch.*")
 
 
 def _later_forms(forms: DataFrame, roots: DataFrame) -> DataFrame:
