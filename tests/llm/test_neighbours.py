@@ -8,6 +8,7 @@ import pytest
 from tests.llm.building import sample_rows
 from toolcast.llm import graph_search
 from toolcast.llm.corpus import stored
+from toolcast.llm.edge_lists import EDGE_LISTS
 from toolcast.llm.jobs import embedding_neighbours
 from toolcast.llm.neighbours import SearchEffort, nearest_neighbours
 from toolcast.llm.nn_descent import neighbour_graph
@@ -72,6 +73,31 @@ def test_a_narrow_beam_widens_among_copies_hubs_and_foreign_queries(spark, monke
     assert found[0].measured_recall >= 0.95
 
 
+def test_answers_are_exact_when_the_widest_beam_falls_short(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "VISITS_PER_COPY", 8)
+    draw = np.random.default_rng(2)
+    vectors = dict(enumerate(draw.standard_normal((1500, 24)).tolist()))
+    queries = {0: vectors[0]} | dict(enumerate(draw.standard_normal((15, 24)).tolist(), 10_000))
+    effort = SearchEffort(degree=1, max_passes=0, beam=11, max_beam=11)
+    indexed, asking = embeddings(spark, vectors.items()), embeddings(spark, queries.items())
+    found = nearest_neighbours(indexed, asking, 10, effort).collect()
+    assert recall_of(found, vectors, queries, 10) == found[0].measured_recall == 1
+
+
+def test_a_few_slow_queries_finish_their_walk(spark, monkeypatch):
+    def on_arc(places):
+        rows = [(node, [float(np.cos(place / 10)), float(np.sin(place / 10))]) for node, place in enumerate(places)]
+        return stored(spark.createDataFrame(rows, "node long, vector array<double>").coalesce(1), "arc")
+
+    monkeypatch.setattr(graph_search, "ENTRY_NODES", 1)
+    chain = spark.createDataFrame([(node, [node + 1], [1.0], [0]) for node in range(7)], EDGE_LISTS)
+    search = graph_search.GraphSearch(on_arc(range(8)), chain, 1)
+    # Nearly all queries start at their answer, but some node is several steps from both entries.
+    targets = [*range(8), *[search._entries["node"][0].as_py()] * 992]
+    beams = search.walk(on_arc(target + (1 + number) / 10_000 for number, target in enumerate(targets)), 2, 1)
+    assert {row.node: row.others[0] for row in beams.collect()} == dict(enumerate(targets))
+
+
 def test_odd_rows(spark):
     usable = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [1.0, 5.0], 4: [1.0, -5.0], 5: [-2.0, 0.0], 6: [0.0, 1.0]}
     unusable = [(7, None), (8, []), (9, [0.0, -0.0]), (10, [1.0, None]), (11, [float("nan"), 1.0])]

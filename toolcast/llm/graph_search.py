@@ -10,7 +10,7 @@ tasks as it needs. Neither the graph nor the queries are ever held in one place.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import TypeVar
 
@@ -32,8 +32,6 @@ Numbers = TypeVar("Numbers", Column, np.ndarray)
 ENTRY_NODES = 16
 BLOCK_COMPONENTS = 1 << 21
 VISITS_PER_COPY = 100_000
-# A search ends once a step improves the answers of no more than this share of the queries.
-SETTLED_SHARE = 0.02
 
 _CANDIDATES_AT_ONCE = 1 << 18
 _COMPONENTS_AT_ONCE = 1 << 17
@@ -62,20 +60,28 @@ class GraphSearch:
         """The beams, as edge lists of `width` nodes, of stored queries (`node`, `vector`) with distinct vectors.
 
         A query starts at the entry nodes and at the node that has its own vector, if any. It walks
-        until the first `answers` places of nearly all beams stay as they are.
+        until the first `answers` places of all beams stay as they are.
         """
         own = queries.join(self._nodes.withColumnRenamed("node", "own"), "vector", "left")
         entries = self._entries["node"].to_numpy(), vector_matrix(self._entries["vector"].combine_chunks())
         beams = stored(own.mapInArrow(partial(_enter, entries=entries, width=width), EDGE_LISTS), "beams")
-        step, improving, may_crowd = 0, 1.0, beams.count() > VISITS_PER_COPY
-        while improving > SETTLED_SHARE:
+        step, improving, may_crowd = 0, True, beams.count() > VISITS_PER_COPY
+        while improving:
             step += 1
-            found = self._scored(self._visits(queries, beams, width, step), step, may_crowd)
+            found = self._scored(self._visits(queries, beams, width, step), partial(_visit, step=step), may_crowd)
             beams = stored(keep_best(beams.union(found), width), "beams")
             improved = F.array_contains(F.slice("steps", 1, answers), step)
-            improving = beams.agg(F.avg(improved.cast("int"))).first()[0] or 0
+            improving = beams.agg(F.bool_or(improved)).first()[0]
         return beams
 
+    def scan(self, queries: DataFrame, answers: int) -> DataFrame:
+        """The edge lists of each stored query's exact best `answers` nodes, from its products with every block."""
+        every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self._block_count - 1))).alias("block")
+        visits = queries.select(every_block, "node", "vector")
+        visits = visits.join(F.broadcast(self._blocks.select("block")), "block", "left_semi")
+        found = self._scored(visits, partial(_visit_all, width=answers), queries.count() > VISITS_PER_COPY)
+        return stored(keep_best(found, answers), "beams")
+
     def _visits(self, queries: DataFrame, beams: DataFrame, width: int, step: int) -> DataFrame:
         """The neighbours of the nodes found in the step before, per query and block."""
         places = beams.select("node", floor_of(width).alias("floor"), F.inline(F.arrays_zip("others", "steps")))
@@ -90,7 +96,7 @@ class GraphSearch:
         schema = f"block long, others array<long>, node long, floor double, vector {dict(queries.dtypes)['vector']}"
         return reached.mapInArrow(partial(_route, block_count=self._block_count), schema)
 
-    def _scored(self, visits: DataFrame, step: int, may_crowd: bool) -> DataFrame:
+    def _scored(self, visits: DataFrame, visit: Callable[..., Edges], may_crowd: bool) -> DataFrame:
         """The edge lists of the visited nodes that can enter their queries' beams."""
         blocks, task_key = self._blocks, ["block"]
         if may_crowd:
@@ -100,7 +106,7 @@ class GraphSearch:
             blocks = blocks.join(copies, "block").withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
         # A block's own rows have no `node`, so they sort before its visitors.
         by_block = stack([visits, blocks]).repartition(*task_key).sortWithinPartitions("block", "node")
-        return by_block.mapInArrow(partial(_score, step=step), EDGE_LISTS)
+        return by_block.mapInArrow(partial(_score, visit=visit), EDGE_LISTS)
 
 
 def _block_of(nodes: Numbers, block_count: int) -> Numbers:
@@ -139,7 +145,7 @@ def _route(batches: Iterator[pa.RecordBatch], block_count: int) -> Iterator[pa.R
             yield pa.record_batch({"block": block, "others": candidates, **carried})
 
 
-def _score(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], visit: Callable[..., Edges]) -> Iterator[pa.RecordBatch]:
     """Hold one block at a time and stream its visitors past it."""
     members, vectors = np.zeros(0, np.int64), np.zeros((0, 0))
     for batch in batches:
@@ -150,7 +156,7 @@ def _score(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBa
                 vectors = vector_matrix(visits["vector"][:1]).reshape(len(members), -1)
                 visits = visits[own_rows:]
             if len(visits):
-                yield _visit(visits, members, vectors, step).to_batch()
+                yield visit(visits, members, vectors).to_batch()
 
 
 def _visit(visits: pa.RecordBatch, members: np.ndarray, vectors: np.ndarray, step: int) -> Edges:
@@ -164,3 +170,12 @@ def _visit(visits: pa.RecordBatch, members: np.ndarray, vectors: np.ndarray, ste
         scores[part] = np.einsum("pd,pd->p", asked.take(rows[part], axis=0), vectors.take(places[part], axis=0))
     good = np.flatnonzero(scores >= floors[rows])
     return Edges.found(queries[rows[good]], members[places[good]], scores[good], step)
+
+
+def _visit_all(visits: pa.RecordBatch, members: np.ndarray, vectors: np.ndarray, width: int) -> Edges:
+    found, stride = [], max(1, _CANDIDATES_AT_ONCE // len(members))
+    for start in range(0, len(visits), stride):
+        part = visits[start : start + stride]
+        scores, floors = vector_matrix(part["vector"]) @ vectors.T, np.full(len(part), -np.inf)
+        found.append(Edges.from_scores(part["node"].to_numpy(), members, scores, width, 0, floors).best(width))
+    return Edges.joined(found)

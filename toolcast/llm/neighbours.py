@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph over all vectors, searched greedily.
 
 Equal vectors share one node of the graph and equal queries share one search, so copies cost nothing.
-Every search measures its recall against brute force and widens its beam if that falls short.
+Every search measures its recall against brute force and widens its beam if that falls short. If the
+widest beam falls short too, all queries are answered exactly.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ class SearchEffort:
 
     The graph has `degree` edges per node after at most `max_passes` passes. A search keeps the `beam`
     best nodes. Its recall is measured on `recall_queries` of the queries, chosen by hash; while it is
-    below `min_recall`, the search is repeated with twice the beam, up to `max_beam`.
+    below `min_recall`, the search is repeated with twice the beam, up to `max_beam`. After that,
+    every query is compared with every vector.
     """
 
     degree: int = 32
@@ -109,22 +111,30 @@ def _nodes(rows: DataFrame, answers: int) -> DataFrame:
 def _search(
     graph: GraphSearch, nodes: DataFrame, searches: DataFrame, answers: int, effort: SearchEffort
 ) -> tuple[DataFrame, float]:
-    """The beams of the first search that reaches the wanted recall, or of the widest, and its recall."""
+    """The beams of the first search that reaches the wanted recall, or else the exact ones, and their recall."""
     sample = searches.orderBy(F.xxhash64("node")).limit(effort.recall_queries).toArrow()
     probes = sample["node"].to_numpy(), vector_matrix(sample["vector"].combine_chunks())
     exact = keep_best(nodes.mapInArrow(partial(_compare_all, probes=probes, answers=answers), EDGE_LISTS), answers)
     # A query's own node is found for free, so it does not count.
     truth = stored(exact.select("node", F.array_except("others", F.array("node")).alias("truth")), "truth")
     hits = F.size(F.array_intersect("truth", "others"))
+
+    def recall_of(beams: DataFrame) -> float:
+        found, wanted = beams.join(truth, "node").agg(F.sum(hits), F.sum(F.size("truth"))).first()
+        return found / wanted if wanted else 1.0
+
     width = effort.beam
     while True:
         beams = graph.walk(searches, width, answers)
-        found, wanted = beams.join(truth, "node").agg(F.sum(hits), F.sum(F.size("truth"))).first()
-        recall = found / wanted if wanted else 1.0
+        recall = recall_of(beams)
         is_short = recall < effort.min_recall
         _log.log(logging.WARNING if is_short else logging.INFO, "Recall is %.3f with a beam of %d", recall, width)
-        if not is_short or width == effort.max_beam:
+        if not is_short:
             return beams, recall
+        if width == effort.max_beam:
+            _log.warning("The widest beam falls short, so every query is compared with every vector")
+            beams = graph.scan(searches, answers)
+            return beams, recall_of(beams)
         width = min(2 * width, effort.max_beam)
 
 
