@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from itertools import product
+from itertools import chain, product
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcast.models.features import TREE_FEATURES, feature_stages, purchase_inputs
+from toolcast.models.features import TREE_FEATURES, feature_stages, purchase_inputs, term_columns
 from toolcast.operators.evaluation import classification_report
 from toolcast.operators.joins import stack
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
@@ -21,25 +22,68 @@ from toolcast.session import concurrently
 from toolcast.sources.scratch import materialise
 
 MARGIN_DECIMALS = 6
+# The ranges into which the trees divide a feature, and how finely their limits are sought.
+BINS = 32
+QUANTILE_ACCURACY = 1000
+# Fewer examples than this are cheap to learn from one by one.
+MIN_POOLED_ROWS = 100_000
+# Boosting caches a few hundred bytes per row, so the fits that run side by side share this many rows a core.
+FITTED_ROWS_PER_CORE = 1_000_000
+FITTED_ROWS_PER_TASK = 100_000
+
 _SETTING = ("max_depth", "trees")
+_TERMS = [name for group in term_columns(TREE_FEATURES).values() for name in group]
+
+
+def pool_examples(examples: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Replace the `terms` by their bins, and equal rows by one row whose `weight` is their number.
+
+    Trees only ever ask for a value's bin, so they learn and predict from these rows what they would from
+    all. The bins are the quantiles of the rows that are not `held_out`; a term with few values keeps each.
+    """
+    training = examples.where(~F.col("held_out"))
+    shares = [number / BINS for number in range(1, BINS)]
+    spreads = (F.struct(F.approx_count_distinct(x), F.percentile_approx(x, shares, QUANTILE_ACCURACY)) for x in terms)
+    splits, bins = [], [f"{term}_bin" for term in terms]
+    for term, (values, limits) in zip(terms, training.agg(*spreads).first(), strict=True):
+        if values < BINS:
+            limits = training.agg(F.collect_set(term)).first()[0] or [0.0]
+        # A bin ends with its limit, so a value that most rows share, such as no spend, has one to itself.
+        splits.append([-math.inf, *(math.nextafter(limit, math.inf) for limit in sorted(set(limits))), math.inf])
+    binned = Bucketizer(splitsArray=splits, inputCols=list(terms), outputCols=bins).transform(examples)
+    binned = binned.withColumns({term: F.col(name).cast("int") for term, name in zip(terms, bins, strict=True)})
+    return binned.groupBy(*examples.columns).agg(F.count("*").alias("weight"))
+
+
+def fold_examples(examples: DataFrame, fold: int) -> DataFrame:
+    """The stored `features`, `label3` and `weight` of all examples, those of the fold being `held_out`."""
+    split = examples.select((F.col("fold") == fold).alias("held_out"), "label3", *_TERMS)
+    is_large = examples.count() >= MIN_POOLED_ROWS
+    weighted = pool_examples(split, _TERMS) if is_large else split.withColumn("weight", F.lit(1))
+    _, assembler = feature_stages(TREE_FEATURES)
+    return materialise(assembler.transform(weighted).drop(*_TERMS), "fold")
 
 
 def held_out_margins(examples: DataFrame, fold: int, depth: int, tree_counts: Sequence[int]) -> DataFrame:
-    """The fold's `label3` and `margin` under each number of `trees`, learnt from the other folds.
+    """The fold's `label3`, `weight` and `margin` under each number of `trees`, from its `fold_examples`.
 
     Boosting only ever adds trees, so the largest model is fitted and its first trees are the
     smaller ones. With nothing to learn from, all margins are 0.
     """
-    training, scored = examples.where(F.col("fold") != fold), examples.where(F.col("fold") == fold)
+    training, scored = examples.where(~F.col("held_out")), examples.where("held_out")
     votes = []
-    if not training.isEmpty():
-        model = GBTClassifier(labelCol="label3", maxDepth=depth, maxIter=max(tree_counts), seed=0).fit(training)
+    if rows := training.count():
+        if rows > FITTED_ROWS_PER_TASK:
+            training = training.repartition(math.ceil(rows / FITTED_ROWS_PER_TASK))
+        model = GBTClassifier(
+            labelCol="label3", weightCol="weight", maxDepth=depth, maxIter=max(tree_counts), maxBins=BINS, seed=0
+        ).fit(training)
         for number, (tree, weight) in enumerate(zip(model.trees, model.treeWeights, strict=True)):
             scored = tree.transform(scored).withColumnRenamed("prediction", f"tree_{number}")
             votes.append(F.col(f"tree_{number}") * weight)
     margins = F.array(*(sum(votes[:count], F.lit(0.0)) for count in tree_counts))
     by_size = F.explode(F.map_from_arrays(F.lit(list(tree_counts)), margins)).alias("trees", "margin")
-    return scored.select(F.lit(depth).alias("max_depth"), "fold", "label3", by_size)
+    return scored.select(F.lit(depth).alias("max_depth"), F.lit(fold).alias("fold"), "label3", "weight", by_size)
 
 
 def upgrade_model_grid_search(
@@ -57,12 +101,19 @@ def upgrade_model_grid_search(
     """
     inputs = purchase_inputs(read_ledger(spark, data_dir, warehouse_dir), Calendar.labelled(run_date))
     fold = F.pmod("partyid", F.lit(folds)).cast("int").alias("fold")
-    vectors = PipelineModel(feature_stages(TREE_FEATURES)).transform(inputs)
-    examples = materialise(vectors.select(fold, "label3", "features"), "folds")
+    terms, _ = feature_stages(TREE_FEATURES)
+    examples = materialise(terms.transform(inputs).select(fold, "label3", *_TERMS), "folds")
+    splits = concurrently(spark, *(partial(fold_examples, examples, number) for number in range(folds)))
 
-    trials = [partial(held_out_margins, examples, *trial, tree_counts) for trial in product(range(folds), depths)]
-    margins = stack(concurrently(spark, *trials))
-    report = classification_report(margins, [*_SETTING, "fold"], F.round("margin", MARGIN_DECIMALS), "label3", 0)
+    trials = [
+        partial(held_out_margins, splits[number], number, depth, tree_counts)
+        for number, depth in product(range(folds), depths)
+    ]
+    room = FITTED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    at_once = max(room // max(1, *(split.where("NOT held_out").count() for split in splits)), 1)
+    turns = (concurrently(spark, *trials[first : first + at_once]) for first in range(0, len(trials), at_once))
+    margins, score = stack(chain.from_iterable(turns)), F.round("margin", MARGIN_DECIMALS)
+    report = classification_report(margins, [*_SETTING, "fold"], score, "label3", 0, weight="weight")
     positives = F.col("tp") + F.col("fn")
     rows = positives + F.col("fp") + F.col("tn")
     results = materialise(

@@ -11,16 +11,18 @@ from toolcast.functions.common import ratio, sum_where
 
 
 def classification_report(
-    rows: DataFrame, keys: Sequence[str], score: Column, label: str, threshold: float
+    rows: DataFrame, keys: Sequence[str], score: Column, label: str, threshold: float, weight: str | None = None
 ) -> DataFrame:
     """Per key, how well `score >= threshold` predicts the 0/1 `label`, and the area under the ROC curve.
 
     Rows are first counted per score value, so the score must have a bounded number of values,
     as days or probabilities with a fixed number of decimals do. The area is then exact, with
-    ties counting half. A measure whose denominator is 0 is null.
+    ties counting half. A measure whose denominator is 0 is null. A row counts `weight` times, if given.
     """
+    times = F.col(weight) if weight else F.lit(1)
     levels = rows.groupBy(*keys, score.alias("score")).agg(
-        F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")
+        F.sum(F.when(F.col(label) == 1, times).otherwise(0)).alias("positives"),
+        F.sum(F.when(F.col(label) == 0, times).otherwise(0)).alias("negatives"),
     )
     up_to_here = Window.partitionBy(*keys).orderBy("score")
     outranked = F.sum("negatives").over(up_to_here) - F.col("negatives") / 2
