@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import Any
+from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from toolcast.session import session_defaults
 from toolcast.sources.tables import Table
 
 
@@ -29,6 +31,27 @@ def largest_scan(spark: SparkSession, column: str, action: Callable[[], object])
     return max(sizes)
 
 
+class Shuffled(NamedTuple):
+    rows: int
+    size: int
+
+
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
+    """The rows and bytes that `action` shuffles when, as with large tables, nothing is broadcast unasked."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return Shuffled(sum(x.shuffleWriteRecords() for x in stages), sum(x.shuffleWriteBytes() for x in stages))
+
+
 def rows_written(table: Table, action: Callable[[], object]) -> int:
     """The rows in the folders that `action` added to the table."""
     folders = table.folders()

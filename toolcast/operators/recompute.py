@@ -12,13 +12,18 @@ from toolcast.sources.tables import Months, Table
 
 
 def recompute_columns(
-    table: Table, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame], copy: Table | None = None
+    table: Table,
+    columns: Sequence[str],
+    compute: Callable[[DataFrame], DataFrame],
+    copy: Table | None = None,
+    clustered: bool = False,
 ) -> None:
     """Store the `columns` as `compute` sets them; it must pass all rows and other columns through.
 
     A first pass, which reads only the columns involved, finds the months in which a value changes.
     Whole rows are read, shuffled and written only there. That pass is left out the first time, when
     there is nothing to compare with. A `copy` of the columns first gives up the months that change.
+    Rows that `compute` leaves `clustered` by month are written without another shuffle.
     """
     stored, keep = table.read(), None
     if is_computed(table, columns):
@@ -30,7 +35,7 @@ def recompute_columns(
         stored, keep = stored.where(F.col(table.month_column).isin(months)), Months(but=months)
     if copy:
         copy.trim(keep or Months(before=date.min))
-    table.replace(compute(stored), keep, notes={_mark(columns): True})
+    table.publish(table.stage(compute(stored), clustered), keep, notes={_mark(columns): True})
 
 
 def is_computed(table: Table, columns: Sequence[str]) -> bool:

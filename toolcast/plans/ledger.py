@@ -12,6 +12,7 @@ from toolcast.functions.dates import day_of
 from toolcast.functions.orders import SALE
 from toolcast.operators.extremes import latest_per
 from toolcast.operators.recompute import is_computed, recompute_columns
+from toolcast.operators.tiles import TILE, Tiles
 from toolcast.periods import TRAILING_DAYS, Calendar, month_start
 from toolcast.sources.files import list_names
 from toolcast.sources.inputs import input_path, read_input
@@ -50,16 +51,26 @@ def ledger_table(warehouse: Warehouse, data_dir: str, history_optional: bool = F
     return table
 
 
-def with_best_serial(ledger: DataFrame, guesses: DataFrame) -> DataFrame:
+def with_best_serial(ledger: DataFrame, guesses: DataFrame, keys: Sequence[str] = ("idx",)) -> DataFrame:
     """Set `serialnumber_fuzzy`: the greatest guess made for the row, else its recorded serial."""
-    best = guesses.groupBy("idx").agg(F.max("serialnumber_guess").alias("_guess"))
-    guessed = ledger.join(best, "idx", "left").select(*ledger.columns, "_guess")
+    best = guesses.groupBy(*keys).agg(F.max("serialnumber_guess").alias("_guess"))
+    guessed = ledger.join(best, list(keys), "left").select(*ledger.columns, "_guess")
     return guessed.withColumn("serialnumber_fuzzy", F.coalesce("_guess", "serialnumber_adj")).drop("_guess")
 
 
 def store_best_serials(ledger: Table, guesses: DataFrame) -> None:
-    """Apply `with_best_serial` to the stored ledger, rewriting only the months in which a serial changes."""
-    recompute_columns(ledger, ["serialnumber_fuzzy"], lambda rows: with_best_serial(rows, guesses))
+    """Apply `with_best_serial` to the stored ledger, rewriting only the months in which a serial changes.
+
+    The guesses first learn the year of their row, so that whole rows are shuffled only once, into `Tiles`.
+    """
+
+    def compute(rows: DataFrame) -> DataFrame:
+        year = F.year(LEDGER_MONTH)
+        tiles = Tiles.of(rows, year)
+        dated = tiles.deal(guesses.join(rows.select("idx", year.alias("year")), "idx"), F.col("year"), "idx")
+        return with_best_serial(tiles.deal(rows, year, "idx"), dated, ["idx", TILE]).drop(TILE)
+
+    recompute_columns(ledger, ["serialnumber_fuzzy"], compute, clustered=True)
 
 
 def completed_between(ledger: DataFrame, first: date, end: date) -> DataFrame:
