@@ -163,7 +163,10 @@ def test_the_whole_history_in_many_bands_shuffles_the_panel_once(
         tables.create_training(read_ledger(spark, awkward_dir), loyalty, Calendar.history(date(2023, 6, 15)))
     assert_matches_sql(tables.training.read().select(*SNAPSHOT_COLUMNS), awkward_dir, sql.MONTHLY_SNAPSHOTS)
     above_the_panel, _, below = plans[0].partition("Generate explode")
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", above_the_panel) == ["date_predict"]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", above_the_panel) == []
+    assert re.findall(r"\bExchange (\w+)", plans[0].rpartition("Generate explode")[0]) == [
+        "shufflepartitionidpassthrough"
+    ]
     assert "_position" in below
 
 

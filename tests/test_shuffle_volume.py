@@ -64,3 +64,12 @@ def test_the_serial_update_shuffles_whole_ledger_rows_once(spark, warehouse, led
     changed = table.read().where("serialnumber_fuzzy IS DISTINCT FROM serialnumber_adj")
     assert changed.select("idx", "serialnumber_fuzzy").collect() == [(5, "B")]
     assert table.read().count() == 3 * OWNERS
+
+
+def test_snapshots_are_numbered_without_being_shuffled(spark, warehouse, ledger, loyalty, tiny_slices, monkeypatch):
+    monkeypatch.setattr(snapshots, "BAND_ROWS", 60)
+    tables = MonthlyTables(warehouse)
+    assert shuffled(spark, lambda: tables.create_training(ledger, loyalty, CALENDAR)).rows < 0.6 * SNAPSHOTS
+    numbered = tables.training.read().orderBy("date_predict", "partyid")
+    assert [row.idx for row in numbered.collect()] == list(range(1, SNAPSHOTS + 1))
+    assert len(numbered.inputFiles()) >= 3 * 24

@@ -18,29 +18,43 @@ def calendar_dates(spark: SparkSession, calendar: Calendar) -> DataFrame:
     return numbers.select(numbered_month(F.col("id").cast("int") * calendar.months).alias("date_predict"))
 
 
-def spread_over(rows: DataFrame, calendar: Calendar, after: Column, through: Column) -> DataFrame:
-    """Repeat each row, with `date_predict`, for the calendar's dates in (`after`, `through`].
+def spread_over(
+    rows: DataFrame, calendar: Calendar, after: Column, through: Column, year: Column | None = None
+) -> DataFrame:
+    """Repeat each row, with `date_predict`, for the calendar's dates in (`after`, `through`], or those in `year`.
 
     A null `through` means the end of the calendar. Rows without such a date drop out.
     """
-
-    def period(day: Column) -> Column:
-        return F.floor(month_number(day) / calendar.months).cast("int")
-
-    spans = rows.withColumns(
-        {
-            "_first": F.greatest(period(after) + 1, F.lit(calendar.periods()[0])),
-            "_last": F.least(period(through), F.lit(calendar.periods()[-1])),
-        }
-    )
+    first, last = _periods_between(calendar, after, through)
+    if year is not None:
+        per_year = 12 // calendar.months
+        first, last = F.greatest(first, year * per_year), F.least(last, (year + 1) * per_year - 1)
+    spans = rows.withColumns({"_first": first, "_last": last})
     periods = F.when(F.col("_first") <= F.col("_last"), F.sequence("_first", "_last"))
     repeated = spans.select(*rows.columns, F.explode(periods).alias("date_predict"))
     return repeated.withColumn("date_predict", numbered_month(F.col("date_predict") * calendar.months))
 
 
+def spread_over_years(rows: DataFrame, calendar: Calendar, after: Column, through: Column) -> DataFrame:
+    """Repeat each row, with `year`, for the years in which `spread_over` would give it a date.
+
+    Rows that must be shuffled towards their dates travel in this form, once a year instead of once a month.
+    """
+    first, last = _periods_between(calendar, after, through)
+    spans = rows.withColumns({"_first": first, "_last": last})
+    ends = (F.floor(F.col(end) * calendar.months / 12).cast("int") for end in ("_first", "_last"))
+    years = F.when(F.col("_first") <= F.col("_last"), F.sequence(*ends))
+    return spans.select(*rows.columns, F.explode(years).alias("year"))
+
+
 def partition_for_spreading(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by `keys` at full width, ahead of a step that multiplies the rows.
 
     Adaptive execution merges partitions by their size before that step and would leave too few.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def _periods_between(calendar: Calendar, after: Column, through: Column) -> tuple[Column, Column]:
+    before, last = (F.floor(month_number(day) / calendar.months).cast("int") for day in (after, through))
+    return F.greatest(before + 1, F.lit(calendar.periods()[0])), F.least(last, F.lit(calendar.periods()[-1]))

@@ -34,15 +34,24 @@ class Cuts:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], repeats: int = 1, min_rows: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        repeats: int = 1,
+        min_rows: int | None = None,
+        max_rows: int | None = None,
     ) -> Cuts:
         """Count and sample `rows`, which should be cheap to evaluate, cached or materialised.
 
         If every slice will later become `repeats` tasks, that many times fewer slices are made. No
-        slice is planned with fewer than `min_rows` rows, by default `MIN_SLICE_ROWS`.
+        slice is planned with fewer than `min_rows` rows, by default `MIN_SLICE_ROWS`. With `max_rows`,
+        more slices are made rather than larger ones, as far as `MAX_CUTS` allows.
         """
         slices = math.ceil(min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS) / repeats)
-        total = rows.count() if slices > 1 else 0
+        total = rows.count() if slices > 1 or max_rows else 0
+        if max_rows:
+            slices = max(slices, min(math.ceil(total / max_rows), MAX_CUTS))
         slice_rows = max(min_rows or MIN_SLICE_ROWS, total // slices)
         if total <= slice_rows:
             return cls(keys, order)

@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 from toolcast.functions.common import flag
 from toolcast.functions.dates import day_of, days_between, month_of
-from toolcast.operators.calendars import partition_for_spreading, spread_over
+from toolcast.operators.calendars import partition_for_spreading, spread_over, spread_over_years
 from toolcast.operators.extremes import latest
 from toolcast.operators.ordered import dense_index
-from toolcast.operators.slices import with_band
+from toolcast.operators.slices import Cuts
+from toolcast.operators.tiles import TILE
 from toolcast.periods import Calendar
 from toolcast.plans.ledger import LEDGER_ORDER, device_rows, shop_rows
 
 SNAPSHOT_KEY = ("partyid", "date_predict")
 
+# The most device months whose snapshots of one year are numbered by one task.
+BAND_ROWS = 100_000
+
 # Each label says whether the customer has a device row within this many months.
 HORIZON_MONTHS = {"label1": 3, "label2": 6, "label3": 12}
 
@@ -67,13 +71,14 @@ def device_months(ledger: DataFrame, state: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def snapshots_of(months: DataFrame, calendar: Calendar) -> DataFrame:
+def snapshots_of(months: DataFrame, calendar: Calendar, year: Column | None = None) -> DataFrame:
     """Expand `device_months` to one row per customer and calendar date, with `next_purchase` and labels.
 
     A device bought on the snapshot day itself counts in `di_purchased`, but not in
     `earlier_devices`, and is neither the customer's current device nor a reason for a label.
+    With `year`, each row yields only its snapshots of that year.
     """
-    snapshots = spread_over(months, calendar, F.col("completedate"), F.col("next.day"))
+    snapshots = spread_over(months, calendar, F.col("completedate"), F.col("next.day"), year)
     bought_today = F.col("next.day") == F.col("date_predict")
     next_purchase = F.when(bought_today, F.col("next.later_day")).otherwise(F.col("next.day"))
     devices_today = F.when(bought_today, F.col("next.first_day_devices")).otherwise(0)
@@ -88,6 +93,11 @@ def snapshots_of(months: DataFrame, calendar: Calendar) -> DataFrame:
     ).drop("next")
 
 
+def snapshot_years(months: DataFrame, calendar: Calendar) -> DataFrame:
+    """Repeat `device_months`, with `year`, for the years in which they have snapshots."""
+    return spread_over_years(months, calendar, F.col("completedate"), F.col("next.day"))
+
+
 def monthly_snapshots(ledger: DataFrame, calendar: Calendar, state: Sequence[str] = ()) -> DataFrame:
     """The snapshots of a calendar, carrying the given `DEVICE_STATE` columns."""
     return snapshots_of(device_months(ledger, state), calendar)
@@ -104,6 +114,15 @@ def horizon_labels(next_purchase: Column) -> dict[str, Column]:
 
 
 def indexed_snapshots_of(months: DataFrame, calendar: Calendar, after: int = 0) -> DataFrame:
-    """`snapshots_of` with `idx`, the key of the feature tables: it counts on from `after` by date, then customer."""
-    banded = with_band(months, ["partyid"], repeats=len(calendar.periods()))
-    return dense_index(snapshots_of(banded, calendar), ["date_predict", "band"], ["partyid"], after).drop("band")
+    """`snapshots_of` with `idx`, the key of the feature tables: it counts on from `after` by date, then customer.
+
+    The device months are shuffled to one task per year and band of customers, which generates and numbers
+    its snapshots in place.
+    """
+    cuts = Cuts.find(months, [], ["partyid"], repeats=len(calendar.periods()), max_rows=BAND_ROWS)
+    spans = snapshot_years(cuts.with_slice(months, "band"), calendar)
+    bands, years = len(cuts.positions) + 1, calendar.last.year - calendar.first.year + 1
+    tile = (calendar.last.year - F.col("year")) * bands + F.col("band")
+    dealt = spans.withColumn(TILE, tile).repartitionById(years * bands, TILE)
+    snapshots = snapshots_of(dealt, calendar, F.col("year")).drop("year", "band")
+    return dense_index(snapshots, ["date_predict", TILE], ["partyid"], after).drop(TILE)

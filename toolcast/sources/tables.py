@@ -138,14 +138,16 @@ class Table:
         """Write `rows` without showing them to readers.
 
         For a table by month, they are shuffled into few files per month unless they come `clustered` so.
+        Files are compressed with zstd unless the session names a codec.
         """
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
         if not self.month_column:
             part = {"folder": uuid4().hex, "keep": []}
-            rows.write.parquet(self._location(part))
+            rows.write.parquet(self._location(part), compression=codec)
             return Staged([part], rows.schema)
         rows, folder = self._with_month(rows), f"{_WRITE}={uuid4().hex}"
         arranged = rows if clustered else rows.hint("rebalance", F.col(self.month_column))
-        arranged.write.partitionBy(self.month_column).parquet(f"{self.path}/data/{folder}")
+        arranged.write.partitionBy(self.month_column).parquet(f"{self.path}/data/{folder}", compression=codec)
         months = self._month_folders(folder)
         return Staged([{"folder": name, "month": name.rpartition("=")[2], "keep": []} for name in months], rows.schema)
 
