@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -18,6 +19,9 @@ from toolcast.sources.files import latest_version, publish_version
 from toolcast.sources.scratch import cached
 from toolcast.sources.tables import Warehouse
 
+# The numbers in the feature vectors that one task holds and reads in each pass of a fit: about 64 MB.
+TERMS_PER_TASK = 8_000_000
+
 
 class NoExamplesError(ValueError):
     """The ledger has no history in the training period."""
@@ -28,10 +32,30 @@ def logistic(label: str) -> GeneralizedLinearRegression:
     return GeneralizedLinearRegression(labelCol=label, family="binomial", regParam=1e-3, tol=1e-2)
 
 
-def fit_each(examples: DataFrame, features: Features, estimators: Sequence[Predictor]) -> list[PipelineModel]:
-    """Fit estimators side by side on the same feature vectors; the returned pipelines compute those themselves."""
+def tasks_to_fit(rows: int, features: Features) -> int:
+    """The number of tasks among which the feature vectors of so many rows are small enough."""
+    return max(math.ceil(rows * sum(map(len, features.values())) / TERMS_PER_TASK), 1)
+
+
+def partition_for_fitting(examples: DataFrame, features: Features) -> DataFrame:
+    """Deal many examples out evenly, by the size of their vectors; their files are far smaller than those.
+
+    This counts the examples, so they should be cheap to evaluate.
+    """
+    tasks, cores = tasks_to_fit(examples.count(), features), examples.sparkSession.sparkContext.defaultParallelism
+    return examples.repartition(max(tasks, cores)) if tasks > 1 else examples
+
+
+def fit_each(
+    examples: DataFrame, features: Features, estimators: Sequence[Predictor], partitioned: bool = False
+) -> list[PipelineModel]:
+    """Fit estimators side by side on the same feature vectors; the returned pipelines compute those themselves.
+
+    The examples go through `partition_for_fitting` unless they come `partitioned` finely enough.
+    """
     stages = feature_stages(features)
     labels = sorted({estimator.getLabelCol() for estimator in estimators})
+    examples = examples if partitioned else partition_for_fitting(examples, features)
     with cached(PipelineModel(stages).transform(examples).select(*labels, "features")) as vectors:
         if not vectors.count():
             raise NoExamplesError(f"There are no examples to learn {', '.join(labels)} from")
@@ -39,9 +63,9 @@ def fit_each(examples: DataFrame, features: Features, estimators: Sequence[Predi
     return [PipelineModel([*stages, model]) for model in fitted]
 
 
-def fit(examples: DataFrame, features: Features, estimator: Predictor) -> PipelineModel:
+def fit(examples: DataFrame, features: Features, estimator: Predictor, partitioned: bool = False) -> PipelineModel:
     """`fit_each` for one estimator."""
-    return fit_each(examples, features, [estimator])[0]
+    return fit_each(examples, features, [estimator], partitioned)[0]
 
 
 def term_weights(model: PipelineModel) -> dict[str, float]:
