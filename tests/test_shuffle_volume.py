@@ -66,6 +66,13 @@ def test_the_serial_update_shuffles_whole_ledger_rows_once(spark, warehouse, led
     assert table.read().count() == 3 * OWNERS
 
 
+def test_stored_tables_are_joined_unsorted_and_relabelled_in_one_shuffle(spark, tables, ledger):
+    joined = joined_tables(tables)
+    assert len(joined.collect()) == SNAPSHOTS
+    assert "Sort" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert shuffled(spark, lambda: mature_labels(tables.training, ledger, CALENDAR.last)).rows < 1.5 * SNAPSHOTS
+
+
 def test_snapshots_are_numbered_without_being_shuffled(spark, warehouse, ledger, loyalty, tiny_slices, monkeypatch):
     monkeypatch.setattr(snapshots, "BAND_ROWS", 60)
     tables = MonthlyTables(warehouse)

@@ -16,7 +16,7 @@ from toolcast.models.features import DEVICE_FEATURES, SHOP_FEATURES, Features, l
 from toolcast.models.fitting import ModelShelf, fit
 from toolcast.models.propensity import held_out_metrics
 from toolcast.models.splits import hold_out
-from toolcast.operators.joins import never_broadcast
+from toolcast.operators.tiles import TILE, deal_by_id
 from toolcast.operators.wide import column_name
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar, month_start
 from toolcast.plans.features.labels import is_closed, mature_labels
@@ -48,7 +48,8 @@ def matrix_features(product_lines: Sequence[str]) -> Features:
 def joined_tables(tables: MonthlyTables) -> DataFrame:
     """Every training row with its product-line cells, as doubles, its technician counts and both totals.
 
-    The date joins along with `idx`, so that a filter on it prunes all three tables.
+    The date joins along with `idx`, so that a filter on it prunes all three tables. The joins run
+    in tasks of bounded size and hash the narrow rows, so the wide ones are neither sorted nor held.
     """
     cells = [f"`{column_name(line)}`" for line in tables.spend.product_lines()]
     zero = f"CAST(0 AS {MONEY_TOTAL})"
@@ -59,7 +60,9 @@ def joined_tables(tables: MonthlyTables) -> DataFrame:
     spend = tables.spend.table.read(sparse=True).selectExpr(*keys, total, *doubles)
     technicians = tables.technicians.read().select(*keys, *TECHNICIAN_COUNTS)
     training = tables.training.read().select(*keys, "partyid", "gap_day", "tier", "di_purchased", "label3")
-    joined = training.join(never_broadcast(spend), keys, "left").join(never_broadcast(technicians), keys, "left")
+    training, technicians, spend = deal_by_id([training, technicians, spend], "idx")
+    staffed = training.join(technicians.hint("shuffle_hash"), [*keys, TILE], "left")
+    joined = staffed.hint("shuffle_hash").join(spend, [*keys, TILE], "left").drop(TILE)
     return joined.withColumns(
         {
             "spend_total": F.coalesce("spend_total", F.expr(zero)),
@@ -85,7 +88,8 @@ def feature_tables_upgrade_model(
     training, _ = hold_out(inputs, last_labelled, TEST_MONTHS)
     features = matrix_features(tables.spend.product_lines())
     # A customer's months are much alike, so hundreds of sparse columns need a firm penalty.
-    model = fit(training, features, LogisticRegression(labelCol="label3", family="binomial", regParam=0.02, tol=1e-4))
+    classifier = LogisticRegression(labelCol="label3", family="binomial", regParam=0.02, tol=1e-4)
+    model = fit(training, features, classifier, partitioned=True)
 
     later = model.transform(inputs.where(F.col("date_predict") > month_start(last_labelled, -TEST_MONTHS)))
     label = F.when(is_closed("label3", run_date), F.col("label3")).alias("label3")

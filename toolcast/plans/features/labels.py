@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 
 from toolcast.functions.common import flag, holds
 from toolcast.operators.joins import never_broadcast
+from toolcast.operators.tiles import TILE, Tiles
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.features.monthly import MONTHLY_TRAINING
-from toolcast.plans.features.snapshots import HORIZON_MONTHS, SNAPSHOT_KEY, horizon_end, monthly_snapshots
+from toolcast.plans.features.snapshots import (
+    HORIZON_MONTHS,
+    SNAPSHOT_KEY,
+    device_months,
+    horizon_end,
+    snapshot_years,
+    snapshots_of,
+)
 from toolcast.plans.features.training import merge_features
 from toolcast.plans.ledger import read_ledger
 from toolcast.sources.scratch import materialise
@@ -29,13 +37,15 @@ def is_closed(label: str, run_date: date) -> Column:
 
 def label_corrections(stored: DataFrame, ledger: DataFrame, run_date: date) -> DataFrame:
     """The new labels of the stored snapshots in which a closed horizon's label is out of date."""
-    final = monthly_snapshots(ledger, Calendar.history(run_date))
-    final = final.select(*SNAPSHOT_KEY, F.struct(*HORIZON_MONTHS).alias("final"))
+    calendar, year, keys = Calendar.history(run_date), F.year("date_predict"), [*SNAPSHOT_KEY, TILE]
+    tiles = Tiles.of(stored, year)
+    months = tiles.deal(snapshot_years(device_months(ledger), calendar), F.col("year"), "partyid")
+    final = snapshots_of(months, calendar, F.col("year")).select(*keys, F.struct(*HORIZON_MONTHS).alias("final"))
     matured = [
         F.when(is_closed(label, run_date), F.col("final")[label]).otherwise(F.col(label)).alias(label)
         for label in HORIZON_MONTHS
     ]
-    compared = stored.join(never_broadcast(final), list(SNAPSHOT_KEY))
+    compared = tiles.deal(stored, year, "partyid").join(never_broadcast(final), keys)
     return compared.where(F.struct(*matured) != F.struct(*HORIZON_MONTHS)).select(*SNAPSHOT_KEY, *matured)
 
 

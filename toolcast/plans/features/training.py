@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcast.operators.joins import update_from
+from toolcast.operators.tiles import TILE, Tiles
 from toolcast.plans.features.snapshots import SNAPSHOT_KEY
 from toolcast.sources.tables import Months, Table
 
@@ -65,4 +66,8 @@ def merge_features(training: Table, features: DataFrame) -> None:
     months = features.agg(F.collect_set("date_predict")).first()[0]
     if months:
         touched = training.read().where(F.col("date_predict").isin(months))
-        training.replace(update_from(touched, features, SNAPSHOT_KEY), Months(but=months))
+        year = F.year("date_predict")
+        tiles = Tiles.of(touched.select("date_predict").union(features.select("date_predict")), year)
+        touched, features = (tiles.deal(rows, year, "partyid") for rows in (touched, features))
+        merged = update_from(touched, features, [*SNAPSHOT_KEY, TILE]).drop(TILE)
+        training.publish(training.stage(merged, clustered=True), Months(but=months))
