@@ -73,6 +73,10 @@ def test_stored_tables_are_joined_unsorted_and_relabelled_in_one_shuffle(spark,
     assert shuffled(spark, lambda: mature_labels(tables.training, ledger, CALENDAR.last)).rows < 1.5 * SNAPSHOTS
 
 
+def test_the_report_joins_dense_features_as_whole_rows(spark, warehouse, tables):
+    assert shuffled(spark, lambda: feature_tables_sql_report(spark, warehouse.root)).rows < 5.5 * SNAPSHOTS
+
+
 def test_snapshots_are_numbered_without_being_shuffled(spark, warehouse, ledger, loyalty, tiny_slices, monkeypatch):
     monkeypatch.setattr(snapshots, "BAND_ROWS", 60)
     tables = MonthlyTables(warehouse)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from toolcast.functions.common import ratio
 from toolcast.operators.distributions import compare_samples, named_values
+from toolcast.operators.joins import never_broadcast, stack
 from toolcast.operators.wide import labels_of, to_long
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar, month_start
 from toolcast.plans.features.monthly import MONTHLY_TRAINING
@@ -76,14 +77,14 @@ def feature_tables_sql_report(
         return spark.sql(sql)
 
     wide = spark.table(MONTHLY_SPEND)
-    values = spark.sql(
-        f"""SELECT feature, year_predict, value, label3 = 1 AS in_a, label3 = 0 AS in_b
-        FROM (FROM {{devices}} UNION ALL FROM {{shops}} UNION ALL FROM {{spend}})
-        JOIN {MONTHLY_TRAINING} USING (idx)""",
-        devices=spark.table(MONTHLY_TRAINING).select("idx", named_values(DEVICE_MEASURES)),
-        shops=spark.table(MONTHLY_TECHNICIANS).select("idx", named_values(TECHNICIAN_COUNTS)),
-        spend=to_long(wide, MONTHLY_SPEND_KEYS, "feature", "value").select("idx", "feature", "value"),
-    )
+    labelled = spark.sql(f"SELECT *, label3 = 1 AS in_a, label3 = 0 AS in_b FROM {MONTHLY_TRAINING}")
+    samples = ("year_predict", "in_a", "in_b")
+    labels = never_broadcast(labelled.select("idx", *samples))
+    cells = to_long(wide, MONTHLY_SPEND_KEYS, "feature", "value")
+    # The dense features become one row each only after their join, and the training table's own need none.
+    devices = labelled.select(*samples, named_values(DEVICE_MEASURES))
+    shops = spark.table(MONTHLY_TECHNICIANS).join(labels, "idx").select(*samples, named_values(TECHNICIAN_COUNTS))
+    values = stack([devices, shops, cells.join(labels, "idx").select(*samples, "feature", "value")])
     years = spark.sql(
         f"""SELECT year_predict, count_if(label3 = 1) AS rows_a, count_if(label3 = 0) AS rows_b
         FROM {MONTHLY_TRAINING} GROUP BY year_predict"""
