@@ -84,3 +84,11 @@ def test_snapshots_are_numbered_without_being_shuffled(spark, warehouse, ledger,
     numbered = tables.training.read().orderBy("date_predict", "partyid")
     assert [row.idx for row in numbered.collect()] == list(range(1, SNAPSHOTS + 1))
     assert len(numbered.inputFiles()) >= 3 * 24
+
+
+def test_technician_rows_are_shuffled_once_and_a_large_shop_is_spread(spark, tables, ledger):
+    assert shuffled(spark, lambda: tables.write_technicians(ledger, CALENDAR)).rows < 1.6 * SNAPSHOTS
+    stored = tables.technicians.read()
+    plain = with_technicians(tables.training.read(), ledger, CALENDAR).select(*stored.columns)
+    assert_same_rows(stored.toArrow(), plain.toArrow())
+    assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < OWNERS / 2

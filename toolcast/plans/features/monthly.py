@@ -68,7 +68,7 @@ class MonthlyTables:
             spend, technicians = concurrently(
                 spark,
                 lambda: self.spend.stage(with_spend_cells(snapshots, shop_rows(ledger), calendar)),
-                lambda: self.technicians.stage(monthly_technician_rows(snapshots, ledger, calendar)),
+                lambda: self.technicians.stage(monthly_technician_rows(snapshots, ledger, calendar), clustered=True),
             )
         self.serials.trim(Months(before=date.min))
         self.training.publish(training, notes={_FIRST: str(calendar.first), _MISSING: str(calendar.first)})
@@ -138,7 +138,7 @@ class MonthlyTables:
     def write_technicians(self, ledger: DataFrame, calendar: Calendar) -> None:
         """Replace the technician rows from the calendar's first date on, for the stored snapshots."""
         rows = monthly_technician_rows(self._snapshots(calendar), ledger, calendar)
-        self.technicians.replace(rows, Months(before=calendar.first))
+        self.technicians.publish(self.technicians.stage(rows, clustered=True), Months(before=calendar.first))
 
     @contextmanager
     def indexed_snapshots(self, ledger: DataFrame, calendar: Calendar) -> Iterator[DataFrame]:
@@ -234,7 +234,8 @@ def shop_technician_matrix(
     ledger, calendar = read_ledger(spark, data_dir, warehouse_dir), Calendar.history(run_date)
     tables = MonthlyTables(Warehouse(spark, warehouse_dir))
     with tables.indexed_snapshots(ledger, calendar) as snapshots:
-        tables.technicians.replace(monthly_technician_rows(snapshots, ledger, calendar))
+        rows = monthly_technician_rows(snapshots, ledger, calendar)
+        tables.technicians.publish(tables.technicians.stage(rows, clustered=True))
     return tables.technicians.read()
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from toolcast.operators.joins import lookup, never_broadcast
+from toolcast.operators.tiles import Tiles
 from toolcast.operators.trailing import members_per_quarter
 from toolcast.periods import TRAILING_QUARTERS, Calendar
 from toolcast.plans.features.snapshots import SNAPSHOT_KEY
@@ -29,19 +31,25 @@ def with_technicians(
     calendar: Calendar,
     shop_key: Sequence[str] = SHOP_PARTY,
     keep_idle: bool = False,
+    clustered: bool = False,
 ) -> DataFrame:
     """Add the `TECHNICIAN_COUNTS` of each snapshot's shop; idle shops drop out unless `keep_idle`.
 
     Technicians are counted once per shop and date. Joining purchases to snapshots first would
-    pair every technician of a large shop with every other.
+    pair every technician of a large shop with every other. A `clustered` result can be written by
+    month without another shuffle; for that the snapshots are counted first.
     """
     counts = technician_counts(ledger, calendar, shop_key)
     how = "left" if keep_idle else "inner"
-    counted = lookup(snapshots, never_broadcast(counts), [*shop_key, "date_predict"], how)
+    if clustered:
+        (shop,), tiles = shop_key, Tiles.of(snapshots, F.year("date_predict"))
+        counted = tiles.lookup(snapshots, counts, "date_predict", shop, "partyid", how)
+    else:
+        counted = lookup(snapshots, never_broadcast(counts), [*shop_key, "date_predict"], how)
     return counted.fillna(0, list(TECHNICIAN_COUNTS))
 
 
 def monthly_technician_rows(snapshots: DataFrame, ledger: DataFrame, calendar: Calendar) -> DataFrame:
-    """The rows of the monthly technician table for indexed snapshots."""
-    counted = with_technicians(snapshots, shop_rows(ledger), calendar)
+    """The rows of the monthly technician table for indexed snapshots, clustered by month."""
+    counted = with_technicians(snapshots, shop_rows(ledger), calendar, clustered=True)
     return counted.select(*SNAPSHOT_KEY, "shoppartyid", "idx", *TECHNICIAN_COUNTS)
