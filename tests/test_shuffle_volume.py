@@ -86,6 +86,10 @@ def test_snapshots_are_numbered_without_being_shuffled(spark, warehouse, ledger,
     assert len(numbered.inputFiles()) >= 3 * 24
 
 
+def test_validation_shuffles_each_table_once(spark, tables):
+    assert shuffled(spark, tables.validate).rows < 3.2 * SNAPSHOTS
+
+
 def test_technician_rows_are_shuffled_once_and_a_large_shop_is_spread(spark, tables, ledger):
     assert shuffled(spark, lambda: tables.write_technicians(ledger, CALENDAR)).rows < 1.6 * SNAPSHOTS
     stored = tables.technicians.read()

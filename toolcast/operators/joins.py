@@ -54,6 +54,16 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> int:
     return total
 
 
+def require_unique_id(rows: DataFrame, key: str) -> None:
+    """`require_unique` for a whole-number id that is stored in runs: 64 neighbours are shuffled as one bit mask."""
+    run = F.shiftright(key, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key).bitwiseAND(63).cast("int"))
+    distinct = F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(1))
+    runs = rows.groupBy(run.alias("run")).agg((F.count("*") > distinct).alias("repeats"))
+    if found := runs.where("repeats").first():
+        require_unique(rows.where(run.eqNullSafe(found["run"])), [key])
+
+
 def update_from(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`target` with the other columns of `updates` taken over wherever the keys match.
 

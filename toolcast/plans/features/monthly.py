@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcast.operators.calendars import partition_for_spreading
-from toolcast.operators.joins import never_broadcast, require_unique
+from toolcast.operators.joins import never_broadcast, require_unique_id, stack
+from toolcast.operators.tiles import TILE, deal_by_id
 from toolcast.periods import DEFAULT_RUN_DATE, FIRST_SNAPSHOT, Calendar, month_start
 from toolcast.plans.features.loyalty import read_loyalty, with_loyalty
 from toolcast.plans.features.snapshots import (
@@ -153,16 +154,21 @@ class MonthlyTables:
         """Raise unless, from `since` on, `idx` counts on without gaps or repeats and every row has its training row."""
         keys, is_checked = ["idx", *SNAPSHOT_KEY], F.col("date_predict") >= since
         training = self.training.read().where(is_checked).select(*keys)
-        require_unique(training, ["idx"])
+        require_unique_id(training, "idx")
         earlier = self.highest_idx_before(since)
         rows, lowest, highest = training.agg(F.count("*"), F.min("idx"), F.max("idx")).first()
         if rows and (lowest, highest) != (earlier + 1, earlier + rows):
             raise InconsistentTablesError(f"{rows} training rows are numbered from {lowest} to {highest}")
-        for table in (self.spend.table, self.technicians, *([self.serials] if self.serials.exists() else [])):
-            described = table.read().where(is_checked).select(*keys)
-            orphan = described.join(never_broadcast(training), keys, "left_anti").first()
-            if orphan:
-                raise InconsistentTablesError(f"{table.path} has a row without a training row: {orphan.asDict()}")
+        others = [self.spend.table, self.technicians, *([self.serials] if self.serials.exists() else [])]
+        described = stack(
+            table.read().where(is_checked).select(F.lit(number).alias("table"), *keys)
+            for number, table in enumerate(others)
+        )
+        training, described = deal_by_id([training, described], "idx")
+        orphans = described.join(never_broadcast(training), [*keys, TILE], "left_anti")
+        if orphan := orphans.agg(F.min(F.struct("table", F.struct(*keys)))).first()[0]:
+            number, row = orphan
+            raise InconsistentTablesError(f"{others[number].path} has a row without a training row: {row.asDict()}")
 
     def summary(self) -> DataFrame:
         """Per snapshot date, the rows in each table and the range of `idx`."""
