@@ -12,6 +12,7 @@ from toolcast.models import fitting
 
 JOBS = [
     "upgrade_horizon_scores",
+    "upgrade_score_explanations",
 ]
 
 
