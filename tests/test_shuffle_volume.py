@@ -96,3 +96,11 @@ def test_technician_rows_are_shuffled_once_and_a_large_shop_is_spread(spark, tab
     plain = with_technicians(tables.training.read(), ledger, CALENDAR).select(*stored.columns)
     assert_same_rows(stored.toArrow(), plain.toArrow())
     assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < OWNERS / 2
+
+
+def test_serial_features_shuffle_the_training_rows_once(spark, warehouse, tables, ledger):
+    update = ("AAB000000007", "2020.4", date(2020, 12, 31))
+    updates = frame(spark, "serialnumber string, release_name string, update_date date", [update])
+    known = ledger.withColumn("serialnumber_fuzzy", F.col("serialnumber_adj"))
+    assert shuffled(spark, lambda: refresh_serial_features(warehouse, known, updates)).rows < 1.5 * SNAPSHOTS
+    assert tables.training.read().agg(F.sum("has_serial"), F.sum("update_count")).first() == (SNAPSHOTS, 12)

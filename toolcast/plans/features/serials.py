@@ -14,6 +14,7 @@ from toolcast.functions.devices import KNOWN_RELEASES
 from toolcast.operators.extremes import earliest
 from toolcast.operators.joins import lookup
 from toolcast.operators.recompute import recompute_columns
+from toolcast.operators.tiles import TILE, Tiles
 from toolcast.periods import DEFAULT_RUN_DATE, Calendar
 from toolcast.plans.devices.releases import DEVICE_HISTORY, read_status_log, update_events
 from toolcast.plans.features.candidates import yearly_examples
@@ -60,17 +61,24 @@ def first_serials(ledger: DataFrame, serial: str = "serialnumber_fuzzy") -> Data
     return firsts.select("partyid", f"first.{serial}", "first.completedate").toDF("partyid", "serialnumber", "known_at")
 
 
-def with_first_serial(snapshots: DataFrame, firsts: DataFrame) -> DataFrame:
+def with_first_serial(snapshots: DataFrame, firsts: DataFrame, keys: Sequence[str] = ("partyid",)) -> DataFrame:
     """Join `first_serials`, and set `serialnumber_fuzzy` and `has_serial` by what was known on the day."""
     is_known = F.col("known_at") < F.col("date_predict")
-    return snapshots.join(firsts, "partyid", "left").withColumns(
+    return snapshots.join(firsts, list(keys), "left").withColumns(
         {"serialnumber_fuzzy": F.when(is_known, F.col("serialnumber")), "has_serial": flag(is_known)}
     )
 
 
 def with_serial_features(snapshots: DataFrame, ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    """Add the `SERIAL_FEATURES` of each customer's first serial, from `update_events`."""
-    known = with_first_serial(snapshots, lookup(first_serials(ledger), update_timelines(updates), ["serialnumber"]))
+    """Add the `SERIAL_FEATURES` of each customer's first serial, from `update_events`.
+
+    The snapshots are shuffled once, into `Tiles`, and a serial goes to those of the years since it was known.
+    """
+    tiles = Tiles.of(snapshots, F.year("date_predict"))
+    firsts = lookup(first_serials(ledger), update_timelines(updates), ["serialnumber"])
+    yearly = firsts.withColumn("year", F.explode(tiles.years())).where(F.col("year") >= F.year("known_at"))
+    dealt = tiles.deal(yearly, F.col("year"), "partyid").drop("year").hint("shuffle_hash")
+    known = with_first_serial(tiles.deal(snapshots, F.year("date_predict"), "partyid"), dealt, [TILE, "partyid"])
     known = known.withColumn("updates", F.when(F.col("has_serial") == 1, F.col("updates")))
     return update_features(known).select(*snapshots.columns, *SERIAL_FEATURES)
 
@@ -89,7 +97,7 @@ def refresh_serial_features(
         return with_serial_features(stale.drop(*SERIAL_FEATURES), ledger, updates).select(*stale.columns)
 
     training, serials = warehouse.table(training_name), warehouse.table(serial_table_name(training_name))
-    recompute_columns(training, list(SERIAL_FEATURES), compute, copy=serials)
+    recompute_columns(training, list(SERIAL_FEATURES), compute, copy=serials, clustered=True)
     features = training.read().select("idx", *SNAPSHOT_KEY, *SERIAL_FEATURES)
     lacking = sorted({*training.months()} - {*serials.months()})
     if lacking or not serials.exists():
