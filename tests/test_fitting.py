@@ -13,6 +13,7 @@ from toolcast.models import fitting
 JOBS = [
     "upgrade_horizon_scores",
     "upgrade_score_explanations",
+    "upgrade_propensity_model",
 ]
 
 
