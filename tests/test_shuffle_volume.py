@@ -104,3 +104,9 @@ def test_serial_features_shuffle_the_training_rows_once(spark, warehouse, tables
     known = ledger.withColumn("serialnumber_fuzzy", F.col("serialnumber_adj"))
     assert shuffled(spark, lambda: refresh_serial_features(warehouse, known, updates)).rows < 1.5 * SNAPSHOTS
     assert tables.training.read().agg(F.sum("has_serial"), F.sum("update_count")).first() == (SNAPSHOTS, 12)
+
+
+def test_spend_cells_are_never_shuffled(spark, tables, ledger):
+    assert shuffled(spark, lambda: tables.write_spend(ledger, CALENDAR)).rows < 2 * SNAPSHOTS
+    plain = spend_per_quarter(daily_spend(ledger, CALENDAR), CALENDAR, F.col("day"))
+    assert_same_rows(tables.spend.read_cells().drop("idx").toArrow(), plain.toArrow())

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from toolcast.functions.common import MONEY_TOTAL, money_total
 from toolcast.functions.orders import SPEND_FAMILIES
-from toolcast.operators.calendars import partition_for_spreading, spread_over
-from toolcast.operators.joins import lookup, never_broadcast
+from toolcast.operators.calendars import partition_for_spreading, spread_over, spread_over_years
+from toolcast.operators.joins import never_broadcast
+from toolcast.operators.tiles import TILE, Tiles
 from toolcast.operators.trailing import trailing_quarter, trailing_sums
 from toolcast.operators.wide import WIDE_ROW_SETTINGS, find_labels, labels_of, to_long, to_wide
 from toolcast.periods import TRAILING_DAYS, Calendar
@@ -95,22 +96,24 @@ def spend_per_quarter(daily: DataFrame, calendar: Calendar, after: Column) -> Da
     Each row of `daily_spend` is repeated for the twelve or fewer dates that look back on it. That
     happens after the shuffle, and the sums need no further one.
     """
-    seen = spread_over(daily, calendar, after, F.date_add("day", TRAILING_DAYS))
-    quarters = seen.groupBy(*SNAPSHOT_KEY, "line", trailing_quarter(F.col("day")).alias("quarter"))
-    totals = quarters.agg(money_total("spend").alias("spend"))
-    return totals.select(*SNAPSHOT_KEY, F.concat_ws("_", "line", "quarter").alias("product_line"), "spend")
+    return _quarter_totals(spread_over(daily, calendar, after, F.date_add("day", TRAILING_DAYS)), SNAPSHOT_KEY)
 
 
 def with_spend_cells(snapshots: DataFrame, ledger: DataFrame, calendar: Calendar) -> DataFrame:
     """The snapshots that have spend, with `cells`: a map from product line to amount.
 
-    Nothing is worked out for customers without snapshots, or for dates before their first.
+    Nothing is worked out for customers without snapshots, or for dates before their first. Each day's spend
+    goes to the one or two `Tiles` that look back on it, so the cells arise where they can be written by month.
     """
     owners = snapshots.groupBy("partyid").agg(F.date_sub(F.min("date_predict"), 1).alias("eve"))
     daily = daily_spend(ledger, calendar).join(owners, "partyid")
-    totals = spend_per_quarter(daily, calendar, F.greatest("day", "eve"))
+    reach, year = (calendar, F.greatest("day", "eve"), F.date_add("day", TRAILING_DAYS)), F.year("date_predict")
+    tiles, keys = Tiles.of(snapshots, year), ["date_predict", "partyid", TILE]
+    spans = tiles.deal(spread_over_years(daily, *reach), F.col("year"), "partyid")
+    totals = _quarter_totals(spread_over(spans, *reach, F.col("year")), keys)
     cells = F.map_from_entries(F.collect_list(F.struct("product_line", "spend"))).alias("cells")
-    return lookup(snapshots, never_broadcast(totals.groupBy(*SNAPSHOT_KEY).agg(cells)), SNAPSHOT_KEY, "inner")
+    filled = tiles.deal(snapshots, year, "partyid").join(never_broadcast(totals.groupBy(*keys).agg(cells)), keys)
+    return filled.select(*SNAPSHOT_KEY, *filled.columns[len(keys) :])
 
 
 def with_family_spend(points: DataFrame, ledger: DataFrame, at: str = "date_predict") -> DataFrame:
@@ -118,3 +121,9 @@ def with_family_spend(points: DataFrame, ledger: DataFrame, at: str = "date_pred
     amounts = {name: F.when(F.col("family") == family, F.col("item_price")) for name, family in FAMILY_SPEND.items()}
     summed = trailing_sums(points, at, spend_rows(ledger), ["partyid"], amounts)
     return summed.withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in FAMILY_SPEND})
+
+
+def _quarter_totals(seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    quarters = seen.groupBy(*keys, "line", trailing_quarter(F.col("day")).alias("quarter"))
+    totals = quarters.agg(money_total("spend").alias("spend"))
+    return totals.select(*keys, F.concat_ws("_", "line", "quarter").alias("product_line"), "spend")
