@@ -106,6 +106,19 @@ def test_serial_features_shuffle_the_training_rows_once(spark, warehouse, tables
     assert tables.training.read().agg(F.sum("has_serial"), F.sum("update_count")).first() == (SNAPSHOTS, 12)
 
 
+def test_spend_rows_are_sorted_before_they_become_wide(tables, ledger, monkeypatch):
+    plans, stage = [], tables.spend.table.stage
+
+    def note_plan(rows, **options):
+        plans.append(rows._jdf.queryExecution().optimizedPlan())
+        return stage(rows, **options)
+
+    monkeypatch.setattr(tables.spend.table, "stage", note_plan)
+    tables.write_spend(ledger, Calendar.reload(CALENDAR.last))
+    assert plans[0].nodeName() == "Project"
+    assert plans[0].outputOrdering().mkString().startswith("date_predict")
+
+
 def test_spend_cells_are_never_shuffled(spark, tables, ledger):
     assert shuffled(spark, lambda: tables.write_spend(ledger, CALENDAR)).rows < 2 * SNAPSHOTS
     plain = spend_per_quarter(daily_spend(ledger, CALENDAR), CALENDAR, F.col("day"))

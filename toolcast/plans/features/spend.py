@@ -54,10 +54,11 @@ class SpendTable:
         return to_long(self.table.read(sparse=True), self.keys, "product_line", "spend")
 
     def stage(self, sparse: DataFrame) -> Staged:
-        """Write `with_spend_cells` rows without showing them yet. They are clustered by date while still sparse."""
-        clustered = sparse.hint("rebalance", F.col("date_predict")).select(*self.keys, "cells")
-        with session_defaults(sparse.sparkSession, SPEND_TABLE_SETTINGS), cached(clustered) as rows:
-            return self.table.stage(to_wide(rows, self.keys, find_labels(rows)), clustered=True)
+        """Write `with_spend_cells` rows without showing them yet. They are sorted by date while still sparse."""
+        narrow = sparse.select(*self.keys, "cells")
+        with session_defaults(sparse.sparkSession, SPEND_TABLE_SETTINGS), cached(narrow) as rows:
+            wide = to_wide(rows.sortWithinPartitions("date_predict"), self.keys, find_labels(rows))
+            return self.table.stage(wide, clustered=True)
 
     def publish(self, staged: Staged, keep: Months | None = None) -> None:
         """Put staged rows in place of all stored rows, or of those outside `keep`."""
