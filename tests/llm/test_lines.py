@@ -139,6 +139,13 @@ def test_a_crowd_of_like_fingerprints_and_unlike_words_is_not_compared_pair_by_p
     assert sum(compared) < 40 * len(rows)
 
 
+def test_each_line_picks_its_rarest_words_without_a_shuffle(spark):
+    rows = spark.range(200).selectExpr("id AS node", "concat('the same four words w', id DIV 2) AS line")
+    picked = edit_similarity.rare_words(rows, 0.9)
+    assert "Exchange" not in plan_of(picked)
+    assert list(Counter(word for row in picked.collect() for word in row.words).values()) == [2] * 100
+
+
 def test_shortcuts_agree_with_the_edit_distance(spark, monkeypatch):
     monkeypatch.setattr(edit_similarity, "_LONG_WORDS", 2)
     draw, words = random.Random(4), prose(4, 60).split()
