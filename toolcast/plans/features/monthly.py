@@ -69,7 +69,7 @@ class MonthlyTables:
             spend, technicians = concurrently(
                 spark,
                 lambda: self.spend.stage(with_spend_cells(snapshots, shop_rows(ledger), calendar)),
-                lambda: self.technicians.stage(monthly_technician_rows(snapshots, ledger, calendar), clustered=True),
+                lambda: self.technicians.stage(monthly_technician_rows(snapshots, ledger, calendar), True),
             )
         self.serials.trim(Months(before=date.min))
         self.training.publish(training, notes={_FIRST: str(calendar.first), _MISSING: str(calendar.first)})
