@@ -146,6 +146,14 @@ def test_each_line_picks_its_rarest_words_without_a_shuffle(spark):
     assert list(Counter(word for row in picked.collect() for word in row.words).values()) == [2] * 100
 
 
+def test_word_counts_reach_the_plan_as_a_few_rows_and_a_small_table(spark, monkeypatch):
+    steps, store = [], edit_similarity.stored
+    monkeypatch.setattr(edit_similarity, "stored", lambda rows, label: steps.append(store(rows, label)) or steps[-1])
+    rows = spark.range(20_000).selectExpr("id AS node", "concat('a', id, ' b', id) AS line")
+    assert len(plan_of(edit_similarity.rare_words(rows, 0.8))) < 1_000_000
+    assert 0 < sum(step.count() for step in steps) < 128
+
+
 def test_shortcuts_agree_with_the_edit_distance(spark, monkeypatch):
     monkeypatch.setattr(edit_similarity, "_LONG_WORDS", 2)
     draw, words = random.Random(4), prose(4, 60).split()
