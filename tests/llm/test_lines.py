@@ -154,6 +154,45 @@ def test_word_counts_reach_the_plan_as_a_few_rows_and_a_small_table(spark, monke
     assert 0 < sum(step.count() for step in steps) < 128
 
 
+def test_unrelated_lines_of_one_vocabulary_seldom_share_a_bucket(spark):
+    rows = spark.createDataFrame([(seed, prose(seed, 50)) for seed in range(2000)], "node long, line string")
+    members = edit_similarity.word_buckets(edit_similarity.rare_words(rows, 0.8), 0.8)
+    assert sum(count * (count - 1) // 2 for count in bag(members, "bucket").values()) < 2000
+
+
+@pytest.mark.parametrize("least", [0.3, 0.5, 0.55, 0.8])
+def test_similar_lines_align_in_some_bucket(spark, least):
+    draw, texts = random.Random(7), set()
+    for length in [*range(1, 16)] * 2:
+        words = draw.choices(WORDS[: draw.choice([2, 6, 3000])], k=length)
+        for _ in range(6):
+            texts.add(" ".join(words))
+            place = draw.randint(0, len(words))
+            words[place : place + draw.randint(0, 1)] = draw.choices(WORDS, k=draw.randint(len(words) == 1, 1))
+    texts = sorted(texts)
+    similar = {(a, b) for a, b in combinations(range(len(texts)), 2) if is_similar(texts[a], texts[b], least)}
+    # The rare words of these two lie beyond the places that a code can hold.
+    similar.add((len(texts), len(texts) + 1))
+    texts += ["the " * count + " ".join(f"w{number}" for number in range(5000)) for count in (4000, 4500)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "node long, line string")
+    members = lines.stored(edit_similarity.word_buckets(edit_similarity.rare_words(rows, least), least), "members")
+    met = members.alias("a").join(members.alias("b"), "bucket").where(edit_similarity.may_align())
+    assert len(similar) > 50
+    assert similar <= set(bag(met, "a.node", "b.node"))
+    assert max(bag(members, "node", "bucket").values()) == 1
+
+
+def test_variants_of_one_line_are_not_compared_pair_by_pair(spark, monkeypatch):
+    def counting(pairs, least):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, least)
+
+    compared, rows = [], list(enumerate(variants(250, 8)))
+    monkeypatch.setattr(line_groups, "similar_pairs", counting)
+    assert bag(drop_repeated_lines(documents(spark, rows)), "doc_id", "text") == Counter(rows[:1])
+    assert sum(compared) < 40 * len(rows)
+
+
 def test_shortcuts_agree_with_the_edit_distance(spark, monkeypatch):
     monkeypatch.setattr(edit_similarity, "_LONG_WORDS", 2)
     draw, words = random.Random(4), prose(4, 60).split()
