@@ -12,6 +12,7 @@ import regex
 import xxhash
 
 from tests.llm.building import WORDS, bag, documents, groups_of, odd_rows, plan_of, prose, sample_rows
+from tests.measuring import joined_rows
 from toolcast.llm import edit_similarity, line_groups, lines
 from toolcast.llm.edit_similarity import similar_pairs
 from toolcast.llm.jobs import deduplicated_lines
@@ -193,6 +194,18 @@ def test_variants_of_one_line_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 40 * len(rows)
 
 
+def test_lines_are_not_paired_again_in_every_bucket_that_they_share(spark, monkeypatch):
+    monkeypatch.setattr(line_groups, "STRIP_ROWS", 50)
+    crowd = variants(80, 9)
+    # With its halves swapped, a line keeps its sketch and nearly all its buckets, but is similar to none of the crowd.
+    swapped = [" ".join(line.split()[45:] + line.split()[:45]) for line in crowd[:60]]
+    rows, kept = list(enumerate(crowd + swapped)), Counter()
+    docs = documents(spark, rows)
+    paired = joined_rows(spark, "order", lambda: kept.update(bag(drop_repeated_lines(docs), "doc_id", "text")))
+    assert kept == Counter([rows[0], rows[80]])
+    assert 80 * 60 <= paired < 8 * 80 * 60
+
+
 def test_shortcuts_agree_with_the_edit_distance(spark, monkeypatch):
     monkeypatch.setattr(edit_similarity, "_LONG_WORDS", 2)
     draw, words = random.Random(4), prose(4, 60).split()

@@ -14,6 +14,15 @@ from toolcast.sources.tables import Table
 
 def largest_scan(spark: SparkSession, column: str, action: Callable[[], object]) -> int:
     """The most rows that any Parquet scan with this column produced during `action`."""
+    return max(_output_rows(spark, "Scan parquet", column, action))
+
+
+def joined_rows(spark: SparkSession, column: str, action: Callable[[], object]) -> int:
+    """The rows that all joins on this column produced during `action`."""
+    return sum(_output_rows(spark, "Join", column, action))
+
+
+def _output_rows(spark: SparkSession, kind: str, column: str, action: Callable[[], object]) -> list[int]:
     store = spark._jsparkSession.sharedState().statusStore()
 
     def executions() -> set[int]:
@@ -25,10 +34,10 @@ def largest_scan(spark: SparkSession, column: str, action: Callable[[], object])
     for execution in executions() - earlier:
         values = {pair._1(): pair._2() for pair in _items(store.executionMetrics(execution))}
         for node in _items(store.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan parquet") and f"{column}#" in node.desc():
+            if kind in node.name() and f"{column}#" in node.desc():
                 rows = (metric for metric in _items(node.metrics()) if metric.name() == "number of output rows")
                 sizes += [int(values.get(metric.accumulatorId(), "0").replace(",", "")) for metric in rows]
-    return max(sizes)
+    return sizes
 
 
 class Shuffled(NamedTuple):
