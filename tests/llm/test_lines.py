@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from functools import cache
 from itertools import combinations
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -18,6 +19,7 @@ from toolcast.llm.edit_similarity import similar_pairs
 from toolcast.llm.jobs import deduplicated_lines
 from toolcast.llm.line_groups import DEFAULT_MATCH, LineMatch, block_masks
 from toolcast.llm.lines import dedup_lines, drop_repeated_lines, normalise_line
+from toolcast.sources.scratch import release
 
 
 def normalised(line):
@@ -161,7 +163,32 @@ def test_unrelated_lines_of_one_vocabulary_seldom_share_a_bucket(spark):
     assert sum(count * (count - 1) // 2 for count in bag(members, "bucket").values()) < 2000
 
 
-@pytest.mark.parametrize("least", [0.3, 0.5, 0.55, 0.8])
+def test_unrelated_lines_of_few_words_are_not_sketched_and_leave_no_large_steps(spark):
+    folder, draw = Path(spark.conf.get("spark.checkpoint.dir")), random.Random(10)
+    rows = [(doc_id, " ".join(draw.choices(WORDS[:400], k=30))) for doc_id in range(1500)]
+    earlier = set(folder.iterdir())
+    kept = drop_repeated_lines(documents(spark, [*rows, (1500, f"new {rows[0][1]}")]))
+    steps = {step.name.rpartition("-")[0]: step for step in set(folder.iterdir()) - earlier}
+    assert bag(kept, "doc_id", "text") == Counter(rows)
+    assert 2 <= spark.read.parquet(str(steps["toolcast-line-sketches"] / "rows")).count() < len(rows) / 10
+    assert not steps.keys() & {"toolcast-line-forms", "toolcast-rare-words"}
+
+
+def test_only_a_stored_step_itself_can_be_released(spark):
+    step = lines.stored(spark.range(3), "numbers")
+    release(spark.read.parquet(*step.inputFiles()))
+    release(step.where("id > 0"))
+    assert step.count() == 3
+
+
+def test_words_whose_hashes_pick_one_character_stay_different(spark, monkeypatch):
+    monkeypatch.setattr(edit_similarity, "_LETTERS", edit_similarity._LETTERS[:1])
+    pairs = [(1, 2, "a b c d e", "e d c b a"), (3, 4, "a b c d e f g h i j", "b c d e f g h i j a")]
+    found = similar_pairs(spark.createDataFrame(pairs, "a int, b int, line_a string, line_b string"), 0.8)
+    assert bag(found) == Counter([(3, 4)])
+
+
+@pytest.mark.parametrize("least", [0.3, 0.5, 0.55, 0.68, 0.8])
 def test_similar_lines_align_in_some_bucket(spark, least):
     draw, texts = random.Random(7), set()
     for length in [*range(1, 16)] * 2:
