@@ -13,7 +13,7 @@ import regex
 import xxhash
 
 from tests.llm.building import WORDS, bag, documents, groups_of, odd_rows, plan_of, prose, sample_rows
-from tests.measuring import joined_rows
+from tests.measuring import joined_rows, largest_explode
 from toolcast.llm import edit_similarity, line_groups, lines
 from toolcast.llm.edit_similarity import similar_pairs
 from toolcast.llm.jobs import deduplicated_lines
@@ -142,6 +142,18 @@ def test_a_crowd_of_like_fingerprints_and_unlike_words_is_not_compared_pair_by_p
     assert sum(compared) < 40 * len(rows)
 
 
+def test_a_line_gets_no_more_fingerprint_keys_in_a_larger_corpus(spark):
+    # Eight blocks of eight bits are too short to tell so many lines apart by themselves.
+    firsts = [(seed, prose(seed, 30)) for seed in range(600)]
+    rows, kept = firsts + [(600 + seed, f"{line} more") for seed, line in firsts], Counter()
+
+    def deduplicate():
+        kept.update(bag(drop_repeated_lines(documents(spark, rows), LineMatch(max_distance=7)), "doc_id", "text"))
+
+    assert largest_explode(spark, "fingerprint", deduplicate) == 8 * len(rows)
+    assert kept == Counter(firsts)
+
+
 def test_each_line_picks_its_rarest_words_without_a_shuffle(spark):
     rows = spark.range(200).selectExpr("id AS node", "concat('the same four words w', id DIV 2) AS line")
     picked = edit_similarity.rare_words(rows, 0.9)

@@ -22,6 +22,11 @@ def joined_rows(spark: SparkSession, column: str, action: Callable[[], object])
     return sum(_output_rows(spark, "Join", column, action))
 
 
+def largest_explode(spark: SparkSession, column: str, action: Callable[[], object]) -> int:
+    """The most rows that any explode with this column produced during `action`."""
+    return max(_output_rows(spark, "Generate", column, action))
+
+
 def _output_rows(spark: SparkSession, kind: str, column: str, action: Callable[[], object]) -> list[int]:
     store = spark._jsparkSession.sharedState().statusStore()
 
