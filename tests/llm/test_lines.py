@@ -186,6 +186,27 @@ def test_unrelated_lines_of_few_words_are_not_sketched_and_leave_no_large_steps(
     assert not steps.keys() & {"toolcast-line-forms", "toolcast-rare-words"}
 
 
+def test_a_shared_passage_takes_few_rows_and_a_single_shared_run_none(spark):
+    texts = [f"{prose(seed, 30)} {prose(1000 + seed // 4, 60)}" for seed in range(200)]
+    texts += [f"{prose(seed, 20)} {prose(2000 + seed // 2, 3)} {prose(3000 + seed, 20)}" for seed in range(200, 400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "node long, line string")
+    members = bag(line_groups.shared_buckets(rows, DEFAULT_MATCH), "node")
+    assert members.keys() >= {(node,) for node in range(200)}
+    assert len(members) < 220
+    assert members.total() < 4 * 200
+
+
+def test_lines_that_repeat_different_words_are_seldom_compared(spark, monkeypatch):
+    def counting(pairs, least):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, least)
+
+    compared, rows = [], [(number, f"w{number} " * 100 + prose(11, 7)) for number in range(100)]
+    monkeypatch.setattr(line_groups, "similar_pairs", counting)
+    assert bag(drop_repeated_lines(documents(spark, rows)), "doc_id", "text") == Counter(rows)
+    assert sum(compared) < len(rows)
+
+
 def test_only_a_stored_step_itself_can_be_released(spark):
     step = lines.stored(spark.range(3), "numbers")
     release(spark.read.parquet(*step.inputFiles()))
@@ -222,6 +243,33 @@ def test_similar_lines_align_in_some_bucket(spark, least):
     assert max(bag(members, "node", "bucket").values()) == 1
 
 
+@pytest.mark.parametrize("least", [0.5, 0.6, 0.8])
+def test_lines_at_the_limit_of_edits_share_the_needed_codes_and_pass_their_sketches(spark, least):
+    draw, texts = random.Random(12), []
+    for length in [*range(1, 81)] * 12:
+        words = draw.choices(WORDS[: draw.choice([1, 3, 8, 3000, 3000])], k=length)
+        edited, kind = list(words), draw.randrange(4)
+        # Evenly spread edits spoil the most codes.
+        spacing = round(1 / (1 - least), 6) - (kind == 1)
+        for place in (length - 1 - int(edit * spacing) for edit in range(int(length / spacing))):
+            new = f"new{len(texts)}x{place}"
+            edited[place : place + 1] = [[new], [new, words[place]], []][kind if kind < 3 else draw.randrange(3)]
+        if edited and is_similar(" ".join(words), " ".join(edited), least):
+            texts += [" ".join(words), " ".join(edited)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "node long, line string")
+
+    def partners(table, condition):
+        return table.alias("a").join(table.alias("b"), condition).where("a.node = b.node ^ 1")
+
+    picked = lines.stored(edit_similarity.rare_words(rows, least), "picked")
+    met = partners(edit_similarity.word_buckets(picked, least), edit_similarity.may_align())
+    shared = bag(met.where("a.bucket = b.bucket"), "a.node")
+    assert len(texts) > 400
+    assert [node for node, needed in bag(picked, "node", "needed") if shared[(node,)] < max(needed, 1)] == []
+    sketches = lines.stored(lines._sketches(rows, LineMatch(min_similarity=least)), "sketches")
+    assert partners(sketches, edit_similarity.may_be_similar()).count() == len(texts)
+
+
 def test_variants_of_one_line_are_not_compared_pair_by_pair(spark, monkeypatch):
     def counting(pairs, least):
         compared.append(pairs.count())
